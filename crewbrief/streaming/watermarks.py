@@ -1,0 +1,39 @@
+"""Event-time progress of the streams that keep their state in tables."""
+
+from collections.abc import Mapping
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from crewbrief.sources.store import Transaction
+
+# How long after its fetch time a reply may still be landed.
+DEFAULT_LATENESS = timedelta(hours=36)
+
+
+def advance_watermark(
+    changes: Transaction,
+    stream: str,
+    batch: DataFrame,
+    event_times: Mapping[str, Column],
+    now: datetime,
+    lateness: timedelta,
+) -> datetime:
+    """The time before which a stream is taken to be complete, once ``batch`` is counted.
+
+    ``event_times`` has one column per input of the stream. The slowest input sets the watermark,
+    which doesn't move until each has been heard from. A time in the future counts as ``now``, so
+    one wrong stamp can't settle everything early.
+    """
+    in_batch = batch.agg(*(F.max(time) for time in event_times.values())).first()
+    progress = []
+    for source, newest in zip(event_times, in_batch, strict=True):
+        mark = f"stream/{stream}/{source}"
+        seen = [min(newest, now)] if newest else []
+        if earlier := changes.store.mark(mark):
+            seen.append(datetime.fromisoformat(earlier))
+        if seen:
+            progress.append(max(seen))
+            changes.mark(mark, progress[-1].isoformat())
+    return min(progress) - lateness if len(progress) == len(event_times) else datetime.min
