@@ -24,7 +24,7 @@ def tombstone(time: Column) -> Column:
 
 def applied_rows(rows: DataFrame, form: Form) -> DataFrame:
     """The valid rows that count: each key's last in each snapshot."""
-    return last_per_key(rows, [*form.table.keys, "fetched_at"])
+    return last_per_key(rows, [*form.table.keys, "fetched_at"]).select(*rows.columns)
 
 
 def replay(stored: DataFrame, rows: DataFrame, form: Form) -> DataFrame:

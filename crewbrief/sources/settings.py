@@ -106,7 +106,7 @@ def _active_roads() -> Column:
         return F.transform(children(nodes), lambda group: subtree(nodes, group))
 
     groups = F.transform(F.array(subtree("nodes", node_at("nodes", GROUPS_PATH))), groups_of)[0]
-    return F.flatten(F.transform(groups, roads_of))
+    return F.flatten(F.array_compact(F.transform(groups, roads_of)))
 
 
 def active_groups(versions: DataFrame) -> DataFrame:
