@@ -1,5 +1,7 @@
 """Strict, never-throwing readers for the text that the services send."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ def to_integer(text: Column, data_type: str = "bigint") -> Column:
 
 def to_id(text: Column) -> Column:
     """An id in a reply. The services write 0 for "none", which reads as null."""
-    return F.nullif(to_integer(text), F.lit(0))
+    return F.nullifzero(to_integer(text))
 
 
 def or_blank(text: Column | str) -> Column:
@@ -36,9 +38,14 @@ def json_value(text: Column) -> Column:
     return _sole_value(F.try_parse_json(_followed_by_null(text)).try_cast("array<variant>"))
 
 
-def json_fields(text: Column) -> Column:
-    """The JSON object that is the whole of ``text``, as a case-sensitive map to text, or null."""
-    return _sole_value(F.from_json(_followed_by_null(text), "array<map<string,string>>", _STRICT_JSON))
+def json_fields(text: Column, names: Mapping[str, str]) -> Column:
+    """A struct of text from the JSON object that is the whole of ``text``, or null.
+
+    ``names`` maps the object's case-sensitive field names to those of the struct.
+    """
+    found, wanted = (", ".join(f"`{name}`: string" for name in side) for side in (names, names.values()))
+    parsed = F.from_json(_followed_by_null(text), f"array<struct<{found}>>", _STRICT_JSON)
+    return _sole_value(parsed).cast(f"struct<{wanted}>")
 
 
 def with_parsed(rows: DataFrame, name: str, parse: Column) -> DataFrame:
@@ -47,4 +54,4 @@ def with_parsed(rows: DataFrame, name: str, parse: Column) -> DataFrame:
     Catalyst copies a projected expression into every filter that mentions it, but never pushes a
     filter on generated values below their generator.
     """
-    return rows.select("*", F.explode(F.array(parse)).alias(name))
+    return rows.withColumn(name, F.explode(F.array(parse)))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 ENVELOPE_NAMESPACE = "http://schemas.xmlsoap.org/soap/envelope/"
 
-_PROLOG = r"\A﻿?(?:<\?xml\s[^>]*\?>)?"
+_BYTE_ORDER_MARK = "\ufeff"
+_PROLOG = rf"\A{_BYTE_ORDER_MARK}?(?:<\?xml\s[^>]*\?>)?"
 _OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
 
 
@@ -17,7 +18,9 @@ def soap_body(text: Column, body_fields: str) -> Column:
     ``from_xml`` neither checks the root's name nor reads beyond its end. The text is therefore
     parsed inside a wrapper element, which must hold one Envelope and nothing else.
     """
-    wrapped = F.concat(F.lit("<soap-reply>"), F.regexp_replace(text, _PROLOG, ""), F.lit("</soap-reply>"))
+    has_prolog = text.startswith("<?xml") | text.startswith(_BYTE_ORDER_MARK)
+    markup = F.when(has_prolog, F.regexp_replace(text, _PROLOG, "")).otherwise(text)
+    wrapped = F.concat(F.lit("<soap-reply>"), markup, F.lit("</soap-reply>"))
     schema = f"""Envelope array<struct<Body: struct<{body_fields}>>>, xs_any array<string>,
         _VALUE array<string>, _corrupt_record string"""
 
@@ -36,10 +39,7 @@ def element(name: str, *markup: Column) -> Column:
 
 def text_element(name: str, value: Column) -> Column:
     """An element around a value, which is escaped."""
-    text = value.cast("string")
-    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
-        text = F.replace(text, F.lit(character), F.lit(entity))
-    return element(name, text)
+    return element(name, F.regexp_replace(F.regexp_replace(value.cast("string"), "&", "&amp;"), "<", "&lt;"))
 
 
 def soap_envelope(operation: str, namespace: str, *children: Column) -> Column:

@@ -25,7 +25,7 @@ WIRE_PATTERNS = {
 
 def at(moment: datetime) -> Column:
     """A wall-clock literal. ``lit`` would attach the machine's time zone."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def plus_seconds(time: Column, seconds: int) -> Column:

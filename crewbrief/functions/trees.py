@@ -1,4 +1,7 @@
-"""Navigate an XML document that has been flattened into an array of nodes in document order."""
+"""Navigate an XML document that is flattened into ``nodes``, an array in document order.
+
+A node that isn't there is null, and so is everything reached from it.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,38 +9,25 @@ from pyspark.sql import functions as F
 from crewbrief.functions.parsing import or_blank
 
 
-def node_at(nodes: Column | str, path: Column | str) -> Column:
-    """The node that a slash path leads to, taking the first child of each name; null on a miss."""
-    return F.get(F.filter(nodes, lambda node: node["first_match"] & (node["path"] == path)), 0)
-
-
-def value_at(nodes: Column | str, path: str) -> Column:
-    return or_blank(node_at(nodes, path)["value"])
+def node_at(path: Column | str) -> Column:
+    """The node that a slash path leads to, taking the first child of each name."""
+    return F.get("nodes", (F.array_position("nodes.address", path) - 1).cast("int"))
 
 
-def subtree(nodes: Column | str, parent: Column) -> Column:
-    """The nodes under ``parent``, their ``ordinals`` and ``path`` counted from it; null without a parent."""
+def value_at(path: str) -> Column:
+    return or_blank(node_at(path)["value"])
 
-    def descendants(top: Column) -> Column:
-        inside = F.filter(nodes, lambda node: node["ordinals"].startswith(F.concat(top["ordinals"], F.lit("."))))
-        relative = F.transform(
-            inside,
-            lambda node: F.struct(
-                F.substr(node["ordinals"], F.length(top["ordinals"]) + 2).alias("ordinals"),
-                F.substr(node["path"], F.length(top["path"]) + 2).alias("path"),
-                node["value"].alias("value"),
-            ),
-        )
-        return F.when(top.isNotNull(), relative)
 
-    return F.transform(F.array(parent), descendants)[0]
+def subtree(top: Column) -> Column:
+    """The node and all nodes below it."""
+    return F.slice("nodes", top["number"], top["subtree_size"] + 1)
 
 
-def children(nodes: Column | str) -> Column:
-    """The top-level nodes."""
-    return F.filter(nodes, lambda node: ~node["path"].contains("/"))
+def children(parent: Column) -> Column:
+    # The outer lambda binds the parent, so that it is searched for once and not once per node.
+    return F.transform(F.array(parent), lambda top: F.filter(subtree(top), lambda n: n["parent"] == top["number"]))[0]
 
 
-def child(nodes: Column | str, name: str) -> Column:
-    """The first top-level node of that name, or null."""
-    return F.get(F.filter(nodes, lambda node: node["path"] == name), 0)
+def child(parent: Column, name: str) -> Column:
+    """The first child of that name."""
+    return F.get(F.filter(children(parent), lambda node: node["path"].endswith(f"/{name}")), 0)

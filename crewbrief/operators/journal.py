@@ -28,10 +28,14 @@ def first_statuses(assignments: DataFrame) -> DataFrame:
 
 
 def _milestone() -> Column:
-    """What a status stands for: the first status, whichever it was, or one of the three results."""
-    status = F.col("status")
-    is_first = status.isin(WorkStatus.NO_BRIEFING, WorkStatus.ASSIGNED)
-    return F.when(is_first, "first").when(status == WorkStatus.EXECUTED, result_code())
+    """One bit for what a status stands for: a first status, whichever it was, a pass or a failure."""
+    return F.expr(
+        f"""CASE
+        WHEN status IN ({WorkStatus.NO_BRIEFING}, {WorkStatus.ASSIGNED}) THEN 1
+        WHEN status = {WorkStatus.EXECUTED} AND sdo_status_id = {LearningStatus.PASSED} THEN 2
+        WHEN status = {WorkStatus.EXECUTED} AND sdo_status_id = {LearningStatus.FAILED} THEN 4
+        ELSE 0 END"""
+    )
 
 
 def journal_entries(journal: DataFrame, changes: DataFrame, as_of: datetime, skip_recorded: bool = True) -> DataFrame:
@@ -41,11 +45,11 @@ def journal_entries(journal: DataFrame, changes: DataFrame, as_of: datetime, ski
     those that the journal already has are left out, so nothing is reported twice.
     """
     recorded = journal.groupBy("jp_instructions_id").agg(
-        next_key("status_index", start=0).alias("next_index"), F.collect_set(_milestone()).alias("milestones")
+        next_key("status_index", start=0).alias("next_index"), F.bit_or(_milestone()).alias("milestones")
     )
     entries = changes.join(recorded, "jp_instructions_id", "left")
     if skip_recorded:
-        entries = entries.where(~F.coalesce(F.array_contains("milestones", _milestone()), F.lit(False)))
+        entries = entries.where(F.zeroifnull("milestones").bitwiseAND(_milestone()) == 0)
     turn = F.row_number().over(Window.partitionBy("jp_instructions_id").orderBy("status")) - 1
     index = F.coalesce("next_index", F.lit(0)) + turn
     return schemas.STATUS_JOURNAL.conform(
@@ -59,20 +63,15 @@ def with_first_receipt(rows: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def stamp_deliveries(journal: DataFrame, receipts: DataFrame | None) -> DataFrame:
-    """The journal without repeats, each row in ``state`` ``sent_before``, ``sent_now`` or ``pending``.
+    """The unsent journal rows without repeats, each in ``state`` ``sent_now`` or ``pending``.
 
-    An unsent row takes the time of its first receipt. With sending switched off there are none.
+    A row takes the time of its first receipt as ``date_sent``. With sending switched off there are none.
     """
-    rows = journal.distinct()
-    unsent = rows.where(is_unsent())
+    rows = journal.where(is_unsent()).distinct()
     if receipts is not None:
-        received = with_first_receipt(unsent.withColumn("result", result_code()), receipts)
-        unsent = received.withColumn("date_sent", F.col("received_at")).select(*journal.columns)
-    return (
-        rows.where(~is_unsent())
-        .withColumn("state", F.lit("sent_before"))
-        .unionByName(unsent.withColumn("state", F.when(is_unsent(), "pending").otherwise("sent_now")))
-    )
+        received = with_first_receipt(rows.withColumn("result", result_code()), receipts)
+        rows = received.withColumn("date_sent", F.col("received_at")).select(*journal.columns)
+    return rows.withColumn("state", F.when(is_unsent(), "pending").otherwise("sent_now"))
 
 
 def compact(journal: DataFrame) -> DataFrame:

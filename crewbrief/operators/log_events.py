@@ -99,8 +99,7 @@ def unlinked_people(links: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def deliveries(stamped: DataFrame, as_of: datetime) -> DataFrame:
-    attempted = stamped.where(F.col("state") != "sent_before")
     outcome = F.when(F.col("state") == "sent_now", "acknowledged").otherwise("still pending")
     message = F.format_string("Status %s of assignment %s is %s", "status", "jp_instructions_id", outcome)
     ref = ["jp_instructions_id", "status_index", "state"]
-    return _events(attempted, LogCode.WORK_ORDERS, "delivery", ref, message, as_of)
+    return _events(stamped, LogCode.WORK_ORDERS, "delivery", ref, message, as_of)

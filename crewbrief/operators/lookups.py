@@ -14,18 +14,22 @@ RECENCY = ("fetched_at", "seq")
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL) -> DataFrame:
     """The first row of each key. As an aggregate, it thins a hot key out before the shuffle."""
-    return _pick(rows, keys, order, F.min_by)
+    return _pick(rows, keys, order, "min_by")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL) -> DataFrame:
     """The last row of each key; see :func:`first_per_key`."""
-    return _pick(rows, keys, order, F.max_by)
+    return _pick(rows, keys, order, "max_by")
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_picked"))
-    return picked.select(*keys, "_picked.*")
+def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregate: str) -> DataFrame:
+    others = (name for name in rows.columns if name not in keys)
+    picked = F.expr(f"{aggregate}(struct({_listed(others)}), struct({_listed(order)})) AS _picked")
+    return rows.groupBy(*keys).agg(picked).selectExpr("* EXCEPT (_picked)", "_picked.*")
+
+
+def _listed(names: Iterable[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -34,16 +38,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Adaptive execution splits a skewed partition only if the join has both shuffles to itself. It
     gives up when an aggregate before or after the join shares one, which is the usual shape here.
     Joining on the keys' hash as well changes no result and keeps the shuffles apart. A side that is
-    measured to be small is still broadcast.
+    measured to be small is still broadcast. The keys must have the same types on both sides.
     """
-    bucket = F.hash(*keys).alias("_bucket")
-    return rows.select("*", bucket).join(table.select("*", bucket), [*keys, "_bucket"], how).drop("_bucket")
+    left, right = (side.selectExpr("*", f"hash({_listed(keys)}) AS _bucket") for side in (rows, table))
+    return left.join(right, [*keys, "_bucket"], how).drop("_bucket")
 
 
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``stored`` lacks, null being a value."""
-    known = stored.select(*(F.col(key).alias(f"_known_{key}") for key in keys))
-    return rows.join(known, [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys], "left_anti")
+    known = stored.selectExpr(*(f"`{key}` AS `_known_{key}`" for key in keys))
+    return rows.join(known, F.expr(" AND ".join(f"`{key}` <=> `_known_{key}`" for key in keys)), "left_anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -12,6 +12,7 @@ from crewbrief.functions.outcomes import is_live
 from crewbrief.operators.logins import unique_logins
 from crewbrief.operators.lookups import ARRIVAL, last_per_key, unseen
 from crewbrief.schemas import SOURCE_COLUMNS
+from crewbrief.session import checkpoint
 from crewbrief.sources.snapshots import Form
 
 STORED, INSERT, UPDATE, UNCHANGED, RETAINED = "stored", "insert", "update", "unchanged", "retained"
@@ -34,38 +35,51 @@ def replay(stored: DataFrame, rows: DataFrame, form: Form) -> DataFrame:
     stored, and ``is_latest`` on the key's last step. Absence from a snapshot changes nothing, and a
     row that is no newer than the one the stored row came from is passed over.
     """
-    keys = form.table.keys
-    incoming = applied_rows(rows, form).withColumnsRenamed(
-        dict(zip(("fetched_at", *ARRIVAL), SOURCE_COLUMNS, strict=True))
-    )
+    arrival = dict(zip(("fetched_at", *ARRIVAL), SOURCE_COLUMNS, strict=True))
     base = stored.withColumns({"is_deleted": ~is_live() if form.soft_delete else F.lit(False), "_stored": F.lit(True)})
-    is_stored = F.col("_stored").isNotNull()
-    in_order = Window.partitionBy(*keys).orderBy(F.col("_stored").desc_nulls_last(), "source_at")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    source, state = F.struct(*SOURCE_COLUMNS), F.struct(*form.attributes, "is_deleted")
-    previous = F.lag(state).over(in_order)
-    action = F.when(is_stored, STORED).when(previous.isNull(), INSERT).when(state != previous, UPDATE)
+    in_order = f"PARTITION BY {', '.join(form.table.keys)} ORDER BY _stored DESC NULLS LAST, source_at"
+    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    source, state = f"struct({', '.join(SOURCE_COLUMNS)})", f"struct({', '.join([*form.attributes, 'is_deleted'])})"
     steps = (
-        base.unionByName(incoming, allowMissingColumns=True)
-        .withColumn("_applied", F.first(F.when(is_stored, source)).over(so_far))
-        .where(is_stored | F.col("_applied").isNull() | (source > F.col("_applied")))
-        .withColumns({"action": action.otherwise(UNCHANGED), "is_latest": F.lead("source_at").over(in_order).isNull()})
+        base.unionByName(applied_rows(rows, form).withColumnsRenamed(arrival), allowMissingColumns=True)
+        .selectExpr("*", f"first(IF(_stored, {source}, NULL)) {so_far} AS _applied")
+        .where(f"_stored OR _applied IS NULL OR {source} > _applied")
+        .selectExpr(
+            "*",
+            f"""CASE
+                WHEN _stored THEN '{STORED}'
+                WHEN row_number() OVER ({in_order}) = 1 THEN '{INSERT}'
+                WHEN {state} <> lag({state}) OVER ({in_order}) THEN '{UPDATE}'
+                ELSE '{UNCHANGED}' END AS action""",
+            f"lead(source_at) OVER ({in_order}) IS NULL AS is_latest",
+        )
     )
 
+    # A column that the feed doesn't fill keeps the value of the key's first step, unless it is an audit time.
     from_feed = {*form.fields.values(), *SOURCE_COLUMNS}
-    carried = {name: F.first(name).over(so_far) for name in form.table.columns if name not in from_feed}
-    now = F.col("source_at")
+    values = {name: name if name in from_feed else f"first({name}) {so_far}" for name in form.table.columns}
     if form.added_column:
-        carried[form.added_column] = F.first(F.when(is_stored, F.col(form.added_column)).otherwise(now)).over(so_far)
+        values[form.added_column] = f"first(IF(_stored, {form.added_column}, source_at)) {so_far}"
     if form.soft_delete:
-        stamps = F.struct(tombstone(now).alias("deleted"), F.when(F.col("action") == UPDATE, now).alias("modified"))
-        written = F.when(is_stored, F.struct("deleted", "modified")).when(F.col("action") != UNCHANGED, stamps)
-        last_written = F.last(written, ignorenulls=True).over(so_far)
-        carried |= {name: last_written[name] for name in ("deleted", "modified")}
-    return steps.withColumns(carried).select(
-        *form.table.columns, "is_deleted", "action", F.col("_applied").isNull().alias("is_new"), "is_latest"
-    )
+        steps = steps.withColumn("_tombstone", tombstone(F.col("source_at")))
+        stamps = f"""CASE action
+            WHEN '{STORED}' THEN array(deleted, modified)
+            WHEN '{INSERT}' THEN array(_tombstone, NULL)
+            WHEN '{UPDATE}' THEN array(_tombstone, source_at) END"""
+        last_stamps = f"(last({stamps}) IGNORE NULLS {so_far})"
+        values |= {"deleted": f"{last_stamps}[0]", "modified": f"{last_stamps}[1]"}
+    row = (f"{value} AS {name}" for name, value in values.items())
+    return steps.selectExpr(*row, "is_deleted", "action", "_applied IS NULL AS is_new", "is_latest")
+
+
+def merge_snapshots(stored: DataFrame, rows: DataFrame, form: Form) -> DataFrame:
+    """The form's table after its valid snapshot ``rows`` are applied to the ``stored`` one."""
+    steps = replay(stored, rows, form)
+    return merged_table(checkpoint(steps) if _has_logins(form) else steps, form)
+
+
+def _has_logins(form: Form) -> bool:
+    return "login" in form.table.columns
 
 
 def merged_table(steps: DataFrame, form: Form) -> DataFrame:
@@ -75,7 +89,7 @@ def merged_table(steps: DataFrame, form: Form) -> DataFrame:
     a table ``steps`` is read several times and should be a checkpoint.
     """
     latest = steps.where("is_latest")
-    if "login" in form.table.columns:
+    if _has_logins(form):
         keys = list(form.table.keys)
         applicants = steps.where(F.col("action") == INSERT).select(
             *keys, *SOURCE_COLUMNS, login_base().alias("login_base")

@@ -111,7 +111,7 @@ def next_event(
     moments = rows.select(*keys, row_time, F.lit(False).alias("_is_event")).unionByName(
         events.select(*keys, F.col(event_time).alias(row_time), F.lit(True).alias("_is_event"))
     )
-    timeline = moments.groupBy(*keys, row_time).agg(F.max("_is_event").alias("_is_event"))
+    timeline = checkpoint(moments.groupBy(*keys, row_time).agg(F.max("_is_event").alias("_is_event")))
     happens = F.when(F.col("_is_event"), F.col(row_time))
     later = least_after(timeline.withColumn(SLICE, hour_start(F.col(row_time))), keys, [row_time], happens, name)
     return lookup(rows, later.select(*keys, row_time, F.coalesce(happens, name).alias(name)), [*keys, row_time])

@@ -10,7 +10,7 @@ from crewbrief.operators.lookups import ARRIVAL, first_per_key, lookup
 
 def first_sightings(items: DataFrame) -> DataFrame:
     """Drop the hourly repeats: each distinct wording of an item once, where it first arrived."""
-    items = items.drop("fetched_at")
+    items = items.drop("fetched_at", "copies", "first_seen", "last_seen")
     return first_per_key(items, [name for name in items.columns if name not in ARRIVAL])
 
 

@@ -12,9 +12,8 @@ from crewbrief.sources.settings import GROUPS_PATH, ON, SECTIONS, is_readable
 
 def _fingerprint(path: str) -> Column:
     """A digest of the names, values and order of everything at ``path``; null if nothing is there."""
-    node = node_at("nodes", path)
-    tree = F.struct(node["value"].alias("value"), subtree("nodes", node).alias("below"))
-    return F.when(node.isNotNull(), F.sha2(F.to_json(tree), 256))
+    tree = F.transform(subtree(node_at(path)), lambda node: node.dropFields("number", "parent", "ordinals", "address"))
+    return F.sha2(F.to_json(tree), 256)
 
 
 def section_states(versions: DataFrame) -> DataFrame:
@@ -23,7 +22,7 @@ def section_states(versions: DataFrame) -> DataFrame:
         F.struct(
             F.lit(section).alias("section"),
             _fingerprint(section).alias("tree"),
-            value_at("nodes", f"{section}/enabled").alias("enabled"),
+            value_at(f"{section}/enabled").alias("enabled"),
             (_fingerprint(GROUPS_PATH) if section == "work" else F.lit(None)).alias("groups"),
         )
         for section in SECTIONS

@@ -5,10 +5,15 @@ from datetime import datetime
 from functools import cached_property
 from urllib.parse import urlsplit
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crewbrief import schemas
 from crewbrief.config import DEFAULT_RULES, Endpoints, GradingRules
+from crewbrief.functions import times
 from crewbrief.sources.services import LiveServices, RecordedServices
 from crewbrief.sources.settings import Settings
-from crewbrief.sources.store import Store
+from crewbrief.sources.store import Store, Transaction
 from crewbrief.sources.transport import Transport
 
 
@@ -26,10 +31,18 @@ class Run:
     rules: GradingRules = DEFAULT_RULES
 
     @cached_property
+    def live(self) -> LiveServices | None:
+        """The services themselves, if this run may call them."""
+        return None if self.transport is None else LiveServices(self.store, self.endpoints, self.transport, self.as_of)
+
+    @property
     def services(self) -> RecordedServices:
-        if self.transport is None:
-            return RecordedServices(self.store)
-        return LiveServices(self.store, self.endpoints, self.transport, self.as_of)
+        """Where answers come from: the services themselves, or else their landed replies."""
+        return self.live or RecordedServices(self.store)
+
+    def log(self, changes: Transaction, events: DataFrame) -> None:
+        """Log events stamped with the run time. Only that moment's log is searched for repeats."""
+        changes.insert(schemas.LOG, events, among=F.col("logged_at") == times.at(self.as_of))
 
     def at(self, as_of: datetime) -> "Run":
         return replace(self, as_of=as_of)

@@ -4,3 +4,23 @@ A query that writes also takes ``state_dir``. Without it, the query starts from
 writes to a new folder under ``spark.checkpoint.dir``; given the same folder again, it carries on
 where it stopped. Run times and endpoints are keyword arguments; see :mod:`crewbrief.queries.defaults`.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def catalogue() -> dict[str, Callable[..., DataFrame]]:
+    """The queries by name: this package's public functions that take ``data_dir`` and return a DataFrame."""
+    modules = (importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and "data_dir" in function.__annotations__
+        and function.__annotations__["return"] is DataFrame
+    }

@@ -15,6 +15,11 @@ def _work_replies(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame
     return work_items.decode_replies(TableFolder(spark, data_dir).read(schemas.WORK_FEED), fields)
 
 
+def _distinct_work_replies(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    feed = TableFolder(spark, data_dir).read(schemas.WORK_FEED)
+    return work_items.decode_replies(work_items.distinct_replies(feed), fields)
+
+
 def _service_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir).read(schemas.SERVICE_REPLIES)
 
@@ -67,14 +72,14 @@ def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wire_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work items' date texts, parsed strictly and written out for both services."""
-    return feeds.date_texts(work_items.items_of(_work_replies(spark, data_dir, "targstartdate")))
+    return feeds.date_texts(work_items.items_of(_distinct_work_replies(spark, data_dir, "targstartdate")))
 
 
 def intake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crews asked and items received per road group of the current settings and work date."""
     tables = TableFolder(spark, data_dir)
     groups = settings.active_groups(settings.own_versions(tables.read(schemas.SETTINGS_DOCS)))
-    return feeds.intake_summary(_work_replies(spark, data_dir), tables.read(schemas.ENTERPRISES), groups)
+    return feeds.intake_summary(_distinct_work_replies(spark, data_dir), tables.read(schemas.ENTERPRISES), groups)
 
 
 def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from crewbrief.sources import settings
 from crewbrief.sources.folder import TableFolder
 from crewbrief.sources.services import RecordedServices
 from crewbrief.sources.store import Store
-from crewbrief.sources.work_items import usable_items
+from crewbrief.sources.work_items import REQUEST, usable_items
 
 _PERSON_FIELDS = ("personid", "tpperson", "displayname")
 
@@ -119,7 +119,7 @@ def person_link(
     stages = Intake(run, _items(run.store, *_PERSON_FIELDS).drop("jp_instructions_id", "work_date"))
     with run.store.transaction() as changes:
         stages.save_persons(changes)
-        changes.insert(schemas.LOG, log_events.unlinked_people(stages.links, as_of))
+        run.log(changes, log_events.unlinked_people(stages.links, as_of))
     links = stages.links.withColumnRenamed("personid", "person_id")
     return links.select("person_id", "link_source", "sdo_person_id", "tpperson", "email")
 
@@ -169,7 +169,8 @@ def enrol(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work items that the next intake will insert: the first of each id that has no assignment."""
     tables = TableFolder(spark, data_dir)
-    return enrolment.unassigned_items(_items(tables, "jpnum", "personid"), tables.read(schemas.ASSIGNMENTS))
+    items = _items(tables, "jpnum", "personid").select("jp_instructions_id", *ARRIVAL, *REQUEST, "jpnum", "personid")
+    return enrolment.unassigned_items(items, tables.read(schemas.ASSIGNMENTS))
 
 
 def initial_status(spark: SparkSession, data_dir: str) -> DataFrame:

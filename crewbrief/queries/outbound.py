@@ -133,5 +133,7 @@ def deliver_statuses(
     """Deliver the unsent statuses if the settings allow it, and return every journal row's state."""
     run = open_run(spark, data_dir, state_dir, as_of)
     current = settings.current_settings(settings.own_versions(run.store.read(schemas.SETTINGS_DOCS)))
+    sent_before = run.store.read(schemas.STATUS_JOURNAL).where(~journal.is_unsent()).distinct()
     stamped = delivery.deliver_statuses(run, current.work_enabled)
-    return stamped.select(*schemas.STATUS_JOURNAL.keys, "status", "date_set", "date_sent", "state")
+    rows = sent_before.withColumn("state", F.lit("sent_before")).unionByName(stamped)
+    return rows.select(*schemas.STATUS_JOURNAL.keys, "status", "date_set", "date_sent", "state")

@@ -95,9 +95,7 @@ def assignments_to_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assignment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assignments whose work item was since withdrawn or changed, which intake never notices."""
-    assignments, feed, persons, job_types = _read(spark, data_dir, ASSIGNMENTS, WORK_FEED, PERSONS, JOB_TYPES)
-    decoded = work_items.decode_replies(feed, ["jpnum", "personid"])
-    return consistency.assignment_drift(assignments, decoded, persons, job_types)
+    return consistency.assignment_drift(*_read(spark, data_dir, ASSIGNMENTS, WORK_FEED, PERSONS, JOB_TYPES))
 
 
 def journal_audit(spark: SparkSession, data_dir: str) -> DataFrame:

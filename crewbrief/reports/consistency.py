@@ -8,7 +8,7 @@ from crewbrief.functions.outcomes import has_passed, is_closed, is_live
 from crewbrief.functions.times import day_start
 from crewbrief.operators.lookups import RECENCY, last_per_key, lookup, union_all
 from crewbrief.session import checkpoint
-from crewbrief.sources.work_items import REQUEST, is_good, is_usable
+from crewbrief.sources.work_items import CONTENT, REQUEST, decode_replies, is_good, is_usable
 
 
 def _orphans(relation: str, children: DataFrame, parents: DataFrame, keys: list[str]) -> DataFrame:
@@ -97,8 +97,9 @@ def journal_audit(assignments: DataFrame, journal: DataFrame) -> DataFrame:
     )
 
 
-def assignment_drift(assignments: DataFrame, replies: DataFrame, persons: DataFrame, job_types: DataFrame) -> DataFrame:
+def assignment_drift(assignments: DataFrame, feed: DataFrame, persons: DataFrame, job_types: DataFrame) -> DataFrame:
     """The assignments whose newest work item is withdrawn, or names another person, job or day."""
+    replies = decode_replies(last_per_key(feed, CONTENT, RECENCY), ["jpnum", "personid"])
     newest_last = [*RECENCY, "pos"]
     # Good replies without items stay in, with a null item, because they too can withdraw one.
     sightings = (

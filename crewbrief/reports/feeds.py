@@ -1,6 +1,7 @@
 """How the feeds behave: repeats, coverage, outages, duplicate keys and odd dates.
 
-Functions that take ``replies`` expect the work feed as ``decode_replies`` returns it, and parse it once.
+``replies`` are rows of the work feed as ``decode_replies`` returns them. ``distinct_replies`` and
+``items`` come from the feed without its repeats, and say in ``copies`` how many each stands for.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,9 +24,9 @@ def item_sightings(items: DataFrame) -> DataFrame:
     first = F.struct(*ARRIVAL, *REQUEST, "jpnum", "personid")
     versions = items.groupBy("jp_instructions_id", "jpnum", "personid").agg(
         F.min(first).alias("first"),
-        F.count("*").alias("sightings"),
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
+        F.sum("copies").alias("sightings"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
     return (
         versions.groupBy("jp_instructions_id")
@@ -49,7 +50,7 @@ def date_texts(items: DataFrame) -> DataFrame:
     on_other_day = F.when(parsed.cast("date") != F.col("work_date"), F.col("n")).otherwise(0)
     return (
         items.groupBy("targstartdate", "work_date")
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("copies").alias("n"))
         .withColumn("parsed", times.parse_wire_time(text))
         .groupBy("targstartdate", "parsed")
         .agg(F.sum("n").alias("n_items"), F.sum(on_other_day).alias("n_other_day"))
@@ -65,27 +66,24 @@ def date_texts(items: DataFrame) -> DataFrame:
     )
 
 
-def intake_summary(replies: DataFrame, enterprises: DataFrame, groups: DataFrame) -> DataFrame:
+def intake_summary(distinct_replies: DataFrame, enterprises: DataFrame, groups: DataFrame) -> DataFrame:
     """Crews asked, replies and items received per road group and work date."""
-    per_item = (
-        replies.select(*REQUEST, "problem", F.posexplode_outer("items.jp_instructions_id").alias("pos", "item_id"))
-        .groupBy(*REQUEST, "item_id")
-        .agg(
-            F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_replies"),
-            F.count("problem").alias("n_bad"),
-            F.count("pos").alias("n_items"),
-        )
-    )
+    ids = F.posexplode_outer("items.jp_instructions_id").alias("pos", "item_id")
+    per_item = distinct_replies.select(*REQUEST, "problem", "copies", ids)
+
+    def copies_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
     memberships = lookup(enterprises.select("pred_id", "dor_kod"), groups, ["dor_kod"], "inner")
     return (
         lookup(per_item, memberships, ["pred_id"])
         .groupBy(F.coalesce("group_no", F.lit(NO_GROUP)).alias("group_no"), "work_date")
         .agg(
             F.count_distinct("pred_id", "podr_id").alias("crews_asked"),
-            F.sum("n_replies").alias("n_replies"),
-            F.sum("n_bad").alias("n_bad"),
-            F.sum("n_items").alias("items_received"),
-            F.count_distinct(F.nullif("item_id", F.lit(0))).alias("distinct_items"),
+            copies_if(F.zeroifnull("pos") == 0).alias("n_replies"),
+            copies_if(~is_good()).alias("n_bad"),
+            copies_if(F.isnotnull("pos")).alias("items_received"),
+            F.count_distinct(F.nullifzero("item_id")).alias("distinct_items"),
         )
     )
 

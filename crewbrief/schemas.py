@@ -13,12 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its flat columns as DDL, and the columns that identify a row."""
+    """A table's name, its flat columns as DDL, and the columns that identify a row.
+
+    A table that grows by the day is stored in one folder per value of the date ``partition_by``. That
+    is a column of the table, or else the day of the time ``partition_source``.
+    """
 
     name: str
     ddl: str
     keys: tuple[str, ...]
     partition_by: str | None = None
+    partition_source: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -37,6 +42,11 @@ class Table:
         """Exactly this table's columns, in their declared order and types."""
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
 
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        if self.partition_source is None:
+            return rows
+        return rows.selectExpr("*", f"CAST({self.partition_source} AS date) AS {self.partition_by}")
+
     def empty(self, spark: SparkSession) -> DataFrame:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
         return spark.sql(f"SELECT {nulls} WHERE false")
@@ -120,6 +130,8 @@ STATUS_JOURNAL = Table(
     """jp_instructions_id bigint, status int, date_set timestamp_ntz, date_sent timestamp_ntz,
     status_index int, sdo_status_id int""",
     ("jp_instructions_id", "status_index"),
+    partition_by="set_on",
+    partition_source="date_set",
 )
 COMPACT_JOURNAL = Table(
     "compact_journal",
@@ -201,3 +213,5 @@ RISK_QUALITY = Table(
     "scored_from date, n_held_out bigint, auc double, mean_risk double, failure_rate double",
     ("scored_from",),
 )
+
+TABLES = tuple(value for value in list(globals().values()) if isinstance(value, Table))

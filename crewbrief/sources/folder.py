@@ -10,7 +10,12 @@ from crewbrief.sources.files import FileSystem
 
 # Spark gives a task at least this much of a file, however long its rows take to parse.
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_COSTLY_TO_PARSE = (schemas.MASTER_FEED, schemas.WORK_FEED)
+# The feeds that are costly to parse, with the columns to spread them by. Repeated replies stay together.
+_SPREAD_BY = {
+    schemas.MASTER_FEED: ("seq",),
+    schemas.SETTINGS_DOCS: ("seq",),
+    schemas.WORK_FEED: ("pred_id", "podr_id", "body"),
+}
 
 
 class TableFolder:
@@ -33,10 +38,10 @@ class TableFolder:
     def read(self, table: Table) -> DataFrame:
         """Scan a table. A payload feed that is too small to split over all cores is spread over them."""
         rows = self.spark.read.schema(table.ddl).parquet(self._path(table))
-        if table in _COSTLY_TO_PARSE:
+        if table in _SPREAD_BY:
             cores = self.spark.sparkContext.defaultParallelism
             if self._files.size(self._path(table)) < cores * _SMALLEST_SPLIT_BYTES // 2:
-                return rows.repartition(cores, "seq")
+                return rows.repartition(cores, *_SPREAD_BY[table])
         return rows
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Decode the replies to single calls: people, new sessions, enrolments, results and receipts."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,37 +13,46 @@ from crewbrief.operators.lookups import RECENCY, first_per_key, last_per_key
 # The error with which the learning service says that an enrolment has no result yet.
 NOT_FOUND = "HTTP 404"
 
+# The fields of a result as the learning service names them, with the columns they become.
+RESULT_FIELDS = {
+    "mrstatusid": "status",
+    "mrscore": "points",
+    "mrscoreinpercent": "percentage",
+    "mrduration": "duration",
+    "mmid": "mmid",
+    "mrstarttime": "started",
+    "mrendtime": "ended",
+}
+
 
 def _of_kind(replies: DataFrame, *kinds: str) -> DataFrame:
     return replies.where(F.col("kind").isin(*kinds))
 
 
 def _delivered_body() -> Column:
-    return F.when(F.col("error").isNull(), F.col("body"))
+    return F.expr("IF(error IS NULL, body, NULL)")
 
 
 def decode_persons(replies: DataFrame) -> DataFrame:
     """Each person reply's ``outcome``, and the learning id and email of those that are ``accepted``."""
     found = with_parsed(_of_kind(replies, "person"), "found", json_value(_delivered_body()).try_cast("array<variant>"))
-
-    def field(name: str) -> Column:
-        return or_blank(F.try_variant_get(F.get("found", 0), f"$.{name}", "string"))
-
-    outcome = (
-        F.when(F.col("found").isNull() | (F.size("found") == 0), "no_reply")
-        .when(field("personemail") == "", "no_email")
-        .when(field("personid") == "", "no_id")
-        .when(to_id(field("personid")).isNull(), "bad_id")
-        .otherwise("accepted")
+    fields = found.selectExpr(
+        "*",
+        "coalesce(try_variant_get(get(found, 0), '$.personemail', 'string'), '') AS email",
+        "coalesce(try_variant_get(get(found, 0), '$.personid', 'string'), '') AS id_text",
     )
-    accepted = F.col("outcome") == "accepted"
-    return found.withColumn("outcome", outcome).select(
+    return fields.withColumn("id", to_id(F.col("id_text"))).selectExpr(
         "seq",
         "fetched_at",
         "tpperson",
-        "outcome",
-        F.when(accepted, to_id(field("personid"))).alias("sdo_person_id"),
-        F.when(accepted, field("personemail")).alias("email"),
+        """CASE
+            WHEN found IS NULL OR size(found) = 0 THEN 'no_reply'
+            WHEN email = '' THEN 'no_email'
+            WHEN id_text = '' THEN 'no_id'
+            WHEN id IS NULL THEN 'bad_id'
+            ELSE 'accepted' END AS outcome""",
+        "IF(outcome = 'accepted', id, NULL) AS sdo_person_id",
+        "IF(outcome = 'accepted', email, NULL) AS email",
     )
 
 
@@ -55,7 +66,7 @@ def found_persons(replies: DataFrame) -> DataFrame:
 def decode_created_ids(replies: DataFrame) -> DataFrame:
     """Session and enrolment replies with the ``created_id`` they carry, null where creation failed."""
     body = _delivered_body()
-    id_text = F.when(F.col("kind") == "session", json_fields(body)["meid"]).otherwise(body)
+    id_text = F.when(F.col("kind") == "session", json_fields(body, {"meid": "id"})["id"]).otherwise(body)
     return with_parsed(_of_kind(replies, "session", "enrol"), "created_id", to_id(id_text))
 
 
@@ -79,29 +90,29 @@ def grouped_sessions(replies: DataFrame) -> DataFrame:
     return _of_kind(replies, "group").where(F.col("error").isNull()).select("sdo_measure_id")
 
 
-def decode_results(replies: DataFrame) -> DataFrame:
-    """Each result reply's ``outcome``: ``result`` with its values, ``no_result`` or ``failed_call``."""
-    parsed = with_parsed(_of_kind(replies, "result"), "fields", json_fields(_delivered_body()))
-    fields, is_result = F.col("fields"), F.col("status").isNotNull()
+@cache
+def _result_parsers() -> tuple[Column, Column, dict[str, Column]]:
+    """A reply's ``fields`` as text, its ``status``, and the values that it has if it has a status."""
+    fields = F.col("fields")
+    numbers = {"points": "int", "percentage": "int", "duration": "int", "mmid": "bigint"}
+    values = {name: F.zeroifnull(to_integer(fields[name], data_type)) for name, data_type in numbers.items()}
+    values |= {name: parse_result_time(fields[name]) for name in ("started", "ended")}
+    return (
+        json_fields(_delivered_body(), RESULT_FIELDS),
+        to_integer(fields["status"], "int"),
+        {name: F.when(F.isnotnull("status"), value) for name, value in values.items()},
+    )
 
-    def number(name: str, data_type: str = "int") -> Column:
-        return F.when(is_result, F.coalesce(to_integer(fields[name], data_type), F.lit(0)))
 
-    outcome = F.when(F.col("error") != NOT_FOUND, "failed_call").when(is_result, "result").otherwise("no_result")
-    return parsed.withColumn("status", to_integer(fields["mrstatusid"], "int")).select(
-        "seq",
-        "fetched_at",
-        "body",
-        "error",
-        "sdo_mmember_id",
-        outcome.alias("outcome"),
-        "status",
-        number("mrscore").alias("points"),
-        number("mrscoreinpercent").alias("percentage"),
-        number("mrduration").alias("duration"),
-        number("mmid", "bigint").alias("mmid"),
-        F.when(is_result, parse_result_time(fields["mrstarttime"])).alias("started"),
-        F.when(is_result, parse_result_time(fields["mrendtime"])).alias("ended"),
+def decode_results(replies: DataFrame) -> DataFrame:
+    """Each result reply's ``outcome``: ``result`` with its values, ``no_result`` or ``failed_call``."""
+    fields, status, values = _result_parsers()
+    outcome = f"CASE WHEN error <> '{NOT_FOUND}' THEN 'failed_call' WHEN status IS NULL THEN 'no_result' ELSE 'result' END"
+    return (
+        with_parsed(_of_kind(replies, "result"), "fields", fields)
+        .withColumn("status", status)
+        .withColumns(values)
+        .selectExpr("seq", "fetched_at", "body", "error", "sdo_mmember_id", f"{outcome} AS outcome", "status", *values)
     )
 
 

@@ -59,21 +59,6 @@ class RecordedServices:
     def landed(self) -> DataFrame:
         return self.tables.read(schemas.SERVICE_REPLIES)
 
-    def fetch_snapshots(self) -> None:
-        """Bring the master feed up to date."""
-
-    def poll_work(self, work_requests: DataFrame) -> None:
-        """Bring the work feed up to date for the requested crews and days."""
-
-    def poll_results(self, pending: DataFrame) -> None:
-        """Bring the result replies up to date for the enrolments of ``pending``."""
-
-    def add_to_group(self, sessions: DataFrame) -> None:
-        """See that the sessions are in the session group."""
-
-    def send_statuses(self, messages: DataFrame) -> None:
-        """See that the outbox ``messages`` reach the work-order service."""
-
     def find_persons(self, numbers: DataFrame) -> DataFrame:
         return replies.found_persons(self.landed())
 
@@ -96,19 +81,23 @@ class LiveServices(RecordedServices):
         self._landing = threading.Lock()
 
     def fetch_snapshots(self) -> None:
+        """Land a new snapshot of every form in the master feed."""
         form_ids = F.lit([form.form_id for form in FORMS])
         asked = self.tables.spark.range(1).select(F.explode(form_ids).alias("form_id"))
         url = F.concat_ws("/", F.lit(self.endpoints.master_url), "form_id")
         self._land(schemas.MASTER_FEED, asked.withColumns({"method": F.lit("GET"), "url": url}), ["form_id"])
 
     def poll_work(self, work_requests: DataFrame) -> None:
+        """Land the replies for the requested crews and days in the work feed."""
         self._land(schemas.WORK_FEED, self._to_work_service(work_requests, "getjpi"), schemas.WORK_REQUESTS.keys)
 
     def poll_results(self, pending: DataFrame) -> None:
+        """Land the present result of each enrolment of ``pending``."""
         asked = requests.get_result_requests(pending.select("sdo_mmember_id"), self.endpoints)
         self._ask("result", asked, ["sdo_mmember_id"])
 
     def add_to_group(self, sessions: DataFrame) -> None:
+        """See that the sessions are in the session group."""
         asked = requests.add_to_group_requests(sessions, self.endpoints)
         self._ask("group", asked, ["sdo_measure_id"], replies.grouped_sessions(self.landed()))
 
@@ -128,6 +117,7 @@ class LiveServices(RecordedServices):
         return super().enrol(pairs)
 
     def send_statuses(self, messages: DataFrame) -> None:
+        """Send outbox ``messages`` to the work-order service and land its receipts."""
         asked = self._to_work_service(messages, "setjpi")
         asked = asked.withColumnsRenamed({"status": "sent_status", "result": "sent_result"})
         self._ask("status", asked, ["jp_instructions_id", "sent_status", "sent_result"])
@@ -145,5 +135,6 @@ class LiveServices(RecordedServices):
         def call(fresh: DataFrame) -> DataFrame:
             return call_service(fresh, self.transport, self.endpoints.connections)
 
+        stamped = asked.withColumn("fetched_at", at(self.as_of))
         with self._landing:
-            land_replies(self.tables, feed, asked.withColumn("fetched_at", at(self.as_of)), ["fetched_at", *identity], call)
+            land_replies(self.tables, feed, stamped, ["fetched_at", *identity], call)

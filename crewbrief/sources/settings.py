@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewbrief.codes import SETTINGS_DOCUMENT
 from crewbrief.functions.parsing import or_blank, to_integer
-from crewbrief.functions.trees import child, children, node_at, subtree, value_at
+from crewbrief.functions.trees import child, children, node_at, value_at
 from crewbrief.operators.lookups import RECENCY, last_per_key
 from crewbrief.sources.xml_nodes import xml_document
 
@@ -55,7 +56,7 @@ def flatten(versions: DataFrame) -> DataFrame:
 def look_up_paths(versions: DataFrame, paths: Sequence[str]) -> DataFrame:
     """One row per readable version and path, with the value and the number of elements below it."""
     asked = versions.where(is_readable()).withColumn("path", F.explode(F.lit(list(paths))))
-    return asked.withColumn("node", node_at("nodes", F.col("path"))).select(
+    return asked.withColumn("node", node_at(F.col("path"))).select(
         "seq",
         "docform_id",
         "path",
@@ -86,6 +87,7 @@ def _newest_readable(versions: DataFrame, **values: Column) -> DataFrame:
     return last_per_key(picked, ["docform_id"], RECENCY).drop(*RECENCY)
 
 
+@cache
 def _active_roads() -> Column:
     """A version's roads in enabled groups, as an array of ``group_no``, ``dor_kod`` and ``time_zone``.
 
@@ -94,19 +96,15 @@ def _active_roads() -> Column:
     """
 
     def roads_of(group: Column, place: Column) -> Column:
-        codes = F.transform(children(subtree(group, child(group, "dor"))), lambda node: to_integer(node["value"]))
+        codes = F.transform(children(child(group, "dor")), lambda node: to_integer(node["value"]))
         enabled = child(group, "enabled")["value"] == ON
         time_zone = F.coalesce(to_integer(child(group, "time_zone")["value"], "int"), F.lit(0))
         return F.transform(
-            F.array_distinct(F.filter(codes, lambda code: enabled & (code > 0))),
+            F.when(enabled, F.array_distinct(F.filter(codes, lambda code: code > 0))),
             lambda code: F.struct((place + 1).alias("group_no"), code.alias("dor_kod"), time_zone.alias("time_zone")),
         )
 
-    def groups_of(nodes: Column) -> Column:
-        return F.transform(children(nodes), lambda group: subtree(nodes, group))
-
-    groups = F.transform(F.array(subtree("nodes", node_at("nodes", GROUPS_PATH))), groups_of)[0]
-    return F.flatten(F.array_compact(F.transform(groups, roads_of)))
+    return F.flatten(F.array_compact(F.transform(children(node_at(GROUPS_PATH)), roads_of)))
 
 
 def active_groups(versions: DataFrame) -> DataFrame:
@@ -118,9 +116,9 @@ def current_settings(versions: DataFrame) -> Settings:
     """The switches in the newest readable of one document's versions."""
     current = _newest_readable(
         versions,
-        **{f"{section}_enabled": value_at("nodes", f"{section}/enabled") == ON for section in SECTIONS},
-        **{f"{section}_server": value_at("nodes", f"{section}/server") for section in SECTIONS},
-        session_group=to_integer(value_at("nodes", "learning/measure_group")),
+        **{f"{section}_enabled": value_at(f"{section}/enabled") == ON for section in SECTIONS},
+        **{f"{section}_server": value_at(f"{section}/server") for section in SECTIONS},
+        session_group=to_integer(value_at("learning/measure_group")),
         roads=_active_roads(),
     ).drop("docform_id")
     if (row := current.first()) is None:

@@ -6,6 +6,7 @@ object or a string that holds one.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from crewbrief.schemas import Table
 DELETE_FIELD, DELETE_MARK = "Cor_Tip", "D"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Form:
     """How one snapshot form fills one table.
 
@@ -99,6 +100,13 @@ EDGES = Form(
 )
 FORMS = (ROADS, POSITIONS, ENTERPRISES, CREWS, STAFF, EDGES)
 
+_PAGE_PROBLEM = """CASE
+    WHEN size(elements) > 0 THEN NULL
+    WHEN error IS NOT NULL THEN 'transport'
+    WHEN members IS NOT NULL THEN 'empty'
+    ELSE 'malformed' END"""
+_ROW_PROBLEM = "IF(bad_field.value = '', 'empty', 'not_integer')"
+
 
 def open_pages(pages: DataFrame, forms: tuple[Form, ...] = FORMS) -> DataFrame:
     """Add each page's ``elements`` as text.
@@ -106,35 +114,49 @@ def open_pages(pages: DataFrame, forms: tuple[Form, ...] = FORMS) -> DataFrame:
     A page without any has a ``problem`` (``transport``, ``empty`` or ``malformed``), and only such a
     page keeps its ``body``.
     """
-    members = F.when(F.col("error").isNull(), json_value(F.col("body")).try_cast("map<string,variant>"))
-    known_form = F.col("form_id").isin([form.form_id for form in forms])
-    elements = F.try_element_at("members", F.array_max(F.map_keys("members"))).try_cast("array<string>")
-    problem = (
-        F.when(F.size("elements") > 0, None)
-        .when(F.col("error").isNotNull(), "transport")
-        .when(F.col("members").isNotNull(), "empty")
-        .otherwise("malformed")
-    )
+    members, elements = _page_parsers(forms)
     return (
-        with_parsed(with_parsed(pages, "members", members), "elements", F.when(known_form, elements))
-        .withColumns({"problem": problem, "body": F.when(problem.isNotNull(), F.col("body"))})
-        .drop("members")
+        with_parsed(with_parsed(pages, "members", members), "elements", elements)
+        .withColumn("problem", F.expr(_PAGE_PROBLEM))
+        .selectExpr("* EXCEPT (members, body)", "IF(problem IS NULL, NULL, body) AS body")
     )
 
 
+@cache
+def _page_parsers(forms: tuple[Form, ...]) -> tuple[Column, Column]:
+    members = F.when(F.col("error").isNull(), json_value(F.col("body")).try_cast("map<string,variant>"))
+    elements = F.try_element_at("members", F.array_max(F.map_keys("members"))).try_cast("array<string>")
+    return members, F.when(F.col("form_id").isin([form.form_id for form in forms]), elements)
+
+
 def decode_pages(pages: DataFrame, forms: tuple[Form, ...] = FORMS) -> DataFrame:
     """One row per snapshot row, and one with its ``problem`` per page that has none.
 
     A snapshot row has ``pos``, its form's ``field_values`` as text and, if one of them should be an
     integer and isn't, the first such field as ``bad_field``.
     """
-    exploded = open_pages(pages, forms).select(
-        *pages.columns, "problem", F.posexplode_outer("elements").alias("pos", "element")
+    record, field_values, bad_field = _row_parsers(forms)
+    rows = open_pages(pages, forms).selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (pos, element)")
+    rows = with_parsed(with_parsed(rows, "record", record).drop("element"), "field_values", field_values)
+    return rows.drop("record").withColumn("bad_field", bad_field)
+
+
+@cache
+def _row_parsers(forms: tuple[Form, ...]) -> tuple[Column, Column, Column]:
+    # Some field names differ only in case, which Spark's own names can't, so they are numbered.
+    names = dict.fromkeys(name for form in forms for name in form.field_names)
+    slots = {name: f"field_{place}" for place, name in enumerate(names)}
+
+    def field_values(form: Form) -> Column:
+        texts = ", ".join(f"coalesce(record.{slots[name]}, '')" for name in form.field_names)
+        return F.expr(f"array({texts})")
+
+    is_row = F.isnotnull("pos")
+    return (
+        json_fields(F.col("element"), slots),
+        F.when(is_row, by_form(forms, field_values)),
+        F.when(is_row, by_form(forms, _first_bad_field)),
     )
-    is_row = F.col("pos").isNotNull()
-    records = with_parsed(exploded, "record", json_fields(F.col("element")))
-    values = with_parsed(records, "field_values", F.when(is_row, by_form(forms, _field_values)))
-    return with_parsed(values, "bad_field", F.when(is_row, by_form(forms, _first_bad_field))).drop("element", "record")
 
 
 def by_form(forms: tuple[Form, ...], value: Callable[[Form], Column]) -> Column:
@@ -142,10 +164,7 @@ def by_form(forms: tuple[Form, ...], value: Callable[[Form], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("form_id") == form.form_id, value(form)) for form in forms))
 
 
-def _field_values(form: Form) -> Column:
-    return F.array(*(or_blank(F.col("record")[name]) for name in form.field_names))
-
-
+@cache
 def _first_bad_field(form: Form) -> Column:
     typed = typed_fields(form)
     return F.coalesce(
@@ -159,6 +178,7 @@ def _first_bad_field(form: Form) -> Column:
     )
 
 
+@cache
 def typed_fields(form: Form) -> dict[str, Column]:
     """A decoded row's values by column name, in the table's types, and its ``is_deleted`` flag."""
     values, types = F.col("field_values"), form.table.types
@@ -170,14 +190,14 @@ def typed_fields(form: Form) -> dict[str, Column]:
 
 
 def is_valid_row() -> Column:
-    return F.col("pos").isNotNull() & F.col("bad_field").isNull()
+    return F.expr("pos IS NOT NULL AND bad_field IS NULL")
 
 
 def valid_rows(decoded: DataFrame, form: Form) -> DataFrame:
     """The form's rows that fit its table, as typed columns beside ``fetched_at``, ``seq`` and ``pos``."""
-    return decoded.where((F.col("form_id") == form.form_id) & is_valid_row()).select(
-        "fetched_at", "seq", "pos", *(value.alias(column) for column, value in typed_fields(form).items())
-    )
+    typed = typed_fields(form)
+    own = decoded.where(F.col("form_id") == form.form_id).where(is_valid_row())
+    return own.withColumns(typed).selectExpr("fetched_at", "seq", "pos", *typed)
 
 
 def read_form(pages: DataFrame, form: Form) -> DataFrame:
@@ -185,20 +205,16 @@ def read_form(pages: DataFrame, form: Form) -> DataFrame:
     return valid_rows(decode_pages(pages.where(F.col("form_id") == form.form_id), (form,)), form)
 
 
-def _rejection_reason() -> Column:
-    return F.when(F.col("bad_field.value") == "", "empty").otherwise("not_integer")
-
-
 def rejected_rows(decoded: DataFrame) -> DataFrame:
     """The snapshot rows that don't fit their table, each with its first failing field."""
-    return decoded.where(F.col("bad_field").isNotNull()).select(
+    return decoded.where(F.isnotnull("bad_field")).selectExpr(
         "seq",
         "pos",
         "form_id",
         "fetched_at",
-        F.col("bad_field.name").alias("field_name"),
-        F.col("bad_field.value").alias("field_value"),
-        _rejection_reason().alias("reason"),
+        "bad_field.name AS field_name",
+        "bad_field.value AS field_value",
+        f"{_ROW_PROBLEM} AS reason",
     )
 
 
@@ -217,12 +233,12 @@ def refused_pages(opened: DataFrame) -> DataFrame:
 
 def refused_pages_and_rows(decoded: DataFrame) -> DataFrame:
     """Quarantine rows for the pages without snapshot rows and for the invalid rows."""
-    return decoded.where(~is_valid_row()).select(
-        F.lit("master").alias("feed"),
+    return decoded.where(~is_valid_row()).selectExpr(
+        "'master' AS feed",
         "seq",
         "pos",
         "fetched_at",
-        F.coalesce("problem", _rejection_reason()).alias("reason"),
-        F.coalesce("error", "bad_field.name").alias("detail"),
-        F.coalesce("body", F.to_json("field_values")).alias("body"),
+        f"coalesce(problem, {_ROW_PROBLEM}) AS reason",
+        "coalesce(error, bad_field.name) AS detail",
+        "coalesce(body, to_json(field_values)) AS body",
     )

@@ -8,14 +8,14 @@ table, along with how far each feed has been read. Nothing is ever overwritten o
 import json
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewbrief.operators.lookups import unseen
+from crewbrief.operators.lookups import union_all, unseen
 from crewbrief.schemas import Table
 from crewbrief.session import in_parallel
 from crewbrief.sources.files import FileSystem
@@ -23,6 +23,8 @@ from crewbrief.sources.folder import TableFolder
 
 # Stands among a table's parts for its starting state in the input folder.
 _INPUT = "input"
+# Marks a folder that others were joined into, and that is therefore large enough already.
+_PACKED = "packed-"
 
 Mark = int | str
 
@@ -53,13 +55,15 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table in this version, empty if it exists nowhere. Later commits don't alter the result."""
-        parts = self.parts(table)
+        return self.read_parts(table, self.parts(table))
+
+    def read_parts(self, table: Table, parts: list[str]) -> DataFrame:
         pieces = [self.inputs.read(table)] if _INPUT in parts else []
         base = self._table_folder(table)
         if written := [f"{base}/{part}" for part in parts if part != _INPUT]:
             reader = self.spark.read.schema(f"{table.ddl}, write string").option("basePath", base)
-            pieces.append(reader.parquet(*written).select(*table.columns))
-        return reduce(DataFrame.unionByName, pieces) if pieces else table.empty(self.spark)
+            pieces.append(reader.parquet(*written).selectExpr(*table.columns))
+        return union_all(pieces) if pieces else table.empty(self.spark)
 
     def parts(self, table: Table) -> list[str]:
         """The folders that make up the table, relative to its own."""
@@ -89,20 +93,22 @@ class Store:
         yield changes
         written = dict(zip(changes.writes, in_parallel(self.spark, changes.writes.values()), strict=True))
         state = {"tables": self._state["tables"] | written, "marks": self._state["marks"] | changes.marks}
-        self._files.publish_text(self._version_file(self.version + 1), json.dumps(state, indent=1))
-        self._state = state
-        self.version += 1
+        if state != self._state:
+            self._files.publish_text(self._version_file(self.version + 1), json.dumps(state, indent=1))
+            self._state = state
+            self.version += 1
 
-    def write_parts(self, table: Table, rows: DataFrame) -> list[str]:
+    def write_parts(self, table: Table, rows: DataFrame, label: str = "") -> list[str]:
         """Write rows where no reader looks yet, and return the new parts."""
-        part = f"write={uuid.uuid4().hex}"
+        part = f"write={label}{uuid.uuid4().hex}"
         folder = f"{self._table_folder(table)}/{part}"
         rows = table.conform(rows)
         if table.partition_by is None:
             rows.write.parquet(folder)
             return [part]
         # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
-        rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by).parquet(folder)
+        rows = table.with_partition(rows).hint("rebalance", table.partition_by)
+        rows.write.partitionBy(table.partition_by).parquet(folder)
         return [f"{part}/{name}" for name in self._files.names(folder) if name.startswith(table.partition_by)]
 
     def _table_folder(self, table: Table) -> str:
@@ -136,9 +142,15 @@ class Transaction:
     def append(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, kept=self.store.parts(table))
 
-    def insert(self, table: Table, rows: DataFrame) -> None:
-        """Append the rows whose key the table lacks, so that a rerun adds nothing twice."""
-        self.append(table, unseen(rows, self.store.read(table), table.keys) if self.store.parts(table) else rows)
+    def insert(self, table: Table, rows: DataFrame, among: Column | None = None) -> None:
+        """Append the rows whose key the table lacks, so that a rerun adds nothing twice.
+
+        ``among`` narrows down the stored rows that can have one of these keys.
+        """
+        if self.store.parts(table):
+            stored = self.store.read(table)
+            rows = unseen(rows, stored if among is None else stored.where(among), table.keys)
+        self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows with their keys, adding those that are new.
@@ -146,18 +158,28 @@ class Transaction:
         A partitioned table is split on its first change. From then on only the partitions that
         ``rows`` fall into are read and written again, so a row must keep its partition value.
         """
-        stored, parts, kept = self.store.read(table), self.store.parts(table), []
+        rows, parts, kept = table.conform(rows), self.store.parts(table), []
         if table.partition_by is not None and self.store.has_written(table):
-            touched = [row[0] for row in rows.select(table.partition_by).distinct().collect()]
-            stored = stored.where(F.col(table.partition_by).isin(touched))
-            rewritten = {str(value) for value in touched}
-            kept = [part for part in parts if partition_value(part) not in rewritten]
-        self._write(table, unseen(stored, rows, table.keys).unionByName(table.conform(rows)), kept)
+            days = table.with_partition(rows).select(table.partition_by).distinct().collect()
+            touched = {str(day) for (day,) in days}
+            kept = [part for part in parts if partition_value(part) not in touched]
+            parts = [part for part in parts if partition_value(part) in touched]
+        self._write(table, unseen(self.store.read_parts(table, parts), rows, table.keys).unionByName(rows), kept)
+
+    def pack(self, table: Table, max_loose: int) -> None:
+        """Join the folders written since the last packing, where a partition has more than ``max_loose``."""
+        parts, loose = self.store.parts(table), defaultdict(list)
+        for part in parts:
+            if part != _INPUT and _PACKED not in part:
+                loose[table.partition_by and partition_value(part)].append(part)
+        if joined := {part for together in loose.values() if len(together) > max_loose for part in together}:
+            kept = [part for part in parts if part not in joined]
+            self._write(table, self.store.read_parts(table, sorted(joined)), kept, _PACKED)
 
     def mark(self, name: str, value: Mark) -> None:
         self.marks[name] = value
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> None:
+    def _write(self, table: Table, rows: DataFrame, kept: list[str], label: str = "") -> None:
         if table.name in self.writes:
             raise ValueError(f"{table.name} is already changed in this transaction")
-        self.writes[table.name] = lambda: kept + self.store.write_parts(table, rows)
+        self.writes[table.name] = lambda: kept + self.store.write_parts(table, rows, label)

@@ -1,6 +1,7 @@
 """Decode the work feed: SOAP replies that list one crew's work items for one day."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +14,35 @@ ITEM_FIELDS = ("targstartdate", "jpnum", "personid", "pred", "podr", "tpperson",
 
 # What was asked for. An item's enterprise, crew and date are always these, whatever it says itself.
 REQUEST = ("pred_id", "podr_id", "work_date")
+# Replies that agree in these columns say the same thing.
+CONTENT = (*REQUEST, "body", "error")
 
+_PROBLEM = """CASE
+    WHEN soap.GetJpiResponse IS NOT NULL AND NOT exists(items.jp_instructions_id, id -> id IS NULL) THEN NULL
+    WHEN error IS NOT NULL THEN 'transport'
+    WHEN soap.Fault IS NOT NULL THEN 'fault'
+    ELSE 'malformed' END"""
 
-def decode_replies(feed: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """Parse each reply once, keeping only the item ``fields`` that the caller needs.
 
-    A good reply has ``items``, each with ``jp_instructions_id`` (0 if it has none) and the fields.
-    Any other has no items but a ``problem`` (``transport``, ``fault`` or ``malformed``), perhaps a
-    ``detail``, and still its ``body``.
+def distinct_replies(feed: DataFrame) -> DataFrame:
+    """Each different reply once: its first ``seq``, its ``copies``, and when it was first and last seen.
+
+    A crew's work rarely changes between two hourly polls, and parsing a reply costs several times
+    as much as grouping it. Work on a long stretch of the feed should therefore start here.
     """
+    return feed.groupBy(*CONTENT).agg(
+        F.min("seq").alias("seq"),
+        F.count("*").alias("copies"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+    )
+
+
+@cache
+def _parsers(fields: tuple[str, ...]) -> tuple[Column, Column]:
+    """A reply's ``soap`` body, and the typed items in that."""
     item = ", ".join(f"{name}: string" for name in ("jpinstructionsid", *fields))
     body_fields = f"GetJpiResponse: struct<JPI: array<struct<{item}>>>, Fault: struct<faultstring: string>"
-    parsed = with_parsed(feed, "soap", F.when(F.col("error").isNull(), soap_body(F.col("body"), body_fields)))
 
     def typed(raw: Column) -> Column:
         id_text = or_blank(raw["jpinstructionsid"])
@@ -33,30 +51,33 @@ def decode_replies(feed: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
             *((raw[name] if name == "comments" else or_blank(raw[name])).alias(name) for name in fields),
         )
 
-    unreadable_id = F.exists("items", lambda entry: entry["jp_instructions_id"].isNull())
-    problem = (
-        F.when(F.col("soap.GetJpiResponse").isNotNull() & ~unreadable_id, None)
-        .when(F.col("error").isNotNull(), "transport")
-        .when(F.col("soap.Fault").isNotNull(), "fault")
-        .otherwise("malformed")
-    )
+    soap = F.when(F.col("error").isNull(), soap_body(F.col("body"), body_fields))
+    return soap, F.coalesce(F.transform("soap.GetJpiResponse.JPI", typed), F.array())
+
+
+def decode_replies(feed: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Parse each reply once, keeping only the item ``fields`` that the caller needs.
+
+    A good reply has ``items``, each with ``jp_instructions_id`` (0 if it has none) and the fields.
+    Any other has no items but a ``problem`` (``transport``, ``fault`` or ``malformed``), perhaps a
+    ``detail``, and still its ``body``.
+    """
+    soap, items = _parsers(tuple(fields))
     return (
-        parsed.withColumn("items", F.coalesce(F.transform("soap.GetJpiResponse.JPI", typed), F.array()))
-        .withColumn("problem", problem)
-        .select(
-            "seq",
-            "fetched_at",
-            *REQUEST,
-            "problem",
-            F.when(~is_good(), F.coalesce("error", "soap.Fault.faultstring")).alias("detail"),
-            F.when(~is_good(), F.col("body")).alias("body"),
-            F.when(is_good(), F.col("items")).otherwise(F.array()).alias("items"),
+        with_parsed(feed, "soap", soap)
+        .withColumn("items", items)
+        .withColumn("problem", F.expr(_PROBLEM))
+        .selectExpr(
+            "* EXCEPT (soap, items, body, error)",
+            "IF(problem IS NULL, NULL, coalesce(error, soap.Fault.faultstring)) AS detail",
+            "IF(problem IS NULL, NULL, body) AS body",
+            "IF(problem IS NULL, items, array()) AS items",
         )
     )
 
 
 def is_good() -> Column:
-    return F.col("problem").isNull()
+    return F.isnull("problem")
 
 
 def is_usable() -> Column:
@@ -65,30 +86,29 @@ def is_usable() -> Column:
 
 
 def items_of(replies: DataFrame) -> DataFrame:
-    """One row per work item of the decoded replies, repeats and items without an id included."""
-    located = ("seq", "fetched_at", *REQUEST)
-    return replies.select(*located, F.posexplode("items").alias("pos", "item")).select(*located, "pos", "item.*")
+    """One row per work item of the decoded replies, with its ``pos``; items without an id included."""
+    listed = replies.selectExpr("* EXCEPT (problem, detail, body, items)", "posexplode(items) AS (pos, item)")
+    return listed.selectExpr("* EXCEPT (item)", "item.*")
 
 
 def usable_items(feed: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """The feed's work items that have an id."""
-    return items_of(decode_replies(feed, fields)).where(is_usable())
+    """The work items with an id in the feed's :func:`distinct_replies`."""
+    return items_of(decode_replies(distinct_replies(feed), fields)).where(is_usable())
 
 
 def refused_replies_and_items(replies: DataFrame) -> DataFrame:
     """Quarantine rows for the replies that aren't good and for the items without an id."""
-    without_id = F.exists("items", lambda entry: entry["jp_instructions_id"] == 0)
     return (
-        replies.where(~is_good() | without_id)
-        .select("*", F.posexplode_outer("items").alias("pos", "item"))
+        replies.where(~is_good() | F.array_contains("items.jp_instructions_id", 0))
+        .selectExpr("*", "posexplode_outer(items) AS (pos, item)")
         .where(~is_good() | (F.col("item.jp_instructions_id") == 0))
-        .select(
-            F.lit("work").alias("feed"),
+        .selectExpr(
+            "'work' AS feed",
             "seq",
             "pos",
             "fetched_at",
-            F.coalesce("problem", F.lit("no_id")).alias("reason"),
+            "coalesce(problem, 'no_id') AS reason",
             "detail",
-            F.coalesce("body", F.to_json("item")).alias("body"),
+            "coalesce(body, to_json(item)) AS body",
         )
     )

@@ -14,10 +14,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NODE = pa.struct(
     {
+        "number": pa.int32(),
+        "parent": pa.int32(),
         "path": pa.string(),
         "ordinals": pa.string(),
         "value": pa.string(),
-        "first_match": pa.bool_(),
+        "address": pa.string(),
         "subtree_size": pa.int32(),
     }
 )
@@ -25,7 +27,7 @@ _DOCUMENT = pa.struct({"problem": pa.string(), "nodes": pa.list_(_NODE)})
 
 
 def _flatten(text: str) -> list[dict]:
-    nodes, open_nodes, pieces = [], [], []
+    nodes, open_nodes, pieces, paths = [], [], [], set()
 
     def end_piece() -> None:
         piece = "".join(pieces)
@@ -35,22 +37,23 @@ def _flatten(text: str) -> list[dict]:
 
     def start(name: str, _attributes: dict) -> None:
         end_piece()
-        node = {"path": "", "ordinals": "", "value": "", "first_match": True, "children": 0, "names": set()}
+        node = {"number": len(nodes), "path": "", "ordinals": "", "address": "", "value": "", "children": 0}
         if open_nodes:
             parent = open_nodes[-1]
+            node["parent"] = parent["number"]
             node["path"] = f"{parent['path']}/{name}".removeprefix("/")
             node["ordinals"] = f"{parent['ordinals']}.{parent['children']}".removeprefix(".")
-            node["first_match"] = parent["first_match"] and name not in parent["names"]
+            is_first = parent["address"] is not None and node["path"] not in paths
+            node["address"] = node["path"] if is_first else None
             parent["children"] += 1
-            parent["names"].add(name)
+            paths.add(node["path"])
         nodes.append(node)
         open_nodes.append(node)
-        node["opened_as"] = len(nodes)
 
     def end(_name: str) -> None:
         end_piece()
         node = open_nodes.pop()
-        node["subtree_size"] = len(nodes) - node["opened_as"]
+        node["subtree_size"] = len(nodes) - 1 - node["number"]
 
     parser = expat.ParserCreate()
     parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, pieces.append
@@ -76,9 +79,9 @@ def _read_documents(documents: pa.Array) -> pa.Array:
 def xml_document(raw: Column) -> Column:
     """UTF-8 bytes as a struct of ``nodes``, or of the ``problem`` that makes them unreadable.
 
-    The nodes are the elements below the root in document order. ``path`` joins names with ``/`` and
-    ``ordinals`` sibling positions with ``.``. ``value`` is the last piece of direct text that isn't
-    all white space. ``first_match`` marks the node that its path leads to when the first child of
-    each name is taken.
+    The nodes are the elements below the root, ``number``ed from 1 in document order. ``path`` joins
+    names with ``/`` and ``ordinals`` sibling positions with ``.``. ``value`` is the last piece of direct
+    text that isn't all white space. Only the node that a path leads to when the first child of each
+    name is taken has that path as its ``address``.
     """
     return F.arrow_udf(_read_documents, from_arrow_type(_DOCUMENT)).asNondeterministic()(raw)

@@ -14,6 +14,7 @@ from crewbrief.functions.times import at
 from crewbrief.operators import log_events
 from crewbrief.operators.lookups import union_all
 from crewbrief.plans import cycle
+from crewbrief.plans.maintenance import pack_tables
 from crewbrief.plans.run import Run
 from crewbrief.session import fresh_folder
 from crewbrief.sources.settings import Settings
@@ -41,7 +42,7 @@ class ContinuousSync:
         self.run, self.clock, self.schedule = run, clock, schedule
         self.settings = Settings()
         self.next_run: dict[str, datetime] = {}
-        self._settings_seq = None
+        self._settings_seq = self._packed_on = None
 
     def start(self, heartbeat: str | None = "10 seconds") -> StreamingQuery:
         """Beat until the returned query is stopped; with no ``heartbeat``, just once."""
@@ -70,6 +71,9 @@ class ContinuousSync:
             period = self.schedule[job]
             self.next_run[job] = now - (now - datetime.min) % period + period
         self._log(now, [("job_ran", job, f"Next run at {self.next_run[job]}") for job in due])
+        if due and now.date() != self._packed_on:
+            pack_tables(self.run.store)
+            self._packed_on = now.date()
         return due
 
     def status(self) -> DataFrame:
