@@ -143,7 +143,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, (summary, _) in JOBS.items():
         command(name, summary, _run_job, folders, parameters, live)
-    added = command("continuous", "keep the jobs running on their schedules", _run_continuously, folders, parameters, live)
+    added = command(
+        "continuous", "keep the jobs running on their schedules", _run_continuously, folders, parameters, live
+    )
     added.add_argument("--heartbeat", default="10 seconds")
     added = command("stream", "follow the feeds as files are added", _run_streams, folders, parameters, live)
     added.add_argument("names", nargs="+", choices=STREAMS)

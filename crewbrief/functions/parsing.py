@@ -38,16 +38,23 @@ def json_value(text: Column) -> Column:
     return _sole_value(F.try_parse_json(_followed_by_null(text)).try_cast("array<variant>"))
 
 
-def json_fields(text: Column, names: Mapping[str, str]) -> Column:
-    """A struct of text from the JSON object that is the whole of ``text``, or null.
+def json_fields(text: Column, names: Mapping[str, str], data_type: str = "string") -> Column:
+    """Fields of the JSON object that is the whole of ``text``, as a struct, or null.
 
-    ``names`` maps the object's case-sensitive field names to those of the struct.
+    ``names`` maps the object's case-sensitive field names to those of the struct. Any value reads
+    as a string, but only a JSON number as a number.
     """
-    found, wanted = (", ".join(f"`{name}`: string" for name in side) for side in (names, names.values()))
+    found, wanted = (", ".join(f"`{name}`: {data_type}" for name in side) for side in (names, names.values()))
     parsed = F.from_json(_followed_by_null(text), f"array<struct<{found}>>", _STRICT_JSON)
     return _sole_value(parsed).cast(f"struct<{wanted}>")
 
 
+def json_string(value: Column, path: str) -> Column:
+    """The string at ``path`` in a variant; ``''`` if anything else or nothing is there."""
+    is_string = F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "STRING"
+    return F.when(is_string, F.try_variant_get(value, path, "string")).otherwise("")
+
+
 def with_parsed(rows: DataFrame, name: str, parse: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 

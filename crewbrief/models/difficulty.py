@@ -5,6 +5,8 @@ Abilities and difficulties both stay distributed. Each pass fits the abilities t
 difficulties, person by person, and then moves every difficulty by a Newton step.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,47 +33,48 @@ def fit_difficulty(assignments: DataFrame, tolerance: float = 0.003) -> DataFram
     smoothed_odds = (F.col("n_closed") - F.col("n_passed") + 2) / (F.col("n_passed") + 2)
     difficulties = cells.groupBy("jp_id").agg(*totals).select("jp_id", F.log(smoothed_odds).alias("difficulty"))
 
-    difficulty, weight, curvature = F.col("difficulty"), _weight(), F.col("curvature")
+    difficulty, pull, least_curvature = F.col("difficulty"), F.col("pull"), F.col("least_curvature")
+    # How far any difficulty can still be from the optimum, and the best step for all of them at once.
+    progress = (F.max(F.abs(pull) / least_curvature + F.col("ability_error")), F.sum(pull) / F.sum(least_curvature))
     while True:
         cells = checkpoint(_fit_abilities(lookup(cells.drop("difficulty"), difficulties, ["jp_id"], "inner")))
-        jobs = stage(
-            cells.groupBy("jp_id", "difficulty").agg(
-                *totals,
-                (-F.sum(_surprise()) - difficulty).alias("pull"),
-                # With abilities following along, the objective's curvature when all difficulties move
-                # together, and an upper bound on it however they move.
-                (1 + F.sum(weight / curvature)).alias("least_curvature"),
-                (1 + F.sum(weight * (2 - (2 * weight + 1) / curvature))).alias("most_curvature"),
-                F.max("ability_error").alias("ability_error"),
-            )
-        )
-        pull, least = F.col("pull"), F.col("least_curvature")
-        error, shift = jobs.agg(F.max(F.abs(pull) / least + F.col("ability_error")), F.sum(pull) / F.sum(least)).first()
-        step = F.lit(shift) + (pull - F.lit(shift) * least) / F.col("most_curvature")
+        jobs = stage(cells.groupBy("jp_id", "difficulty").agg(*totals, *_job_derivatives()))
+        error, shift = jobs.agg(*progress).first()
+        step = F.lit(shift) + (pull - least_curvature * shift) / F.col("most_curvature")
         jobs = jobs.withColumn("difficulty", difficulty + damped(step))
         if error is None or error < tolerance:
             return jobs.select("jp_id", "n_closed", "n_passed", sigmoid(-difficulty).alias("pass_probability"))
         difficulties = jobs.select("jp_id", "difficulty")
 
 
-def _chance() -> Column:
-    return sigmoid(F.col("ability") - F.col("difficulty"))
-
+@cache
+def _cell_derivatives() -> tuple[Column, Column]:
+    """A cell's passes beyond those expected, and their variance."""
+    chance = sigmoid(F.col("ability") - F.col("difficulty"))
+    return F.col("n_passed") - F.col("n_closed") * chance, F.col("n_closed") * chance * (1 - chance)
 
-def _surprise() -> Column:
-    """Passes beyond those expected."""
-    return F.col("n_passed") - F.col("n_closed") * _chance()
 
+@cache
+def _job_derivatives() -> tuple[Column, ...]:
+    """How hard the objective pulls at a difficulty, and how it curves when the abilities follow along.
 
-def _weight() -> Column:
-    return F.col("n_closed") * _chance() * (1 - _chance())
+    It curves least when all difficulties move together, and never more than ``most_curvature``.
+    """
+    (surprise, variance), curvature = _cell_derivatives(), F.col("curvature")
+    return (
+        (-F.sum(surprise) - F.col("difficulty")).alias("pull"),
+        (1 + F.sum(variance / curvature)).alias("least_curvature"),
+        (1 + F.sum(variance * (2 - (2 * variance + 1) / curvature))).alias("most_curvature"),
+        F.max("ability_error").alias("ability_error"),
+    )
 
 
 def _fit_abilities(cells: DataFrame) -> DataFrame:
     """Newton steps on each ability, in one shuffle. A person has at most one cell per job type."""
-    person = Window.partitionBy("personal_id")
-    pull = F.sum(_surprise()).over(person) - F.col("ability")
-    curvature = F.sum(_weight()).over(person) + 1
+    (surprise, variance), person = _cell_derivatives(), Window.partitionBy("personal_id")
+    pull = F.sum(surprise).over(person) - F.col("ability")
+    curvature = F.sum(variance).over(person) + 1
+    stepped = F.col("ability") + damped(pull / curvature)
     for _ in range(_ABILITY_STEPS_PER_PASS):
-        cells = cells.withColumn("ability", F.col("ability") + damped(pull / curvature))
+        cells = cells.withColumn("ability", stepped)
     return cells.withColumns({"curvature": curvature, "ability_error": F.abs(pull)})

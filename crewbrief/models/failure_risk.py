@@ -25,14 +25,12 @@ _INTERCEPT = "intercept"
 _AUC_DECIMALS = 4
 
 
-def _with_factors(assignments: DataFrame, persons: DataFrame) -> DataFrame:
-    placed = lookup(assignments, persons.select("personal_id", "pred_id", "podr_id"), ["personal_id"])
-    return placed.select(
-        "jp_instructions_id",
-        F.when(is_closed(), has_failed().cast("int")).alias("failed"),
-        F.col("jp_id").cast("string").alias("job_type"),
-        F.concat_ws(":", "pred_id", "podr_id").alias("crew"),
-        F.col("personal_id").cast("string").alias("person"),
+def _with_factors(rows: DataFrame, persons: DataFrame) -> DataFrame:
+    return lookup(rows, persons.select("personal_id", "pred_id", "podr_id"), ["personal_id"]).selectExpr(
+        "* EXCEPT (jp_id, pred_id, podr_id, personal_id)",
+        "CAST(jp_id AS string) AS job_type",
+        "concat_ws(':', pred_id, podr_id) AS crew",
+        "CAST(personal_id AS string) AS person",
     )
 
 
@@ -44,7 +42,8 @@ def _add_effect(rows: DataFrame, model: DataFrame, factor: str) -> DataFrame:
 
 def _newton_step(prior: float) -> Column:
     risk = sigmoid(F.col("log_odds"))
-    return F.coalesce(damped(F.sum(F.col("failed") - risk) / (F.sum(risk * (1 - risk)) + prior)), F.lit(0.0))
+    expected = F.col("n_closed") * risk
+    return F.zeroifnull(damped(F.sum(F.col("n_failed") - expected) / (F.sum(expected * (1 - risk)) + prior)))
 
 
 def train(assignments: DataFrame, persons: DataFrame) -> DataFrame:
@@ -53,9 +52,14 @@ def train(assignments: DataFrame, persons: DataFrame) -> DataFrame:
     Each factor explains what the coarser ones left over, and the intercept is corrected at the end
     so that the mean risk matches the share that failed.
     """
-    rows = checkpoint(_with_factors(assignments.where(is_closed()), persons))
-    n_rows, n_failed = rows.agg(F.count("*"), F.count_if(F.col("failed") == 1)).first()
-    base = math.log((n_failed + 1) / (n_rows - n_failed + 1))
+    cells = (
+        assignments.where(is_closed())
+        .groupBy("personal_id", "jp_id")
+        .agg(F.count("*").alias("n_closed"), F.count_if(has_failed()).alias("n_failed"))
+    )
+    rows = checkpoint(_with_factors(cells, persons))
+    n_closed, n_failed = (total or 0 for total in rows.agg(F.sum("n_closed"), F.sum("n_failed")).first())
+    base = math.log((n_failed + 1) / (n_closed - n_failed + 1))
     rows, parts = rows.withColumn("log_odds", F.lit(base)), []
     for factor, prior in PRIORS.items():
         levels = rows.groupBy(F.col(factor).alias("level"))
@@ -71,7 +75,8 @@ def score(model: DataFrame, assignments: DataFrame, persons: DataFrame) -> DataF
     rows = _with_factors(assignments, persons).withColumn("log_odds", intercept)
     for factor in PRIORS:
         rows = _add_effect(rows, model, factor)
-    return rows.select("jp_instructions_id", sigmoid(F.col("log_odds")).alias("risk"), "failed")
+    failed = F.when(is_closed(), has_failed().cast("int"))
+    return rows.select("jp_instructions_id", sigmoid(F.col("log_odds")).alias("risk"), failed.alias("failed"))
 
 
 def quality(scored: DataFrame) -> DataFrame:

@@ -87,7 +87,9 @@ def unassigned_items(items: DataFrame, assignments: DataFrame) -> DataFrame:
     return first_per_key(items, ["jp_instructions_id"]).join(assignments, "jp_instructions_id", "left_anti")
 
 
-def enrol(items: DataFrame, job_types: DataFrame, sessions: DataFrame, links: DataFrame, enrol_people: Ask) -> DataFrame:
+def enrol(
+    items: DataFrame, job_types: DataFrame, sessions: DataFrame, links: DataFrame, enrol_people: Ask
+) -> DataFrame:
     """Each item with its job type, person, session and enrolment, and the ``outcome`` that explains it.
 
     A link counts for an item only if it was stored, or made through that item or an earlier one.

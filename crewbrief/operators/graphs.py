@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewbrief.operators.lookups import lookup, union_all
+from crewbrief.operators.lookups import lookup
 from crewbrief.session import stage
 
 _PAIR = ["ancestor_id", "descendant_id"]
@@ -16,20 +16,13 @@ def closure(edges: DataFrame) -> DataFrame:
     current reach followed by a known pair, so only those are joined, and in a tree no pair is found
     twice. The passes end when no pair is as deep as the reach, which cycles can't prevent.
     """
-    newest = stage(edges.toDF(*_PAIR).distinct().withColumn("depth", F.lit(1)))
-    found, reach = [newest], 1
-    while not (frontier := newest.where(F.col("depth") == reach)).isEmpty():
-        known = union_all(found)
-        longer = lookup(
-            frontier.select("ancestor_id", F.col("descendant_id").alias("via")),
-            known.withColumnRenamed("ancestor_id", "via"),
-            ["via"],
-            "inner",
-        )
-        shortest = longer.groupBy(*_PAIR).agg((F.min("depth") + reach).alias("depth"))
-        newest = stage(shortest.join(known, _PAIR, "left_anti"))
-        found, reach = [*found, newest], reach * 2
-    return union_all(found)
+    known, reach = stage(edges.toDF(*_PAIR).distinct().withColumn("depth", F.lit(1))), 1
+    while not (frontier := known.where(F.col("depth") == reach)).isEmpty():
+        first_leg = frontier.selectExpr("ancestor_id", "descendant_id AS via")
+        second_leg = known.selectExpr("ancestor_id AS via", "descendant_id", f"depth + {reach} AS depth")
+        longer = lookup(first_leg, second_leg, ["via"], "inner").drop("via")
+        known, reach = stage(known.unionByName(longer).groupBy(*_PAIR).agg(F.min("depth").alias("depth"))), 2 * reach
+    return known
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -69,7 +69,9 @@ def snapshots_merged(summary: DataFrame) -> DataFrame:
 
 
 def bad_work_replies(replies: DataFrame) -> DataFrame:
-    subject = F.format_string("No work items for crew %s:%s on %s", "pred_id", "podr_id", F.col("work_date").cast("string"))
+    subject = F.format_string(
+        "No work items for crew %s:%s on %s", "pred_id", "podr_id", F.col("work_date").cast("string")
+    )
     message = F.concat_ws(": ", subject, "problem", "detail")
     return _events(replies.dropna(subset="problem"), LogCode.WORK_ORDERS, "bad_reply", ["seq"], message)
 

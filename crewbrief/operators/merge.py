@@ -74,7 +74,7 @@ def replay(stored: DataFrame, rows: DataFrame, form: Form) -> DataFrame:
 
 def merge_snapshots(stored: DataFrame, rows: DataFrame, form: Form) -> DataFrame:
     """The form's table after its valid snapshot ``rows`` are applied to the ``stored`` one."""
-    steps = replay(stored, rows, form)
+    steps = replay(stored, rows, form).where(F.col("is_latest") | (F.col("action") == INSERT))
     return merged_table(checkpoint(steps) if _has_logins(form) else steps, form)
 
 

@@ -16,7 +16,9 @@ def first_sightings(items: DataFrame) -> DataFrame:
 
 def new_persons(items: DataFrame, persons: DataFrame) -> DataFrame:
     """Registry rows for the unknown people, numbered and described by their first items."""
-    named = items.select(F.col("personid").alias("person_id"), *ARRIVAL, "pred_id", "podr_id", "displayname", "tpperson")
+    named = items.select(
+        F.col("personid").alias("person_id"), *ARRIVAL, "pred_id", "podr_id", "displayname", "tpperson"
+    )
     unknown = first_per_key(named, ["person_id"]).join(persons.select("person_id").distinct(), "person_id", "left_anti")
     numbered = dense_keys(unknown, persons, "personal_id")
     return schemas.PERSONS.conform(numbered.withColumns({"fio": F.col("displayname"), "sdo_person_id": F.lit(None)}))

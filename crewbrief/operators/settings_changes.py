@@ -39,7 +39,8 @@ def section_changes(states: DataFrame) -> DataFrame:
     ordered = slice_by_range(states.where(is_readable()), ["docform_id", *RECENCY])
     paired = greatest_before(ordered, ["docform_id"], RECENCY, F.struct(*RECENCY, "states"), "previous")
     now, before = F.col("now"), F.col("previous.states")[F.col("place")]
-    switched = F.when(now["enabled"] != or_blank(before["enabled"]), F.when(now["enabled"] == ON, "on").otherwise("off"))
+    position = F.when(now["enabled"] == ON, "on").otherwise("off")
+    switched = F.when(now["enabled"] != or_blank(before["enabled"]), position)
     return (
         paired.select("*", F.posexplode("states").alias("place", "now"))
         .where(~now["tree"].eqNullSafe(before["tree"]))

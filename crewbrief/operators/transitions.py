@@ -81,12 +81,13 @@ def decide(attached: DataFrame, as_of: datetime, rules: GradingRules = DEFAULT_R
         .otherwise(F.coalesce(status, old))
     )
     changes, final = F.col("new_status") != old, rule.isin(_PASS_RULES + _EXPIRY_RULES)
+    reportable = final | (rule == Rule.FAILED_WITH_RETAKE.value)
     return (
         with_expiry(attached, as_of, rules)
         .withColumn("old_status", F.coalesce("sdo_status_id", F.lit(LearningStatus.NOT_STARTED)))
-        .withColumn("rule_no", F.coalesce(*(F.when(condition, rule.value) for rule, condition in applies.items())))
+        .withColumn("rule_no", F.coalesce(*(F.when(condition, name.value) for name, condition in applies.items())))
         .withColumn("new_status", new_status)
-        .withColumns({"closes": changes & final, "reports": changes & (final | (rule == Rule.FAILED_WITH_RETAKE.value))})
+        .withColumns({"closes": changes & final, "reports": changes & reportable})
     )
 
 

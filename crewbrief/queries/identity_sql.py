@@ -1,7 +1,9 @@
 """The exact identity queries in DuckDB SQL."""
 
 MATCHED_IDENTITIES = """
-WITH live AS (SELECT *, lower(name || ' ' || first_name || ' ' || last_name) AS full_name FROM staff WHERE deleted IS NULL)
+WITH live AS (
+    SELECT *, lower(name || ' ' || first_name || ' ' || last_name) AS full_name FROM staff WHERE deleted IS NULL
+)
 SELECT personal_id, pred_id, sotr_id, bool_or(way = 'id') AS by_id, bool_or(way = 'name') AS by_name
 FROM (
     SELECT personal_id, s.pred_id, sotr_id, 'id' AS way

@@ -10,8 +10,10 @@ from crewbrief.operators import graphs, logins, merge, scope
 from crewbrief.plans import master_data
 from crewbrief.queries.defaults import open_store
 from crewbrief.reports import feeds
+from crewbrief.schemas import Table
 from crewbrief.session import checkpoint
 from crewbrief.sources import snapshots
+from crewbrief.sources.database import Database
 from crewbrief.sources.folder import TableFolder
 from crewbrief.sources.snapshots import Form
 
@@ -28,6 +30,14 @@ def _staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir).read(schemas.STAFF)
 
 
+def table_scan(
+    spark: SparkSession, data_dir: str, *, table: Table = schemas.STAFF, database: Database | None = None
+) -> DataFrame:
+    """A stored table under its declared schema, from the folder or, if one is given, from a database."""
+    rows = database.read(spark, table.name, table) if database else TableFolder(spark, data_dir).read(table)
+    return rows.select(*table.data_columns)
+
+
 def form_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot row with its form's fields as text, valid or not."""
     return _decoded(spark, data_dir).where(F.col("pos").isNotNull()).select("seq", "pos", "form_id", "field_values")

@@ -72,6 +72,8 @@ def _latin(text: str) -> str:
     return text
 
 
+STORED_STAFF = "SELECT * FROM staff"
+
 DECODED_ROWS = f"WITH {SNAPSHOT_ROWS} SELECT seq, pos, form_id, field_values FROM snapshot_rows"
 
 REJECTED_ROWS = f"""
@@ -115,7 +117,8 @@ WINDOW versions AS (PARTITION BY pred_id, sotr_id ORDER BY fetched_at NULLS FIRS
 
 MERGED_ROADS = f"""
 WITH {SNAPSHOT_ROWS}
-SELECT dor_kod, name, sname FROM ({_last_rows(ROADS)}) QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY dor_kod)"""
+SELECT dor_kod, name, sname FROM ({_last_rows(ROADS)})
+QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY dor_kod)"""
 MERGED_POSITIONS = _merged(POSITIONS)
 MERGED_ENTERPRISES = _merged(ENTERPRISES)
 MERGED_CREWS = _merged(CREWS)

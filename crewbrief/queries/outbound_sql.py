@@ -19,12 +19,15 @@ targets(kind, method, target) AS (
     UNION SELECT 'get_result', 'GET', '/measureResults/' || sdo_mmember_id || '?'
     FROM assignments JOIN job_types USING (jp_id) WHERE sdo_mmember_id IS NOT NULL AND sdo_evaluation IS NULL
 ),
-plain AS (SELECT *, '{EXAMPLE_ENDPOINTS.learning_url}' || target || 'appid={EXAMPLE_ENDPOINTS.app_id}' AS url FROM targets)
+plain AS (
+    SELECT *, '{EXAMPLE_ENDPOINTS.learning_url}' || target || 'appid={EXAMPLE_ENDPOINTS.app_id}' AS url FROM targets
+)
 SELECT kind, method, url || '&sign=' || sign AS url, sign
 FROM (SELECT *, upper(md5(url || '&secretkey={EXAMPLE_ENDPOINTS.secret}')) AS sign FROM plain)"""
 
 PERSON_LOOKUPS = """
-SELECT personal_id, tpperson, if(error IS NULL, coalesce(body, ''), '') AS body, if(seq IS NULL, 'no reply', error) AS error
+SELECT personal_id, tpperson, if(error IS NULL, coalesce(body, ''), '') AS body,
+       if(seq IS NULL, 'no reply', error) AS error
 FROM persons LEFT JOIN (
     SELECT tpperson, seq, body, error FROM service_replies WHERE kind = 'person'
     QUALIFY seq = min(seq) OVER (PARTITION BY tpperson)

@@ -20,6 +20,10 @@ def _json(text: str) -> str:
     return f"CASE WHEN json_valid({text}) THEN {text} ELSE 'null' END::JSON"
 
 
+def _string(path: str) -> str:
+    return f"CASE json_type(doc, '{path}') WHEN 'VARCHAR' THEN doc ->> '{path}' ELSE '' END"
+
+
 def _time(field: str) -> str:
     shape = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
     return f"try_strptime(regexp_extract(doc ->> '{field}', '^{shape}$'), '%Y-%m-%dT%H:%M:%S')"
@@ -88,7 +92,7 @@ judged AS (
            CASE WHEN coalesce(json_array_length(doc), 0) = 0 THEN 'no_reply' WHEN address = '' THEN 'no_email'
                 WHEN id_text = '' THEN 'no_id' WHEN coalesce(id, 0) = 0 THEN 'bad_id' ELSE 'accepted' END AS outcome
     FROM (
-        SELECT *, coalesce(doc ->> '$[0].personemail', '') AS address, coalesce(doc ->> '$[0].personid', '') AS id_text
+        SELECT *, {_string("$[0].personemail")} AS address, {_string("$[0].personid")} AS id_text
         FROM reply_docs WHERE kind = 'person'
     )
 )
@@ -100,6 +104,6 @@ CREATED_IDS = f"""
 WITH {_REPLY_DOCS}
 SELECT seq, kind, nullif({integer("id_text")}, 0) AS created_id
 FROM (
-    SELECT *, CASE WHEN kind = 'session' THEN doc ->> 'meid' WHEN error IS NULL THEN body END AS id_text
+    SELECT *, CASE WHEN kind = 'session' THEN (doc -> 'meid')::VARCHAR WHEN error IS NULL THEN body END AS id_text
     FROM reply_docs WHERE kind IN ('session', 'enrol')
 )"""

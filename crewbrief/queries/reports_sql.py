@@ -20,7 +20,8 @@ WITH requirements AS (
     WHERE sdo_content_id <> 0 GROUP BY ALL
 )
 SELECT pred_id, podr_id, work_date, count(DISTINCT personal_id) AS n_people, count(*) AS n_required,
-       count(*) FILTER (met) AS n_met, count(DISTINCT personal_id) FILTER (NOT met) AS n_blocked, bool_and(met) AS cleared
+       count(*) FILTER (met) AS n_met, count(DISTINCT personal_id) FILTER (NOT met) AS n_blocked,
+       bool_and(met) AS cleared
 FROM requirements GROUP BY pred_id, podr_id, work_date"""
 
 FAILURE_RUNS = f"""
@@ -57,7 +58,8 @@ WITH units(top_id, pred_id) AS (
 briefings AS (SELECT * FROM units JOIN persons USING (pred_id) JOIN assignments USING (personal_id))
 SELECT e.pred_id,
        (SELECT count(*) FROM units WHERE top_id = e.pred_id) AS n_units,
-       (SELECT count(*) FROM units JOIN staff s USING (pred_id) WHERE top_id = e.pred_id AND s.deleted IS NULL) AS n_staff,
+       (SELECT count(*) FROM units JOIN staff s USING (pred_id) WHERE top_id = e.pred_id AND s.deleted IS NULL)
+           AS n_staff,
        (SELECT count(*) FROM briefings WHERE top_id = e.pred_id) AS n_assignments,
        (SELECT count(*) FROM briefings WHERE top_id = e.pred_id AND {PASSED}) AS n_passed,
        (SELECT count(*) FROM briefings WHERE top_id = e.pred_id AND {FAILED}) AS n_failed

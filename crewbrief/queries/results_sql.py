@@ -52,7 +52,9 @@ SELECT jp_instructions_id, work_date, elapsed_seconds,
        CASE WHEN work_date < {NOW}::DATE THEN 'day' ELSE 'time_limit' END AS cause
 FROM pending WHERE expired"""
 
-TRANSITIONS = f"WITH {DECISIONS} SELECT jp_instructions_id, old_status, rule_no, new_status, closes, reports FROM decisions"
+TRANSITIONS = f"""
+WITH {DECISIONS}
+SELECT jp_instructions_id, old_status, rule_no, new_status, closes, reports FROM decisions"""
 
 GRADED_PASSES = f"""
 WITH {RESULT_REPLIES},
@@ -91,6 +93,7 @@ FROM reconciled"""
 
 CHANGES_BY_WORK_DATE = f"""
 WITH {_RECONCILED}
-SELECT r.work_date, count(*) AS n_rows, count(a.sdo_evaluation) AS closed_before, count(r.sdo_evaluation) AS closed_after,
+SELECT r.work_date, count(*) AS n_rows,
+       count(a.sdo_evaluation) AS closed_before, count(r.sdo_evaluation) AS closed_after,
        count(*) FILTER (is_changed) AS changed, bool_or(is_changed) AS rewritten
 FROM reconciled r JOIN assignments a USING (jp_instructions_id) GROUP BY r.work_date"""

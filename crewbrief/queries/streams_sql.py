@@ -20,7 +20,8 @@ walk AS (
     FROM walk w JOIN polls p ON p.sdo_mmember_id = w.sdo_mmember_id AND p.turn = w.turn + 1
     WHERE passed_at IS NULL AND fetched_at < deadline
 )
-SELECT jp_instructions_id, if(passed_at IS NULL, 'expired', 'graded') AS reason, coalesce(passed_at, deadline) AS closed_at,
+SELECT jp_instructions_id, if(passed_at IS NULL, 'expired', 'graded') AS reason,
+       coalesce(passed_at, deadline) AS closed_at,
        CASE WHEN passed_at IS NULL OR (designer = 1 AND percentage < 90) OR (designer = 2 AND percentage <> 100) THEN 0
             ELSE 1 END AS sdo_status_id,
        percentage AS sdo_evaluation

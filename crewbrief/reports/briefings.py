@@ -20,27 +20,32 @@ def _with_crew(assignments: DataFrame, persons: DataFrame, how: str = "inner") -
     return lookup(assignments, persons.select("personal_id", "pred_id", "podr_id"), ["personal_id"], how)
 
 
-def _outcome_counts() -> dict[str, Column]:
-    return {"n_assignments": F.count("*"), "n_passed": F.count_if(has_passed()), "n_failed": F.count_if(has_failed())}
+def _outcomes_per(assignments: DataFrame, *keys: str) -> DataFrame:
+    """Assignments counted by outcome. Counting per person first keeps a busy one out of the joins."""
+    return assignments.groupBy(*keys).agg(
+        F.count("*").alias("n_assignments"),
+        F.count_if(has_passed()).alias("n_passed"),
+        F.count_if(has_failed()).alias("n_failed"),
+        F.count_if(~is_closed() & is_enrolled()).alias("n_waiting"),
+        F.count_if(~is_closed() & ~is_enrolled()).alias("n_unbriefed"),
+    )
+
+
+def _totals(*names: str) -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in names]
 
 
 def compliance(assignments: DataFrame, persons: DataFrame, enterprises: DataFrame) -> DataFrame:
     """Daily outcomes at the ``level`` of each enterprise, each road and the whole network."""
-    counts = _outcome_counts() | {
-        "n_waiting": F.count_if(~is_closed() & is_enrolled()),
-        "n_unbriefed": F.count_if(~is_closed() & ~is_enrolled()),
-    }
-    per_enterprise = (
-        _with_crew(assignments, persons, "left")
-        .groupBy("work_date", "pred_id")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
+    counts = ("n_assignments", "n_passed", "n_failed", "n_waiting", "n_unbriefed")
+    per_person = _with_crew(_outcomes_per(assignments, "personal_id", "work_date"), persons, "left")
+    per_enterprise = per_person.groupBy("work_date", "pred_id").agg(*_totals(*counts))
     place = ["work_date", "dor_kod", "pred_id"]
     level = F.when(F.grouping("dor_kod") == 1, "network").when(F.grouping("pred_id") == 1, "road")
     return (
         with_road(per_enterprise, enterprises)
         .groupingSets([place, place[:2], place[:1]], *place)
-        .agg(level.otherwise("enterprise").alias("level"), *(F.sum(name).alias(name) for name in counts))
+        .agg(level.otherwise("enterprise").alias("level"), *_totals(*counts))
         .select("level", *place, *counts)
         .withColumn("pass_rate", F.try_divide("n_passed", F.col("n_passed") + F.col("n_failed")))
     )
@@ -140,19 +145,19 @@ def hierarchy_rollup(
 
     Units are totalled on their own first, so only one row per unit is repeated for its superiors.
     """
-    counts = _outcome_counts()
-    outcomes = _with_crew(assignments, persons).groupBy("pred_id").agg(*(counts[name].alias(name) for name in counts))
+    counts = ("n_assignments", "n_passed", "n_failed")
+    per_person = _outcomes_per(assignments, "personal_id").join(persons, "personal_id")
+    outcomes = per_person.groupBy("pred_id").agg(*_totals(*counts))
     headcounts = staff.where(is_live()).groupBy("pred_id").agg(F.count("*").alias("n_staff"))
     tops = enterprises.select(F.col("pred_id").alias("ancestor_id"))
     below = closure.where(F.col("ancestor_id") != F.col("descendant_id")).select(
         "ancestor_id", F.col("descendant_id").alias("pred_id")
     )
     units = tops.withColumn("pred_id", F.col("ancestor_id")).unionByName(below)
-    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_staff", *counts))
     return (
         lookup(units, headcounts.join(outcomes, "pred_id", "full"), ["pred_id"])
         .groupBy("ancestor_id")
-        .agg(F.count("*").alias("n_units"), *totals)
+        .agg(F.count("*").alias("n_units"), *_totals("n_staff", *counts))
         .join(tops, "ancestor_id")
         .withColumnRenamed("ancestor_id", "pred_id")
     )
@@ -163,9 +168,12 @@ def people_briefed(assignments: DataFrame, persons: DataFrame, enterprises: Data
 
     The week is a union of the daily sketches, so the assignments are read once.
     """
-    passed = with_road(_with_crew(assignments.where(has_passed()), persons), enterprises).dropna(subset="dor_kod")
-    daily = passed.groupBy("dor_kod", "work_date").agg(
-        F.count("*").alias("n_passed"), F.hll_sketch_agg("personal_id", SKETCH_BITS).alias("sketch")
+    per_person = assignments.where(has_passed()).groupBy("personal_id", "work_date").count()
+    daily = (
+        with_road(_with_crew(per_person, persons), enterprises)
+        .dropna(subset="dor_kod")
+        .groupBy("dor_kod", "work_date")
+        .agg(F.sum("count").alias("n_passed"), F.hll_sketch_agg("personal_id", SKETCH_BITS).alias("sketch"))
     )
     week = Window.partitionBy("dor_kod").orderBy(F.unix_date("work_date")).rangeBetween(1 - days, 0)
     return daily.select(

@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A cycle compiles several hundred stages. With room for all, the next run compiles none.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

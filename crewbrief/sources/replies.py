@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewbrief.functions.parsing import json_fields, json_value, or_blank, to_id, to_integer, with_parsed
+from crewbrief.functions.parsing import json_fields, json_string, json_value, to_id, to_integer, with_parsed
 from crewbrief.functions.soap import soap_body
 from crewbrief.functions.times import parse_result_time
 from crewbrief.operators.lookups import RECENCY, first_per_key, last_per_key
@@ -35,18 +35,16 @@ def _delivered_body() -> Column:
 
 def decode_persons(replies: DataFrame) -> DataFrame:
     """Each person reply's ``outcome``, and the learning id and email of those that are ``accepted``."""
-    found = with_parsed(_of_kind(replies, "person"), "found", json_value(_delivered_body()).try_cast("array<variant>"))
-    fields = found.selectExpr(
-        "*",
-        "coalesce(try_variant_get(get(found, 0), '$.personemail', 'string'), '') AS email",
-        "coalesce(try_variant_get(get(found, 0), '$.personid', 'string'), '') AS id_text",
+    found = F.col("found")
+    fields = with_parsed(_of_kind(replies, "person"), "found", json_value(_delivered_body())).withColumns(
+        {"email": json_string(found, "$[0].personemail"), "id_text": json_string(found, "$[0].personid")}
     )
     return fields.withColumn("id", to_id(F.col("id_text"))).selectExpr(
         "seq",
         "fetched_at",
         "tpperson",
         """CASE
-            WHEN found IS NULL OR size(found) = 0 THEN 'no_reply'
+            WHEN try_variant_get(found, '$[0]') IS NULL THEN 'no_reply'
             WHEN email = '' THEN 'no_email'
             WHEN id_text = '' THEN 'no_id'
             WHEN id IS NULL THEN 'bad_id'
@@ -66,8 +64,9 @@ def found_persons(replies: DataFrame) -> DataFrame:
 def decode_created_ids(replies: DataFrame) -> DataFrame:
     """Session and enrolment replies with the ``created_id`` they carry, null where creation failed."""
     body = _delivered_body()
-    id_text = F.when(F.col("kind") == "session", json_fields(body, {"meid": "id"})["id"]).otherwise(body)
-    return with_parsed(_of_kind(replies, "session", "enrol"), "created_id", to_id(id_text))
+    session_id = F.nullifzero(json_fields(body, {"meid": "id"}, "bigint")["id"])
+    created_id = F.when(F.col("kind") == "session", session_id).otherwise(to_id(body))
+    return with_parsed(_of_kind(replies, "session", "enrol"), "created_id", created_id)
 
 
 def _first_created(replies: DataFrame, kind: str, request: list[str], name: str) -> DataFrame:
@@ -107,7 +106,10 @@ def _result_parsers() -> tuple[Column, Column, dict[str, Column]]:
 def decode_results(replies: DataFrame) -> DataFrame:
     """Each result reply's ``outcome``: ``result`` with its values, ``no_result`` or ``failed_call``."""
     fields, status, values = _result_parsers()
-    outcome = f"CASE WHEN error <> '{NOT_FOUND}' THEN 'failed_call' WHEN status IS NULL THEN 'no_result' ELSE 'result' END"
+    outcome = f"""CASE
+        WHEN error <> '{NOT_FOUND}' THEN 'failed_call'
+        WHEN status IS NULL THEN 'no_result'
+        ELSE 'result' END"""
     return (
         with_parsed(_of_kind(replies, "result"), "fields", fields)
         .withColumn("status", status)

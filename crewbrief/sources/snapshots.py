@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewbrief import schemas
-from crewbrief.functions.parsing import json_fields, json_value, or_blank, to_integer, with_parsed
+from crewbrief.functions.parsing import json_fields, json_value, to_integer, with_parsed
 from crewbrief.schemas import Table
 
 # The field, and its exact value, by which a snapshot marks a row as deleted.

@@ -18,6 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Takes a method, a URL and a request body or None. Returns the reply's body, or raises.
 Transport = Callable[[str, str, str | None], str]
 
+# The work-order service's two addresses, by their last segment, and the SOAP action that each expects.
+SOAP_ACTIONS = {"getjpi": "GetJPI", "setjpi": "SetJPI"}
+
 
 @dataclass(frozen=True)
 class HttpTransport:
@@ -26,7 +29,8 @@ class HttpTransport:
     timeout_seconds: float = 10.0
 
     def __call__(self, method: str, url: str, body: str | None) -> str:
-        headers = {"Content-Type": "text/xml; charset=utf-8", "SOAPAction": '""'} if body else {}
+        action = SOAP_ACTIONS.get(url.rpartition("/")[2], "")
+        headers = {"Content-Type": "text/xml; charset=utf-8", "SOAPAction": f'"{action}"'} if body else {}
         request = Request(url, body.encode() if body else None, headers, method=method)
         try:
             with urlopen(request, timeout=self.timeout_seconds) as reply:

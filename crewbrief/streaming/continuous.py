@@ -31,6 +31,10 @@ SCHEDULE = {
 RETRY_AFTER = timedelta(minutes=5)
 
 
+def _next_period(now: datetime, period: timedelta) -> datetime:
+    return now - (now - datetime.min) % period + period
+
+
 class ContinuousSync:
     """A streaming trigger as the system's heartbeat: each beat runs the jobs that are due.
 
@@ -61,20 +65,31 @@ class ContinuousSync:
         return triggered(writer, heartbeat).start()
 
     def beat(self) -> list[str]:
-        """Follow the settings, run the jobs that are due, and return their names."""
+        """Follow the settings, run the jobs that are due, and return the names of those that ran.
+
+        A job that fails, or has to wait, is tried again soon and doesn't hold up the others.
+        """
         now = self.clock()
         self._follow_settings(now)
-        due = [job for job, time in self.next_run.items() if time <= now]
-        self.next_run |= dict.fromkeys(due, now + RETRY_AFTER)
-        cycle.run_jobs(self.run.at(now), self.settings, due)
-        for job in due:
-            period = self.schedule[job]
-            self.next_run[job] = now - (now - datetime.min) % period + period
-        self._log(now, [("job_ran", job, f"Next run at {self.next_run[job]}") for job in due])
-        if due and now.date() != self._packed_on:
-            pack_tables(self.run.store)
+        run, ran, failures = self.run.at(now).under(self.settings), [], {}
+        for job in [job for job, due_at in self.next_run.items() if due_at <= now]:
+            self.next_run[job] = now + RETRY_AFTER
+            try:
+                if cycle.run_job(run, self.settings, job):
+                    self.next_run[job] = _next_period(now, self.schedule[job])
+                    ran.append(job)
+            except Exception as error:
+                failures[job] = error
+        events = [("job_ran", job, f"Next run at {self.next_run[job]}") for job in ran]
+        self._log(now, events + [("job_failed", job, type(error).__name__) for job, error in failures.items()])
+        if ran:
+            cycle.release_statuses(run, self.settings)
+        if now.date() != self._packed_on:
+            pack_tables(run.store)
             self._packed_on = now.date()
-        return due
+        if failures:
+            raise ExceptionGroup(f"failed: {', '.join(failures)}", list(failures.values()))
+        return ran
 
     def status(self) -> DataFrame:
         """Per job and table: the job's ``next_run``, null if it is off, and how the table differs from the input."""
@@ -108,4 +123,4 @@ class ContinuousSync:
         store = self.run.store
         if events:
             with store.transaction() as changes:
-                changes.insert(schemas.LOG, union_all(log_events.note(store.spark, now, *event) for event in events))
+                self.run.at(now).log(changes, union_all(log_events.note(store.spark, now, *event) for event in events))

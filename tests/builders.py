@@ -86,7 +86,8 @@ def elements(**texts):
 
 
 def work_body(*items):
-    return envelope(f"<n:GetJpiResponse>{''.join(f'<JPI>{elements(**item)}</JPI>' for item in items)}</n:GetJpiResponse>")
+    listed = "".join(elements(JPI=elements(**item)) for item in items)
+    return envelope(f"<n:GetJpiResponse>{listed}</n:GetJpiResponse>")
 
 
 RECEIPT = envelope("<n:SetJpiResponse><code>0</code></n:SetJpiResponse>")
@@ -94,7 +95,9 @@ RECEIPT = envelope("<n:SetJpiResponse><code>0</code></n:SetJpiResponse>")
 
 def result_body(status, percentage=100, started=None, ended=None):
     times = {"mrstarttime": started and started.isoformat(), "mrendtime": ended and ended.isoformat()}
-    return json.dumps({"mrstatusid": str(status), "mrscore": 9, "mrscoreinpercent": percentage, "mrduration": 60, **times})
+    return json.dumps(
+        {"mrstatusid": str(status), "mrscore": 9, "mrscoreinpercent": percentage, "mrduration": 60, **times}
+    )
 
 
 def settings_xml(master="true", work="true", learning="true", roads=(1,)):

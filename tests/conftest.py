@@ -12,7 +12,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help="tables to compare the queries on: a folder in TEST_DATA_DIR, a path, or built:SEED for made-up dirty ones",
+        help="tables to compare the queries on: a folder in TEST_DATA_DIR, a path, or built:SEED for dirty ones",
     )
 
 

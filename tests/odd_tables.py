@@ -64,16 +64,33 @@ class OddTables(random.Random):
 
     def record(self, form):
         surname, first_name, patronymic = self.names()
-        values = {"name": surname, "first_name": first_name, "last_name": patronymic, "personid": self.choice(PERSON_IDS)}
+        values = {
+            "name": surname,
+            "first_name": first_name,
+            "last_name": patronymic,
+            "personid": self.choice(PERSON_IDS),
+        }
         values |= {"pred_id": self.enterprise(), "sotr_id": self.randrange(40), "vd_id": self.choice([0, 900, 2**31])}
-        values |= {"pred_v_id": self.randrange(14), "pred_n_id": self.randrange(14), "gr_id": 70, "sname": "", "vname": ""}
+        values |= {
+            "pred_v_id": self.randrange(14),
+            "pred_n_id": self.randrange(14),
+            "gr_id": 70,
+            "sname": "",
+            "vname": "",
+        }
         if form.table.name != "staff":
             values["name"] = self.choice(["Цех", "Цех", 'Цех "А"\\'])
         record = {"Cor_Tip": self.choice(["", "I", "I", "D", "D", "d", "D "]), "extra": [1]}
         for field, column in form.fields.items():
             record[field] = value = values.get(column, self.randrange(3))
             if isinstance(value, int):
-                spellings = [str(value)] * 20 + [value, f" {value}\n", f"+{value}", f"00{value}", self.choice(BAD_INTEGERS)]
+                spellings = [str(value)] * 20 + [
+                    value,
+                    f" {value}\n",
+                    f"+{value}",
+                    f"00{value}",
+                    self.choice(BAD_INTEGERS),
+                ]
                 record[field] = self.choice(spellings)
         return {field.upper() if self.random() < 0.01 else field: value for field, value in record.items()}
 
@@ -109,7 +126,9 @@ class OddTables(random.Random):
             body = work_body(*(self.item() for _ in range(self.choice([0, 0, 1, 2, 5]))))
             fault = envelope(f"<S:Fault>{elements(faultcode='Server', faultstring=self.maybe('a &gt; b'))}</S:Fault>")
             indented = '<?xml version="1.0"?>\n<!-- -->' + body.replace("<S:Body>", "\n <S:Header/>\n <S:Body>\n ")
-            body = self.choice([*[body] * 8, indented, body.replace("JPI>", "n:JPI>"), body.replace("Envelope", "E"), fault])
+            body = self.choice(
+                [*[body] * 8, indented, body.replace("JPI>", "n:JPI>"), body.replace("Envelope", "E"), fault]
+            )
             fetched_at = self.moment(9) - timedelta(microseconds=self.choice([0, 0, 0, 500]))
             polls.append({**self.crew(), "work_date": self.choice(DAYS), "fetched_at": fetched_at, **self.reply(body)})
         return self.numbered(polls)
@@ -129,13 +148,15 @@ class OddTables(random.Random):
 
     def service_replies(self):
         def person():
-            fields = {"personemail": self.choice(["a@staff.example", " b@staff.example", ""])}
-            fields["personid"] = self.choice(["1", "2", " 3 ", str(BIG), "0", "id-1", "", None])
-            return {"tpperson": self.choice(NUMBERS)}, json.dumps(self.choice([[fields]] * 4 + [[None, fields], fields]))
+            fields = {"personemail": self.choice(["a@staff.example", " b@staff.example", "c@staff.example", "", 5])}
+            fields["personid"] = self.choice(["1", "2", " 3 ", str(BIG), "0", "id-1", "", None, 2])
+            return {"tpperson": self.choice(NUMBERS)}, json.dumps(
+                self.choice([[fields]] * 4 + [[None, fields], fields])
+            )
 
         def session():
             request = {"jp_id": self.randrange(14), "work_date": self.choice(DAYS)}
-            return request, json.dumps({"meid": self.choice([1, 2, 3, BIG, 0, "pending"])})
+            return request, json.dumps({"meid": self.choice([1, 2, 3, BIG, 0, "pending", "3"])})
 
         def enrol():
             request = {"sdo_measure_id": self.choice([1, 2, 3, BIG]), "sdo_person_id": self.choice([1, 2, 3, BIG])}
@@ -165,7 +186,9 @@ class OddTables(random.Random):
             return elements(**{name: parts + elements(dor=roads) + self.choice(["", "<dor><kod>9</kod></dor>"])})
 
         groups = self.choice([group("group") + group("east"), "<group/>" + group("group") + group("group")])
-        server = self.choice(["<server a='1'> x </server>", "<server>a<b/>b<!-- c --><![CDATA[<c>]]><b/> </server>", ""])
+        server = self.choice(
+            ["<server a='1'> x </server>", "<server>a<b/>b<!-- c --><![CDATA[<c>]]><b/> </server>", ""]
+        )
         sections = [
             elements(master=elements(enabled=self.choice(switches)) + server),
             elements(work=elements(enabled=self.choice(switches), groups=groups)),
@@ -178,15 +201,28 @@ class OddTables(random.Random):
         versions += [{"docform_id": 10001, "fetched_at": NOW, "shablon": self.settings_document(["true"]).encode()}]
         versions += [{"docform_id": 7, "fetched_at": NOW, "shablon": None}]
         stock = [self.settings_document(["true", "true", "True", "false", None]) for _ in range(5)]
-        stock += ["<r/>", "<r><work/><work><enabled>true</enabled></work></r>", "<форма><поле>до <b>1</b></поле></форма>"]
+        stock += [
+            "<r/>",
+            "<r><work/><work><enabled>true</enabled></work></r>",
+            "<форма><поле>до <b>1</b></поле></форма>",
+        ]
         for raw in (self.choice(stock).encode() for _ in range(45)):
-            raw = self.choice([raw] * 12 + [b"\xef\xbb\xbf" + raw, raw[:-2], raw + b"junk", raw.replace(b">", b">\xff", 1), b""])
+            raw = self.choice(
+                [raw] * 12 + [b"\xef\xbb\xbf" + raw, raw[:-2], raw + b"junk", raw.replace(b">", b">\xff", 1), b""]
+            )
             fetched_at = self.moment(2) - timedelta(days=1)
             versions.append({"docform_id": self.choice([10001, 1, 2, 3]), "fetched_at": fetched_at, "shablon": raw})
         return self.numbered(versions)
 
     def enterprises(self):
-        codes = {1: (1, 900, 70), 2: (2, 999, 70), 3: (None, 950, 7), 4: (3, 0, 10), BIG: (1, 950, 70), 5: (1, None, 70)}
+        codes = {
+            1: (1, 900, 70),
+            2: (2, 999, 70),
+            3: (None, 950, 7),
+            4: (3, 0, 10),
+            BIG: (1, 950, 70),
+            5: (1, None, 70),
+        }
         return [
             {"pred_id": pred_id, "dor_kod": road, "vd_id": kind, "gr_id": group, **self.labels(), **self.audit()}
             for pred_id, (road, kind, group) in codes.items()
@@ -197,10 +233,22 @@ class OddTables(random.Random):
         return [{**dict(key), "podr_num": self.maybe(1), **self.labels(), **self.audit()} for key in sorted(keys)]
 
     def staff(self):
-        logins = ["Ivanov_I", "Ivanov_I_2", "Ivanov_I_01", "ivanov_I_1", "Ivanov_I_1_1", "_", "chehov_Yu_1", "Ivanov_I_0"]
+        logins = [
+            "Ivanov_I",
+            "Ivanov_I_2",
+            "Ivanov_I_01",
+            "ivanov_I_1",
+            "Ivanov_I_1_1",
+            "_",
+            "chehov_Yu_1",
+            "Ivanov_I_0",
+        ]
         return [
             {
-                **{name: self.maybe(text, 0.95) for name, text in zip(("name", "first_name", "last_name"), self.names(), strict=True)},
+                **{
+                    name: self.maybe(text, 0.95)
+                    for name, text in zip(("name", "first_name", "last_name"), self.names(), strict=True)
+                },
                 **self.audit(),
                 "pred_id": pred_id,
                 "sotr_id": sotr_id,

@@ -13,7 +13,12 @@ from tests.builders import NOW, RECEIPT, TODAY, ago, page_body, result_body, set
 from tests.comparing import as_rows
 
 ENDPOINTS = Endpoints(
-    "https://master.example/forms", "http://work.example", "https://lms.example/api", "app", "s3cr3t-for-tests", connections=2
+    master_url="https://master.example/forms",
+    work_url="http://work.example",
+    learning_url="https://lms.example/api",
+    app_id="app",
+    secret="s3cr3t-for-tests",
+    connections=2,
 )
 
 IVANOV = {"jpinstructionsid": 101, "jpnum": "JP1", "personid": "P1", "tpperson": "11", "displayname": "Иванов"}
@@ -34,7 +39,7 @@ def stored_tables(**switches):
 
 
 def landed_replies():
-    """Ivanov is linked, enrolled and passes. Petrov's number is unknown, and his job has no content."""
+    """Ivanov is linked, enrolled and passes. Petrov's number is unknown, and that item's job has no content."""
     crew = {"pred_id": 1, "podr_id": 1, "work_date": TODAY}
     receipt = {"kind": "status", "jp_instructions_id": 101, "sent_status": 3, "sent_result": "", "body": RECEIPT}
     return {

@@ -139,11 +139,17 @@ def settings_tree(raw):
 def found_person(reply):
     people = load_json(reply.body, list)
     if reply.error is None and people and isinstance(people[0], dict):
-        learning_id, email = integer(people[0].get("personid")), people[0].get("personemail")
+        texts = {name: value for name, value in people[0].items() if isinstance(value, str)}
+        learning_id, email = integer(texts.get("personid")), texts.get("personemail")
         return (learning_id, email) if learning_id and email else None
     return None
 
 
+def created_session(reply):
+    session_id = (load_json(reply.body, dict) or {}).get("meid")
+    return None if isinstance(session_id, str) else integer(session_id)
+
+
 def result_of(reply):
     fields = load_json(reply.body, dict) or {}
     if reply.error is not None or (status := integer(fields.get("mrstatusid"), 32)) is None:

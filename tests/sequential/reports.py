@@ -37,7 +37,8 @@ def feed_errors(tables):
     for poll in bad(tables.polls):
         fault = feeds.soap_element(poll, "Fault")
         reason = "transport" if poll.error else "malformed" if fault is None else "fault"
-        yield "work", poll.seq, poll.fetched_at, reason, poll.error if fault is None else fault.findtext("{*}faultstring")
+        detail = poll.error if fault is None else fault.findtext("{*}faultstring")
+        yield "work", poll.seq, poll.fetched_at, reason, detail
 
 
 def audit_log(tables):

@@ -38,9 +38,13 @@ def exact_pass_probabilities(rows):
 
 def assert_difficulties_are_optimal(spark, folder):
     rows, fitted = closed(Tables(folder)), reports.briefing_difficulty_model(spark, folder).collect()
-    counts = {job: (len(own), sum(row.sdo_status_id == 1 for row in own)) for job, own in grouped(rows, "jp_id").items()}
+    counts = {
+        job: (len(own), sum(row.sdo_status_id == 1 for row in own)) for job, own in grouped(rows, "jp_id").items()
+    }
     assert {row.jp_id: (row.n_closed, row.n_passed) for row in fitted} == counts
-    assert {row.jp_id: row.pass_probability for row in fitted} == pytest.approx(exact_pass_probabilities(rows), rel=0.005)
+    assert {
+        row.jp_id: row.pass_probability for row in fitted
+    } == pytest.approx(exact_pass_probabilities(rows), rel=0.005)
 
 
 def test_difficulties_reach_the_optimum(spark, data_dir):
@@ -98,7 +102,9 @@ def test_people_briefed_are_estimated_closely(spark, data_dir):
     assert {row[:2]: row.n_passed for row in estimates} == {key: len(rows) for key, rows in days.items()}
     for road, day, _, *people in estimates:
         for estimate, span in zip(people, (1, 7), strict=True):
-            exact = len({row.personal_id for back in range(span) for row in days.get((road, day - timedelta(back)), [])})
+            exact = len(
+                {row.personal_id for back in range(span) for row in days.get((road, day - timedelta(back)), [])}
+            )
             assert estimate == pytest.approx(exact, rel=0.05, abs=2)
 
 
@@ -110,4 +116,5 @@ def test_duration_quantiles_are_real_durations_of_nearly_the_right_rank(spark, d
         durations = sorted(row.sdo_duration for row in timed[job])
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             assert value in durations
-            assert bisect_left(durations, value) / size - 0.005 <= share <= bisect_right(durations, value) / size + 0.005
+            assert bisect_left(durations, value) / size <= share + 0.005
+            assert bisect_right(durations, value) / size >= share - 0.005

@@ -28,7 +28,9 @@ def test_integers_are_strict(spark):
 
 def test_a_json_object_must_be_the_whole_text(spark):
     cases = {' {"a": 1}\n': "1", '{"a": "x\\"\\\\", "A": 2}': 'x"\\'}
-    cases |= dict.fromkeys(['{"A": 1}', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]', '{"a": 1, "b":', "{'a': 1}", '[{"a": 1}]'])
+    cases |= dict.fromkeys(
+        ['{"A": 1}', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]', '{"a": 1, "b":', "{'a': 1}", '[{"a": 1}]']
+    )
     assert applied(spark, lambda text: parsing.json_fields(text, {"a": "value"})["value"], cases) == cases
 
 
@@ -60,7 +62,9 @@ def test_times_in_a_daylight_saving_gap_stay_as_they_are(spark):
 def test_signature_and_percent_encoding(spark):
     url = "https://lms.example/api/measureResults/7?appid=demo"
     secret = signing.concealed(spark, "test-key")
-    assert applied(spark, lambda text: signing.signature(text, secret), [url]) == {url: "793B32C4B05D998CF573C641D17BBD35"}
+    assert applied(
+        spark, lambda text: signing.signature(text, secret), [url]
+    ) == {url: "793B32C4B05D998CF573C641D17BBD35"}
     cases = {"a b+c*~/:?=&-._": "a%20b%2Bc%2A~/:?=&-._", "%2F я": "%252F%20%D1%8F"}
     assert applied(spark, signing.percent_encode, cases) == cases
 
@@ -73,7 +77,9 @@ def test_the_secret_shows_in_no_plan_row_or_message(spark, capsys):
     assert "measureResults" in shown and ENDPOINTS.secret not in shown
 
 
-@pytest.mark.parametrize(("poll_time", "days"), [(datetime(2024, 1, 15, 19, 59, 59), 1), (datetime(2024, 1, 15, 20), 2)])
+@pytest.mark.parametrize(
+    ("poll_time", "days"), [(datetime(2024, 1, 15, 19, 59, 59), 1), (datetime(2024, 1, 15, 20), 2)]
+)
 def test_a_poll_looks_ahead_from_eight_in_the_evening(spark, poll_time, days):
     assert requests.crew_days(spark.range(1), poll_time).count() == days
 
@@ -107,7 +113,9 @@ def decide(spark, cases, rules):
     pending = transitions.open_assignments(
         frame(spark, schemas.ASSIGNMENTS, assignments), frame(spark, schemas.JOB_TYPES, job_types)
     )
-    attached = transitions.attach_results(pending, replies.current_replies(frame(spark, schemas.SERVICE_REPLIES, polls)))
+    attached = transitions.attach_results(
+        pending, replies.current_replies(frame(spark, schemas.SERVICE_REPLIES, polls))
+    )
     decided = transitions.decide(attached, NOW, rules).orderBy("jp_instructions_id")
     return decided.select("rule_no", "new_status", "closes", "reports").collect()
 
@@ -117,7 +125,10 @@ def test_every_transition_rule(spark):
 
 
 def test_pass_marks_and_time_limit_are_parameters(spark):
-    cases = [(3, 4, TODAY, {"body": result_body(1, 49)}), (1, 4, TODAY, {"body": result_body(3, started=ago(seconds=61))})]
+    cases = [
+        (3, 4, TODAY, {"body": result_body(1, 49)}),
+        (1, 4, TODAY, {"body": result_body(3, started=ago(seconds=61))}),
+    ]
     assert decide(spark, cases, GradingRules({3: PassMark(50)}, 60)) == [(3, 0, True, True), (4, 0, True, True)]
 
 

@@ -71,7 +71,9 @@ def test_values_carry_across_slices(spark):
 
 def test_runs_continue_across_slices(spark):
     states = random.Random(2).choices("aaaab", k=80)
-    rows = spark.createDataFrame([(1, n, s, n // 4) for n, s in enumerate(states)], ["key", "n", "state", ordering.SLICE])
+    rows = spark.createDataFrame(
+        [(1, n, s, n // 4) for n, s in enumerate(states)], ["key", "n", "state", ordering.SLICE]
+    )
     indexes = [index for index, (_, run) in enumerate(groupby(states)) for _ in run]
     numbered = ordering.number_runs(rows, ["key"], "n", ["state"]).select("n", "run_index", "n_runs")
     assert_same_rows(numbered, [(n, index, indexes[-1] + 1) for n, index in enumerate(indexes)])

@@ -37,7 +37,9 @@ def test_an_upsert_rewrites_only_the_dates_it_touches(spark, store):
 
     shared = set(store.parts(ASSIGNMENTS)) & set(first.parts(ASSIGNMENTS))
     assert [partition_value(part) for part in shared] == ["2024-01-14"]
-    assert rows_of(store, ASSIGNMENTS, "jp_instructions_id sdo_evaluation") == [(0, None), (1, 90), (2, None), (3, None)]
+    assert rows_of(
+        store, ASSIGNMENTS, "jp_instructions_id sdo_evaluation"
+    ) == [(0, None), (1, 90), (2, None), (3, None)]
     assert rows_of(first, ASSIGNMENTS, "jp_instructions_id sdo_evaluation") == [(0, None), (1, None), (2, None)]
 
 

@@ -82,7 +82,9 @@ def test_a_batch_that_is_replayed_after_its_commit_is_applied_once(spark, tmp_pa
 
     def copy_persons(store):
         persons = store.inputs.stream(schemas.PERSONS)
-        stream_into(store, "copy", persons, lambda changes, batch: changes.append(schemas.PERSONS, batch)).awaitTermination()
+        stream_into(
+            store, "copy", persons, lambda changes, batch: changes.append(schemas.PERSONS, batch)
+        ).awaitTermination()
 
     store = Store(spark, write_folder(tmp_path, persons=[{"personal_id": 1}]), state_dir)
     store.lock = StopsAfterCommit()
@@ -95,7 +97,13 @@ def test_a_batch_that_is_replayed_after_its_commit_is_applied_once(spark, tmp_pa
 
 def test_an_outcome_waits_for_late_results_and_is_then_forgotten(spark, tmp_path, state_dir):
     def result(seq, enrolment, fetched_at, *outcome):
-        return {"seq": seq, "kind": "result", "sdo_mmember_id": enrolment, "fetched_at": fetched_at, "body": result_body(*outcome)}
+        return {
+            "seq": seq,
+            "kind": "result",
+            "sdo_mmember_id": enrolment,
+            "fetched_at": fetched_at,
+            "body": result_body(*outcome),
+        }
 
     def catch_up():
         run = open_run(spark, folder, state_dir)
@@ -131,7 +139,9 @@ def test_a_receipt_may_arrive_before_its_status(spark, tmp_path, state_dir):
     folder = write_folder(tmp_path, service_replies=[receipt | {"jp_instructions_id": n} for n in (1, 2)])
     catch_up()
     waits = {1: 3600, 2: 3601, 3: 0}
-    rows = [{"jp_instructions_id": n, "status": 3, "status_index": 0, "date_set": ago(seconds=s)} for n, s in waits.items()]
+    rows = [
+        {"jp_instructions_id": n, "status": 3, "status_index": 0, "date_set": ago(seconds=s)} for n, s in waits.items()
+    ]
     add_file(folder, schemas.STATUS_JOURNAL, rows)
     states = deliveries.delivery_states(catch_up()).select("jp_instructions_id", "state")
     assert_same_rows(states, [(1, "acknowledged"), (2, "overdue"), (3, "waiting")])
@@ -143,12 +153,16 @@ def test_the_continuous_service_follows_the_clock_and_the_settings(spark, tmp_pa
         return service.beat()
 
     def publish(seq, **switches):
-        add_file(tmp_path, schemas.SETTINGS_DOCS, [{"seq": seq, "docform_id": 10001, "shablon": settings_xml(**switches)}])
+        add_file(
+            tmp_path, schemas.SETTINGS_DOCS, [{"seq": seq, "docform_id": 10001, "shablon": settings_xml(**switches)}]
+        )
 
-    def fail(*_):
-        raise InterruptedError
+    def fail_intake(_run, _settings, job):
+        if job == "intake":
+            raise InterruptedError
+        return True
 
-    monkeypatch.setattr(cycle, "run_jobs", lambda *_: None)
+    monkeypatch.setattr(cycle, "run_job", lambda *_: True)
     service = ContinuousSync(open_run(spark, write_folder(tmp_path, **scenario.stored_tables()), state_dir))
     assert beat(12, 3) == ["master_data", "intake", "reconciliation"]
     assert beat(12, 9) == []
@@ -159,12 +173,17 @@ def test_the_continuous_service_follows_the_clock_and_the_settings(spark, tmp_pa
     assert beat(0, 0, day=16) == ["master_data", "intake"]
 
     publish(4, roads=(1, 2))
-    with monkeypatch.context() as failing, pytest.raises(InterruptedError):
-        failing.setattr(cycle, "run_jobs", fail)
-        beat(0, 1, day=16)
-    assert (beat(0, 2, day=16), beat(0, 6, day=16)) == ([], ["reconciliation"])
-    events = rows_of(service.run.store, schemas.LOG, "event ref")
-    assert {("job_stopped", "reconciliation"), ("job_regrouped", "intake"), ("job_started", "master_data")} <= set(events)
+    assert beat(0, 1, day=16) == ["reconciliation"]
+    with monkeypatch.context() as failing, pytest.raises(ExceptionGroup, match="failed: intake"):
+        failing.setattr(cycle, "run_job", fail_intake)
+        beat(1, 0, day=16)
+    assert (beat(1, 2, day=16), beat(1, 5, day=16)) == ([], ["intake"])
+    assert set(rows_of(service.run.store, schemas.LOG, "event ref")) >= {
+        ("job_started", "master_data"),
+        ("job_stopped", "reconciliation"),
+        ("job_regrouped", "intake"),
+        ("job_failed", "intake"),
+    }
 
 
 def test_the_continuous_service_runs_on_a_streaming_trigger(spark, tmp_path, state_dir):
