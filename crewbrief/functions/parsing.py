@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_INTEGER = r"\A\s*([+-]?[0-9]+)\s*\z"
+_INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def to_integer(text: Column, data_type: str = "bigint") -> Column:
     """ASCII digits with an optional sign and white space around; null if not, or if out of range."""
-    return F.regexp_extract(text, _INTEGER, 1).try_cast(data_type)
+    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
 
 
 def to_id(text: Column) -> Column:
@@ -55,10 +55,10 @@ def json_string(value: Column, path: str) -> Column:
     return F.when(is_string, F.try_variant_get(value, path, "string")).otherwise("")
 
 
-def with_parsed(rows: DataFrame, name: str, parse: Column) -> DataFrame:
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 
     Catalyst copies a projected expression into every filter that mentions it, but never pushes a
     filter on generated values below their generator.
     """
-    return rows.withColumn(name, F.explode(F.array(parse)))
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -1,35 +1,47 @@
 """Read and write SOAP 1.1 envelopes with Spark's own XML functions."""
 
+from functools import cache
 from xml.sax.saxutils import quoteattr
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewbrief.functions.parsing import computed_once
+
 ENVELOPE_NAMESPACE = "http://schemas.xmlsoap.org/soap/envelope/"
 
 _BYTE_ORDER_MARK = "\ufeff"
 _PROLOG = rf"\A{_BYTE_ORDER_MARK}?(?:<\?xml\s[^>]*\?>)?"
 _OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
+_SOLE_BODY = r"""CASE
+    WHEN _reply._corrupt_record IS NOT NULL OR size(_reply.Envelope) <> 1 THEN NULL
+    WHEN size(_reply.xs_any) > 0 OR array_join(_reply._VALUE, '') RLIKE r'\S' THEN NULL
+    ELSE get(_reply.Envelope, 0).Body END"""
 
 
-def soap_body(text: Column, body_fields: str) -> Column:
-    """The Body of a well-formed envelope as ``struct<body_fields>``, or null.
+def with_soap_body(replies: DataFrame, body_fields: str) -> DataFrame:
+    """Add ``soap``: the Body as ``struct<body_fields>`` if ``body`` is a well-formed envelope, else null.
 
-    ``from_xml`` neither checks the root's name nor reads beyond its end. The text is therefore
-    parsed inside a wrapper element, which must hold one Envelope and nothing else.
+    A reply with an ``error`` isn't parsed.
     """
+    parsed = computed_once(replies, "_reply", _wrapped_reply(body_fields))
+    return computed_once(parsed, "soap", F.expr(_SOLE_BODY)).drop("_reply")
+
+
+@cache
+def _wrapped_reply(body_fields: str) -> Column:
+    """``from_xml`` neither checks the root's name nor reads beyond its end.
+
+    The text is therefore parsed inside a wrapper element, which must hold one Envelope and neither
+    other elements (``xs_any``) nor text (``_VALUE``).
+    """
+    text = F.col("body")
     has_prolog = text.startswith("<?xml") | text.startswith(_BYTE_ORDER_MARK)
     markup = F.when(has_prolog, F.regexp_replace(text, _PROLOG, "")).otherwise(text)
     wrapped = F.concat(F.lit("<soap-reply>"), markup, F.lit("</soap-reply>"))
     schema = f"""Envelope array<struct<Body: struct<{body_fields}>>>, xs_any array<string>,
         _VALUE array<string>, _corrupt_record string"""
-
-    def body_of(reply: Column) -> Column:
-        stray_text = F.coalesce(F.exists(reply["_VALUE"], lambda piece: piece.rlike(r"\S")), F.lit(False))
-        alone = (F.size(reply["Envelope"]) == 1) & F.get(reply["xs_any"], 0).isNull() & ~stray_text
-        return F.when(reply["_corrupt_record"].isNull() & alone, F.get(reply["Envelope"], 0)["Body"])
-
-    return F.transform(F.array(F.from_xml(wrapped, schema, _OPTIONS)), body_of)[0]
+    return F.when(F.isnull("error"), F.from_xml(wrapped, schema, _OPTIONS))
 
 
 def element(name: str, *markup: Column) -> Column:

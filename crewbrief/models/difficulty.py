@@ -1,8 +1,9 @@
 """How hard each briefing is, corrected for who took it: a Rasch model with standard normal priors.
 
 A person of ability ``a`` passes a briefing of difficulty ``d`` with probability ``sigmoid(a - d)``.
-Abilities and difficulties both stay distributed. Each pass fits the abilities to the current
-difficulties, person by person, and then moves every difficulty by a Newton step.
+The data is one *cell* per person and job type, and abilities and difficulties both stay distributed.
+Each pass fits the abilities to the current difficulties, person by person, and then moves every
+difficulty by a quasi-Newton step.
 """
 
 from functools import cache
@@ -18,11 +19,11 @@ from crewbrief.session import checkpoint, stage
 _ABILITY_STEPS_PER_PASS = 3
 
 
-def fit_difficulty(assignments: DataFrame, tolerance: float = 0.003) -> DataFrame:
+def fit_difficulty(assignments: DataFrame, tolerance: float = 0.003, max_passes: int = 300) -> DataFrame:
     """Per job type: its closed and passed briefings, and the ``pass_probability`` at average ability.
 
-    The passes end when every difficulty is within ``tolerance`` of the optimum, which also bounds
-    the relative error of the probability.
+    The passes, usually three or four, end when every difficulty is within ``tolerance`` of the
+    optimum. That also bounds the relative error of the probability.
     """
     cells = checkpoint(
         assignments.where(is_closed())
@@ -31,20 +32,18 @@ def fit_difficulty(assignments: DataFrame, tolerance: float = 0.003) -> DataFram
     )
     totals = [F.sum(name).alias(name) for name in ("n_closed", "n_passed")]
     smoothed_odds = (F.col("n_closed") - F.col("n_passed") + 2) / (F.col("n_passed") + 2)
-    difficulties = cells.groupBy("jp_id").agg(*totals).select("jp_id", F.log(smoothed_odds).alias("difficulty"))
-
-    difficulty, pull, least_curvature = F.col("difficulty"), F.col("pull"), F.col("least_curvature")
-    # How far any difficulty can still be from the optimum, and the best step for all of them at once.
-    progress = (F.max(F.abs(pull) / least_curvature + F.col("ability_error")), F.sum(pull) / F.sum(least_curvature))
-    while True:
-        cells = checkpoint(_fit_abilities(lookup(cells.drop("difficulty"), difficulties, ["jp_id"], "inner")))
-        jobs = stage(cells.groupBy("jp_id", "difficulty").agg(*totals, *_job_derivatives()))
-        error, shift = jobs.agg(*progress).first()
-        step = F.lit(shift) + (pull - least_curvature * shift) / F.col("most_curvature")
-        jobs = jobs.withColumn("difficulty", difficulty + damped(step))
-        if error is None or error < tolerance:
-            return jobs.select("jp_id", "n_closed", "n_passed", sigmoid(-difficulty).alias("pass_probability"))
-        difficulties = jobs.select("jp_id", "difficulty")
+    no_history = dict.fromkeys(("last_pull", "last_direction", "last_step"), F.lit(0.0))
+    estimates = cells.groupBy("jp_id").agg(*totals).select("jp_id", F.log(smoothed_odds).alias("difficulty"))
+    estimates = estimates.withColumns(no_history)
+
+    for _ in range(max_passes):
+        cells = lookup(cells.drop("difficulty"), estimates.select("jp_id", "difficulty"), ["jp_id"], "inner")
+        cells = checkpoint(_fit_abilities(cells))
+        jobs = stage(cells.groupBy("jp_id").agg(*totals, *_job_derivatives()).join(estimates, "jp_id"))
+        error, estimates = _move_difficulties(jobs)
+        if error < tolerance:
+            return jobs.select("jp_id", "n_closed", "n_passed", sigmoid(-F.col("difficulty")).alias("pass_probability"))
+    raise ArithmeticError(f"difficulties may still be off by {error} after {max_passes} passes")
 
 
 @cache
@@ -54,27 +53,56 @@ def _cell_derivatives() -> tuple[Column, Column]:
     return F.col("n_passed") - F.col("n_closed") * chance, F.col("n_closed") * chance * (1 - chance)
 
 
+def _fit_abilities(cells: DataFrame) -> DataFrame:
+    """Newton steps on each ability, in one shuffle. A person has at most one cell per job type."""
+    (surprise, variance), person = _cell_derivatives(), Window.partitionBy("personal_id")
+    pull = F.sum(surprise).over(person) - F.col("ability")
+    curvature = F.sum(variance).over(person) + 1
+    stepped = F.col("ability") + damped(pull / curvature)
+    for _ in range(_ABILITY_STEPS_PER_PASS):
+        cells = cells.withColumn("ability", stepped)
+    return cells.withColumns({"ability_curvature": curvature, "ability_error": F.abs(pull)})
+
+
 @cache
 def _job_derivatives() -> tuple[Column, ...]:
     """How hard the objective pulls at a difficulty, and how it curves when the abilities follow along.
 
-    It curves least when all difficulties move together, and never more than ``most_curvature``.
+    ``own_curvature`` holds when this difficulty moves alone, ``joint_curvature`` when all move together.
     """
-    (surprise, variance), curvature = _cell_derivatives(), F.col("curvature")
+    (surprise, variance), ability_curvature = _cell_derivatives(), F.col("ability_curvature")
     return (
-        (-F.sum(surprise) - F.col("difficulty")).alias("pull"),
-        (1 + F.sum(variance / curvature)).alias("least_curvature"),
-        (1 + F.sum(variance * (2 - (2 * variance + 1) / curvature))).alias("most_curvature"),
+        (-F.sum(surprise) - F.first("difficulty")).alias("pull"),
+        (1 + F.sum(variance * (1 - variance / ability_curvature))).alias("own_curvature"),
+        (1 + F.sum(variance / ability_curvature)).alias("joint_curvature"),
         F.max("ability_error").alias("ability_error"),
     )
 
 
-def _fit_abilities(cells: DataFrame) -> DataFrame:
-    """Newton steps on each ability, in one shuffle. A person has at most one cell per job type."""
-    (surprise, variance), person = _cell_derivatives(), Window.partitionBy("personal_id")
-    pull = F.sum(surprise).over(person) - F.col("ability")
-    curvature = F.sum(variance).over(person) + 1
-    stepped = F.col("ability") + damped(pull / curvature)
-    for _ in range(_ABILITY_STEPS_PER_PASS):
-        cells = cells.withColumn("ability", stepped)
-    return cells.withColumns({"curvature": curvature, "ability_error": F.abs(pull)})
+def _move_difficulties(jobs: DataFrame) -> tuple[float, DataFrame]:
+    """How far any difficulty can still be from the optimum, and the next estimates.
+
+    The direction is a Newton step for all difficulties together plus one for each alone. Its length
+    is corrected by what the last step did to the pull (Barzilai and Borwein, 1988), which matters
+    when a few people tie some job types tightly to each other.
+    """
+    pull, own, joint = F.col("pull"), F.col("own_curvature"), F.col("joint_curvature")
+    alone, share_of_shift, relief = pull / own, 1 - joint / own, F.col("last_pull") - pull
+    joint_step = F.sum(pull) / F.sum(joint)
+    turn = F.sum(relief * (F.col("last_direction") - alone)) - joint_step * F.sum(relief * share_of_shift)
+    progress = F.sum(relief * F.col("last_step"))
+    error, shift, length = jobs.agg(
+        F.zeroifnull(F.max(F.abs(pull) / joint) + F.max("ability_error")),
+        F.zeroifnull(joint_step),
+        F.when((turn > 0) & (progress > 0), progress / turn).otherwise(1.0),
+    ).first()
+
+    direction = alone + share_of_shift * shift
+    step = damped(direction * length)
+    moved = {
+        "difficulty": F.col("difficulty") + step,
+        "last_pull": pull,
+        "last_direction": direction,
+        "last_step": step,
+    }
+    return error, jobs.withColumns(moved).select("jp_id", *moved)

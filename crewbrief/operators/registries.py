@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from crewbrief import schemas
 from crewbrief.operators.keys import dense_keys
 from crewbrief.operators.lookups import ARRIVAL, first_per_key, lookup
+from crewbrief.sources.work_items import ITEM_FIELDS, REQUEST
 
 
 def first_sightings(items: DataFrame) -> DataFrame:
     """Drop the hourly repeats: each distinct wording of an item once, where it first arrived."""
-    items = items.drop("fetched_at", "copies", "first_seen", "last_seen")
-    return first_per_key(items, [name for name in items.columns if name not in ARRIVAL])
+    wording = [name for name in ("jp_instructions_id", *REQUEST, *ITEM_FIELDS) if name in items.columns]
+    return first_per_key(items.select(*wording, *ARRIVAL), wording)
 
 
 def new_persons(items: DataFrame, persons: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from crewbrief import schemas
 from crewbrief.codes import LearningStatus, WorkStatus
 from crewbrief.config import DEFAULT_RULES, GradingRules
 from crewbrief.functions.outcomes import graded_status, is_closed, is_enrolled
+from crewbrief.functions.parsing import computed_once
 from crewbrief.functions.times import at, seconds_between
 from crewbrief.operators.lookups import RECENCY, lookup
 
@@ -82,10 +83,10 @@ def decide(attached: DataFrame, as_of: datetime, rules: GradingRules = DEFAULT_R
     )
     changes, final = F.col("new_status") != old, rule.isin(_PASS_RULES + _EXPIRY_RULES)
     reportable = final | (rule == Rule.FAILED_WITH_RETAKE.value)
+    rule_no = F.coalesce(*(F.when(condition, name.value) for name, condition in applies.items()))
+    stored_status = F.coalesce("sdo_status_id", F.lit(LearningStatus.NOT_STARTED))
     return (
-        with_expiry(attached, as_of, rules)
-        .withColumn("old_status", F.coalesce("sdo_status_id", F.lit(LearningStatus.NOT_STARTED)))
-        .withColumn("rule_no", F.coalesce(*(F.when(condition, name.value) for name, condition in applies.items())))
+        computed_once(with_expiry(attached, as_of, rules).withColumn("old_status", stored_status), "rule_no", rule_no)
         .withColumn("new_status", new_status)
         .withColumns({"closes": changes & final, "reports": changes & reportable})
     )

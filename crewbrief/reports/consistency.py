@@ -8,7 +8,7 @@ from crewbrief.functions.outcomes import has_passed, is_closed, is_live
 from crewbrief.functions.times import day_start
 from crewbrief.operators.lookups import RECENCY, last_per_key, lookup, union_all
 from crewbrief.session import checkpoint
-from crewbrief.sources.work_items import CONTENT, REQUEST, decode_replies, is_good, is_usable
+from crewbrief.sources.work_items import CONTENT, REQUEST, decode_replies, is_good, is_usable, items_of
 
 
 def _orphans(relation: str, children: DataFrame, parents: DataFrame, keys: list[str]) -> DataFrame:
@@ -101,12 +101,8 @@ def assignment_drift(assignments: DataFrame, feed: DataFrame, persons: DataFrame
     """The assignments whose newest work item is withdrawn, or names another person, job or day."""
     replies = decode_replies(last_per_key(feed, CONTENT, RECENCY), ["jpnum", "personid"])
     newest_last = [*RECENCY, "pos"]
-    # Good replies without items stay in, with a null item, because they too can withdraw one.
-    sightings = (
-        replies.where(is_good())
-        .select(*REQUEST, *RECENCY, F.posexplode_outer("items").alias("pos", "item"))
-        .select(*REQUEST, *newest_last, "item.*")
-    )
+    # Good replies without items stay in, because they too can withdraw one.
+    sightings = items_of(replies.where(is_good()).select(*REQUEST, *RECENCY, "items"), keep_empty=True)
     per_request = checkpoint(last_per_key(sightings, [*REQUEST, "jp_instructions_id"], newest_last))
     last_polls = per_request.groupBy(*REQUEST).agg(F.max("fetched_at").alias("last_poll"))
     items = last_per_key(per_request.where(is_usable()), ["jp_instructions_id"], newest_last)

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crewbrief.functions import times
+from crewbrief.functions.parsing import computed_once
 from crewbrief.operators.lookups import ARRIVAL, lookup
 from crewbrief.operators.scope import with_road
 from crewbrief.session import checkpoint
 from crewbrief.sources import snapshots
 from crewbrief.sources.snapshots import FORMS, Form
-from crewbrief.sources.work_items import REQUEST, is_good
+from crewbrief.sources.work_items import REQUEST, is_good, items_of
 
 # The group of replies whose road is in no active group.
 NO_GROUP = 0
@@ -68,22 +69,20 @@ def date_texts(items: DataFrame) -> DataFrame:
 
 def intake_summary(distinct_replies: DataFrame, enterprises: DataFrame, groups: DataFrame) -> DataFrame:
     """Crews asked, replies and items received per road group and work date."""
-    ids = F.posexplode_outer("items.jp_instructions_id").alias("pos", "item_id")
-    per_item = distinct_replies.select(*REQUEST, "problem", "copies", ids)
 
     def copies_if(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
     memberships = lookup(enterprises.select("pred_id", "dor_kod"), groups, ["dor_kod"], "inner")
     return (
-        lookup(per_item, memberships, ["pred_id"])
+        lookup(items_of(distinct_replies, keep_empty=True), memberships, ["pred_id"])
         .groupBy(F.coalesce("group_no", F.lit(NO_GROUP)).alias("group_no"), "work_date")
         .agg(
             F.count_distinct("pred_id", "podr_id").alias("crews_asked"),
             copies_if(F.zeroifnull("pos") == 0).alias("n_replies"),
             copies_if(~is_good()).alias("n_bad"),
             copies_if(F.isnotnull("pos")).alias("items_received"),
-            F.count_distinct(F.nullifzero("item_id")).alias("distinct_items"),
+            F.count_distinct(F.nullifzero("jp_instructions_id")).alias("distinct_items"),
         )
     )
 
@@ -158,17 +157,18 @@ def outages(replies: DataFrame, enterprises: DataFrame) -> DataFrame:
 def snapshot_duplicates(decoded: DataFrame) -> DataFrame:
     """The keys that one snapshot sends more than once, whether the copies differ, and which one counts."""
 
-    def row_key(form: Form) -> Column:
-        typed = snapshots.typed_fields(form)
-        return F.concat_ws(":", *(typed[key] for key in form.table.keys))
-
-    def content(form: Form) -> Column:
-        return F.array(*(value.cast("string") for value in snapshots.typed_fields(form).values()))
+    def texts(form: Form) -> Column:
+        places = (place for place in range(len(form.fields)) if place not in form.integer_types)
+        is_deleted = snapshots.typed_fields(form)["is_deleted"].cast("string")
+        return F.array(is_deleted, *(F.get("field_values", place) for place in places))
 
+    # Every form starts with its key.
+    key = F.slice("numbers", 1, snapshots.by_form(FORMS, lambda form: F.lit(len(form.table.keys))))
     winner = F.max(F.struct(*ARRIVAL))
+    valid = decoded.where(snapshots.is_valid_row())
     return (
-        decoded.where(snapshots.is_valid_row())
-        .withColumns({"row_key": snapshots.by_form(FORMS, row_key), "content": snapshots.by_form(FORMS, content)})
+        computed_once(valid, "content", F.struct("numbers", snapshots.by_form(FORMS, texts)))
+        .withColumn("row_key", F.array_join(key.cast("array<string>"), ":"))
         .groupBy("form_id", "fetched_at", "row_key")
         .agg(
             F.count("*").alias("copies"),

@@ -5,8 +5,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewbrief.functions.parsing import json_fields, json_string, json_value, to_id, to_integer, with_parsed
-from crewbrief.functions.soap import soap_body
+from crewbrief.functions.parsing import computed_once, json_fields, json_string, json_value, to_id, to_integer
+from crewbrief.functions.soap import with_soap_body
 from crewbrief.functions.times import parse_result_time
 from crewbrief.operators.lookups import RECENCY, first_per_key, last_per_key
 
@@ -36,7 +36,7 @@ def _delivered_body() -> Column:
 def decode_persons(replies: DataFrame) -> DataFrame:
     """Each person reply's ``outcome``, and the learning id and email of those that are ``accepted``."""
     found = F.col("found")
-    fields = with_parsed(_of_kind(replies, "person"), "found", json_value(_delivered_body())).withColumns(
+    fields = computed_once(_of_kind(replies, "person"), "found", json_value(_delivered_body())).withColumns(
         {"email": json_string(found, "$[0].personemail"), "id_text": json_string(found, "$[0].personid")}
     )
     return fields.withColumn("id", to_id(F.col("id_text"))).selectExpr(
@@ -66,7 +66,7 @@ def decode_created_ids(replies: DataFrame) -> DataFrame:
     body = _delivered_body()
     session_id = F.nullifzero(json_fields(body, {"meid": "id"}, "bigint")["id"])
     created_id = F.when(F.col("kind") == "session", session_id).otherwise(to_id(body))
-    return with_parsed(_of_kind(replies, "session", "enrol"), "created_id", created_id)
+    return computed_once(_of_kind(replies, "session", "enrol"), "created_id", created_id)
 
 
 def _first_created(replies: DataFrame, kind: str, request: list[str], name: str) -> DataFrame:
@@ -111,7 +111,7 @@ def decode_results(replies: DataFrame) -> DataFrame:
         WHEN status IS NULL THEN 'no_result'
         ELSE 'result' END"""
     return (
-        with_parsed(_of_kind(replies, "result"), "fields", fields)
+        computed_once(_of_kind(replies, "result"), "fields", fields)
         .withColumn("status", status)
         .withColumns(values)
         .selectExpr("seq", "fetched_at", "body", "error", "sdo_mmember_id", f"{outcome} AS outcome", "status", *values)
@@ -149,11 +149,10 @@ def refused_results(replies: DataFrame) -> DataFrame:
 def receipts(replies: DataFrame) -> DataFrame:
     """The acknowledgements of status messages, by message key. The code inside one doesn't matter."""
     message = ["jp_instructions_id", "sent_status", "sent_result"]
-    response = soap_body(_delivered_body(), "SetJpiResponse: struct<code: string>")["SetJpiResponse"]
+    answered = _of_kind(replies, "status").dropna(subset=message)
     return (
-        _of_kind(replies, "status")
-        .dropna(subset=message)
-        .where(response.isNotNull())
+        with_soap_body(answered, "SetJpiResponse: struct<code: string>")
+        .where(F.isnotnull("soap.SetJpiResponse"))
         .select(*message, "fetched_at")
         .withColumnsRenamed({"sent_status": "status", "sent_result": "result"})
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewbrief import schemas
-from crewbrief.functions.parsing import json_fields, json_value, to_integer, with_parsed
+from crewbrief.functions.parsing import computed_once, json_fields, json_value, to_integer
 from crewbrief.schemas import Table
 
 # The field, and its exact value, by which a snapshot marks a row as deleted.
@@ -37,6 +37,12 @@ class Form:
     def field_names(self) -> list[str]:
         return [*self.fields, DELETE_FIELD] if self.soft_delete else list(self.fields)
 
+    @property
+    def integer_types(self) -> dict[int, str]:
+        """The type of each field that must be an integer, by its place among the fields."""
+        types = (self.table.types[column] for column in self.fields.values())
+        return {place: data_type for place, data_type in enumerate(types) if data_type != "string"}
+
     @property
     def attributes(self) -> list[str]:
         """The columns that a merge compares."""
@@ -116,7 +122,7 @@ def open_pages(pages: DataFrame, forms: tuple[Form, ...] = FORMS) -> DataFrame:
     """
     members, elements = _page_parsers(forms)
     return (
-        with_parsed(with_parsed(pages, "members", members), "elements", elements)
+        computed_once(computed_once(pages, "members", members), "elements", elements)
         .withColumn("problem", F.expr(_PAGE_PROBLEM))
         .selectExpr("* EXCEPT (members, body)", "IF(problem IS NULL, NULL, body) AS body")
     )
@@ -132,61 +138,66 @@ def _page_parsers(forms: tuple[Form, ...]) -> tuple[Column, Column]:
 def decode_pages(pages: DataFrame, forms: tuple[Form, ...] = FORMS) -> DataFrame:
     """One row per snapshot row, and one with its ``problem`` per page that has none.
 
-    A snapshot row has ``pos``, its form's ``field_values`` as text and, if one of them should be an
-    integer and isn't, the first such field as ``bad_field``.
+    A snapshot row has ``pos``, its form's ``field_values`` as text, and in ``numbers`` the value at
+    each place that holds an integer. If one doesn't, ``bad_field`` has the first one's name and text.
     """
-    record, field_values, bad_field = _row_parsers(forms)
     rows = open_pages(pages, forms).selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (pos, element)")
-    rows = with_parsed(with_parsed(rows, "record", record).drop("element"), "field_values", field_values)
-    return rows.drop("record").withColumn("bad_field", bad_field)
+    for name, value in _row_parsers(forms).items():
+        rows = computed_once(rows, name, F.when(F.isnotnull("pos"), value))
+    return rows.drop("element", "record")
 
 
 @cache
-def _row_parsers(forms: tuple[Form, ...]) -> tuple[Column, Column, Column]:
+def _row_parsers(forms: tuple[Form, ...]) -> dict[str, Column]:
+    """The steps from an element's text to its fields.
+
+    Integers are checked place by place and not form by form, which keeps the generated code small
+    enough for the JVM to compile.
+    """
     # Some field names differ only in case, which Spark's own names can't, so they are numbered.
     names = dict.fromkeys(name for form in forms for name in form.field_names)
     slots = {name: f"field_{place}" for place, name in enumerate(names)}
+    places = range(max(max(form.integer_types) for form in forms) + 1)
 
     def field_values(form: Form) -> Column:
         texts = ", ".join(f"coalesce(record.{slots[name]}, '')" for name in form.field_names)
         return F.expr(f"array({texts})")
 
-    is_row = F.isnotnull("pos")
-    return (
-        json_fields(F.col("element"), slots),
-        F.when(is_row, by_form(forms, field_values)),
-        F.when(is_row, by_form(forms, _first_bad_field)),
+    def number_at(place: int) -> Column:
+        number = F.lit(0)
+        for data_type in ("int", "bigint"):
+            if form_ids := [form.form_id for form in forms if form.integer_types.get(place) == data_type]:
+                parsed = to_integer(F.get("field_values", place), data_type)
+                number = F.when(F.col("form_id").isin(form_ids), parsed).otherwise(number)
+        return number
+
+    bad_place = F.expr(f"CASE {' '.join(f'WHEN numbers[{place}] IS NULL THEN {place}' for place in places)} END")
+    bad_field = F.struct(
+        F.get(by_form(forms, lambda form: F.lit(form.field_names)), bad_place).alias("name"),
+        F.get("field_values", bad_place).alias("value"),
     )
+    return {
+        "record": json_fields(F.col("element"), slots),
+        "field_values": by_form(forms, field_values),
+        "numbers": F.array(*map(number_at, places)),
+        "bad_field": F.when(bad_place.isNotNull(), bad_field),
+    }
 
 
 def by_form(forms: tuple[Form, ...], value: Callable[[Form], Column]) -> Column:
     """``value`` for the form of each row."""
-    return F.coalesce(*(F.when(F.col("form_id") == form.form_id, value(form)) for form in forms))
-
-
-@cache
-def _first_bad_field(form: Form) -> Column:
-    typed = typed_fields(form)
-    return F.coalesce(
-        *(
-            F.when(
-                typed[column].isNull(), F.struct(F.lit(name).alias("name"), F.col("field_values")[place].alias("value"))
-            )
-            for place, (name, column) in enumerate(form.fields.items())
-            if form.table.types[column] != "string"
-        )
-    )
+    return F.coalesce(*(F.when(F.expr(f"form_id = {form.form_id}"), value(form)) for form in forms))
 
 
 @cache
 def typed_fields(form: Form) -> dict[str, Column]:
-    """A decoded row's values by column name, in the table's types, and its ``is_deleted`` flag."""
-    values, types = F.col("field_values"), form.table.types
+    """A valid row's values by column name, in the table's types, and its ``is_deleted`` flag."""
+    integers = form.integer_types
     typed = {
-        column: values[place] if types[column] == "string" else to_integer(values[place], types[column])
+        column: F.get("numbers", place).cast(integers[place]) if place in integers else F.get("field_values", place)
         for place, column in enumerate(form.fields.values())
     }
-    return typed | {"is_deleted": values[len(form.fields)] == DELETE_MARK if form.soft_delete else F.lit(False)}
+    return typed | {"is_deleted": F.get("field_values", len(form.fields)).eqNullSafe(DELETE_MARK)}
 
 
 def is_valid_row() -> Column:

@@ -1,13 +1,12 @@
 """Decode the work feed: SOAP replies that list one crew's work items for one day."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewbrief.functions.parsing import or_blank, to_integer, with_parsed
-from crewbrief.functions.soap import soap_body
+from crewbrief.functions.parsing import computed_once
+from crewbrief.functions.soap import with_soap_body
 
 # The text elements of a work item, as the work-order service names them.
 ITEM_FIELDS = ("targstartdate", "jpnum", "personid", "pred", "podr", "tpperson", "displayname", "comments")
@@ -17,8 +16,12 @@ REQUEST = ("pred_id", "podr_id", "work_date")
 # Replies that agree in these columns say the same thing.
 CONTENT = (*REQUEST, "body", "error")
 
-_PROBLEM = """CASE
-    WHEN soap.GetJpiResponse IS NOT NULL AND NOT exists(items.jp_instructions_id, id -> id IS NULL) THEN NULL
+# Every id that is given must be an integer. Array functions, unlike a lambda, stay in generated code.
+# The cast would trim control characters, of which XML allows only DEL.
+_IDS_ARE_READABLE = """NOT contains(array_join(items.jpinstructionsid, ''), char(127)) AND 0 = size(array_intersect(
+    try_cast(array_except(items.jpinstructionsid, array('', NULL)) AS array<bigint>), array(NULL)))"""
+_PROBLEM = f"""CASE
+    WHEN soap.GetJpiResponse IS NOT NULL AND {_IDS_ARE_READABLE} THEN NULL
     WHEN error IS NOT NULL THEN 'transport'
     WHEN soap.Fault IS NOT NULL THEN 'fault'
     ELSE 'malformed' END"""
@@ -38,41 +41,20 @@ def distinct_replies(feed: DataFrame) -> DataFrame:
     )
 
 
-@cache
-def _parsers(fields: tuple[str, ...]) -> tuple[Column, Column]:
-    """A reply's ``soap`` body, and the typed items in that."""
-    item = ", ".join(f"{name}: string" for name in ("jpinstructionsid", *fields))
-    body_fields = f"GetJpiResponse: struct<JPI: array<struct<{item}>>>, Fault: struct<faultstring: string>"
-
-    def typed(raw: Column) -> Column:
-        id_text = or_blank(raw["jpinstructionsid"])
-        return F.struct(
-            F.when(id_text == "", 0).otherwise(to_integer(id_text)).alias("jp_instructions_id"),
-            *((raw[name] if name == "comments" else or_blank(raw[name])).alias(name) for name in fields),
-        )
-
-    soap = F.when(F.col("error").isNull(), soap_body(F.col("body"), body_fields))
-    return soap, F.coalesce(F.transform("soap.GetJpiResponse.JPI", typed), F.array())
-
-
 def decode_replies(feed: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Parse each reply once, keeping only the item ``fields`` that the caller needs.
 
-    A good reply has ``items``, each with ``jp_instructions_id`` (0 if it has none) and the fields.
-    Any other has no items but a ``problem`` (``transport``, ``fault`` or ``malformed``), perhaps a
-    ``detail``, and still its ``body``.
+    A good reply has ``items`` for :func:`items_of`. Any other has none but a ``problem``
+    (``transport``, ``fault`` or ``malformed``), perhaps a ``detail``, and still its ``body``.
     """
-    soap, items = _parsers(tuple(fields))
-    return (
-        with_parsed(feed, "soap", soap)
-        .withColumn("items", items)
-        .withColumn("problem", F.expr(_PROBLEM))
-        .selectExpr(
-            "* EXCEPT (soap, items, body, error)",
-            "IF(problem IS NULL, NULL, coalesce(error, soap.Fault.faultstring)) AS detail",
-            "IF(problem IS NULL, NULL, body) AS body",
-            "IF(problem IS NULL, items, array()) AS items",
-        )
+    item = ", ".join(f"{name}: string" for name in ("jpinstructionsid", *fields))
+    body_fields = f"GetJpiResponse: struct<JPI: array<struct<{item}>>>, Fault: struct<faultstring: string>"
+    parsed = with_soap_body(feed, body_fields).selectExpr("*", "coalesce(soap.GetJpiResponse.JPI, array()) AS items")
+    return computed_once(parsed, "problem", F.expr(_PROBLEM)).selectExpr(
+        "* EXCEPT (soap, items, body, error)",
+        "IF(problem IS NULL, NULL, coalesce(error, soap.Fault.faultstring)) AS detail",
+        "IF(problem IS NULL, NULL, body) AS body",
+        "IF(problem IS NULL, items, array()) AS items",
     )
 
 
@@ -85,10 +67,23 @@ def is_usable() -> Column:
     return F.col("jp_instructions_id") != 0
 
 
-def items_of(replies: DataFrame) -> DataFrame:
-    """One row per work item of the decoded replies, with its ``pos``; items without an id included."""
-    listed = replies.selectExpr("* EXCEPT (problem, detail, body, items)", "posexplode(items) AS (pos, item)")
-    return listed.selectExpr("* EXCEPT (item)", "item.*")
+def _decoded_fields(replies: DataFrame) -> list[str]:
+    return [name for name in replies.schema["items"].dataType.elementType.names if name in ITEM_FIELDS]
+
+
+def items_of(replies: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per work item of the decoded replies, with its ``pos``, ``jp_instructions_id`` and fields.
+
+    A missing id reads as 0, missing comments as null, and any other missing field as ``''``. With
+    ``keep_empty``, a reply without items gives one row with a null ``pos``.
+    """
+    fields = _decoded_fields(replies)
+    explode = "posexplode_outer" if keep_empty else "posexplode"
+    return replies.selectExpr("* EXCEPT (items)", f"{explode}(items) AS (pos, item)").selectExpr(
+        "* EXCEPT (item)",
+        "coalesce(try_cast(nullif(item.jpinstructionsid, '') AS bigint), 0) AS jp_instructions_id",
+        *("item.comments" if name == "comments" else f"coalesce(item.{name}, '') AS {name}" for name in fields),
+    )
 
 
 def usable_items(feed: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
@@ -98,17 +93,14 @@ def usable_items(feed: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
 
 def refused_replies_and_items(replies: DataFrame) -> DataFrame:
     """Quarantine rows for the replies that aren't good and for the items without an id."""
-    return (
-        replies.where(~is_good() | F.array_contains("items.jp_instructions_id", 0))
-        .selectExpr("*", "posexplode_outer(items) AS (pos, item)")
-        .where(~is_good() | (F.col("item.jp_instructions_id") == 0))
-        .selectExpr(
-            "'work' AS feed",
-            "seq",
-            "pos",
-            "fetched_at",
-            "coalesce(problem, 'no_id') AS reason",
-            "detail",
-            "coalesce(body, to_json(item)) AS body",
-        )
+    fields = _decoded_fields(replies)
+    refused = items_of(replies, keep_empty=True).where(~is_good() | (F.isnotnull("pos") & ~is_usable()))
+    return refused.selectExpr(
+        "'work' AS feed",
+        "seq",
+        "pos",
+        "fetched_at",
+        "coalesce(problem, 'no_id') AS reason",
+        "detail",
+        f"IF(pos IS NULL, body, to_json(struct({', '.join([*REQUEST, *fields])}))) AS body",
     )

@@ -109,8 +109,9 @@ class OddTables(random.Random):
 
     def item(self):
         item_id = BIG + self.randrange(170)
+        odd_ids = [f" +{item_id} ", "", "", None, 0, "№5", " ", "5\x7f", "5.0", 2**63]
         return {
-            "jpinstructionsid": self.choice([item_id] * 40 + [f" +{item_id} ", "", "", None, 0, "№5", " "]),
+            "jpinstructionsid": self.choice([item_id] * 50 + odd_ids),
             "priority": self.maybe("<jpnum>nested</jpnum>", 0.1),
             "targstartdate": self.choice(DATE_TEXTS),
             "jpnum": self.maybe(self.choice(JOB_CODES), 0.95),

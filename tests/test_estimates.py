@@ -51,8 +51,15 @@ def test_difficulties_reach_the_optimum(spark, data_dir):
     assert_difficulties_are_optimal(spark, data_dir)
 
 
-def test_difficulties_reach_the_optimum_with_heavy_and_one_sided_takers(spark, tmp_path):
-    takings = [(1, 1, 1)] * 300 + [(1, 2, 0)] * 200 + [(1, 2, 1)] * 50 + [(2, 3, None)] * 100 + [(3, 1, 0), (3, 4, 1)]
+@pytest.mark.parametrize(
+    "takings",
+    [
+        [(1, 1, 1)] * 300 + [(1, 2, 0)] * 200 + [(1, 2, 1)] * 50 + [(2, 3, None)] * 100 + [(3, 1, 0), (3, 4, 1)],
+        [(job // 2, job, int(n < passes)) for job, passes in enumerate((2700, 2000, 300, 900)) for n in range(3000)],
+    ],
+    ids=["one-sided takers", "job types tied in pairs"],
+)
+def test_difficulties_reach_the_optimum_when_few_people_take_very_many(spark, tmp_path, takings):
     assignments = [
         {"jp_instructions_id": n, "personal_id": person, "jp_id": job, "sdo_status_id": status, "sdo_evaluation": 0}
         for n, (person, job, status) in enumerate(takings)
