@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from crewbrief.functions.names import loose_name
 from crewbrief.functions.outcomes import is_live
-from crewbrief.operators.lookups import first_per_key, lookup
+from crewbrief.operators.lookups import first_per_key, lookup, spread
 from crewbrief.session import checkpoint
 
 MAX_DISTANCE = 2
+# Crews of up to 6,500 have their names cut in three, one of a million in six, one of 100 million in ten.
+_PARTS_EXPONENT = 1 / 8
 _CREW = ["pred_id", "podr_id"]
 
 
-def nearest_staff(persons: DataFrame, staff: DataFrame) -> DataFrame:
+def nearest_staff(persons: DataFrame, staff: DataFrame, min_parts: int = MAX_DISTANCE + 1) -> DataFrame:
     """Per person, the nearest live member of their crew, its ``distance``, and how many are as near."""
     people = checkpoint(
         persons.select("personal_id", *_CREW, loose_name(F.col("fio")).alias("typed")).where(F.col("typed") != "")
@@ -26,7 +28,7 @@ def nearest_staff(persons: DataFrame, staff: DataFrame) -> DataFrame:
     members = staff.where(is_live())
     crews = (
         members.groupBy(*_CREW)
-        .agg(F.greatest(F.lit(3), F.ceil(F.log2(F.count("*"))) - 4).cast("int").alias("parts"))
+        .agg(F.greatest(F.lit(min_parts), F.ceil(F.count("*") ** _PARTS_EXPONENT)).cast("int").alias("parts"))
         .join(people.select(*_CREW).distinct(), _CREW)
     )
     spelling = loose_name(F.concat_ws(" ", "name", "first_name", "last_name"))
@@ -71,10 +73,13 @@ def _remainders(names: DataFrame, name: str, growths: tuple[int, ...]) -> DataFr
     middle = F.substr(name, border(first + 1) + first_growth + 1, border(second) - border(first + 1))
     tail = F.right(name, length - border(second + 1))
     return (
-        names.withColumn("second_part", F.explode(F.sequence(F.lit(1), parts - 1)))
+        spread(names, *_CREW, name)
+        .withColumn("second_part", F.explode(F.sequence(F.lit(1), parts - 1)))
         .withColumn("first_part", F.explode(F.sequence(F.lit(0), second - 1)))
         .withColumn("first_growth", F.explode(F.lit(list(growths))))
         .withColumn("second_growth", F.explode(F.lit(list(growths))))
         .select(*names.columns, F.xxhash64(length, first, second, head, middle, tail).alias("remainder"))
         .drop("parts")
+        # Spark's size estimates ignore explode, so it must not choose to broadcast these rows.
+        .hint("merge")
     )

@@ -1,4 +1,4 @@
-"""Reachability and connected components, each in a number of passes that is logarithmic in depth."""
+"""Reachability and connected components, in few passes however deep the graph is."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,24 +7,37 @@ from crewbrief.operators.lookups import lookup
 from crewbrief.session import stage
 
 _PAIR = ["ancestor_id", "descendant_id"]
+_MAX_GROWTH = 8
 
 
 def closure(edges: DataFrame) -> DataFrame:
     """Every pair joined by a path along ``edges`` (two columns: from, to), with its least ``depth``.
 
-    Each pass doubles the depth that is known. A longer shortest path is a pair at exactly the
-    current reach followed by a known pair, so only those are joined, and in a tree no pair is found
-    twice. The passes end when no pair is as deep as the reach, which cycles can't prevent.
+    A longer shortest path is a pair at exactly the depth reached so far followed by a known pair.
+    Joining those doubles the reach, and in a tree finds no pair twice. Where so many paths cross
+    that the join would outgrow its input, a pass advances by single edges instead. The passes end
+    when no pair at the reach leads on, which cycles can't prevent.
     """
     known, reach = stage(edges.toDF(*_PAIR).distinct().withColumn("depth", F.lit(1))), 1
-    while not (frontier := known.where(F.col("depth") == reach)).isEmpty():
-        first_leg = frontier.selectExpr("ancestor_id", "descendant_id AS via")
-        second_leg = known.selectExpr("ancestor_id AS via", "descendant_id", f"depth + {reach} AS depth")
-        longer = lookup(first_leg, second_leg, ["via"], "inner").drop("via")
-        known, reach = stage(known.unionByName(longer).groupBy(*_PAIR).agg(F.min("depth").alias("depth"))), 2 * reach
+    while growth := _doubling_growth(known, reach):
+        stride = reach if growth <= _MAX_GROWTH else 1
+        first_leg = known.where(F.col("depth") == reach).selectExpr("ancestor_id", "descendant_id AS via")
+        second_leg = known.where(F.col("depth") <= stride).withColumnRenamed("ancestor_id", "via")
+        longer = lookup(first_leg, second_leg, ["via"], "inner").selectExpr(*_PAIR, f"depth + {reach} AS depth")
+        known = stage(known.unionByName(longer).groupBy(*_PAIR).agg(F.min("depth").alias("depth")))
+        reach += stride
     return known
 
 
+def _doubling_growth(known: DataFrame, reach: int) -> float | None:
+    """How many paths doubling the reach would produce, per known pair."""
+    ends = known.selectExpr(
+        f"stack(2, descendant_id, int(depth = {reach}), 0, ancestor_id, 0, 1) AS (via, ending, starting)"
+    )
+    per_node = ends.groupBy("via").agg(F.sum("ending").alias("ending"), F.sum("starting").alias("starting"))
+    return per_node.selectExpr("sum(double(ending) * starting) / sum(starting)").first()[0]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the undirected ``edges`` to ``component``, the lowest node it is joined to.
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewbrief.operators.lookups import first_per_key, lookup, union_all
+from crewbrief.operators.lookups import first_per_key, lookup, spread, union_all
 from crewbrief.operators.ordering import number_rows
 from crewbrief.session import stage
 
@@ -93,9 +93,9 @@ def _offer(queue: DataFrame, taken: DataFrame, slots_per_block: int) -> DataFram
     )
     lowest = F.col("block") * slots_per_block
     slots = F.sequence(lowest, F.least(lowest + slots_per_block, F.col("n_slots")) - 1)
+    block_numbers = F.sequence(F.lit(0), F.expr(f"(n_slots - 1) div {slots_per_block}"))
     blocks = (
-        bases.withColumn("block", F.explode(F.sequence(F.lit(0), F.expr(f"(n_slots - 1) div {slots_per_block}"))))
-        .repartition(int(queue.sparkSession.conf.get("spark.sql.shuffle.partitions")), *block_key)
+        spread(bases.withColumn("block", F.explode(block_numbers)), *block_key)
         .join(taken_by_block, block_key, "left")
         .withColumn("free", F.array_except(slots, F.coalesce("taken", F.array())))
     )
@@ -112,7 +112,8 @@ def _offer(queue: DataFrame, taken: DataFrame, slots_per_block: int) -> DataFram
         .where(place <= F.col("last_place"))
         .select(place.alias("_place"), F.concat_ws("_", "login_base", F.nullif("slot", F.lit(0))).alias("login"))
     )
-    return queue.join(names, "_place")
+    # Spark's size estimates ignore explode, so it must not choose to broadcast the names.
+    return queue.join(names.hint("merge"), "_place")
 
 
 def _earliest_losses(offers: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -50,5 +50,10 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(known, F.expr(" AND ".join(f"`{key}` <=> `_known_{key}`" for key in keys)), "left_anti")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use all shuffle partitions for rows that are about to multiply, however small they are as yet."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -27,6 +27,12 @@ class FileSystem:
         system, path = self._resolve(folder)
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The last name, in sort order, among the files that a glob matches."""
+        system, path = self._resolve(pattern)
+        matches = system.globStatus(path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, location: str) -> str:
         system, path = self._resolve(location)
         stream = system.open(path)

@@ -10,6 +10,8 @@ from crewbrief.sources.files import FileSystem
 
 # Spark gives a task at least this much of a file, however long its rows take to parse.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+# This much of a compressed feed takes long enough to parse to be worth a task.
+_BYTES_PER_PARSING_TASK = 256 << 10
 # The feeds that are costly to parse, with the columns to spread them by. Repeated replies stay together.
 _SPREAD_BY = {
     schemas.MASTER_FEED: ("seq",),
@@ -36,12 +38,13 @@ class TableFolder:
         return self._files.exists(self._path(table))
 
     def read(self, table: Table) -> DataFrame:
-        """Scan a table. A payload feed that is too small to split over all cores is spread over them."""
+        """Scan a table. A payload feed of so few splits that half the cores would idle is spread over them."""
         rows = self.spark.read.schema(table.ddl).parquet(self._path(table))
         if table in _SPREAD_BY:
-            cores = self.spark.sparkContext.defaultParallelism
-            if self._files.size(self._path(table)) < cores * _SMALLEST_SPLIT_BYTES // 2:
-                return rows.repartition(cores, *_SPREAD_BY[table])
+            size = self._files.size(self._path(table))
+            tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
+            if tasks >= 2 * (size // _SMALLEST_SPLIT_BYTES + 1):
+                return rows.repartition(tasks, *_SPREAD_BY[table])
         return rows
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:

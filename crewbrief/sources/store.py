@@ -118,9 +118,8 @@ class Store:
         return f"{self.folder}/versions/{version:010d}.json"
 
     def _newest_version(self) -> int:
-        folder = f"{self.folder}/versions"
-        names = self._files.names(folder) if self._files.exists(folder) else []
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        newest = self._files.last_match(f"{self.folder}/versions/*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
 
 def partition_value(part: str) -> str:
@@ -157,6 +156,7 @@ class Transaction:
 
         A partitioned table is split on its first change. From then on only the partitions that
         ``rows`` fall into are read and written again, so a row must keep its partition value.
+        ``rows`` is read more than once and should come from a checkpoint.
         """
         rows, parts, kept = table.conform(rows), self.store.parts(table), []
         if table.partition_by is not None and self.store.has_written(table):

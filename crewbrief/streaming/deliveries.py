@@ -45,8 +45,9 @@ def start_delivery_match(
     def apply(changes: Transaction, batch: DataFrame) -> None:
         arrived = checkpoint(batch)
         new_rows = arrived.dropna(subset="date_set").drop("fetched_at").distinct()
+        as_recent = delivery_states(store).where(F.col("date_set") >= new_rows.agg(F.min("date_set")).scalar())
         awaited = store.read(schemas.AWAITED_DELIVERIES).unionByName(
-            unseen(new_rows, delivery_states(store), schemas.STATUS_JOURNAL.keys), allowMissingColumns=True
+            unseen(new_rows, as_recent, schemas.STATUS_JOURNAL.keys), allowMissingColumns=True
         )
         new_receipts = schemas.HELD_RECEIPTS.conform(arrived.dropna(subset="fetched_at"))
         receipts = store.read(schemas.HELD_RECEIPTS).unionByName(new_receipts)

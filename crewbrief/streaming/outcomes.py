@@ -58,7 +58,7 @@ def _close(run: Run, changes: Transaction, held: DataFrame, due: Column, waterma
     changes.append(schemas.CLOSINGS, closed)
     changes.upsert(schemas.ASSIGNMENTS, closed)
     outcomes = closed.select("jp_instructions_id", F.lit(WorkStatus.EXECUTED).alias("status"), "sdo_status_id")
-    report_statuses(run, changes, outcomes)
+    report_statuses(run, changes, outcomes, skip_recorded=False)
 
     # A result that nobody awaits stays until the watermark passes it, as its assignment may be on the way.
     awaited = foreseen.groupBy("sdo_mmember_id").agg(F.bool_or(~due).alias("awaited"))

@@ -77,8 +77,8 @@ def fake_services(call_log, failing=()):
 
     def transport(method, url, body):
         with open(call_log, "a") as log:
-            log.write(f"{method} {url}\n")
-        if any(part in url for part in failing):
+            log.write(f"{method} {url} {body}\n")
+        if any(part in f"{url} {body}" for part in failing):
             raise TimeoutError("timeout")
         return next(answer for part, answer in answers.items() if part in url)
 

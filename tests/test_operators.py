@@ -9,10 +9,14 @@ from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from crewbrief import schemas
 from crewbrief.operators import graphs, ordering
+from crewbrief.operators.fuzzy_names import nearest_staff
+from crewbrief.operators.identity import unmatched_persons
 from crewbrief.operators.keys import dense_keys
 from crewbrief.operators.logins import unique_logins
-from crewbrief.queries import identity, streams, streams_sql
+from crewbrief.queries import streams, streams_sql
+from crewbrief.sources.folder import TableFolder
 from tests.builders import ago, write_folder
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.odd_tables import OddTables
@@ -101,6 +105,17 @@ def test_closure_of_a_long_cycle_with_a_loop(spark):
     assert_same_rows(graphs.closure(edges), [(*pair, depth) for pair, depth in depths.items()])
 
 
+def test_closure_where_everything_reaches_everything_through_a_hub(spark):
+    spokes = range(1, 40)
+    edges = spark.createDataFrame(
+        [pair for n in spokes for pair in ((0, n), (n, -n), (-n, 0))], "above long, below long"
+    )
+    to_hub = {0: 0} | {n: 2 for n in spokes} | {-n: 1 for n in spokes}
+    depths = {(a, b): to_hub[a] + (3 - to_hub[b]) % 3 for a in to_hub for b in to_hub}
+    depths |= {(0, 0): 3} | {(n, -n): 1 for n in spokes}
+    assert_same_rows(graphs.closure(edges), [(*pair, depth) for pair, depth in depths.items()])
+
+
 def test_components_of_long_shuffled_chains(spark):
     nodes = random.Random(4).sample(range(600), 600)
     chains = [nodes[:400], nodes[400:598], nodes[598:]]
@@ -109,7 +124,8 @@ def test_components_of_long_shuffled_chains(spark):
     assert_same_rows(graphs.connected_components(edges), expected)
 
 
-def test_fuzzy_matching_misses_nothing_in_small_or_large_crews(spark, tmp_path):
+@pytest.mark.parametrize("parts", [3, 4, 9])
+def test_fuzzy_matching_misses_nothing_however_finely_names_are_cut(spark, tmp_path, parts):
     chance = random.Random(5)
 
     def mistyped(name):
@@ -130,4 +146,5 @@ def test_fuzzy_matching_misses_nothing_in_small_or_large_crews(spark, tmp_path):
     folder = write_folder(tmp_path, staff=staff, persons=persons)
     expected = list(jobs.fuzzy_identity_match(Tables(folder)))
     assert min(Counter(row[3] for row in expected).values()) > 20
-    assert_same_rows(identity.fuzzy_identity_match(spark, folder), expected)
+    persons, staff = map(TableFolder(spark, folder).read, (schemas.PERSONS, schemas.STAFF))
+    assert_same_rows(nearest_staff(unmatched_persons(persons, staff), staff, parts), expected)
