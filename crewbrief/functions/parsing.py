@@ -23,42 +23,36 @@ def or_blank(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def _followed_by_null(text: Column) -> Column:
-    """Spark's JSON readers stop after the first value. Inside an array, junk behind it is an error."""
-    return F.concat(F.lit("["), text, F.lit(",null]"))
-
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
 
-def _sole_value(pair: Column) -> Column:
-    """The first of exactly two elements. The lambda binds ``pair``, so that it is parsed once."""
-    return F.transform(F.array(pair), lambda values: F.when(F.size(values) == 2, F.get(values, 0)))[0]
+    Catalyst copies a projected expression into every filter that mentions it, but never pushes a
+    filter on generated values below their generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def json_value(text: Column) -> Column:
-    """The JSON value that is the whole of ``text``, as a variant, or null."""
-    return _sole_value(F.try_parse_json(_followed_by_null(text)).try_cast("array<variant>"))
+def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
+    """Add the JSON value that is the whole of ``text``, as ``data_type``, or null.
 
+    ``from_json`` stops after the first value and salvages what it can of a broken one. The text is
+    therefore parsed as the first of a pair, which must end in null and leave no corrupt record.
+    Field names are case-sensitive. Any value reads as a string, but only a number as a number.
+    """
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+    parsed = F.from_json(wrapped, f"pair array<{data_type}>, _corrupt_record string", _STRICT_JSON)
+    intact = "_json._corrupt_record IS NULL AND size(_json.pair) = 2 AND string(get(_json.pair, 1)) IS NULL"
+    value = F.expr(f"IF({intact}, get(_json.pair, 0), NULL)")
+    return computed_once(computed_once(rows, "_json", parsed), name, value).drop("_json")
 
-def json_fields(text: Column, names: Mapping[str, str], data_type: str = "string") -> Column:
-    """Fields of the JSON object that is the whole of ``text``, as a struct, or null.
 
-    ``names`` maps the object's case-sensitive field names to those of the struct. Any value reads
-    as a string, but only a JSON number as a number.
-    """
-    found, wanted = (", ".join(f"`{name}`: {data_type}" for name in side) for side in (names, names.values()))
-    parsed = F.from_json(_followed_by_null(text), f"array<struct<{found}>>", _STRICT_JSON)
-    return _sole_value(parsed).cast(f"struct<{wanted}>")
+def with_json_fields(rows: DataFrame, name: str, text: Column, fields: Mapping[str, str]) -> DataFrame:
+    """Add a JSON object's ``fields`` as a struct of text, under the names that they map to."""
+    found, wanted = (", ".join(f"`{field}`: string" for field in side) for side in (fields, fields.values()))
+    return with_json(rows, name, text, f"struct<{found}>").withColumn(name, F.col(name).cast(f"struct<{wanted}>"))
 
 
 def json_string(value: Column, path: str) -> Column:
     """The string at ``path`` in a variant; ``''`` if anything else or nothing is there."""
     is_string = F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "STRING"
     return F.when(is_string, F.try_variant_get(value, path, "string")).otherwise("")
-
-
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
-
-    Catalyst copies a projected expression into every filter that mentions it, but never pushes a
-    filter on generated values below their generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))

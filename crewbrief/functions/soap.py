@@ -12,6 +12,7 @@ ENVELOPE_NAMESPACE = "http://schemas.xmlsoap.org/soap/envelope/"
 
 _BYTE_ORDER_MARK = "\ufeff"
 _PROLOG = rf"\A{_BYTE_ORDER_MARK}?(?:<\?xml\s[^>]*\?>)?"
+_NOT_TEXT = r"""(?s)<!\[CDATA\[.*?]]>|<!--.*?-->|<\?.*?\?>|<(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 _OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
 _SOLE_BODY = r"""CASE
     WHEN _reply._corrupt_record IS NOT NULL OR size(_reply.Envelope) <> 1 THEN NULL
@@ -41,7 +42,9 @@ def _wrapped_reply(body_fields: str) -> Column:
     wrapped = F.concat(F.lit("<soap-reply>"), markup, F.lit("</soap-reply>"))
     schema = f"""Envelope array<struct<Body: struct<{body_fields}>>>, xs_any array<string>,
         _VALUE array<string>, _corrupt_record string"""
-    return F.when(F.isnull("error"), F.from_xml(wrapped, schema, _OPTIONS))
+    # The JVM's parser now and then overlooks the end of a CDATA section that never began.
+    stray_end = text.contains("]]>") & F.regexp_replace(text, _NOT_TEXT, " ").contains("]]>")
+    return F.when(F.isnull("error") & ~stray_end, F.from_xml(wrapped, schema, _OPTIONS))
 
 
 def element(name: str, *markup: Column) -> Column:

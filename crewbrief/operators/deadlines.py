@@ -13,6 +13,7 @@ from crewbrief.functions.outcomes import graded_status
 from crewbrief.functions.times import next_midnight, plus_seconds
 from crewbrief.operators.lookups import RECENCY, last_per_key, lookup
 from crewbrief.operators.ordering import greatest_before, slice_by_range
+from crewbrief.session import checkpoint
 
 _ENROLMENT = ["sdo_mmember_id"]
 
@@ -39,6 +40,7 @@ def _results_in_time(results: DataFrame, rules: GradingRules) -> DataFrame:
         F.coalesce(F.col("fetched_at") >= running_clock, F.lit(False)).alias("too_late"),
         F.when(starts_clock, time_up("started")).otherwise(running_clock).alias("time_up"),
     )
+    timed = checkpoint(timed)
     ends = timed.where(is_pass | F.col("too_late")).groupBy(*_ENROLMENT).agg(F.min(recency).alias("end"))
     reached = F.col("end").isNull() | (recency <= F.col("end"))
     return lookup(timed, ends, _ENROLMENT).where(reached & ~F.col("too_late")).drop("end", "too_late")

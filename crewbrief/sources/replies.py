@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewbrief.functions.parsing import computed_once, json_fields, json_string, json_value, to_id, to_integer
+from crewbrief.functions.parsing import json_string, to_id, to_integer, with_json, with_json_fields
 from crewbrief.functions.soap import with_soap_body
 from crewbrief.functions.times import parse_result_time
 from crewbrief.operators.lookups import RECENCY, first_per_key, last_per_key
@@ -36,7 +36,7 @@ def _delivered_body() -> Column:
 def decode_persons(replies: DataFrame) -> DataFrame:
     """Each person reply's ``outcome``, and the learning id and email of those that are ``accepted``."""
     found = F.col("found")
-    fields = computed_once(_of_kind(replies, "person"), "found", json_value(_delivered_body())).withColumns(
+    fields = with_json(_of_kind(replies, "person"), "found", _delivered_body(), "variant").withColumns(
         {"email": json_string(found, "$[0].personemail"), "id_text": json_string(found, "$[0].personid")}
     )
     return fields.withColumn("id", to_id(F.col("id_text"))).selectExpr(
@@ -63,10 +63,11 @@ def found_persons(replies: DataFrame) -> DataFrame:
 
 def decode_created_ids(replies: DataFrame) -> DataFrame:
     """Session and enrolment replies with the ``created_id`` they carry, null where creation failed."""
-    body = _delivered_body()
-    session_id = F.nullifzero(json_fields(body, {"meid": "id"}, "bigint")["id"])
-    created_id = F.when(F.col("kind") == "session", session_id).otherwise(to_id(body))
-    return computed_once(_of_kind(replies, "session", "enrol"), "created_id", created_id)
+    body, is_session = _delivered_body(), F.col("kind") == "session"
+    parsed = with_json(
+        _of_kind(replies, "session", "enrol"), "session", F.when(is_session, body), "struct<meid: bigint>"
+    )
+    return parsed.withColumn("created_id", F.when(is_session, F.nullifzero("session.meid")).otherwise(to_id(body)))
 
 
 def _first_created(replies: DataFrame, kind: str, request: list[str], name: str) -> DataFrame:
@@ -90,28 +91,25 @@ def grouped_sessions(replies: DataFrame) -> DataFrame:
 
 
 @cache
-def _result_parsers() -> tuple[Column, Column, dict[str, Column]]:
-    """A reply's ``fields`` as text, its ``status``, and the values that it has if it has a status."""
+def _result_values() -> tuple[Column, dict[str, Column]]:
+    """The ``status`` in a reply's ``fields``, and the values that the reply has if it has a status."""
     fields = F.col("fields")
     numbers = {"points": "int", "percentage": "int", "duration": "int", "mmid": "bigint"}
     values = {name: F.zeroifnull(to_integer(fields[name], data_type)) for name, data_type in numbers.items()}
     values |= {name: parse_result_time(fields[name]) for name in ("started", "ended")}
-    return (
-        json_fields(_delivered_body(), RESULT_FIELDS),
-        to_integer(fields["status"], "int"),
-        {name: F.when(F.isnotnull("status"), value) for name, value in values.items()},
-    )
+    has_status = F.isnotnull("status")
+    return to_integer(fields["status"], "int"), {name: F.when(has_status, value) for name, value in values.items()}
 
 
 def decode_results(replies: DataFrame) -> DataFrame:
     """Each result reply's ``outcome``: ``result`` with its values, ``no_result`` or ``failed_call``."""
-    fields, status, values = _result_parsers()
+    status, values = _result_values()
     outcome = f"""CASE
         WHEN error <> '{NOT_FOUND}' THEN 'failed_call'
         WHEN status IS NULL THEN 'no_result'
         ELSE 'result' END"""
     return (
-        computed_once(_of_kind(replies, "result"), "fields", fields)
+        with_json_fields(_of_kind(replies, "result"), "fields", _delivered_body(), RESULT_FIELDS)
         .withColumn("status", status)
         .withColumns(values)
         .selectExpr("seq", "fetched_at", "body", "error", "sdo_mmember_id", f"{outcome} AS outcome", "status", *values)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewbrief import schemas
-from crewbrief.functions.parsing import computed_once, json_fields, json_value, to_integer
+from crewbrief.functions.parsing import computed_once, to_integer, with_json, with_json_fields
 from crewbrief.schemas import Table
 
 # The field, and its exact value, by which a snapshot marks a row as deleted.
@@ -120,19 +120,23 @@ def open_pages(pages: DataFrame, forms: tuple[Form, ...] = FORMS) -> DataFrame:
     A page without any has a ``problem`` (``transport``, ``empty`` or ``malformed``), and only such a
     page keeps its ``body``.
     """
-    members, elements = _page_parsers(forms)
+    parsed = with_json(pages, "members", F.expr("IF(error IS NULL, body, NULL)"), "map<string,string>")
     return (
-        computed_once(computed_once(pages, "members", members), "elements", elements)
+        computed_once(parsed, "elements", _elements(forms))
         .withColumn("problem", F.expr(_PAGE_PROBLEM))
         .selectExpr("* EXCEPT (members, body)", "IF(problem IS NULL, NULL, body) AS body")
     )
 
 
 @cache
-def _page_parsers(forms: tuple[Form, ...]) -> tuple[Column, Column]:
-    members = F.when(F.col("error").isNull(), json_value(F.col("body")).try_cast("map<string,variant>"))
-    elements = F.try_element_at("members", F.array_max(F.map_keys("members"))).try_cast("array<string>")
-    return members, F.when(F.col("form_id").isin([form.form_id for form in forms]), elements)
+def _elements(forms: tuple[Form, ...]) -> Column:
+    greatest_key = F.array_max(F.map_keys("members"))
+    listed = F.try_element_at("members", greatest_key)
+    # As text, an array looks like a string that holds one. Only a page with such a string is parsed again.
+    typed = F.try_element_at(F.try_parse_json("body").try_cast("map<string,variant>"), greatest_key)
+    is_string = F.col("body").contains('"[') & F.schema_of_variant(typed).eqNullSafe("STRING")
+    has_rows = F.col("form_id").isin([form.form_id for form in forms]) & listed.startswith("[") & ~is_string
+    return F.when(has_rows, F.from_json(listed, "array<string>"))
 
 
 def decode_pages(pages: DataFrame, forms: tuple[Form, ...] = FORMS) -> DataFrame:
@@ -142,21 +146,26 @@ def decode_pages(pages: DataFrame, forms: tuple[Form, ...] = FORMS) -> DataFrame
     each place that holds an integer. If one doesn't, ``bad_field`` has the first one's name and text.
     """
     rows = open_pages(pages, forms).selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (pos, element)")
+    rows = with_json_fields(rows, "record", F.col("element"), _slots(forms))
     for name, value in _row_parsers(forms).items():
         rows = computed_once(rows, name, F.when(F.isnotnull("pos"), value))
     return rows.drop("element", "record")
 
 
+def _slots(forms: tuple[Form, ...]) -> dict[str, str]:
+    """Some field names differ only in case, which Spark's own names can't, so they are numbered."""
+    names = dict.fromkeys(name for form in forms for name in form.field_names)
+    return {name: f"field_{place}" for place, name in enumerate(names)}
+
+
 @cache
 def _row_parsers(forms: tuple[Form, ...]) -> dict[str, Column]:
-    """The steps from an element's text to its fields.
+    """The steps from an element's ``record`` to its form's fields.
 
     Integers are checked place by place and not form by form, which keeps the generated code small
     enough for the JVM to compile.
     """
-    # Some field names differ only in case, which Spark's own names can't, so they are numbered.
-    names = dict.fromkeys(name for form in forms for name in form.field_names)
-    slots = {name: f"field_{place}" for place, name in enumerate(names)}
+    slots = _slots(forms)
     places = range(max(max(form.integer_types) for form in forms) + 1)
 
     def field_values(form: Form) -> Column:
@@ -177,7 +186,6 @@ def _row_parsers(forms: tuple[Form, ...]) -> dict[str, Column]:
         F.get("field_values", bad_place).alias("value"),
     )
     return {
-        "record": json_fields(F.col("element"), slots),
         "field_values": by_form(forms, field_values),
         "numbers": F.array(*map(number_at, places)),
         "bad_field": F.when(bad_place.isNotNull(), bad_field),

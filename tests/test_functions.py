@@ -31,7 +31,9 @@ def test_a_json_object_must_be_the_whole_text(spark):
     cases |= dict.fromkeys(
         ['{"A": 1}', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]', '{"a": 1, "b":', "{'a': 1}", '[{"a": 1}]']
     )
-    assert applied(spark, lambda text: parsing.json_fields(text, {"a": "value"})["value"], cases) == cases
+    rows = spark.createDataFrame([(text,) for text in cases], "text string")
+    parsed = parsing.with_json_fields(rows, "fields", F.col("text"), {"a": "value"})
+    assert dict(parsed.select("text", "fields.value").collect()) == cases
 
 
 def test_login_bases(spark):
