@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from crewbrief.operators.lookups import first_per_key, lookup, spread, union_all
 from crewbrief.operators.ordering import number_rows
-from crewbrief.session import stage
+from crewbrief.session import checkpoint, stage
 
 SLOTS_PER_BLOCK = 4096
+_BLOCK = ["login_base", "block"]
 _SUFFIXED = r"(?s)\A(.*)_([1-9][0-9]{0,17})\z"
 
 
@@ -56,7 +57,7 @@ def _stem(name: str) -> Column:
 
 
 def _suffix(name: str) -> Column:
-    return F.regexp_extract(name, _SUFFIXED, 2).try_cast("bigint")
+    return F.nullif(F.regexp_extract(name, _SUFFIXED, 2), F.lit("")).cast("bigint")
 
 
 def _family() -> Column:
@@ -77,9 +78,8 @@ def _has_nested_bases(queue: DataFrame) -> bool:
     return not stems.distinct().join(queue.select("login_base").distinct(), "login_base").isEmpty()
 
 
-def _offer(queue: DataFrame, taken: DataFrame, slots_per_block: int) -> DataFrame:
-    """Pair the applicants of each base with its free slots, both in order."""
-    block_key = ["login_base", "block"]
+def _free_slots(queue: DataFrame, taken: DataFrame, slots_per_block: int) -> DataFrame:
+    """Per base and block: its ``free`` slots, and the first and last place of the base's applicants."""
     taken_by_block = taken.groupBy("login_base", F.expr(f"slot div {slots_per_block}").alias("block")).agg(
         F.collect_set("slot").alias("taken")
     )
@@ -94,20 +94,23 @@ def _offer(queue: DataFrame, taken: DataFrame, slots_per_block: int) -> DataFram
     lowest = F.col("block") * slots_per_block
     slots = F.sequence(lowest, F.least(lowest + slots_per_block, F.col("n_slots")) - 1)
     block_numbers = F.sequence(F.lit(0), F.expr(f"(n_slots - 1) div {slots_per_block}"))
-    blocks = (
-        spread(bases.withColumn("block", F.explode(block_numbers)), *block_key)
-        .join(taken_by_block, block_key, "left")
-        .withColumn("free", F.array_except(slots, F.coalesce("taken", F.array())))
-    )
+    blocks = bases.withColumn("block", F.explode(block_numbers)).join(taken_by_block, _BLOCK, "left")
+    free = F.array_except(slots, F.coalesce("taken", F.array())).alias("free")
+    return checkpoint(spread(blocks, *_BLOCK).select(*_BLOCK, "first_place", "last_place", free))
+
+
+def _offer(queue: DataFrame, taken: DataFrame, slots_per_block: int) -> DataFrame:
+    """Pair the applicants of each base with its free slots, both in order."""
+    blocks = _free_slots(queue, taken, slots_per_block)
     earlier = Window.partitionBy("login_base").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     free_before = (
-        blocks.select(*block_key, F.size("free").alias("n_free"))
-        .select(*block_key, F.sum("n_free").over(earlier).alias("free_before"))
+        blocks.select(*_BLOCK, F.size("free").alias("n_free"))
+        .select(*_BLOCK, F.sum("n_free").over(earlier).alias("free_before"))
         .where(F.col("free_before").isNotNull())
     )
     place = F.col("first_place") + F.coalesce("free_before", F.lit(0)) + F.col("index")
     names = (
-        blocks.join(free_before, block_key, "left")
+        blocks.join(free_before, _BLOCK, "left")
         .select("*", F.posexplode("free").alias("index", "slot"))
         .where(place <= F.col("last_place"))
         .select(place.alias("_place"), F.concat_ws("_", "login_base", F.nullif("slot", F.lit(0))).alias("login"))

@@ -51,8 +51,11 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use all shuffle partitions for rows that are about to multiply, however small they are as yet."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Use every core for rows that are about to multiply, however small they are as yet.
+
+    Spark would drop a shuffle by the bare keys after a join on them, and then coalesce the join's.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*keys))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
