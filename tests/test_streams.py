@@ -1,6 +1,7 @@
 """Streams over several micro-batches, with late data, stops and restarts."""
 
 import re
+import threading
 import time
 from datetime import datetime, timedelta
 
@@ -192,3 +193,20 @@ def test_the_continuous_service_runs_on_a_streaming_trigger(spark, tmp_path, sta
     service.start(heartbeat=None).awaitTermination()
     status = {row.table_name: (row.next_run, row.rows_after) for row in service.status().collect()}
     assert (status["staff"], status["persons"]) == ((datetime(2024, 1, 16), 2), (None, 0))
+
+
+def test_the_heartbeat_outlives_a_failed_beat(spark, tmp_path, state_dir):
+    service, beats, recovered = ContinuousSync(open_run(spark, tmp_path, state_dir)), [], threading.Event()
+
+    def fail_once():
+        beats.append(None)
+        if len(beats) == 1:
+            raise InterruptedError
+        recovered.set()
+
+    service.beat = fail_once
+    query = service.start("1 second")
+    try:
+        assert recovered.wait(60)
+    finally:
+        query.stop()
