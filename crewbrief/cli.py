@@ -58,7 +58,8 @@ def _endpoints(options: argparse.Namespace) -> Endpoints:
 
 def _open_run(options: argparse.Namespace) -> Run:
     store = Store(build_session(), options.input, options.state)
-    return Run(store, _clock(options)(), _endpoints(options), HttpTransport() if options.live else None)
+    run = Run(store, _clock(options)(), _endpoints(options), HttpTransport() if options.live else None)
+    return run.under(cycle.load_settings(store)) if options.live else run
 
 
 def _run_job(options: argparse.Namespace) -> None:

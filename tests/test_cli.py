@@ -5,7 +5,7 @@ import pytest
 from crewbrief import cli, schemas
 from crewbrief.sources.store import Store
 from tests import scenario
-from tests.builders import NOW, write_folder
+from tests.builders import NOW, add_file, write_folder
 from tests.scenario import rows_of
 
 
@@ -33,6 +33,19 @@ def test_a_query_is_listed_shown_or_written(spark, folders, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "days")).count() == 1
 
 
+def test_a_live_job_calls_the_server_that_the_settings_name(folders, tmp_path, monkeypatch):
+    settings = b"<settings><work><enabled>true</enabled><server>http://depot.example</server></work></settings>"
+    add_file(tmp_path, schemas.SETTINGS_DOCS, [{"seq": 9, "docform_id": 10001, "shablon": settings}])
+    unsent = {"jp_instructions_id": 1, "status": 2, "status_index": 0, "date_set": NOW}
+    add_file(tmp_path, schemas.STATUS_JOURNAL, [unsent])
+    # The credentials are made up for the test.
+    secret, log = tmp_path / "secret.txt", str(tmp_path / "calls.txt")
+    secret.write_text("made-up")
+    monkeypatch.setattr(cli, "HttpTransport", lambda: scenario.fake_services(log))
+    cli.main(["deliver", "--live", "--app-id", "app", "--secret-file", str(secret), *folders])
+    assert len(scenario.calls(log, "POST http://depot.example/setjpi")) == 1
+
+
 def test_live_calls_need_credentials(folders):
     with pytest.raises(SystemExit):
         cli.main(["cycle", "--live", *folders])
