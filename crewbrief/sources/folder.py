@@ -20,6 +20,14 @@ _SPREAD_BY = {
 }
 
 
+def spread_small_scan(rows: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Spread costly rows by ``keys`` if ``path`` has so few splits that half the cores would idle."""
+    spark = rows.sparkSession
+    size = FileSystem(spark).size(path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
+    return rows.repartition(tasks, *keys) if tasks >= 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows
+
+
 class TableFolder:
     """A folder with one ``<table>.parquet`` file or directory per table."""
 
@@ -38,14 +46,9 @@ class TableFolder:
         return self._files.exists(self._path(table))
 
     def read(self, table: Table) -> DataFrame:
-        """Scan a table. A payload feed of so few splits that half the cores would idle is spread over them."""
+        """Scan a table. A small feed of payloads is spread over the cores."""
         rows = self.spark.read.schema(table.ddl).parquet(self._path(table))
-        if table in _SPREAD_BY:
-            size = self._files.size(self._path(table))
-            tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
-            if tasks >= 2 * (size // _SMALLEST_SPLIT_BYTES + 1):
-                return rows.repartition(tasks, *_SPREAD_BY[table])
-        return rows
+        return spread_small_scan(rows, self._path(table), *_SPREAD_BY[table]) if table in _SPREAD_BY else rows
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as files are added to it."""
