@@ -115,7 +115,7 @@ class Encoder:
                 position -= len(tokens.pop())
                 continue
             untried[position] = shorter[token]
-            if not tokens or compatible[tokens[-1], token]:
+            if compatible[tokens[-1], token] if tokens else self._history[token]:
                 tokens.append(token)
                 position += len(token)
         return tokens
