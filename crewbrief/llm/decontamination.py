@@ -5,6 +5,7 @@ A document word inside an occurrence of a window is *hit*.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,7 +81,7 @@ def contamination(index: DataFrame, benchmark: DataFrame, settings: Settings = S
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Index ``docs`` and keep the rows whose text isn't contaminated, with all their columns."""
-    verdicts = contamination(stage(build_index(docs)), benchmark, settings)
+    verdicts = contamination(build_index(docs), benchmark, settings)
     contaminated = stage(verdicts.where("contaminated").select("digest").distinct())
     rows = docs.select(F.struct("*").alias("doc"), text_digest().alias("digest"))
     return join_narrow(rows, contaminated, ["digest"], "left_anti").select("doc.*")
@@ -104,22 +105,20 @@ def _passages(index: DataFrame, benchmark: DataFrame, settings: Settings) -> Dat
 
 
 def _search(index: DataFrame, items: pa.Table, settings: Settings) -> DataFrame:
-    """Bring each segment's lists for the terms of one block of items together, and intersect them there."""
+    """Send one block of items to the segments, and intersect the lists of its terms where they are stored."""
     item_ids = items["item_id"].combine_chunks()
     vocabulary, numbers, counts = split_words(items["text"].combine_chunks())
 
-    def search_segment(rows: pa.Table) -> pa.Table:
+    def search_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners, windows = _windows(numbers, counts, settings.window_words)
-        spans = np.empty((0, 4), np.int64)
-        for found in Segment(rows, vocabulary).find(windows, settings.slop):
-            spans = _merged(np.concatenate([spans, np.column_stack([owners[found.phrases], *found[1:]])]))
-        columns = [pa.repeat(rows["segment"][0], len(spans)), item_ids.take(spans[:, 0]), *spans.T[1:]]
-        return pa.table(columns, schema=_PASSAGES)
-
-    # The empty term, which no text has, lets each segment's list of documents through.
-    wanted = index.sparkSession.createDataFrame(pa.table({"wanted": pa.concat_arrays([vocabulary, pa.array([""])])}))
-    lists = index.join(F.broadcast(wanted), F.coalesce("term", F.lit("")) == F.col("wanted"), "left_semi")
-    return lists.groupBy("segment").applyInArrow(search_segment, from_arrow_schema(_PASSAGES))
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            spans = np.empty((0, 4), np.int64)
+            for found in Segment(row, vocabulary).find(windows, settings.slop):
+                spans = _merged(np.concatenate([spans, np.column_stack([owners[found.phrases], *found[1:]])]))
+            columns = [pa.repeat(row["segment"], len(spans)), item_ids.take(spans[:, 0]), *spans.T[1:]]
+            yield pa.record_batch(columns, schema=_PASSAGES)
+
+    return index.mapInArrow(search_segments, from_arrow_schema(_PASSAGES))
 
 
 def _windows(numbers: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

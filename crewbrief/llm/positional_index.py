@@ -1,8 +1,9 @@
 """A positional inverted index of a corpus, stored as a table, and the search for phrases in it.
 
-The index is split by document, not by term. A *segment* holds a few megabytes of consecutive
-documents, whose words are numbered straight through, and has one row per term with that term's
-positions. The commonest word thus has a short list in every segment, and no list grows with the corpus.
+The index is split by document, not by term. A *segment* is one row that covers a megabyte or so of
+consecutive documents, whose words are numbered straight through. It holds their distinct terms and,
+term after term, the positions at which each occurs. The commonest word thus has a short list in
+every segment, no list grows with the corpus, and neither building nor searching shuffles a posting.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -19,38 +19,48 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from crewbrief.llm.batches import bounded_runs, lists_of, offsets_of, ranks_in_runs, text_slices
 from crewbrief.llm.columns import text_digest, whole_text
 from crewbrief.llm.words import split_words
+from crewbrief.session import fresh_folder
 
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "digest": pa.binary(), "n_words": pa.int64()})
-# Each segment has one more row, with a null term, that lists its documents.
-_INDEX = pa.schema(
-    {"segment": pa.int64(), "term": pa.string(), "positions": pa.list_(pa.int32()), "documents": pa.list_(_DOCUMENT)}
+# Terms are joined by spaces and numbers packed, because Spark would handle arrays element by element.
+_SEGMENT = pa.schema(
+    {"documents": pa.list_(_DOCUMENT), "terms": pa.string(), "frequencies": pa.binary(), "positions": pa.binary()}
 )
+_PACKED = np.dtype("<i4")
+# Parquet's defaults expect small rows, and would buffer hundreds of segments.
+_FILE_OPTIONS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
 _POSITION_BITS = 32
 _CANDIDATES_AT_ONCE = 1 << 19
 
 
-def build_index(docs: DataFrame, segment_bytes: int = 8 << 20) -> DataFrame:
-    """The postings of every word of every text, built without a shuffle. Write them before searching them."""
+def build_index(docs: DataFrame, folder: str | None = None, segment_bytes: int = 1 << 20) -> DataFrame:
+    """Write the postings of every word of every text to a new ``folder``, by default a shared one, and read them."""
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[rows] for batch in batches for rows in text_slices(batch["text"], budget=segment_bytes))
-        for segment, rows in enumerate(slices, TaskContext.get().partitionId() << 32):
-            yield from _index_segment(segment, rows)
+        for batch in batches:
+            yield from (_index_segment(batch[rows]) for rows in text_slices(batch["text"], budget=segment_bytes))
 
+    folder = folder or fresh_folder(docs.sparkSession, "index")
     rows = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), whole_text().alias("text"))
-    return rows.mapInArrow(segments, from_arrow_schema(_INDEX))
+    index = rows.mapInArrow(segments, from_arrow_schema(_SEGMENT))
+    index.withColumn("segment", F.monotonically_increasing_id()).write.options(**_FILE_OPTIONS).parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
 
 
-def _index_segment(segment: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    def rows(n_rows: int, **columns: pa.Array) -> pa.RecordBatch:
-        columns["segment"] = pa.repeat(segment, n_rows)
-        return pa.record_batch([columns.get(field.name, pa.nulls(n_rows, field.type)) for field in _INDEX], _INDEX)
-
+def _index_segment(docs: pa.RecordBatch) -> pa.RecordBatch:
     terms, numbers, counts = split_words(docs["text"])
     documents = [docs["doc_id"], docs["digest"].cast(pa.binary()), pa.array(counts)]
-    yield rows(1, documents=lists_of(pa.StructArray.from_arrays(documents, fields=list(_DOCUMENT)), [len(docs)]))
-    positions = np.sort(_posting(numbers, np.arange(len(numbers)))).astype(np.int32)
-    yield rows(len(terms), term=terms, positions=lists_of(positions, np.bincount(numbers)))
+    columns = [
+        lists_of(pa.StructArray.from_arrays(documents, fields=list(_DOCUMENT)), [len(docs)]),
+        pc.binary_join(lists_of(terms, [len(terms)]), " "),
+        [np.bincount(numbers).astype(_PACKED).tobytes()],
+        [np.sort(_posting(numbers, np.arange(len(numbers)))).astype(_PACKED).tobytes()],
+    ]
+    return pa.record_batch(columns, schema=_SEGMENT)
 
 
 def _posting(terms: np.ndarray, positions: np.ndarray | int) -> np.ndarray:
@@ -74,16 +84,18 @@ class Occurrences(NamedTuple):
 
 
 class Segment:
-    """One segment's rows for some ``vocabulary``, whose terms go by their number in it."""
-
-    def __init__(self, rows: pa.Table, vocabulary: pa.Array):
-        self._first_words = offsets_of(pc.struct_field(pc.list_flatten(rows["documents"]), "n_words").to_numpy())
-        rows = rows.filter(pc.is_valid(rows["term"]))
-        terms = pc.index_in(rows["term"], vocabulary).to_numpy()
-        lengths = pc.list_value_length(rows["positions"]).to_numpy()
+    """The lists that one row of the index has for some ``vocabulary``, whose terms go by their number in it."""
+
+    def __init__(self, row: pa.StructScalar, vocabulary: pa.Array):
+        self._first_words = offsets_of(row["documents"].values.field("n_words").to_numpy())
+        frequencies, positions = (np.frombuffer(row[key].as_buffer(), _PACKED) for key in ("frequencies", "positions"))
+        numbers = pc.index_in(pc.split_pattern(row["terms"], " ").values, vocabulary).fill_null(-1).to_numpy()
+        wanted = np.flatnonzero(numbers >= 0)
+        wanted = wanted[np.argsort(numbers[wanted])]
+        terms, lengths = numbers[wanted], frequencies[wanted]
+        listed = positions[np.repeat(offsets_of(frequencies)[wanted], lengths) + ranks_in_runs(lengths)]
         self._frequencies = np.bincount(terms, lengths, len(vocabulary)).astype(np.int64)
-        postings = _posting(np.repeat(terms, lengths), pc.list_flatten(rows["positions"]).to_numpy())
-        self._postings = np.append(np.sort(postings), 1 << 62)
+        self._postings = np.append(_posting(np.repeat(terms, lengths), listed), 1 << 62)
 
     def find(self, phrases: np.ndarray, slop: int = 0) -> Iterator[Occurrences]:
         """Where a phrase's words stand in order, with at most ``slop`` other words among them in all.

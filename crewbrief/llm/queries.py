@@ -24,7 +24,6 @@ from crewbrief.llm.sharding import assign_shards
 from crewbrief.llm.spans import count_kind, listed
 from crewbrief.llm.tables import read_documents, read_table
 from crewbrief.llm.token_counts import TokenCounter, count_tokens
-from crewbrief.session import stage
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -105,7 +104,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 40) -> D
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, which items, and whether that is too much."""
-    index = stage(build_index(read_documents(spark, data_dir)))
+    index = build_index(read_documents(spark, data_dir))
     return contamination(index, read_table(spark, data_dir, "benchmark")).selectExpr(
         "doc_id",
         "n_words",

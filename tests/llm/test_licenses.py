@@ -60,7 +60,8 @@ def test_the_similarity_is_the_cosine_and_a_licence_at_the_root_covers_all(spark
     scanned = scan_licenses(files_of(spark, [("LICENSE", "Alpha beta delta"), ("x/y", "")]), templates)
     # Squared, the weight is ln(2) ** 2 for the term that both licences use and ln(3) ** 2 for any other.
     cosine = ((0.480453 + 1.206949) / (0.480453 + 2 * 1.206949)) ** 0.5
-    assert [(row.license, row.similarity) for row in scanned.collect()] == [("One", pytest.approx(cosine, abs=1e-5))] * 2
+    expected = ("One", pytest.approx(cosine, abs=1e-5))
+    assert [(row.license, row.similarity) for row in scanned.collect()] == [expected] * 2
 
 
 def test_no_files(spark):

@@ -46,7 +46,7 @@ def edited(original, n_edits, draw, replacements):
 
 def test_signatures_estimate_the_exact_weighted_similarity():
     draw = random.Random(0)
-    texts = [" ".join(draw.choices("abcdef", [draw.random() ** 2 for _ in range(6)], k=k)) for k in (1, 9, 40, 300, 900)]
+    texts = [" ".join(draw.choices("abcdef", draw.sample(range(1, 20), 6), k=k)) for k in (1, 9, 40, 300, 900)]
     bags = shingle_bags(pa.array(texts), 2)
     registers = signatures(bags, 4096)
     for one, other in combinations(range(len(texts)), 2):

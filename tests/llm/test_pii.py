@@ -101,7 +101,8 @@ def test_dynamic_programming_equals_trying_every_path():
 
 def test_a_model_learns_from_the_callers_annotations(spark):
     rows = [(f"badge K{n:04} opens door {n}", [("national_id", 6, 11), ("unheard_of", 0, 5)]) for n in range(40)]
-    annotated = spark.createDataFrame([*rows, (None, None)], "text string, spans array<struct<kind string, start int, end int>>")
+    schema = "text string, spans array<struct<kind string, start int, end int>>"
+    annotated = spark.createDataFrame([*rows, (None, None)], schema)
     assert pii.tag("door 7 and K9876", pii.fit(annotated)) == [("national_id", 11, 16, False)]
 
 

@@ -120,7 +120,8 @@ def test_the_log_density_is_the_gaussian_one(spark):
 def test_held_out_labels_are_predicted(spark, samples):
     scores = {row.doc_id: row for row in queries.quality_scores(spark, samples).collect()}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in scores.items())
-    labels = [label for label in pq.read_table(f"{samples}/labels.parquet").to_pylist() if scores[label["doc_id"]].held_out]
+    labels = pq.read_table(f"{samples}/labels.parquet").to_pylist()
+    labels = [label for label in labels if scores[label["doc_id"]].held_out]
     for quality in (0, 1):
         hits = [scores[label["doc_id"]].predicted == quality for label in labels if label["quality"] == quality]
         assert np.mean(hits) >= 0.95
