@@ -1,10 +1,14 @@
 """Strict, never-throwing readers for the text that the services send."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A name that no payload can know, and so can neither close nor reopen when it is parsed inside a wrapper.
+WRAPPER = f"w{uuid.uuid4().hex[:16]}"
+
 _INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -36,13 +40,16 @@ def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataF
     """Add the JSON value that is the whole of ``text``, as ``data_type``, or null.
 
     ``from_json`` stops after the first value and salvages what it can of a broken one. The text is
-    therefore parsed as the first of a pair, which must end in null and leave no corrupt record.
-    Field names are case-sensitive. Any value reads as a string, but only a number as a number.
+    therefore parsed inside a wrapper, which must hold it alone, reach its own end mark and leave no
+    corrupt record. Field names are case-sensitive. Any value reads as a string, but only a number
+    as a number.
     """
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"pair array<{data_type}>, _corrupt_record string", _STRICT_JSON)
-    intact = "_json._corrupt_record IS NULL AND size(_json.pair) = 2 AND string(get(_json.pair, 1)) IS NULL"
-    value = F.expr(f"IF({intact}, get(_json.pair, 0), NULL)")
+    wrapped = F.concat(F.lit(f'{{"{WRAPPER}":{{"value":['), text, F.lit(f'],"{WRAPPER}":[]}}}}'))
+    parsed = F.from_json(wrapped, f"{WRAPPER} map<string, array<{data_type}>>, _corrupt_record string", _STRICT_JSON)
+    held = f"_json.{WRAPPER}"
+    intact = f"""_json._corrupt_record IS NULL AND size({held}) = 2
+        AND size({held}['value']) = 1 AND size({held}['{WRAPPER}']) = 0"""
+    value = F.expr(f"IF({intact}, get({held}['value'], 0), NULL)")
     return computed_once(computed_once(rows, "_json", parsed), name, value).drop("_json")
 
 

@@ -1,17 +1,25 @@
 """Read and write SOAP 1.1 envelopes with Spark's own XML functions."""
 
+import re
 from functools import cache
 from xml.sax.saxutils import quoteattr
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewbrief.functions.parsing import computed_once
+from crewbrief.functions.parsing import WRAPPER, computed_once
 
 ENVELOPE_NAMESPACE = "http://schemas.xmlsoap.org/soap/envelope/"
 
 _BYTE_ORDER_MARK = "\ufeff"
-_PROLOG = rf"\A{_BYTE_ORDER_MARK}?(?:<\?xml\s[^>]*\?>)?"
+_DECLARATION = rf"\A{_BYTE_ORDER_MARK}?(?:<\?xml\s[^>]*\?>)?"
+_MISC = r"\s|<!--.*?-->|<\?.*?\?>"
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_SUBSET = rf"""\[(?>{_MISC}|%[\w.:-]+;|<!(?:ELEMENT|ATTLIST|ENTITY|NOTATION)\s(?:[^<>"']++|{_QUOTED})*+>)*+]"""
+_DOCTYPE = (
+    rf"(?s)\A((?>{_MISC})*+)<!DOCTYPE\s++[\p{{L}}_][\p{{L}}\w.:-]*+"
+    rf"(?:\s++(?:SYSTEM|PUBLIC\s++{_QUOTED})\s++{_QUOTED})?\s*+(?:{_SUBSET}\s*+)?>"
+)
 _NOT_TEXT = r"""(?s)<!\[CDATA\[.*?]]>|<!--.*?-->|<\?.*?\?>|<(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 _OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
 _SOLE_BODY = r"""CASE
@@ -34,12 +42,15 @@ def _wrapped_reply(body_fields: str) -> Column:
     """``from_xml`` neither checks the root's name nor reads beyond its end.
 
     The text is therefore parsed inside a wrapper element, which must hold one Envelope and neither
-    other elements (``xs_any``) nor text (``_VALUE``).
+    other elements (``xs_any``) nor text (``_VALUE``). A document type declaration is dropped unread,
+    so no entity that it declares is ever fetched or expanded.
     """
     text = F.col("body")
-    has_prolog = text.startswith("<?xml") | text.startswith(_BYTE_ORDER_MARK)
-    markup = F.when(has_prolog, F.regexp_replace(text, _PROLOG, "")).otherwise(text)
-    wrapped = F.concat(F.lit("<soap-reply>"), markup, F.lit("</soap-reply>"))
+    is_declared = text.startswith("<?xml") | text.startswith(_BYTE_ORDER_MARK)
+    markup = F.when(is_declared, F.regexp_replace(text, _DECLARATION, "")).otherwise(text)
+    markup = F.when(text.contains("<!DOCTYPE"), F.regexp_replace(markup, _DOCTYPE, "$1")).otherwise(markup)
+    markup = _without_lookalikes(markup, ["Envelope", "Body", *re.findall(r"(\w+):", body_fields)])
+    wrapped = F.concat(F.lit(f"<{WRAPPER}>"), markup, F.lit(f"</{WRAPPER}>"))
     schema = f"""Envelope array<struct<Body: struct<{body_fields}>>>, xs_any array<string>,
         _VALUE array<string>, _corrupt_record string"""
     # The JVM's parser now and then overlooks the end of a CDATA section that never began.
@@ -47,6 +58,13 @@ def _wrapped_reply(body_fields: str) -> Column:
     return F.when(F.isnull("error") & ~stray_end, F.from_xml(wrapped, schema, _OPTIONS))
 
 
+def _without_lookalikes(markup: Column, names: list[str]) -> Column:
+    """Double each tag name that differs from one of ``names`` only in case, which ``from_xml`` would overlook."""
+    named = rf"(?:{'|'.join(names)})(?=[\s/>])"
+    lookalike = rf"(/?+(?:[^\s<>/:]++:)?+)(?!{named})((?iu:{named}))"
+    return F.regexp_replace(markup, rf"(?s)<(?:(!\[CDATA\[.*?(?:]]>|\z)|!--.*?(?:-->|\z))|{lookalike})", "<$1$2$3$3")
+
+
 def element(name: str, *markup: Column) -> Column:
     """An element around content that is XML already."""
     return F.concat(F.lit(f"<{name}>"), *markup, F.lit(f"</{name}>"))
