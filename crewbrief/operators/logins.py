@@ -26,25 +26,15 @@ def unique_logins(
 
     Names in the ``login`` column of ``holders`` are taken; gaps between them are used up first.
 
-    One base can be a slot of another, as ``Ivanov_A_1`` is of ``Ivanov_A``, and then two people may
-    be offered the same name. In each family of such bases, all offers before the earliest clash are
-    right and its later applicant must give way. Only those families are offered again.
+    One base can be a slot of another, as ``Ivanov_A_1`` is of ``Ivanov_A``. Who gets each such name
+    is settled beforehand, in one pass per level of nesting.
     """
     queue = number_rows(applicants, ["login_base", *order], "_place")
     taken = _taken_slots(holders)
-    if not _has_nested_bases(queue):
-        return _offer(queue, taken, slots_per_block).drop("_place")
-
-    queue, taken, settled = queue.withColumn("_family", _family()), taken.withColumn("_family", _family()), []
-    while True:
-        offers = stage(_offer(queue, taken, slots_per_block))
-        lost = stage(_earliest_losses(offers, order))
-        if lost.isEmpty():
-            return union_all([*settled, offers]).drop("_place", "_family")
-        families = lost.select("_family")
-        settled.append(lookup(offers, families, ["_family"], "left_anti"))
-        queue = lookup(offers, families, ["_family"], "left_semi").drop("login")
-        taken = stage(lookup(taken, families, ["_family"], "left_semi").unionByName(lost))
+    if _has_nested_bases(queue):
+        taken = stage(lookup(taken, queue.select("login_base").distinct(), ["login_base"], "left_semi").distinct())
+        taken = taken.unionByName(_lost_slots(stage(_contests(queue, taken, order))))
+    return _offer(queue, taken, slots_per_block).drop("_place")
 
 
 def fits_base() -> Column:
@@ -60,10 +50,6 @@ def _suffix(name: str) -> Column:
     return F.nullif(F.regexp_extract(name, _SUFFIXED, 2), F.lit("")).cast("bigint")
 
 
-def _family() -> Column:
-    return F.regexp_replace("login_base", r"(?:_[0-9]+)+\z", "")
-
-
 def _taken_slots(holders: DataFrame) -> DataFrame:
     """A name is slot 0 of itself and, if it ends in a suffix, also a slot of its stem."""
     readings = F.array(
@@ -119,10 +105,58 @@ def _offer(queue: DataFrame, taken: DataFrame, slots_per_block: int) -> DataFram
     return queue.join(names.hint("merge"), "_place")
 
 
-def _earliest_losses(offers: DataFrame, order: Sequence[str]) -> DataFrame:
-    """For each family with a clash, the slot that the later applicant of its earliest clash loses."""
-    later = F.max_by(F.struct("_family", "login_base", *order), F.struct(*order))
-    losers = offers.groupBy("login").agg(later.alias("loser"), F.count("*").alias("claims")).where("claims > 1")
-    slot = F.when(F.col("login") == F.col("login_base"), 0).otherwise(_suffix("login"))
-    earliest = first_per_key(losers.select("login", "loser.*"), ["_family"], order)
-    return earliest.select("_family", "login_base", slot.alias("slot"))
+def _contests(queue: DataFrame, taken: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each free ``name`` that is both some applicant's base and a ``slot`` of another ``login_base``.
+
+    The name's first applicant gets it unless the other base's applicants have come that far by
+    then. ``lead`` is how many free slots they would still be short of it.
+    """
+    unheld = lookup(queue, taken.where("slot = 0").drop("slot"), ["login_base"], "left_anti")
+    claims = first_per_key(unheld.where(_suffix("login_base").isNotNull()), ["login_base"], order).select(
+        F.col("login_base").alias("name"),
+        _stem("login_base").alias("login_base"),
+        _suffix("login_base").alias("slot"),
+        *order,
+    )
+    claims = lookup(claims, queue.select("login_base").distinct(), ["login_base"], "left_semi")
+    claims = _count_earlier(claims, queue, order, "n_rivals")
+    claims = _count_earlier(claims, taken, ["slot"], "n_taken")
+    level = F.regexp_count("login_base", F.lit("_[0-9]")).alias("level")
+    return claims.select("name", "login_base", "slot", F.expr("slot - n_taken - n_rivals AS lead"), level)
+
+
+def _count_earlier(claims: DataFrame, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add to each claim how many ``rows`` of its base come before it in ``order``."""
+    both = claims.unionByName(rows.select("login_base", *order), allowMissingColumns=True)
+    numbered = number_rows(both, ["login_base", *order], "_number")
+    firsts = numbered.groupBy("login_base").agg(F.min("_number").alias("_first"))
+    claims_before = F.row_number().over(Window.partitionBy("login_base").orderBy("_number")) - 1
+    counted = (F.col("_number") - F.col("_first") - claims_before).alias(name)
+    return numbered.dropna(subset="name").join(firsts, "login_base").select(*claims.columns, counted)
+
+
+def _lost_slots(contests: DataFrame) -> DataFrame:
+    """The slot that each contest's loser must pass over.
+
+    A base that loses a slot reaches its later ones a turn sooner, so its contests are decided in
+    the order of their slots, and after the one for its own name on the level above.
+    """
+
+    def decide(lost: Column, contest: Column) -> Column:
+        return F.when(F.size(lost) <= contest["lead"], F.array_append(lost, contest["slot"])).otherwise(lost)
+
+    losses = contests.select("login_base", "slot").limit(0)
+    for (level,) in sorted(contests.select("level").distinct().collect()):
+        at_level = contests.where(F.col("level") == level)
+        lost_name = losses.where("slot = 0").select("login_base", F.array("slot").alias("lost"))
+        decided = (
+            at_level.groupBy("login_base")
+            .agg(F.sort_array(F.collect_list(F.struct("slot", "lead"))).alias("contests"))
+            .join(lost_name, "login_base", "left")
+            .withColumn("lost", F.aggregate("contests", F.coalesce("lost", F.array()), decide))
+        )
+        given_up = decided.select("login_base", F.explode(F.array_intersect("contests.slot", "lost")).alias("slot"))
+        kept = decided.select("login_base", F.explode(F.array_except("contests.slot", "lost")).alias("slot"))
+        denied = kept.selectExpr("concat(login_base, '_', slot) AS login_base", "0L AS slot")
+        losses = stage(union_all([losses, given_up, denied]))
+    return losses

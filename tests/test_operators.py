@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crewbrief import schemas
-from crewbrief.operators import graphs, ordering
+from crewbrief.operators import graphs, logins, ordering
 from crewbrief.operators.fuzzy_names import nearest_staff
 from crewbrief.operators.identity import unmatched_persons
 from crewbrief.operators.keys import dense_keys
@@ -44,6 +44,20 @@ def test_logins_equal_those_chosen_one_after_another(spark, bases, held):
     assert_same_rows(unique_logins(applicants, holders, ["turn"], slots_per_block=2), expected)
 
 
+def test_many_nested_bases_take_one_pass_per_level(spark, monkeypatch):
+    chance, passes, stage = random.Random(6), [], logins.stage
+    monkeypatch.setattr(logins, "stage", lambda rows: passes.append(None) or stage(rows))
+    bases = [f"A_{n}" for n in range(1, 91)] + [f"A_{n}_{m}" for n in range(30, 50) for m in (1, 2)]
+    bases += ["A"] * 70 + chance.choices(bases[29:49], k=40)
+    chance.shuffle(bases)
+    taken = {"A_3", "A_40", "A_41_1", "A_200"}
+    holders = spark.createDataFrame([(login,) for login in sorted(taken) * 2], "login string")
+    applicants = spark.createDataFrame(list(enumerate(bases)), "turn int, login_base string")
+    expected = [(turn, base, jobs.choose_login(base, taken)) for turn, base in enumerate(bases)]
+    assert_same_rows(unique_logins(applicants, holders, ["turn"]), expected)
+    assert len(passes) == 4
+
+
 def test_a_very_common_name_fills_its_gaps_in_order(spark):
     applicants = spark.range(20000).withColumn("login_base", F.lit("A"))
     holders = spark.range(1, 20000, 2).select(F.concat_ws("_", F.lit("A"), "id").alias("login"))
