@@ -2,16 +2,20 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from crewbrief import schemas
 from crewbrief.config import Endpoints
-from crewbrief.plans import audit, cycle, database, delivery, intake, maintenance, master_data, reconcile
+from crewbrief.plans import audit, cycle, database, delivery, intake, maintenance, master_data, poll, reconcile
+from crewbrief.plans.enrolment_retry import retry_enrolments
+from crewbrief.plans.reporting import publish_reports
 from crewbrief.plans.run import Run
 from crewbrief.queries import catalogue
 from crewbrief.queries.defaults import EXAMPLE_ENDPOINTS
@@ -24,27 +28,37 @@ from crewbrief.streaming.continuous import ContinuousSync
 from crewbrief.streaming.deliveries import start_delivery_match
 from crewbrief.streaming.feed_health import start_feed_health
 from crewbrief.streaming.intake import start_intake
+from crewbrief.streaming.lifecycle import settle_lifecycle, start_lifecycle
 from crewbrief.streaming.master_data import start_merge
 from crewbrief.streaming.outcomes import start_outcomes
-from crewbrief.streaming.sink import Clock, wall_clock
+from crewbrief.streaming.sink import Clock, await_all, wall_clock
 
 JOBS: dict[str, tuple[str, Callable[[Run], object]]] = {
     "cycle": ("run every job that the settings switch on", cycle.run_cycle),
-    "sync": ("merge the waiting snapshots into the master tables", lambda run: master_data.sync_master_data(run.store)),
+    "poll": ("ask for the work of every active crew", poll.poll_work),
     "intake": ("turn the waiting work items into assignments", intake.intake_assignments),
+    "retry": ("enrol the assignments that still lack an enrolment", retry_enrolments),
     "reconcile": ("close the assignments that are passed or out of time", reconcile.reconcile_results),
     "deliver": (
         "send the unsent statuses, if the settings allow it",
         lambda run: delivery.deliver_statuses(run, cycle.load_settings(run.store).work_enabled),
     ),
-    "audit": ("log everything in the feeds that is refused", lambda run: audit.audit_feeds(run.store)),
-    "pack": ("join the small folders that many runs leave", lambda run: maintenance.pack_tables(run.store)),
 }
-STREAMS = ("merge", "intake", "outcomes", "feed-health", "deliveries")
+# Jobs that need neither a run time nor the services.
+CHORES: dict[str, tuple[str, Callable[[Store], None]]] = {
+    "sync": ("merge the waiting snapshots into the master tables", master_data.sync_master_data),
+    "audit": ("log everything in the feeds that is refused", audit.audit_feeds),
+    "pack": ("join the small folders that many runs leave", maintenance.pack_tables),
+}
+STREAMS = ("merge", "intake", "outcomes", "lifecycle", "feed-health", "deliveries")
 _ENDPOINT_OPTIONS = ("master_url", "work_url", "learning_url", "app_id")
 _TABLES = {table.name: table for table in schemas.TABLES}
 
 
+class UsageError(Exception):
+    """Options that don't go together. None is ever silently ignored."""
+
+
 def _clock(options: argparse.Namespace) -> Clock:
     return (lambda: options.as_of) if options.as_of else wall_clock
 
@@ -66,39 +80,58 @@ def _run_job(options: argparse.Namespace) -> None:
     JOBS[options.command][1](_open_run(options))
 
 
+def _run_chore(options: argparse.Namespace) -> None:
+    CHORES[options.command][1](Store(build_session(), options.input, options.state))
+
+
+def _publish_reports(options: argparse.Namespace) -> None:
+    publish_reports(Run(Store(build_session(), options.input, options.state), _clock(options)(), EXAMPLE_ENDPOINTS))
+
+
 def _run_continuously(options: argparse.Namespace) -> None:
-    ContinuousSync(_open_run(options), _clock(options)).start(options.heartbeat).awaitTermination()
+    with ContinuousSync(_open_run(options), _clock(options)) as service:
+        service.await_termination()
 
 
 def _run_streams(options: argparse.Namespace) -> None:
-    run, clock, every = _open_run(options), _clock(options), options.interval
+    names, every, lateness = set(options.names), options.interval, options.complete_after
+    closes = not names.isdisjoint(("outcomes", "lifecycle"))
+    if "lifecycle" in names and not names.isdisjoint(("intake", "outcomes")):
+        raise UsageError("lifecycle includes intake and outcomes")
+    if (lateness is not None and not closes) or (lateness is None and closes and every):
+        raise UsageError("--complete-after goes with outcomes or lifecycle, which need it when given an --interval")
+
+    run, clock = _open_run(options), _clock(options)
     store, follow = run.store, run.store.inputs.stream
+    work, replies = partial(follow, schemas.WORK_FEED), partial(follow, schemas.SERVICE_REPLIES)
+    complete_until = None if lateness is None else lambda: clock() - timedelta(minutes=lateness)
+    send = "lifecycle" in names and cycle.load_settings(store).work_enabled
     starters = {
         "merge": lambda: [start_merge(store, follow(schemas.MASTER_FEED), form, every) for form in FORMS],
-        "intake": lambda: start_intake(run, follow(schemas.WORK_FEED), clock, every),
-        "outcomes": lambda: start_outcomes(run, follow(schemas.SERVICE_REPLIES), clock, interval=every),
-        "feed-health": lambda: start_feed_health(store, follow(schemas.WORK_FEED), every),
-        "deliveries": lambda: start_delivery_match(
-            store, follow(schemas.STATUS_JOURNAL), follow(schemas.SERVICE_REPLIES), clock, interval=every
-        ),
+        "intake": lambda: [start_intake(run, work(), clock, every)],
+        "outcomes": lambda: [start_outcomes(run, replies(), clock, complete_until, every)],
+        "lifecycle": lambda: start_lifecycle(run, work(), replies(), clock, complete_until, send, every),
+        "feed-health": lambda: [start_feed_health(store, work(), every)],
+        "deliveries": lambda: [start_delivery_match(store, follow(schemas.STATUS_JOURNAL), replies(), clock, every)],
     }
-    streams = store.spark.streams
-    streams.resetTerminated()
-    for name in options.names:
-        starters[name]()
-    for query in streams.active:
-        while not query.awaitTermination(1):
-            # Raises as soon as any of the streams has failed.
-            streams.awaitAnyTermination(1)
+    await_all([query for name, start in starters.items() if name in names for query in start()])
+    if closes and lateness is None:
+        settle_lifecycle(run.at(clock()), send)
 
 
 def _run_query(options: argparse.Namespace) -> None:
     query: Callable[..., DataFrame] = catalogue()[options.name]
-    offered = {"state_dir": options.state, "as_of": options.as_of, "poll_time": options.as_of}
-    offered["endpoints"] = _endpoints(options)
-    accepted = inspect.signature(query).parameters
-    arguments = {name: value for name, value in offered.items() if name in accepted and value is not None}
-    result = query(build_session(), options.input, **arguments)
+    accepted, arguments = inspect.signature(query).parameters, {"state_dir": options.state}
+    if options.as_of:
+        arguments["poll_time" if "poll_time" in accepted else "as_of"] = options.as_of
+    if any(getattr(options, name) for name in (*_ENDPOINT_OPTIONS, "secret_file")):
+        arguments["endpoints"] = _endpoints(options)
+    if unusable := [name for name in arguments if name not in accepted]:
+        raise UsageError(f"{options.name} takes no {' and no '.join(unusable)}")
+    spark = build_session()
+    if options.state and not Store(spark, options.input, options.state).version:
+        print(f"Nothing has been written to {options.state} yet; starting from the input.", file=sys.stderr)
+    result = query(spark, options.input, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -124,17 +157,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(name: str, summary: str, action: Callable, *groups: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
-        added.set_defaults(action=action)
+        added.set_defaults(action=action, as_of=None, live=False)
         for add_options in groups:
             add_options(added)
         return added
 
     def folders(added: argparse.ArgumentParser) -> None:
         added.add_argument("--input", required=True, help="folder with the feeds and the starting tables")
-        added.add_argument("--state", required=added.get_default("action") != _run_query, help="folder to write to")
+        added.add_argument("--state", required=added.get_default("action") != _run_query, help="the jobs' folder")
 
-    def parameters(added: argparse.ArgumentParser) -> None:
+    def run_time(added: argparse.ArgumentParser) -> None:
         added.add_argument("--as-of", type=datetime.fromisoformat, help="run time, like 2024-01-15T12:00:00")
+
+    def services(added: argparse.ArgumentParser) -> None:
         for name in _ENDPOINT_OPTIONS:
             added.add_argument(f"--{name.replace('_', '-')}")
         added.add_argument("--secret-file", type=Path, help="file with the secret that signs requests")
@@ -143,15 +178,21 @@ def build_parser() -> argparse.ArgumentParser:
         added.add_argument("--live", action="store_true", help="call the services instead of using landed replies")
 
     for name, (summary, _) in JOBS.items():
-        command(name, summary, _run_job, folders, parameters, live)
-    added = command(
-        "continuous", "keep the jobs running on their schedules", _run_continuously, folders, parameters, live
-    )
-    added.add_argument("--heartbeat", default="10 seconds")
-    added = command("stream", "follow the feeds as files are added", _run_streams, folders, parameters, live)
+        command(name, summary, _run_job, folders, run_time, services, live)
+    for name, (summary, _) in CHORES.items():
+        command(name, summary, _run_chore, folders)
+    command("report", "publish the register and the daily reports", _publish_reports, folders, run_time)
+    command("continuous", "keep the jobs running on their schedules", _run_continuously, folders, services, live)
+    added = command("stream", "follow the feeds as files are added", _run_streams, folders, run_time, services, live)
     added.add_argument("names", nargs="+", choices=STREAMS)
     added.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
-    added = command("query", "run one query and show or write its result", _run_query, folders, parameters)
+    added.add_argument(
+        "--complete-after",
+        type=float,
+        metavar="MINUTES",
+        help="how long after its fetch every result has been landed; closings become final then",
+    )
+    added = command("query", "run one query and show or write its result", _run_query, folders, run_time, services)
     added.add_argument("name", choices=catalogue(), metavar="NAME", help="see the list command")
     added.add_argument("--output", help="new folder for the result as Parquet")
     added.add_argument("--rows", type=int, default=20, help="rows to show")
@@ -167,6 +208,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
-    if getattr(options, "live", False) and not (options.app_id and options.secret_file):
+    if options.live and not (options.app_id and options.secret_file):
         parser.error("--live needs --app-id and --secret-file")
-    options.action(options)
+    try:
+        options.action(options)
+    except UsageError as error:
+        parser.error(str(error))

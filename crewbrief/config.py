@@ -40,3 +40,7 @@ class Endpoints:
     work_namespace: str = "urn:example:work"
     # How many calls may be under way at once. The services' capacity sets it, not the cluster's.
     connections: int = 16
+    # Replies are committed after this many calls, which bounds how many a lost task or a stop can repeat.
+    calls_per_commit: int = 10_000
+    # Into how many pages the master service is asked to cut each snapshot. One task parses a page.
+    snapshot_pages: int = 1

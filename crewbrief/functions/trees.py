@@ -10,7 +10,7 @@ from crewbrief.functions.parsing import or_blank
 
 
 def node_at(path: Column | str) -> Column:
-    """The node that a slash path leads to, taking the first child of each name."""
+    """The node at a slash path, which must be among the addresses that the document was parsed for."""
     return F.get("nodes", (F.array_position("nodes.address", path) - 1).cast("int"))
 
 
@@ -30,4 +30,4 @@ def children(parent: Column) -> Column:
 
 def child(parent: Column, name: str) -> Column:
     """The first child of that name."""
-    return F.get(F.filter(children(parent), lambda node: node["path"].endswith(f"/{name}")), 0)
+    return F.get(F.filter(children(parent), lambda node: node["name"] == name), 0)

@@ -1,7 +1,7 @@
 """From work items to enrolments: link the person, find the day's session, enrol one in the other.
 
 Each step needs answers from the learning service. It takes them from a function that is handed the
-requests still open and returns all accepted answers, so the same plan serves recorded and live calls.
+requests still open and returns their accepted answers, so the same plan serves recorded and live calls.
 """
 
 from collections.abc import Callable
@@ -14,6 +14,7 @@ from crewbrief.functions.outcomes import has_content, is_enrolled
 from crewbrief.operators.lookups import ARRIVAL, first_per_key, lookup
 from crewbrief.operators.registries import with_job_type, with_person
 from crewbrief.operators.requests import session_end
+from crewbrief.session import checkpoint
 
 Ask = Callable[[DataFrame], DataFrame]
 
@@ -54,14 +55,10 @@ def new_links(links: DataFrame) -> DataFrame:
     return links.where(F.col("link_source") == "lookup")
 
 
-def save_links(persons: DataFrame, links: DataFrame) -> DataFrame:
-    """The registry with the learning ids that lookups found. Failures leave no trace, and are retried."""
-    found = new_links(links).select("personal_id", F.col("sdo_person_id").alias("found_id"))
-    return (
-        persons.join(found, "personal_id", "left")
-        .withColumn("sdo_person_id", F.coalesce("sdo_person_id", "found_id"))
-        .drop("found_id")
-    )
+def linked_persons(persons: DataFrame, links: DataFrame) -> DataFrame:
+    """The registry rows for which lookups found a learning id, with it. Failures leave no trace, and are retried."""
+    found = new_links(links).select("personal_id", "sdo_person_id")
+    return persons.drop("sdo_person_id").join(found, "personal_id")
 
 
 def stored_sessions(briefing_sessions: DataFrame) -> DataFrame:
@@ -105,6 +102,14 @@ def enrol(
             "sdo_person_id": F.when(linked_in_time, F.col("sdo_person_id")),
         }
     )
+    return with_enrolment(resolved, enrol_people).select(
+        "jp_instructions_id", "jp_id", "personal_id", "work_date", *ENROLMENT_KEY, "sdo_mmember_id", "outcome"
+    )
+
+
+def with_enrolment(resolved: DataFrame, enrol_people: Ask) -> DataFrame:
+    """Add ``sdo_mmember_id`` to the rows that have a session and a learning id, and to all their ``outcome``."""
+    resolved = checkpoint(resolved)
     outcome = (
         F.when(~has_content(), "no_content")
         .when(F.col("sdo_measure_id").isNull(), "no_session")
@@ -112,15 +117,8 @@ def enrol(
         .when(~is_enrolled(), "refused")
         .otherwise("enrolled")
     )
-    return lookup(resolved, enrol_people(resolved.select(*ENROLMENT_KEY).dropna()), ENROLMENT_KEY).select(
-        "jp_instructions_id",
-        "jp_id",
-        "personal_id",
-        "work_date",
-        *ENROLMENT_KEY,
-        "sdo_mmember_id",
-        outcome.alias("outcome"),
-    )
+    enrolments = enrol_people(resolved.select(*ENROLMENT_KEY).dropna())
+    return lookup(resolved, enrolments, ENROLMENT_KEY).withColumn("outcome", outcome)
 
 
 def as_assignments(enrolled: DataFrame) -> DataFrame:

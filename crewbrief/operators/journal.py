@@ -10,6 +10,7 @@ from crewbrief.codes import LearningStatus, WorkStatus
 from crewbrief.functions.outcomes import initial_status, result_code
 from crewbrief.functions.times import at
 from crewbrief.operators.keys import next_key
+from crewbrief.operators.lookups import lookup
 from crewbrief.operators.ordering import SLICE, next_event, number_runs
 
 # An index is 32 bits wide, so neither a slice of one assignment's rows nor its slices exceed 65,536.
@@ -42,9 +43,11 @@ def journal_entries(journal: DataFrame, changes: DataFrame, as_of: datetime, ski
     """The unsent journal rows for ``changes``, continuing each assignment's index.
 
     ``changes`` holds at most a first status and an outcome per assignment. With ``skip_recorded``,
-    those that the journal already has are left out, so nothing is reported twice.
+    those that the journal already has are left out, so nothing is reported twice. ``changes`` is
+    read twice and should come from a checkpoint.
     """
-    recorded = journal.groupBy("jp_instructions_id").agg(
+    concerned = lookup(journal, changes.select("jp_instructions_id"), ["jp_instructions_id"], "left_semi")
+    recorded = concerned.groupBy("jp_instructions_id").agg(
         next_key("status_index", start=0).alias("next_index"), F.bit_or(_milestone()).alias("milestones")
     )
     entries = changes.join(recorded, "jp_instructions_id", "left")
@@ -71,6 +74,11 @@ def stamp_deliveries(journal: DataFrame, receipts: DataFrame | None) -> DataFram
     if receipts is not None:
         received = with_first_receipt(rows.withColumn("result", result_code()), receipts)
         rows = received.withColumn("date_sent", F.col("received_at")).select(*journal.columns)
+    return with_state(rows)
+
+
+def with_state(rows: DataFrame) -> DataFrame:
+    """Add the ``state`` of rows that were unsent: ``sent_now`` if they have been stamped since, else ``pending``."""
     return rows.withColumn("state", F.when(is_unsent(), "pending").otherwise("sent_now"))
 
 

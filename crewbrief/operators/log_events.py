@@ -77,17 +77,32 @@ def bad_work_replies(replies: DataFrame) -> DataFrame:
 
 
 def polls_taken_in(replies: DataFrame, as_of: datetime) -> DataFrame:
-    """Crews asked and items received, per work date."""
+    """Crews asked and items received, per work date, from distinct replies."""
     totals = replies.groupBy("work_date").agg(
         F.count_distinct("pred_id", "podr_id").alias("crews"),
-        F.sum(F.size("items")).alias("n_items"),
-        F.count("problem").alias("n_bad"),
-        F.max("seq").alias("last_seq"),
+        F.sum(F.size("items") * F.col("copies")).alias("n_items"),
+        F.sum(F.when(F.isnull("problem"), 0).otherwise(F.col("copies"))).alias("n_bad"),
+        F.max("last_seq").alias("last_seq"),
     )
     message = F.format_string("%s crews asked, %s items received, %s bad replies", "crews", "n_items", "n_bad")
     return _events(totals, LogCode.WORK_ORDERS, "intake", ["work_date", "last_seq"], message, as_of)
 
 
+def groups_polled(polled: DataFrame, as_of: datetime) -> DataFrame:
+    """Crews asked and items received, per road group."""
+    totals = polled.groupBy("group_no").agg(
+        F.count_distinct("pred_id", "podr_id").alias("crews"), F.sum("n_items").alias("n_items")
+    )
+    message = F.format_string("Road group %s: %s crews asked, %s items received", "group_no", "crews", "n_items")
+    return _events(totals, LogCode.WORK_ORDERS, "poll", ["group_no"], message, as_of)
+
+
+def failed_enrolments(attempts: DataFrame, as_of: datetime) -> DataFrame:
+    message = F.format_string("Assignment %s is still not enrolled: %s", "jp_instructions_id", "outcome")
+    failed = attempts.where(F.col("outcome") != "enrolled")
+    return _events(failed, LogCode.LEARNING, "not_enrolled", ["jp_instructions_id"], message, as_of)
+
+
 def refused_person_replies(decoded_persons: DataFrame) -> DataFrame:
     refused = decoded_persons.where(F.col("outcome") != "accepted")
     message = F.format_string("Personnel number %s not resolved: %s", "tpperson", "outcome")

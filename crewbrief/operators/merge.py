@@ -72,21 +72,26 @@ def replay(stored: DataFrame, rows: DataFrame, form: Form) -> DataFrame:
     return steps.selectExpr(*row, "is_deleted", "action", "_applied IS NULL AS is_new", "is_latest")
 
 
-def merge_snapshots(stored: DataFrame, rows: DataFrame, form: Form) -> DataFrame:
-    """The form's table after its valid snapshot ``rows`` are applied to the ``stored`` one."""
-    steps = replay(stored, rows, form).where(F.col("is_latest") | (F.col("action") == INSERT))
-    return merged_table(checkpoint(steps) if _has_logins(form) else steps, form)
+def named_by(stored: DataFrame, rows: DataFrame, form: Form) -> DataFrame:
+    """The stored rows whose key some snapshot row has. No other can change."""
+    return stored.join(rows.select(*form.table.keys).distinct(), list(form.table.keys), "left_semi")
+
+
+def merged_rows(stored: DataFrame, rows: DataFrame, form: Form) -> DataFrame:
+    """The table rows that the valid snapshot ``rows`` speak of, as they are afterwards. The result is a checkpoint."""
+    steps = replay(named_by(stored, rows, form), rows, form).where(F.col("is_latest") | (F.col("action") == INSERT))
+    return checkpoint(merged_table(checkpoint(steps) if _has_logins(form) else steps, form, stored))
 
 
 def _has_logins(form: Form) -> bool:
     return "login" in form.table.columns
 
 
-def merged_table(steps: DataFrame, form: Form) -> DataFrame:
-    """The table after all of :func:`replay`'s steps. In a table with logins, new rows get theirs.
+def merged_table(steps: DataFrame, form: Form, holders: DataFrame) -> DataFrame:
+    """The rows after all of :func:`replay`'s steps. In a table with logins, new rows get theirs.
 
-    New staff choose in the order of their insertion, by the names they were inserted with. For such
-    a table ``steps`` is read several times and should be a checkpoint.
+    New staff choose in the order of their insertion, by the names they were inserted with, among the
+    logins that ``holders`` leave free. ``steps`` is then read several times and should be a checkpoint.
     """
     latest = steps.where("is_latest")
     if _has_logins(form):
@@ -94,7 +99,7 @@ def merged_table(steps: DataFrame, form: Form) -> DataFrame:
         applicants = steps.where(F.col("action") == INSERT).select(
             *keys, *SOURCE_COLUMNS, login_base().alias("login_base")
         )
-        logins = unique_logins(applicants, latest, SOURCE_COLUMNS).select(*keys, "login")
+        logins = unique_logins(applicants, holders, SOURCE_COLUMNS).select(*keys, "login")
         latest = latest.where(~F.col("is_new")).unionByName(latest.where("is_new").drop("login").join(logins, keys))
     return latest.select(*form.table.columns)
 
@@ -111,8 +116,8 @@ def count_actions(steps: DataFrame, by: list[str]) -> DataFrame:
 
 def changed_rows(steps: DataFrame, form: Form) -> DataFrame:
     """The rows of the merged table that are new or end up different from the stored ones."""
-    columns = form.table.data_columns
-    return unseen(merged_table(steps, form), steps.where(F.col("action") == STORED), columns).select(*columns)
+    columns, stored = form.table.data_columns, steps.where(F.col("action") == STORED)
+    return unseen(merged_table(steps, form, stored), stored, columns).select(*columns)
 
 
 def history(steps: DataFrame, form: Form) -> DataFrame:

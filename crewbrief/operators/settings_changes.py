@@ -12,7 +12,7 @@ from crewbrief.sources.settings import GROUPS_PATH, ON, SECTIONS, is_readable
 
 def _fingerprint(path: str) -> Column:
     """A digest of the names, values and order of everything at ``path``; null if nothing is there."""
-    tree = F.transform(subtree(node_at(path)), lambda node: node.dropFields("number", "parent", "ordinals", "address"))
+    tree = F.transform(subtree(node_at(path)), lambda node: node.dropFields("number", "parent", "address"))
     return F.sha2(F.to_json(tree), 256)
 
 

@@ -12,7 +12,7 @@ def audit_feeds(store: Store) -> None:
     """Append the events that the log doesn't hold yet. Each feed is parsed once."""
     pages = checkpoint(snapshots.decode_pages(store.read(schemas.MASTER_FEED)).drop("body", "field_values", "numbers"))
     events = [
-        log_events.unreadable_settings(settings.parse_versions(store.read(schemas.SETTINGS_DOCS))),
+        log_events.unreadable_settings(settings.parse_versions(store.read(schemas.SETTINGS_DOCS), addresses=())),
         log_events.pages_without_rows(pages),
         log_events.rejected_snapshot_rows(snapshots.rejected_rows(pages)),
         log_events.snapshots_received(snapshots.snapshot_sizes(pages)),

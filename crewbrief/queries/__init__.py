@@ -1,8 +1,9 @@
 """Every job, report and step as one call on a folder of tables: ``query(spark, data_dir)``.
 
-A query that writes also takes ``state_dir``. Without it, the query starts from the input alone and
-writes to a new folder under ``spark.checkpoint.dir``; given the same folder again, it carries on
-where it stopped. Run times and endpoints are keyword arguments; see :mod:`crewbrief.queries.defaults`.
+Each also takes ``state_dir``, and then sees the tables as the jobs left them there; one that writes
+carries on where it stopped. Without it, a query starts from the input alone and writes, if at all, to
+a new folder under ``spark.checkpoint.dir``.
+Run times and endpoints are keyword arguments; see :mod:`crewbrief.queries.defaults`.
 """
 
 import importlib

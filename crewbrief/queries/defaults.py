@@ -8,6 +8,7 @@ from crewbrief.config import Endpoints
 from crewbrief.plans.run import Run
 from crewbrief.session import fresh_folder
 from crewbrief.sources.store import Store
+from crewbrief.sources.transport import Transport
 
 RUN_TIME = datetime(2024, 1, 15, 12)
 POLL_TIME = datetime(2024, 1, 15, 20)
@@ -33,5 +34,6 @@ def open_run(
     state_dir: str | None,
     as_of: datetime = RUN_TIME,
     endpoints: Endpoints = EXAMPLE_ENDPOINTS,
+    transport: Transport | None = None,
 ) -> Run:
-    return Run(open_store(spark, data_dir, state_dir), as_of, endpoints)
+    return Run(open_store(spark, data_dir, state_dir), as_of, endpoints, transport)

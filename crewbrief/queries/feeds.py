@@ -4,45 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbrief import schemas
-from crewbrief.plans import audit, cycle
+from crewbrief.plans import audit, poll
 from crewbrief.queries.defaults import open_store
 from crewbrief.reports import feeds
 from crewbrief.sources import replies, settings, snapshots, work_items
-from crewbrief.sources.folder import TableFolder
+from crewbrief.sources.store import Store
 
 
-def _work_replies(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    return work_items.decode_replies(TableFolder(spark, data_dir).read(schemas.WORK_FEED), fields)
+def _work_replies(store: Store, *fields: str) -> DataFrame:
+    return work_items.decode_replies(store.read(schemas.WORK_FEED), fields)
 
 
-def _distinct_work_replies(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    feed = TableFolder(spark, data_dir).read(schemas.WORK_FEED)
+def _distinct_work_replies(store: Store, *fields: str) -> DataFrame:
+    feed = store.read(schemas.WORK_FEED)
     return work_items.decode_replies(work_items.distinct_replies(feed), fields)
 
 
-def _service_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir).read(schemas.SERVICE_REPLIES)
+def _service_replies(store: Store) -> DataFrame:
+    return store.read(schemas.SERVICE_REPLIES)
 
 
-def work_item_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_item_decode(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """One typed row per work item of every good SOAP reply, repeats included."""
-    items = work_items.items_of(_work_replies(spark, data_dir, *work_items.ITEM_FIELDS))
+    store = open_store(spark, data_dir, state_dir)
+    items = work_items.items_of(_work_replies(store, *work_items.ITEM_FIELDS))
     return items.select("seq", "pos", *work_items.REQUEST, "jp_instructions_id", *work_items.ITEM_FIELDS)
 
 
-def person_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_decode(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every person reply: the learning id and email it gives, or why it is refused."""
-    return replies.decode_persons(_service_replies(spark, data_dir)).drop("fetched_at")
+    store = open_store(spark, data_dir, state_dir)
+    return replies.decode_persons(_service_replies(store)).drop("fetched_at")
 
 
-def result_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_decode(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every result reply as typed values, telling a failed call from having no result."""
-    return replies.decode_results(_service_replies(spark, data_dir)).drop("fetched_at", "body", "error")
+    store = open_store(spark, data_dir, state_dir)
+    return replies.decode_results(_service_replies(store)).drop("fetched_at", "body", "error")
 
 
-def created_id_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def created_id_decode(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The id that each session and enrolment reply carries, null where the creation failed."""
-    return replies.decode_created_ids(_service_replies(spark, data_dir)).select("seq", "kind", "created_id")
+    store = open_store(spark, data_dir, state_dir)
+    return replies.decode_created_ids(_service_replies(store)).select("seq", "kind", "created_id")
 
 
 def feed_errors(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -64,31 +68,33 @@ def audit_log(spark: SparkSession, data_dir: str, state_dir: str | None = None)
     return store.read(schemas.LOG)
 
 
-def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_per_key(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each work item once, as first seen, with how often and for how long the polls repeated it."""
-    feed = TableFolder(spark, data_dir).read(schemas.WORK_FEED)
+    feed = open_store(spark, data_dir, state_dir).read(schemas.WORK_FEED)
     return feeds.item_sightings(work_items.usable_items(feed, ["jpnum", "personid"]))
 
 
-def wire_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def wire_dates(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The work items' date texts, parsed strictly and written out for both services."""
-    return feeds.date_texts(work_items.items_of(_distinct_work_replies(spark, data_dir, "targstartdate")))
+    store = open_store(spark, data_dir, state_dir)
+    return feeds.date_texts(work_items.items_of(_distinct_work_replies(store, "targstartdate")))
 
 
-def intake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def intake_summary(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Crews asked and items received per road group of the current settings and work date."""
-    tables = TableFolder(spark, data_dir)
-    groups = settings.active_groups(settings.own_versions(tables.read(schemas.SETTINGS_DOCS)))
-    return feeds.intake_summary(_distinct_work_replies(spark, data_dir), tables.read(schemas.ENTERPRISES), groups)
+    store = open_store(spark, data_dir, state_dir)
+    groups = settings.active_groups(settings.own_versions(store.read(schemas.SETTINGS_DOCS)))
+    return feeds.intake_summary(_distinct_work_replies(store), store.read(schemas.ENTERPRISES), groups)
 
 
-def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_coverage(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """How well each active crew was polled for each day, so that missed work stands out."""
-    tables = TableFolder(spark, data_dir)
-    work_dates = tables.read(schemas.WORK_FEED).select("work_date")
-    return feeds.poll_coverage(_work_replies(spark, data_dir), cycle.crews_to_poll(tables), work_dates)
+    store = open_store(spark, data_dir, state_dir)
+    work_dates = store.read(schemas.WORK_FEED).select("work_date")
+    return feeds.poll_coverage(_work_replies(store), poll.crews_to_poll(store), work_dates)
 
 
-def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_outages(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The stretches of hours in which the work-order service was down for a road."""
-    return feeds.outages(_work_replies(spark, data_dir), TableFolder(spark, data_dir).read(schemas.ENTERPRISES))
+    store = open_store(spark, data_dir, state_dir)
+    return feeds.outages(_work_replies(store), store.read(schemas.ENTERPRISES))

@@ -4,25 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewbrief import schemas
 from crewbrief.operators import fuzzy_names, identity
-from crewbrief.sources.folder import TableFolder
+from crewbrief.queries.defaults import open_store
 
 
-def _persons_and_staff(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    tables = TableFolder(spark, data_dir)
-    return tables.read(schemas.PERSONS), tables.read(schemas.STAFF)
+def _persons_and_staff(spark: SparkSession, data_dir: str, state_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    store = open_store(spark, data_dir, state_dir)
+    return store.read(schemas.PERSONS), store.read(schemas.STAFF)
 
 
-def identity_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_match(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every pair of a person and a live staff row that agree in id, or in crew and full name."""
-    return identity.match_identities(*_persons_and_staff(spark, data_dir))
+    return identity.match_identities(*_persons_and_staff(spark, data_dir, state_dir))
 
 
-def fuzzy_identity_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuzzy_identity_match(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """For people whom exact matching misses, the crew member whose name is at most two edits away."""
-    persons, staff = _persons_and_staff(spark, data_dir)
+    persons, staff = _persons_and_staff(spark, data_dir, state_dir)
     return fuzzy_names.nearest_staff(identity.unmatched_persons(persons, staff), staff)
 
 
-def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """People grouped by chains of id and name matches, which reveals double entries and mixed-up namesakes."""
-    return identity.identity_clusters(*_persons_and_staff(spark, data_dir))
+    return identity.identity_clusters(*_persons_and_staff(spark, data_dir, state_dir))

@@ -10,37 +10,41 @@ from crewbrief.config import Endpoints
 from crewbrief.functions import outcomes
 from crewbrief.operators import enrolment, identity, journal, keys, log_events, registries, requests
 from crewbrief.operators.lookups import ARRIVAL, first_per_key
-from crewbrief.plans import cycle, intake
+from crewbrief.plans import cycle, intake, master_data, poll
+from crewbrief.plans.enrolment_retry import retry_enrolments
 from crewbrief.plans.intake import Intake
 from crewbrief.queries.defaults import EXAMPLE_ENDPOINTS, POLL_TIME, RUN_TIME, open_run, open_store
 from crewbrief.schemas import Table
 from crewbrief.session import checkpoint
 from crewbrief.sources import settings
-from crewbrief.sources.folder import TableFolder
 from crewbrief.sources.services import RecordedServices
 from crewbrief.sources.store import Store
+from crewbrief.sources.transport import Transport
 from crewbrief.sources.work_items import REQUEST, usable_items
 
 _PERSON_FIELDS = ("personid", "tpperson", "displayname")
 
 
-def _items(tables: TableFolder | Store, *fields: str) -> DataFrame:
-    return usable_items(tables.read(schemas.WORK_FEED), fields)
+def _items(store: Store, *fields: str) -> DataFrame:
+    return usable_items(store.read(schemas.WORK_FEED), fields)
 
 
-def active_crews(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_crews(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The crews whose work is polled under the current settings, with their road and road group."""
-    return cycle.crews_to_poll(TableFolder(spark, data_dir))
+    return poll.crews_to_poll(open_store(spark, data_dir, state_dir))
 
 
-def crew_days(spark: SparkSession, data_dir: str, *, poll_time: datetime = POLL_TIME) -> DataFrame:
+def crew_days(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, poll_time: datetime = POLL_TIME
+) -> DataFrame:
     """Each active crew with each day that a poll covers: today and, in the evening, tomorrow."""
-    return requests.crew_days(active_crews(spark, data_dir), poll_time)
+    return requests.crew_days(active_crews(spark, data_dir, state_dir), poll_time)
 
 
-def request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_keys(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The names under which the work-order service knows every stored crew and its enterprise."""
-    return requests.with_request_keys(TableFolder(spark, data_dir).read(schemas.CREWS).select(*schemas.CREWS.keys))
+    crews = open_store(spark, data_dir, state_dir).read(schemas.CREWS)
+    return requests.with_request_keys(crews.select(*schemas.CREWS.keys))
 
 
 def work_request_encode(
@@ -53,17 +57,19 @@ def work_request_encode(
 ) -> DataFrame:
     """Plan a poll: write and return one SOAP request per active crew and day."""
     store = open_store(spark, data_dir, state_dir)
-    planned = requests.work_requests(cycle.crews_to_poll(store), poll_time, endpoints.work_namespace)
+    planned = requests.work_requests(poll.crews_to_poll(store), poll_time, endpoints.work_namespace)
     with store.transaction() as changes:
         changes.replace(schemas.WORK_REQUESTS, planned)
     return store.read(schemas.WORK_REQUESTS)
 
 
-def intake_ready(spark: SparkSession, data_dir: str, *, sync_ended: bool = False) -> DataFrame:
+def intake_ready(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, sync_ended: bool = False
+) -> DataFrame:
     """Whether intake may start, or has to wait for the first staff to be synced."""
-    tables = TableFolder(spark, data_dir)
-    current = settings.current_settings(settings.own_versions(tables.read(schemas.SETTINGS_DOCS)))
-    return cycle.intake_readiness(tables.read(schemas.STAFF), current, sync_ended)
+    store = open_store(spark, data_dir, state_dir)
+    current = settings.current_settings(settings.own_versions(store.read(schemas.SETTINGS_DOCS)))
+    return cycle.intake_readiness(store.read(schemas.STAFF), current, sync_ended)
 
 
 def _register(store: Store, table: Table, new_rows: DataFrame) -> DataFrame:
@@ -88,24 +94,24 @@ def register_job_types(spark: SparkSession, data_dir: str, state_dir: str | None
     return _register(store, schemas.JOB_TYPES, new_rows)
 
 
-def dense_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_keys(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The id that each unknown person of the work items would be given. Writes nothing."""
-    tables = TableFolder(spark, data_dir)
-    new_rows = registries.new_persons(_items(tables, *_PERSON_FIELDS), tables.read(schemas.PERSONS))
+    store = open_store(spark, data_dir, state_dir)
+    new_rows = registries.new_persons(_items(store, *_PERSON_FIELDS), store.read(schemas.PERSONS))
     return new_rows.select("person_id", "personal_id")
 
 
-def next_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_key(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The index that the next journal row of each journalled assignment will get."""
-    rows = TableFolder(spark, data_dir).read(schemas.STATUS_JOURNAL)
+    rows = open_store(spark, data_dir, state_dir).read(schemas.STATUS_JOURNAL)
     return rows.groupBy("jp_instructions_id").agg(keys.next_key("status_index", start=0).alias("next_index"))
 
 
-def content_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_lookup(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each work item's job type, and whether the work needs a briefing."""
-    tables = TableFolder(spark, data_dir)
-    coded = _items(tables, "jpnum").select("jp_instructions_id", *ARRIVAL, "jpnum")
-    typed = registries.with_job_type(first_per_key(coded, ["jp_instructions_id"]), tables.read(schemas.JOB_TYPES))
+    store = open_store(spark, data_dir, state_dir)
+    coded = _items(store, "jpnum").select("jp_instructions_id", *ARRIVAL, "jpnum")
+    typed = registries.with_job_type(first_per_key(coded, ["jp_instructions_id"]), store.read(schemas.JOB_TYPES))
     return typed.select(
         "jp_instructions_id", "jpnum", "jp_id", "name", "sdo_content_id", outcomes.has_content().alias("needs_briefing")
     )
@@ -129,11 +135,12 @@ def backfill_contacts(
 ) -> DataFrame:
     """Copy the personnel number and email of newly linked people onto their staff rows."""
     store = open_store(spark, data_dir, state_dir)
-    items, persons = _items(store, *_PERSON_FIELDS), store.read(schemas.PERSONS)
+    named = _items(store, *_PERSON_FIELDS).drop("jp_instructions_id", "work_date")
+    items, persons = checkpoint(registries.first_sightings(named)), store.read(schemas.PERSONS)
     linked = enrolment.new_links(enrolment.link_people(items, persons, RecordedServices(store).find_persons))
     staff = checkpoint(identity.backfill_contacts(store.read(schemas.STAFF), checkpoint(linked), as_of))
     with store.transaction() as changes:
-        changes.replace(schemas.STAFF, staff)
+        changes.upsert(schemas.STAFF, staff.where("updated"))
     return staff.select(*schemas.STAFF.keys, "tpperson", "email", "modified", "updated")
 
 
@@ -145,37 +152,37 @@ def register_sessions(
     stored = enrolment.stored_sessions(run.store.read(schemas.BRIEFING_SESSIONS))
     stages = Intake(run, _items(run.store, "jpnum").select("jpnum", "work_date", *ARRIVAL))
     with run.store.transaction() as changes:
-        stages.save_sessions(changes)
+        intake.save_sessions(run, changes, stages.new_sessions)
     state = F.when(F.col("sdo_measure_id").isNull(), "failed").otherwise("created")
     attempted = stages.attempted_sessions.select(*stored.columns, state.alias("state"))
     return stored.withColumn("state", F.lit("stored")).unionByName(attempted)
 
 
-def enrol(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrol(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """For each work item without an enrolled assignment: its enrolment, or why there is none."""
-    tables = TableFolder(spark, data_dir)
-    services = RecordedServices(tables)
-    job_types, stored_sessions = tables.read(schemas.JOB_TYPES), tables.read(schemas.BRIEFING_SESSIONS)
-    items = checkpoint(registries.first_sightings(_items(tables, *intake.ITEM_FIELDS)))
-    links = enrolment.link_people(items, tables.read(schemas.PERSONS), services.find_persons)
+    store = open_store(spark, data_dir, state_dir)
+    services = RecordedServices(store)
+    job_types, stored_sessions = store.read(schemas.JOB_TYPES), store.read(schemas.BRIEFING_SESSIONS)
+    items = checkpoint(registries.first_sightings(_items(store, *intake.ITEM_FIELDS)))
+    links = enrolment.link_people(items, store.read(schemas.PERSONS), services.find_persons)
     missing = enrolment.missing_sessions(items, job_types, stored_sessions)
     created = enrolment.create_sessions(missing, services.create_sessions)
     sessions = enrolment.stored_sessions(stored_sessions.unionByName(created))
-    waiting = enrolment.unassigned_items(items, tables.read(schemas.ASSIGNMENTS).where(outcomes.is_enrolled()))
+    waiting = enrolment.unassigned_items(items, store.read(schemas.ASSIGNMENTS).where(outcomes.is_enrolled()))
     enrolled = enrolment.enrol(waiting, job_types, sessions, links, services.enrol)
     return enrolled.drop("jp_id", "personal_id", "work_date")
 
 
-def insert_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_assignments(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The work items that the next intake will insert: the first of each id that has no assignment."""
-    tables = TableFolder(spark, data_dir)
-    items = _items(tables, "jpnum", "personid").select("jp_instructions_id", *ARRIVAL, *REQUEST, "jpnum", "personid")
-    return enrolment.unassigned_items(items, tables.read(schemas.ASSIGNMENTS))
+    store = open_store(spark, data_dir, state_dir)
+    items = _items(store, "jpnum", "personid").select("jp_instructions_id", *ARRIVAL, *REQUEST, "jpnum", "personid")
+    return enrolment.unassigned_items(items, store.read(schemas.ASSIGNMENTS))
 
 
-def initial_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def initial_status(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The status with which each stored assignment's journal should begin."""
-    return journal.first_statuses(TableFolder(spark, data_dir).read(schemas.ASSIGNMENTS))
+    return journal.first_statuses(open_store(spark, data_dir, state_dir).read(schemas.ASSIGNMENTS))
 
 
 def created_assignments(store: Store) -> DataFrame:
@@ -193,3 +200,31 @@ def intake_assignments(
     run = open_run(spark, data_dir, state_dir, as_of)
     intake.intake_assignments(run)
     return created_assignments(run.store)
+
+
+def poll_work(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    poll_time: datetime = RUN_TIME,
+    endpoints: Endpoints = EXAMPLE_ENDPOINTS,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Merge the waiting snapshots, poll the work of the crews that are then active, and return each call's outcome."""
+    run = open_run(spark, data_dir, state_dir, poll_time, endpoints, transport)
+    master_data.sync_master_data(run.store)
+    return poll.poll_work(run)
+
+
+def enrolment_retry(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    as_of: datetime = RUN_TIME,
+    endpoints: Endpoints = EXAMPLE_ENDPOINTS,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Enrol the assignments that were stored without an enrolment, and say why not where that still fails."""
+    return retry_enrolments(open_run(spark, data_dir, state_dir, as_of, endpoints, transport))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crewbrief import schemas
 from crewbrief.functions import names
 from crewbrief.functions.outcomes import is_live
-from crewbrief.operators import graphs, logins, merge, scope
+from crewbrief.operators import graphs, logins, lookups, merge, scope
 from crewbrief.plans import master_data
 from crewbrief.queries.defaults import open_store
 from crewbrief.reports import feeds
@@ -14,72 +14,87 @@ from crewbrief.schemas import Table
 from crewbrief.session import checkpoint
 from crewbrief.sources import snapshots
 from crewbrief.sources.database import Database
-from crewbrief.sources.folder import TableFolder
 from crewbrief.sources.snapshots import Form
+from crewbrief.sources.store import Store
 
 
-def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.decode_pages(TableFolder(spark, data_dir).read(schemas.MASTER_FEED))
+def _decoded(store: Store) -> DataFrame:
+    return snapshots.decode_pages(store.read(schemas.MASTER_FEED))
 
 
-def _rows(spark: SparkSession, data_dir: str, form: Form) -> DataFrame:
-    return snapshots.read_form(TableFolder(spark, data_dir).read(schemas.MASTER_FEED), form)
+def _rows(store: Store, form: Form) -> DataFrame:
+    return snapshots.read_form(store.read(schemas.MASTER_FEED), form)
 
 
-def _staff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir).read(schemas.STAFF)
+def _staff(store: Store) -> DataFrame:
+    return store.read(schemas.STAFF)
 
 
 def table_scan(
-    spark: SparkSession, data_dir: str, *, table: Table = schemas.STAFF, database: Database | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    table: Table = schemas.STAFF,
+    database: Database | None = None,
 ) -> DataFrame:
     """A stored table under its declared schema, from the folder or, if one is given, from a database."""
-    rows = database.read(spark, table.name, table) if database else TableFolder(spark, data_dir).read(table)
+    rows = database.read(spark, table.name, table) if database else open_store(spark, data_dir, state_dir).read(table)
     return rows.select(*table.data_columns)
 
 
-def form_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_decode(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every snapshot row with its form's fields as text, valid or not."""
-    return _decoded(spark, data_dir).where(F.col("pos").isNotNull()).select("seq", "pos", "form_id", "field_values")
+    store = open_store(spark, data_dir, state_dir)
+    return _decoded(store).where(F.col("pos").isNotNull()).select("seq", "pos", "form_id", "field_values")
 
 
-def form_project(spark: SparkSession, data_dir: str, *, form: Form = snapshots.STAFF) -> DataFrame:
-    """The valid rows of one form under its table's column names and types."""
-    return _rows(spark, data_dir, form)
+def form_project(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The valid rows of all six forms under their tables' column names and types, null where a form has none."""
+    store = open_store(spark, data_dir, state_dir)
+    return snapshots.typed_rows(_decoded(store)).drop("row_key")
 
 
 def reject_rows(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Quarantine and list the snapshot rows whose text doesn't fit the column types."""
-    invalid = checkpoint(_decoded(spark, data_dir).where(F.col("bad_field").isNotNull()))
-    with open_store(spark, data_dir, state_dir).transaction() as changes:
+    store = open_store(spark, data_dir, state_dir)
+    invalid = checkpoint(_decoded(store).where(F.col("bad_field").isNotNull()))
+    with store.transaction() as changes:
         changes.insert(schemas.QUARANTINE, snapshots.refused_pages_and_rows(invalid))
     return snapshots.rejected_rows(invalid).drop("fetched_at")
 
 
-def last_per_key(spark: SparkSession, data_dir: str, *, form: Form = snapshots.STAFF) -> DataFrame:
-    """The row that counts for each key of each snapshot: the last valid one to arrive."""
-    return merge.applied_rows(_rows(spark, data_dir, form), form)
+def last_per_key(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The row that counts for each key of each snapshot of every form: the last valid one to arrive."""
+    store = open_store(spark, data_dir, state_dir)
+    rows = snapshots.typed_rows(_decoded(store))
+    return lookups.last_per_key(rows, ["table_name", "row_key", "fetched_at"]).select(*rows.columns).drop("row_key")
 
 
-def tombstone_flag(spark: SparkSession, data_dir: str, *, form: Form = snapshots.STAFF) -> DataFrame:
-    """Every valid snapshot row's key, with the deletion time that applying it would store."""
-    deleted = merge.tombstone(F.col("fetched_at")).alias("deleted")
-    return _rows(spark, data_dir, form).select("seq", "pos", *form.table.keys, deleted)
+def tombstone_flag(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every valid row of the four forms that can delete: its key, and the deletion time that it would store."""
+    store = open_store(spark, data_dir, state_dir)
+    deleting = tuple(form for form in snapshots.FORMS if form.soft_delete)
+    rows = snapshots.typed_rows(_decoded(store), deleting)
+    return rows.select("table_name", "seq", "pos", "row_key", merge.tombstone(F.col("fetched_at")).alias("deleted"))
 
 
-def snapshot_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_duplicates(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The keys that a snapshot sends more than once, whether the copies conflict, and which wins."""
-    return feeds.snapshot_duplicates(_decoded(spark, data_dir))
+    store = open_store(spark, data_dir, state_dir)
+    return feeds.snapshot_duplicates(_decoded(store))
 
 
-def change_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_classify(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """A dry run of the staff sync: the net change that the waiting snapshots make to each member."""
-    return merge.classify_changes(_staff(spark, data_dir), _rows(spark, data_dir, snapshots.STAFF), snapshots.STAFF)
+    store = open_store(spark, data_dir, state_dir)
+    return merge.classify_changes(_staff(store), _rows(store, snapshots.STAFF), snapshots.STAFF)
 
 
-def staff_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def staff_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each staff member's versions over the snapshots, to tell their crew, post and name on any day."""
-    steps = merge.replay(_staff(spark, data_dir), _rows(spark, data_dir, snapshots.STAFF), snapshots.STAFF)
+    store = open_store(spark, data_dir, state_dir)
+    steps = merge.replay(_staff(store), _rows(store, snapshots.STAFF), snapshots.STAFF)
     return merge.history(steps, snapshots.STAFF)
 
 
@@ -127,28 +142,28 @@ def sync_master_data(spark: SparkSession, data_dir: str, state_dir: str | None =
     return master_data.run_summary(store)
 
 
-def sync_summary(spark: SparkSession, data_dir: str, *, form: Form = snapshots.STAFF) -> DataFrame:
-    """How many keys each waiting snapshot of one form would insert, update and leave alone. Writes nothing."""
-    stored = open_store(spark, data_dir, None).read(form.table)
-    return merge.count_actions(merge.replay(stored, _rows(spark, data_dir, form), form), [])
+def sync_summary(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per table, what syncing the feed would insert, update, leave alone and reject, of how many rows. A dry run."""
+    return master_data.preview_sync(open_store(spark, data_dir, state_dir))
 
 
-def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+def hierarchy_closure(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every pair of an enterprise and one below it, with the length of the shortest way down."""
-    return graphs.closure(_rows(spark, data_dir, snapshots.EDGES).select(*schemas.EDGES.keys))
+    store = open_store(spark, data_dir, state_dir)
+    return graphs.closure(_rows(store, snapshots.EDGES).select(*schemas.EDGES.keys))
 
 
-def enterprise_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def enterprise_scope(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The enterprises that the sync is declared to cover, by kind and group."""
-    covered = scope.enterprises_in_scope(TableFolder(spark, data_dir).read(schemas.ENTERPRISES))
+    covered = scope.enterprises_in_scope(open_store(spark, data_dir, state_dir).read(schemas.ENTERPRISES))
     return covered.select("pred_id", "dor_kod", "vd_id", "gr_id", "name")
 
 
-def scoped_children(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoped_children(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The crews and staff of the enterprises that the sync is declared to cover."""
-    tables = TableFolder(spark, data_dir)
+    store = open_store(spark, data_dir, state_dir)
     crews, staff = (
-        tables.read(table).select(
+        store.read(table).select(
             F.lit(kind).alias("kind"),
             "pred_id",
             F.col(table.keys[-1]).alias("child_id"),
@@ -157,23 +172,26 @@ def scoped_children(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for kind, table in (("crew", schemas.CREWS), ("staff", schemas.STAFF))
     )
-    return scope.children_in_scope(crews.unionByName(staff), tables.read(schemas.ENTERPRISES)).select(*crews.columns)
+    return scope.children_in_scope(crews.unionByName(staff), store.read(schemas.ENTERPRISES)).select(*crews.columns)
 
 
-def transliterate(spark: SparkSession, data_dir: str) -> DataFrame:
+def transliterate(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each staff member's three names in Latin letters."""
+    store = open_store(spark, data_dir, state_dir)
     latin = (names.transliterate(F.col(part)).alias(f"{part}_latin") for part in ("name", "first_name", "last_name"))
-    return _staff(spark, data_dir).select(*schemas.STAFF.keys, *latin)
+    return _staff(store).select(*schemas.STAFF.keys, *latin)
 
 
-def login_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_base(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each member's login beside the base that their present name gives, to find logins from former names."""
-    based = _staff(spark, data_dir).select(*schemas.STAFF.keys, "login", names.login_base().alias("login_base"))
+    store = open_store(spark, data_dir, state_dir)
+    based = _staff(store).select(*schemas.STAFF.keys, "login", names.login_base().alias("login_base"))
     return based.withColumn("fits_name", logins.fits_base())
 
 
-def unique_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_logins(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The first free login for every stored member who has none, longest-serving first."""
-    staff, order = _staff(spark, data_dir), ["added", *schemas.STAFF.keys]
+    store = open_store(spark, data_dir, state_dir)
+    staff, order = _staff(store), ["added", *schemas.STAFF.keys]
     applicants = staff.where(F.col("login").isNull()).select(*order, names.login_base().alias("login_base"))
     return logins.unique_logins(applicants, staff, order).select(*schemas.STAFF.keys, "login_base", "login")

@@ -1,5 +1,7 @@
 """The master-data queries in DuckDB SQL."""
 
+from collections.abc import Callable
+
 from crewbrief.functions.names import LATIN
 from crewbrief.queries.payloads_sql import SNAPSHOT_ROWS, valid_rows
 from crewbrief.sources.snapshots import CREWS, EDGES, ENTERPRISES, FORMS, POSITIONS, ROADS, STAFF, Form
@@ -66,6 +68,18 @@ def _duplicates(form: Form) -> str:
     FROM ({valid_rows(form)}) GROUP BY fetched_at, row_key HAVING copies > 1"""
 
 
+def _of_all_forms(rows_of: Callable[[Form], str]) -> str:
+    named = (f"SELECT '{form.table.name}' AS table_name, * FROM ({rows_of(form)})" for form in FORMS)
+    return f"WITH {SNAPSHOT_ROWS} SELECT * EXCLUDE (is_deleted), is_deleted FROM ({' UNION ALL BY NAME '.join(named)})"
+
+
+def _tombstones(form: Form) -> str:
+    return f"""
+    SELECT '{form.table.name}' AS table_name, seq, pos, concat_ws(':', {", ".join(form.table.keys)}) AS row_key,
+           CASE WHEN is_deleted THEN fetched_at END AS deleted
+    FROM ({valid_rows(form)})"""
+
+
 def _latin(text: str) -> str:
     for letter, latin in LATIN.items():
         text = f"replace({text}, '{letter}', '{latin}')"
@@ -82,10 +96,9 @@ SELECT seq, pos, form_id, names[bad_field] AS field_name, field_values[bad_field
        CASE field_value WHEN '' THEN 'empty' ELSE 'not_integer' END AS reason
 FROM snapshot_rows WHERE bad_field IS NOT NULL"""
 
-TYPED_STAFF_ROWS = f"WITH {SNAPSHOT_ROWS} {valid_rows(STAFF)}"
-LAST_STAFF_ROWS = f"WITH {SNAPSHOT_ROWS} {_last_rows(STAFF)}"
-STAFF_TOMBSTONES = f"""
-SELECT seq, pos, pred_id, sotr_id, CASE WHEN is_deleted THEN fetched_at END AS deleted FROM ({TYPED_STAFF_ROWS})"""
+TYPED_ROWS = _of_all_forms(valid_rows)
+LAST_ROWS = _of_all_forms(_last_rows)
+TOMBSTONES = f"WITH {SNAPSHOT_ROWS} {' UNION ALL '.join(_tombstones(form) for form in FORMS if form.soft_delete)}"
 
 DUPLICATE_KEYS = f"WITH {SNAPSHOT_ROWS} {' UNION ALL '.join(map(_duplicates, FORMS))}"
 
@@ -127,7 +140,9 @@ WITH {SNAPSHOT_ROWS}
 SELECT pred_v_id, pred_n_id, min(fetched_at) AS first_seen FROM ({valid_rows(EDGES)}) GROUP BY ALL"""
 
 SNAPSHOT_SUMMARY = f"WITH {SNAPSHOT_ROWS} {' UNION ALL '.join(map(_summary, FORMS))}"
-STAFF_ACTION_COUNTS = f"WITH {SNAPSHOT_ROWS} {_action_counts(STAFF)}"
+COUNTS_PER_TABLE = f"""
+SELECT table_name, sum(COLUMNS('inserted|updated|unchanged|rejected|total'))::BIGINT
+FROM ({SNAPSHOT_SUMMARY}) GROUP BY table_name"""
 
 HIERARCHY_PAIRS = f"""
 WITH RECURSIVE edges AS MATERIALIZED ({MERGED_EDGES}),

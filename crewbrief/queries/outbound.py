@@ -14,46 +14,54 @@ from crewbrief.plans import delivery, reconcile
 from crewbrief.queries.defaults import EXAMPLE_ENDPOINTS, RUN_TIME, open_run, open_store
 from crewbrief.session import checkpoint
 from crewbrief.sources import services, settings
-from crewbrief.sources.folder import TableFolder
 from crewbrief.sources.transport import Transport, call_service
 from crewbrief.sources.work_items import usable_items
 
 
-def _missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = TableFolder(spark, data_dir)
-    items = usable_items(tables.read(schemas.WORK_FEED), ["jpnum"])
-    return enrolment.missing_sessions(items, tables.read(schemas.JOB_TYPES), tables.read(schemas.BRIEFING_SESSIONS))
+def _missing_sessions(spark: SparkSession, data_dir: str, state_dir: str | None) -> DataFrame:
+    store = open_store(spark, data_dir, state_dir)
+    items = usable_items(store.read(schemas.WORK_FEED), ["jpnum"])
+    return enrolment.missing_sessions(items, store.read(schemas.JOB_TYPES), store.read(schemas.BRIEFING_SESSIONS))
 
 
 def _to_look_up(persons: DataFrame) -> DataFrame:
     return persons.where(F.col("sdo_person_id").isNull() & (F.col("tpperson") != "")).select("personal_id", "tpperson")
 
 
-def session_spec(spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME) -> DataFrame:
+def session_spec(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """The content, title, start and end of each briefing session that has yet to be created."""
-    return requests.session_specs(_missing_sessions(spark, data_dir), as_of).drop("name")
+    return requests.session_specs(_missing_sessions(spark, data_dir, state_dir), as_of).drop("name")
 
 
 def session_requests(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME, endpoints: Endpoints = EXAMPLE_ENDPOINTS
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    as_of: datetime = RUN_TIME,
+    endpoints: Endpoints = EXAMPLE_ENDPOINTS,
 ) -> DataFrame:
     """The signed requests that create the missing briefing sessions."""
-    signed = requests.create_session_requests(_missing_sessions(spark, data_dir), endpoints, as_of)
+    signed = requests.create_session_requests(_missing_sessions(spark, data_dir, state_dir), endpoints, as_of)
     return signed.select("jp_id", "work_date", "title", "sign", "url")
 
 
-def sign_requests(spark: SparkSession, data_dir: str, *, endpoints: Endpoints = EXAMPLE_ENDPOINTS) -> DataFrame:
+def sign_requests(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, endpoints: Endpoints = EXAMPLE_ENDPOINTS
+) -> DataFrame:
     """Each distinct signed request that the stored state calls for, other than creating sessions."""
-    tables = TableFolder(spark, data_dir)
-    persons, unenrolled = tables.read(schemas.PERSONS), tables.read(schemas.ASSIGNMENTS).where(~is_enrolled())
-    sessions = enrolment.stored_sessions(tables.read(schemas.BRIEFING_SESSIONS))
+    store = open_store(spark, data_dir, state_dir)
+    persons, unenrolled = store.read(schemas.PERSONS), store.read(schemas.ASSIGNMENTS).where(~is_enrolled())
+    sessions = enrolment.stored_sessions(store.read(schemas.BRIEFING_SESSIONS))
     linked = persons.select("personal_id", "sdo_person_id").dropna()
     enrollable = lookup(lookup(unenrolled, sessions, enrolment.SESSION_KEY, "inner"), linked, ["personal_id"], "inner")
     wanted = {
         "find_person": (requests.find_person_requests, _to_look_up(persons).select("tpperson")),
         "add_to_group": (requests.add_to_group_requests, sessions.select("sdo_measure_id")),
         "enrol": (requests.enrol_requests, enrollable.select(*enrolment.ENROLMENT_KEY)),
-        "get_result": (requests.get_result_requests, reconcile.open_assignments(tables).select("sdo_mmember_id")),
+        "get_result": (requests.get_result_requests, reconcile.open_assignments(store).select("sdo_mmember_id")),
     }
     return union_all(
         build(subjects.distinct(), endpoints).select(F.lit(kind).alias("kind"), "method", "url", "sign")
@@ -82,8 +90,9 @@ def service_lookup(
         return services.recorded_answers(numbers, store.read(schemas.SERVICE_REPLIES).where(F.col("kind") == "person"))
 
     people = _to_look_up(store.read(schemas.PERSONS))
-    services.land_replies(store, schemas.PERSON_LOOKUPS, people.select("tpperson"), ["tpperson"], call)
-    answered = lookup(people, store.read(schemas.PERSON_LOOKUPS), ["tpperson"])
+    numbers, table = people.select("tpperson"), schemas.PERSON_LOOKUPS
+    services.land_replies(store, table, numbers, table.keys, call, endpoints.calls_per_commit, store.read(table))
+    answered = lookup(people, store.read(table), table.keys)
     return answered.select("personal_id", "tpperson", "body", "error")
 
 
@@ -93,7 +102,7 @@ def journal_append(
     """Journal the first statuses that are missing and the outcomes due to be reported; return the journal."""
     store = open_store(spark, data_dir, state_dir)
     stored = store.read(schemas.STATUS_JOURNAL)
-    outcomes = transitions.reported_outcomes(reconcile.decisions(store, as_of))
+    outcomes = checkpoint(transitions.reported_outcomes(reconcile.decisions(store, as_of)))
     statuses = journal.first_statuses(store.read(schemas.ASSIGNMENTS)).unionByName(outcomes)
     entries = checkpoint(journal.journal_entries(stored, statuses, as_of))
     with store.transaction() as changes:
@@ -119,11 +128,11 @@ def status_outbox(
     return run.store.read(schemas.OUTBOX)
 
 
-def delivery_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_stamp(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The unsent journal rows for which a receipt has been landed, with its time. Writes nothing."""
-    tables = TableFolder(spark, data_dir)
-    receipts = services.RecordedServices(tables).receipts()
-    stamped = journal.stamp_deliveries(tables.read(schemas.STATUS_JOURNAL), receipts)
+    store = open_store(spark, data_dir, state_dir)
+    unsent = store.read(schemas.STATUS_JOURNAL).where(journal.is_unsent())
+    stamped = delivery.stamp_by_later_receipts(services.RecordedServices(store), unsent)
     return stamped.where(F.col("state") == "sent_now").drop("state")
 
 

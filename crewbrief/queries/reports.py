@@ -21,58 +21,57 @@ from crewbrief.schemas import (
     Table,
 )
 from crewbrief.sources import replies, work_items
-from crewbrief.sources.folder import TableFolder
 
 
-def _read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    return list(map(TableFolder(spark, data_dir).read, tables))
+def _read(spark: SparkSession, data_dir: str, state_dir: str | None, *tables: Table) -> list[DataFrame]:
+    return list(map(open_store(spark, data_dir, state_dir).read, tables))
 
 
-def briefing_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+def briefing_compliance(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily briefing outcomes per enterprise, with totals per road and for the network."""
-    return briefings.compliance(*_read(spark, data_dir, ASSIGNMENTS, PERSONS, ENTERPRISES))
+    return briefings.compliance(*_read(spark, data_dir, state_dir, ASSIGNMENTS, PERSONS, ENTERPRISES))
 
 
-def crew_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+def crew_clearance(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """For each crew and day, whether everyone has passed every briefing that their work requires."""
-    return briefings.crew_clearance(*_read(spark, data_dir, ASSIGNMENTS, PERSONS, JOB_TYPES))
+    return briefings.crew_clearance(*_read(spark, data_dir, state_dir, ASSIGNMENTS, PERSONS, JOB_TYPES))
 
 
-def content_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_gaps(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The job codes worked on without briefing content, ranked to show which to write first."""
-    feed, job_types = _read(spark, data_dir, WORK_FEED, JOB_TYPES)
+    feed, job_types = _read(spark, data_dir, state_dir, WORK_FEED, JOB_TYPES)
     return briefings.content_gaps(work_items.usable_items(feed, ["jpnum", "personid"]), job_types)
 
 
-def repeat_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_failures(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """People who failed on three or more briefing days in a row and need retraining."""
-    return briefings.repeat_failures(*_read(spark, data_dir, ASSIGNMENTS))
+    return briefings.repeat_failures(*_read(spark, data_dir, state_dir, ASSIGNMENTS))
 
 
-def retake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def retake_summary(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each enrolment's attempts, rebuilt from the repeated result polls."""
-    return briefings.retakes(replies.results(*_read(spark, data_dir, SERVICE_REPLIES)))
+    return briefings.retakes(replies.results(*_read(spark, data_dir, state_dir, SERVICE_REPLIES)))
 
 
-def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def hierarchy_rollup(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Staff and briefing outcomes of each enterprise together with everything below it."""
-    enterprises, *counted = _read(spark, data_dir, ENTERPRISES, STAFF, PERSONS, ASSIGNMENTS)
-    return briefings.hierarchy_rollup(enterprises, hierarchy_closure(spark, data_dir), *counted)
+    enterprises, *counted = _read(spark, data_dir, state_dir, ENTERPRISES, STAFF, PERSONS, ASSIGNMENTS)
+    return briefings.hierarchy_rollup(enterprises, hierarchy_closure(spark, data_dir, state_dir), *counted)
 
 
-def approx_people_briefed(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_people_briefed(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """About how many different people passed a briefing on each road, per day and trailing week."""
-    return briefings.people_briefed(*_read(spark, data_dir, ASSIGNMENTS, PERSONS, ENTERPRISES))
+    return briefings.people_briefed(*_read(spark, data_dir, state_dir, ASSIGNMENTS, PERSONS, ENTERPRISES))
 
 
-def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_duration_quantiles(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Typical and extreme briefing durations per job type, by which to set the time limit."""
-    return briefings.duration_quantiles(*_read(spark, data_dir, ASSIGNMENTS))
+    return briefings.duration_quantiles(*_read(spark, data_dir, state_dir, ASSIGNMENTS))
 
 
-def briefing_difficulty_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def briefing_difficulty_model(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each job type's pass probability for a person of average ability."""
-    return difficulty.fit_difficulty(*_read(spark, data_dir, ASSIGNMENTS))
+    return difficulty.fit_difficulty(*_read(spark, data_dir, state_dir, ASSIGNMENTS))
 
 
 def failure_risk_model(
@@ -82,22 +81,22 @@ def failure_risk_model(
     return failure_risk.train_and_score(open_store(spark, data_dir, state_dir), first_scored_day)
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The missing or deleted enterprises, crews, people and job types that stored rows point at."""
-    tables = _read(spark, data_dir, ENTERPRISES, CREWS, STAFF, PERSONS, JOB_TYPES, ASSIGNMENTS)
+    tables = _read(spark, data_dir, state_dir, ENTERPRISES, CREWS, STAFF, PERSONS, JOB_TYPES, ASSIGNMENTS)
     return consistency.orphan_references(*tables)
 
 
-def assignments_to_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignments_to_leavers(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Briefings assigned to people who had left before the work date."""
-    return consistency.assignments_to_leavers(*_read(spark, data_dir, ASSIGNMENTS, PERSONS, STAFF))
+    return consistency.assignments_to_leavers(*_read(spark, data_dir, state_dir, ASSIGNMENTS, PERSONS, STAFF))
 
 
-def assignment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignment_drift(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Assignments whose work item was since withdrawn or changed, which intake never notices."""
-    return consistency.assignment_drift(*_read(spark, data_dir, ASSIGNMENTS, WORK_FEED, PERSONS, JOB_TYPES))
+    return consistency.assignment_drift(*_read(spark, data_dir, state_dir, ASSIGNMENTS, WORK_FEED, PERSONS, JOB_TYPES))
 
 
-def journal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_audit(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Where assignments and their status journal disagree."""
-    return consistency.journal_audit(*_read(spark, data_dir, ASSIGNMENTS, STATUS_JOURNAL))
+    return consistency.journal_audit(*_read(spark, data_dir, state_dir, ASSIGNMENTS, STATUS_JOURNAL))

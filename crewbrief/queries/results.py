@@ -14,63 +14,74 @@ from crewbrief.plans.run import Run
 from crewbrief.queries.defaults import EXAMPLE_ENDPOINTS, RUN_TIME, open_store
 from crewbrief.session import checkpoint
 from crewbrief.sources import replies
-from crewbrief.sources.folder import TableFolder
 from crewbrief.sources.store import partition_value
 
 
-def attach_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_results(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each open assignment with all values of its enrolment's current result, if it has one."""
     values = ("status", "points", "percentage", "duration", "started", "ended")
-    attached = reconcile.open_with_results(TableFolder(spark, data_dir))
+    attached = reconcile.open_with_results(open_store(spark, data_dir, state_dir))
     return attached.select("jp_instructions_id", "sdo_mmember_id", "reply_state", *values)
 
 
 def pending_assignments(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME, rules: GradingRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    as_of: datetime = RUN_TIME,
+    rules: GradingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The open assignments with their current result and whether their time has run out."""
-    return transitions.with_expiry(reconcile.open_with_results(TableFolder(spark, data_dir)), as_of, rules).select(
-        "jp_instructions_id",
-        "sdo_mmember_id",
-        "work_date",
-        "sdo_content_designer",
-        "reply_state",
-        "status",
-        "percentage",
-        "elapsed_seconds",
-        "expired",
-    )
+    return reconcile.pending_assignments(open_store(spark, data_dir, state_dir), as_of, rules)
 
 
 def expiry(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME, rules: GradingRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    as_of: datetime = RUN_TIME,
+    rules: GradingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The open assignments whose time has run out, and whether the ``day`` or the ``time_limit`` ended it."""
     cause = F.when(F.col("work_date") < as_of.date(), "day").otherwise("time_limit")
-    expired = pending_assignments(spark, data_dir, as_of=as_of, rules=rules).where("expired")
+    expired = pending_assignments(spark, data_dir, state_dir, as_of=as_of, rules=rules).where("expired")
     return expired.select("jp_instructions_id", "work_date", "elapsed_seconds", cause.alias("cause"))
 
 
-def grade(spark: SparkSession, data_dir: str, *, rules: GradingRules = DEFAULT_RULES) -> DataFrame:
+def grade(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, rules: GradingRules = DEFAULT_RULES
+) -> DataFrame:
     """Every reported pass graded by its content designer's pass mark, beside what is stored."""
-    tables = TableFolder(spark, data_dir)
-    results = replies.results(tables.read(schemas.SERVICE_REPLIES))
-    return transitions.regrade(tables.read(schemas.ASSIGNMENTS), tables.read(schemas.JOB_TYPES), results, rules)
+    store = open_store(spark, data_dir, state_dir)
+    results = replies.results(store.read(schemas.SERVICE_REPLIES))
+    return transitions.regrade(store.read(schemas.ASSIGNMENTS), store.read(schemas.JOB_TYPES), results, rules)
 
 
 def status_transition(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME, rules: GradingRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    as_of: datetime = RUN_TIME,
+    rules: GradingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each open assignment's next status, the rule behind it, and whether it is stored and reported."""
-    decided = reconcile.decisions(TableFolder(spark, data_dir), as_of, rules)
+    decided = reconcile.decisions(open_store(spark, data_dir, state_dir), as_of, rules)
     return decided.select("jp_instructions_id", "old_status", "rule_no", "new_status", "closes", "reports")
 
 
 def apply_results(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME, rules: GradingRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    as_of: datetime = RUN_TIME,
+    rules: GradingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """A dry run of reconciliation: only the assignments that it changes, as they would be stored."""
-    return transitions.apply_decisions(reconcile.decisions(TableFolder(spark, data_dir), as_of, rules), as_of)
+    return transitions.apply_decisions(reconcile.decisions(open_store(spark, data_dir, state_dir), as_of, rules), as_of)
 
 
 def reconcile_results(

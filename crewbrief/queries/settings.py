@@ -10,7 +10,6 @@ from crewbrief.operators.settings_changes import section_changes, section_states
 from crewbrief.queries.defaults import open_store
 from crewbrief.session import checkpoint
 from crewbrief.sources import settings
-from crewbrief.sources.folder import TableFolder
 
 SETTINGS_PATHS = (
     "master/enabled",
@@ -25,37 +24,41 @@ SETTINGS_PATHS = (
 )
 
 
-def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return settings.parse_versions(TableFolder(spark, data_dir).read(schemas.SETTINGS_DOCS))
-
-
 def settings_scan(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each document's newest readable version. Every unreadable one is logged with its reason."""
-    versions = checkpoint(_versions(spark, data_dir).drop("nodes"))
-    with open_store(spark, data_dir, state_dir).transaction() as changes:
+    store = open_store(spark, data_dir, state_dir)
+    versions = checkpoint(settings.parse_versions(store.read(schemas.SETTINGS_DOCS), addresses=()))
+    with store.transaction() as changes:
         changes.insert(schemas.LOG, log_events.unreadable_settings(versions))
     return settings.document_status(versions)
 
 
-def xml_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def xml_flatten(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every element of every readable version, as a row with its position, path and value."""
-    return settings.flatten(_versions(spark, data_dir)).select("seq", "docform_id", "ordinals", "path", "value")
+    store = open_store(spark, data_dir, state_dir)
+    versions = settings.parse_versions(store.read(schemas.SETTINGS_DOCS), addresses=(), with_paths=True)
+    return settings.flatten(versions).select("seq", "docform_id", "ordinals", "path", "value")
 
 
-def xml_lookup(spark: SparkSession, data_dir: str, *, paths: Sequence[str] = SETTINGS_PATHS) -> DataFrame:
+def xml_lookup(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, paths: Sequence[str] = SETTINGS_PATHS
+) -> DataFrame:
     """What every readable version holds at each of the slash ``paths``."""
-    return settings.look_up_paths(_versions(spark, data_dir), paths)
+    store = open_store(spark, data_dir, state_dir)
+    return settings.look_up_paths(settings.parse_versions(store.read(schemas.SETTINGS_DOCS), paths), paths)
 
 
-def active_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_groups(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The road groups and roads that each site's settings want polled."""
-    return settings.active_groups(_versions(spark, data_dir))
+    store = open_store(spark, data_dir, state_dir)
+    return settings.active_groups(settings.parse_versions(store.read(schemas.SETTINGS_DOCS)))
 
 
 def settings_changes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each version that changes a job's section. Switches and unreadable versions are logged."""
-    states = checkpoint(section_states(_versions(spark, data_dir)))
+    store = open_store(spark, data_dir, state_dir)
+    states = checkpoint(section_states(settings.parse_versions(store.read(schemas.SETTINGS_DOCS))))
     found = checkpoint(section_changes(states))
-    with open_store(spark, data_dir, state_dir).transaction() as changes:
+    with store.transaction() as changes:
         changes.insert(schemas.LOG, log_events.switches(found).unionByName(log_events.unreadable_settings(states)))
     return found.drop("fetched_at")

@@ -8,15 +8,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crewbrief import schemas
+from crewbrief.config import Endpoints
 from crewbrief.functions.outcomes import is_live
 from crewbrief.operators.lookups import lookup
-from crewbrief.queries.defaults import RUN_TIME, open_run, open_store
+from crewbrief.queries.defaults import EXAMPLE_ENDPOINTS, RUN_TIME, open_run, open_store
 from crewbrief.queries.intake import created_assignments
 from crewbrief.sources import snapshots
-from crewbrief.streaming import deliveries, outcomes
+from crewbrief.sources.transport import Transport
+from crewbrief.streaming import deliveries, lifecycle, outcomes
 from crewbrief.streaming.feed_health import start_feed_health
 from crewbrief.streaming.intake import start_intake
 from crewbrief.streaming.master_data import start_merge
+from crewbrief.streaming.sink import await_all
 
 
 def stream_merge(
@@ -85,5 +88,24 @@ def stream_delivery_match(
     journal = store.inputs.stream(schemas.STATUS_JOURNAL, files_per_batch)
     replies = store.inputs.stream(schemas.SERVICE_REPLIES, files_per_batch)
     deliveries.start_delivery_match(store, journal, replies, lambda: as_of).awaitTermination()
-    deliveries.settle_deliveries(store, as_of)
+    deliveries.flag_overdue(store, as_of)
     return deliveries.delivery_states(store)
+
+
+def stream_lifecycle(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    as_of: datetime = RUN_TIME,
+    endpoints: Endpoints = EXAMPLE_ENDPOINTS,
+    transport: Transport | None = None,
+    send: bool = True,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Create, close and report assignments as both feeds arrive, and return what became of each status message."""
+    run = open_run(spark, data_dir, state_dir, as_of, endpoints, transport)
+    feeds = (run.store.inputs.stream(feed, files_per_batch) for feed in (schemas.WORK_FEED, schemas.SERVICE_REPLIES))
+    await_all(lifecycle.start_lifecycle(run, *feeds, lambda: as_of, send=send))
+    lifecycle.settle_lifecycle(run, send)
+    return lifecycle.message_states(run, send)

@@ -35,6 +35,37 @@ def _totals(*names: str) -> list[Column]:
     return [F.zeroifnull(F.sum(name)).alias(name) for name in names]
 
 
+def register(
+    assignments: DataFrame,
+    persons: DataFrame,
+    job_types: DataFrame,
+    crews: DataFrame,
+    enterprises: DataFrame,
+    roads: DataFrame,
+) -> DataFrame:
+    """Who was briefed for what: every assignment with its names and ``outcome``. What can't be found stays null."""
+    references = [
+        (persons.select("personal_id", "fio", "pred_id", "podr_id"), ["personal_id"]),
+        (crews.selectExpr("pred_id", "podr_id", "name AS crew_name"), ["pred_id", "podr_id"]),
+        (enterprises.selectExpr("pred_id", "dor_kod", "name AS enterprise_name"), ["pred_id"]),
+        (roads.selectExpr("dor_kod", "name AS road_name"), ["dor_kod"]),
+        (job_types.selectExpr("jp_id", "jpnum", "name AS job_name", "sdo_content_id"), ["jp_id"]),
+    ]
+    for table, keys in references:
+        assignments = lookup(assignments, table, keys)
+    outcome = (
+        F.when(has_passed(), "passed")
+        .when(is_closed(), "failed")
+        .when(is_enrolled(), "waiting")
+        .when(has_content(), "not_enrolled")
+        .otherwise("no_content")
+    )
+    return assignments.withColumn("outcome", outcome).select(
+        *("jp_instructions_id", "work_date", "personal_id", "fio", "pred_id", "podr_id", "crew_name"),
+        *("enterprise_name", "road_name", "jpnum", "job_name", "outcome", "sdo_evaluation", "sdo_time_end"),
+    )
+
+
 def compliance(assignments: DataFrame, persons: DataFrame, enterprises: DataFrame) -> DataFrame:
     """Daily outcomes at the ``level`` of each enterprise, each road and the whole network."""
     counts = ("n_assignments", "n_passed", "n_failed", "n_waiting", "n_unbriefed")

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 class Table:
     """A table's name, its flat columns as DDL, and the columns that identify a row.
 
-    A table that grows by the day is stored in one folder per value of the date ``partition_by``. That
-    is a column of the table, or else the day of the time ``partition_source``.
+    A large table is stored in one folder per value of ``partition_by``, so that a change rewrites
+    only the folders it touches. That is a column of the table, or else the name of the SQL
+    expression ``partition_source``: a day for tables that grow by the day, else a bucket of keys.
     """
 
     name: str
@@ -45,7 +46,7 @@ class Table:
     def with_partition(self, rows: DataFrame) -> DataFrame:
         if self.partition_source is None:
             return rows
-        return rows.selectExpr("*", f"CAST({self.partition_source} AS date) AS {self.partition_by}")
+        return rows.selectExpr("*", f"{self.partition_source} AS {self.partition_by}")
 
     def empty(self, spark: SparkSession) -> DataFrame:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
@@ -58,17 +59,29 @@ _SOURCE = "source_at timestamp_ntz, source_seq bigint, source_pos int"
 _AUDIT = "deleted timestamp_ntz, added timestamp_ntz, modified timestamp_ntz"
 _ARRIVAL = "seq bigint, fetched_at timestamp_ntz"
 _REPLY = "body string, error string"
+_BY_FETCH_DAY = {"partition_by": "fetched_on", "partition_source": "date(fetched_at)"}
+_BY_STATUS_DAY = {"partition_by": "set_on", "partition_source": "date(date_set)"}
+# Part of a state folder's layout: change it only for a new one.
+KEY_BUCKETS = 16
+
+
+def _by_bucket(keys: str) -> dict[str, str]:
+    return {"partition_by": "bucket", "partition_source": f"pmod(xxhash64({keys}), {KEY_BUCKETS})"}
+
 
 # Feeds: raw replies of the outside services, and versions of the settings. seq is arrival order.
 
 MASTER_FEED = Table("master_feed", f"{_ARRIVAL}, form_id int, {_REPLY}", ("seq",))
-WORK_FEED = Table("work_feed", f"{_ARRIVAL}, pred_id bigint, podr_id bigint, work_date date, {_REPLY}", ("seq",))
+WORK_FEED = Table(
+    "work_feed", f"{_ARRIVAL}, pred_id bigint, podr_id bigint, work_date date, {_REPLY}", ("seq",), **_BY_FETCH_DAY
+)
 SERVICE_REPLIES = Table(
     "service_replies",
     f"""{_ARRIVAL}, kind string, tpperson string, jp_id bigint, work_date date, sdo_measure_id bigint,
     sdo_person_id bigint, sdo_mmember_id bigint, jp_instructions_id bigint, sent_status int,
     sent_result string, {_REPLY}""",
     ("seq",),
+    **_BY_FETCH_DAY,
 )
 SETTINGS_DOCS = Table("settings_docs", f"{_ARRIVAL}, docform_id bigint, shablon binary", ("seq",))
 
@@ -94,6 +107,7 @@ STAFF = Table(
     f"""pred_id bigint, sotr_id bigint, podr_id bigint, dol_id bigint, name string, first_name string,
     last_name string, personid string, login string, tpperson string, email string, {_AUDIT}, {_SOURCE}""",
     ("pred_id", "sotr_id"),
+    **_by_bucket("pred_id, sotr_id"),
 )
 EDGES = Table(
     "edges", f"pred_v_id bigint, pred_n_id bigint, first_seen timestamp_ntz, {_SOURCE}", ("pred_v_id", "pred_n_id")
@@ -106,6 +120,7 @@ PERSONS = Table(
     """personal_id bigint, pred_id bigint, podr_id bigint, fio string, person_id string, tpperson string,
     sdo_person_id bigint""",
     ("personal_id",),
+    **_by_bucket("personal_id"),
 )
 JOB_TYPES = Table(
     "job_types",
@@ -130,8 +145,7 @@ STATUS_JOURNAL = Table(
     """jp_instructions_id bigint, status int, date_set timestamp_ntz, date_sent timestamp_ntz,
     status_index int, sdo_status_id int""",
     ("jp_instructions_id", "status_index"),
-    partition_by="set_on",
-    partition_source="date_set",
+    **_BY_STATUS_DAY,
 )
 COMPACT_JOURNAL = Table(
     "compact_journal",
@@ -176,7 +190,7 @@ SYNC_SUMMARY = Table(
     ("table_name", "fetched_at"),
 )
 
-# State and outputs of the streams.
+# What the streams write.
 
 FEED_HEALTH = Table(
     "feed_health",
@@ -184,11 +198,12 @@ FEED_HEALTH = Table(
     n_items bigint""",
     ("dor_kod", "hour_start"),
 )
-HELD_RESULTS = Table(
-    "held_results",
+RESULTS = Table(
+    "results",
     f"""{_ARRIVAL}, sdo_mmember_id bigint, status int, points int, percentage int, duration int,
     started timestamp_ntz, ended timestamp_ntz""",
     ("seq",),
+    **_BY_FETCH_DAY,
 )
 CLOSINGS = Table(
     "closings",
@@ -196,13 +211,13 @@ CLOSINGS = Table(
     ("jp_instructions_id",),
 )
 _DELIVERY = "jp_instructions_id bigint, status_index int, status int, result string, date_set timestamp_ntz"
-AWAITED_DELIVERIES = Table("awaited_deliveries", f"{_DELIVERY}, acknowledged_at timestamp_ntz", STATUS_JOURNAL.keys)
-ACKNOWLEDGED_DELIVERIES = Table("acknowledged_deliveries", AWAITED_DELIVERIES.ddl, STATUS_JOURNAL.keys)
-DELIVERY_RETRIES = Table("delivery_retries", _DELIVERY, STATUS_JOURNAL.keys)
-HELD_RECEIPTS = Table(
-    "held_receipts",
+DELIVERIES = Table("deliveries", f"{_DELIVERY}, acknowledged_at timestamp_ntz", STATUS_JOURNAL.keys, **_BY_STATUS_DAY)
+DELIVERY_RETRIES = Table("delivery_retries", _DELIVERY, STATUS_JOURNAL.keys, **_BY_STATUS_DAY)
+RECEIPTS = Table(
+    "receipts",
     "jp_instructions_id bigint, status int, result string, fetched_at timestamp_ntz",
     (*OUTBOX.keys, "fetched_at"),
+    **_BY_FETCH_DAY,
 )
 
 # Models.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from crewbrief.functions.parsing import json_string, to_id, to_integer, with_json, with_json_fields
 from crewbrief.functions.soap import with_soap_body
 from crewbrief.functions.times import parse_result_time
-from crewbrief.operators.lookups import RECENCY, first_per_key, last_per_key
+from crewbrief.operators.lookups import RECENCY, first_per_key, last_per_key, lookup
+from crewbrief.session import checkpoint
 
 # The error with which the learning service says that an enrolment has no result yet.
 NOT_FOUND = "HTTP 404"
@@ -144,13 +145,26 @@ def refused_results(replies: DataFrame) -> DataFrame:
     )
 
 
-def receipts(replies: DataFrame) -> DataFrame:
-    """The acknowledgements of status messages, by message key. The code inside one doesn't matter."""
-    message = ["jp_instructions_id", "sent_status", "sent_result"]
-    answered = _of_kind(replies, "status").dropna(subset=message)
-    return (
-        with_soap_body(answered, "SetJpiResponse: struct<code: string>")
-        .where(F.isnotnull("soap.SetJpiResponse"))
-        .select(*message, "fetched_at")
-        .withColumnsRenamed({"sent_status": "status", "sent_result": "result"})
+def _status_replies(replies: DataFrame) -> DataFrame:
+    """Each reply to a status message, by message key, and whether it is ``accepted``. Its code doesn't matter."""
+    answered = _of_kind(replies, "status").dropna(subset=["jp_instructions_id", "sent_status", "sent_result"])
+    return with_soap_body(answered, "SetJpiResponse: struct<code: string>").selectExpr(
+        "jp_instructions_id",
+        "sent_status AS status",
+        "sent_result AS result",
+        *RECENCY,
+        "soap.SetJpiResponse IS NOT NULL AS accepted",
     )
+
+
+def receipts(replies: DataFrame) -> DataFrame:
+    """The acknowledgements of status messages, by message key."""
+    return _status_replies(replies).where("accepted").drop("seq", "accepted")
+
+
+def refusals(replies: DataFrame) -> DataFrame:
+    """Per message with any reply: how many came before the first acknowledgement, or in all if there is none."""
+    message, attempts = ["jp_instructions_id", "status", "result"], checkpoint(_status_replies(replies))
+    first = attempts.where("accepted").groupBy(*message).agg(F.min("seq").alias("first_accepted"))
+    refused = F.isnull("first_accepted") | (F.col("seq") < F.col("first_accepted"))
+    return lookup(attempts, first, message).groupBy(*message).agg(F.count_if(refused).alias("refusals"))

@@ -7,7 +7,7 @@ recomputed plan nor a restarted job repeats a call that has been answered.
 
 import threading
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +17,12 @@ from crewbrief.config import Endpoints
 from crewbrief.functions.parsing import or_blank
 from crewbrief.functions.times import at
 from crewbrief.operators import requests
-from crewbrief.operators.keys import dense_keys
-from crewbrief.operators.lookups import first_per_key, unseen
+from crewbrief.operators.keys import next_key
+from crewbrief.operators.lookups import first_per_key, lookup, unseen
+from crewbrief.operators.ordering import number_rows
 from crewbrief.schemas import Table
+from crewbrief.session import stage
 from crewbrief.sources import replies
-from crewbrief.sources.folder import TableFolder
 from crewbrief.sources.snapshots import FORMS
 from crewbrief.sources.store import Store
 from crewbrief.sources.transport import Transport, call_service
@@ -29,17 +30,44 @@ from crewbrief.sources.transport import Transport, call_service
 Call = Callable[[DataFrame], DataFrame]
 
 
-def land_replies(store: Store, table: Table, asked: DataFrame, identity: Sequence[str], call: Call) -> None:
-    """``call`` once per distinct request that ``table`` holds no reply to, and commit the replies.
+def land_replies(
+    store: Store,
+    table: Table,
+    asked: DataFrame,
+    identity: Sequence[str],
+    call: Call,
+    per_commit: int,
+    landed: DataFrame,
+) -> None:
+    """``call`` once per distinct request that has no ``landed`` reply, and append the replies to ``table``.
 
-    ``identity`` names the columns that tell requests apart. In a feed, they are numbered in that
-    order behind the replies landed so far.
+    ``identity`` names the columns that tell requests apart. In that order they are made and
+    committed, ``per_commit`` at a time, and in a feed numbered behind the replies so far.
     """
-    fresh = unseen(asked.dropDuplicates(list(identity)), store.read(table).select(*identity).distinct(), identity)
-    if "seq" in table.columns:
-        fresh = dense_keys(fresh, store.read(table), "seq", identity)
-    with store.transaction() as changes:
-        changes.append(table, table.empty(store.spark).unionByName(call(fresh), allowMissingColumns=True))
+    fresh = unseen(asked.dropDuplicates(list(identity)), landed.select(*identity).distinct(), identity)
+    numbered = number_rows(fresh, identity, "turn")
+    n_calls = numbered.count()
+    if n_calls > per_commit:
+        numbered = stage(numbered)
+    if n_calls and "seq" in table.columns:
+        numbered = numbered.withColumn("seq", F.col("turn") + store.read(table).agg(next_key("seq")).first()[0])
+    for first in range(0, n_calls, per_commit):
+        answered = call(numbered.where(F.col("turn").between(first, first + per_commit - 1)).drop("turn"))
+        with store.transaction() as changes:
+            changes.append(table, table.empty(store.spark).unionByName(answered, allowMissingColumns=True))
+
+
+def land_in_feed(
+    store: Store, feed: Table, asked: DataFrame, identity: Sequence[str], call: Call, per_commit: int, as_of: datetime
+) -> None:
+    """:func:`land_replies` under the run time. Only that run's own replies spare a call."""
+    stamped = asked.withColumn("fetched_at", at(as_of))
+    land_replies(store, feed, stamped, identity, call, per_commit, fetched_at(store, feed, as_of))
+
+
+def fetched_at(store: Store, feed: Table, as_of: datetime) -> DataFrame:
+    rows = store.read_days(feed, as_of.date(), as_of.date()) if feed.partition_by else store.read(feed)
+    return rows.where(F.col("fetched_at") == at(as_of))
 
 
 def recorded_answers(asked: DataFrame, recorded: DataFrame) -> DataFrame:
@@ -51,25 +79,33 @@ def recorded_answers(asked: DataFrame, recorded: DataFrame) -> DataFrame:
 
 
 class RecordedServices:
-    """Answers from the replies that are landed already. Requests go nowhere."""
+    """Answers from the replies that are landed already. Only those to the given requests are parsed."""
 
-    def __init__(self, tables: TableFolder | Store):
-        self.tables = tables
+    def __init__(self, store: Store):
+        self.store = store
 
-    def landed(self) -> DataFrame:
-        return self.tables.read(schemas.SERVICE_REPLIES)
+    def replies_to(self, kind: str, asked: DataFrame, since: datetime | None = None) -> DataFrame:
+        """The raw replies of one kind to the requests in the columns of ``asked``."""
+        landed = self.store.read_days(schemas.SERVICE_REPLIES, since.date() if since else date.min)
+        if since:
+            landed = landed.where(F.col("fetched_at") >= at(since))
+        return lookup(landed.where(F.col("kind") == kind), asked.distinct(), asked.columns, "left_semi")
 
     def find_persons(self, numbers: DataFrame) -> DataFrame:
-        return replies.found_persons(self.landed())
+        return replies.found_persons(self.replies_to("person", numbers.select("tpperson")))
 
     def create_sessions(self, missing: DataFrame) -> DataFrame:
-        return replies.created_sessions(self.landed())
+        return replies.created_sessions(self.replies_to("session", missing.select("jp_id", "work_date")))
 
     def enrol(self, pairs: DataFrame) -> DataFrame:
-        return replies.created_enrolments(self.landed())
+        return replies.created_enrolments(self.replies_to("enrol", pairs.select("sdo_measure_id", "sdo_person_id")))
 
-    def receipts(self) -> DataFrame:
-        return replies.receipts(self.landed())
+    def current_results(self, pending: DataFrame) -> DataFrame:
+        return replies.current_replies(self.replies_to("result", pending.select("sdo_mmember_id")))
+
+    def status_replies(self, messages: DataFrame, since: datetime | None = None) -> DataFrame:
+        asked = messages.selectExpr("jp_instructions_id", "status AS sent_status", "result AS sent_result")
+        return self.replies_to("status", asked, since)
 
 
 class LiveServices(RecordedServices):
@@ -81,11 +117,15 @@ class LiveServices(RecordedServices):
         self._landing = threading.Lock()
 
     def fetch_snapshots(self) -> None:
-        """Land a new snapshot of every form in the master feed."""
+        """Land a new snapshot of every form in the master feed. A form's pages are committed together."""
+        n_pages, feed = self.endpoints.snapshot_pages, schemas.MASTER_FEED
         form_ids = F.lit([form.form_id for form in FORMS])
-        asked = self.tables.spark.range(1).select(F.explode(form_ids).alias("form_id"))
-        url = F.concat_ws("/", F.lit(self.endpoints.master_url), "form_id")
-        self._land(schemas.MASTER_FEED, asked.withColumns({"method": F.lit("GET"), "url": url}), ["form_id"])
+        pages = self.store.spark.range(n_pages).select(F.explode(form_ids).alias("form_id"), F.col("id").alias("page"))
+        pages = pages.join(fetched_at(self.store, feed, self.as_of), "form_id", "left_anti")
+        paging = F.format_string("?page=%s&pages=%s", "page", F.lit(n_pages)) if n_pages > 1 else F.lit("")
+        url = F.concat(F.lit(f"{self.endpoints.master_url}/"), "form_id", paging)
+        asked = pages.withColumns({"method": F.lit("GET"), "url": url, "fetched_at": at(self.as_of)})
+        land_replies(self.store, feed, asked, ["form_id", "page"], self._call, n_pages * len(FORMS), asked.limit(0))
 
     def poll_work(self, work_requests: DataFrame) -> None:
         """Land the replies for the requested crews and days in the work feed."""
@@ -99,7 +139,7 @@ class LiveServices(RecordedServices):
     def add_to_group(self, sessions: DataFrame) -> None:
         """See that the sessions are in the session group."""
         asked = requests.add_to_group_requests(sessions, self.endpoints)
-        self._ask("group", asked, ["sdo_measure_id"], replies.grouped_sessions(self.landed()))
+        self._ask("group", asked, ["sdo_measure_id"], replies.grouped_sessions(self.replies_to("group", sessions)))
 
     def find_persons(self, numbers: DataFrame) -> DataFrame:
         asked = requests.find_person_requests(numbers.where(F.col("tpperson") != ""), self.endpoints)
@@ -132,9 +172,8 @@ class LiveServices(RecordedServices):
         self._land(schemas.SERVICE_REPLIES, asked.withColumn("kind", F.lit(kind)), ["kind", *identity])
 
     def _land(self, feed: Table, asked: DataFrame, identity: Sequence[str]) -> None:
-        def call(fresh: DataFrame) -> DataFrame:
-            return call_service(fresh, self.transport, self.endpoints.connections)
-
-        stamped = asked.withColumn("fetched_at", at(self.as_of))
         with self._landing:
-            land_replies(self.tables, feed, stamped, ["fetched_at", *identity], call)
+            land_in_feed(self.store, feed, asked, identity, self._call, self.endpoints.calls_per_commit, self.as_of)
+
+    def _call(self, asked: DataFrame) -> DataFrame:
+        return call_service(asked, self.transport, self.endpoints.connections)

@@ -15,6 +15,12 @@ from crewbrief.sources.xml_nodes import xml_document
 
 SECTIONS = ("master", "work", "learning")
 GROUPS_PATH = "work/groups"
+# Every path that steers the jobs.
+STEERING_PATHS = (
+    *(f"{section}/{name}" for section in SECTIONS for name in ("enabled", "server")),
+    "learning/measure_group",
+    GROUPS_PATH,
+)
 # A switch is on only with exactly this text.
 ON = "true"
 
@@ -34,9 +40,10 @@ class Settings:
     roads: tuple[tuple[int, int, int], ...] = ()
 
 
-def parse_versions(docs: DataFrame) -> DataFrame:
-    """Every version with its ``nodes``, or with the ``problem`` that makes it unreadable."""
-    return docs.withColumn("document", xml_document(F.col("shablon"))).select(*docs.columns, "document.*")
+def parse_versions(docs: DataFrame, addresses: Sequence[str] = STEERING_PATHS, with_paths: bool = False) -> DataFrame:
+    """Every version with the ``nodes`` of :func:`xml_document`, or with the ``problem`` that makes it unreadable."""
+    document = xml_document(F.col("shablon"), addresses, with_paths)
+    return docs.withColumn("document", document).select(*docs.columns, "document.*")
 
 
 def own_versions(docs: DataFrame, document: int = SETTINGS_DOCUMENT) -> DataFrame:

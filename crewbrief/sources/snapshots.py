@@ -219,6 +219,22 @@ def valid_rows(decoded: DataFrame, form: Form) -> DataFrame:
     return own.withColumns(typed).selectExpr("fetched_at", "seq", "pos", *typed)
 
 
+def typed_rows(decoded: DataFrame, forms: tuple[Form, ...] = FORMS) -> DataFrame:
+    """:func:`valid_rows` of several forms in one pass, with ``table_name`` and the key as text in ``row_key``."""
+    columns = dict.fromkeys([*(name for form in forms for name in form.fields.values()), "is_deleted"])
+
+    def value_of(name: str) -> Column:
+        having = tuple(form for form in forms if name in typed_fields(form))
+        return by_form(having, lambda form: typed_fields(form)[name]).alias(name)
+
+    return decoded.where(F.col("form_id").isin([form.form_id for form in forms]) & is_valid_row()).select(
+        by_form(forms, lambda form: F.lit(form.table.name)).alias("table_name"),
+        by_form(forms, lambda form: F.concat_ws(":", *map(typed_fields(form).get, form.table.keys))).alias("row_key"),
+        *("fetched_at", "seq", "pos"),
+        *map(value_of, columns),
+    )
+
+
 def read_form(pages: DataFrame, form: Form) -> DataFrame:
     """:func:`valid_rows` straight from the feed, parsing no other form's pages."""
     return valid_rows(decode_pages(pages.where(F.col("form_id") == form.form_id), (form,)), form)

@@ -9,8 +9,10 @@ import json
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +36,15 @@ class Store:
 
     A store reads one version: the newest when it was opened, or the given one, where 0 is the
     input alone. Its own commits move it forward. A folder has one writer at a time; a store that
-    another has overtaken fails to commit. Threads that share a store hold ``lock`` for a whole job.
+    another has overtaken fails to commit. Threads may share a store: their transactions can overlap
+    as long as they don't rewrite the same folders, and jobs on the briefing tables hold ``lock``.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, state_dir: str, version: int | None = None):
         self.spark = spark
         self.inputs = TableFolder(spark, input_dir)
         self.folder = str(state_dir).rstrip("/")
-        self.lock = threading.Lock()
+        self.lock, self._committing = threading.Lock(), threading.Lock()
         self._files = FileSystem(spark)
         if not self._files.exists(self.inputs.folder):
             raise FileNotFoundError(self.inputs.folder)
@@ -50,13 +53,27 @@ class Store:
         if self.version:
             self._state = json.loads(self._files.read_text(self._version_file(self.version)))
 
-    def at_version(self, version: int) -> "Store":
+    def at_version(self, version: int | None) -> "Store":
         return Store(self.spark, self.inputs.folder, self.folder, version)
 
     def read(self, table: Table) -> DataFrame:
         """The table in this version, empty if it exists nowhere. Later commits don't alter the result."""
         return self.read_parts(table, self.parts(table))
 
+    def read_days(self, table: Table, first: date, last: date = date.max) -> DataFrame:
+        """At least the rows of these days, of a table that is stored by day. Other days' folders aren't opened."""
+        low, high = str(first), str(last)
+        parts = [part for part in self.parts(table) if part == _INPUT or low <= partition_value(part) <= high]
+        return self.read_parts(table, parts)
+
+    def parts_since(self, table: Table, version: int) -> list[str]:
+        """The folders written after ``version``. They hold every row that is new or changed since, among others."""
+        return sorted(set(self.parts(table)) - set(self.at_version(version).parts(table)))
+
+    def commits(self) -> DataFrame:
+        """A stream with one row, without columns, for each version that is published."""
+        return self.spark.readStream.text(f"{self.folder}/versions/*.json", wholetext=True).select()
+
     def read_parts(self, table: Table, parts: list[str]) -> DataFrame:
         pieces = [self.inputs.read(table)] if _INPUT in parts else []
         base = self._table_folder(table)
@@ -91,12 +108,21 @@ class Store:
         """Collect changes, then write them side by side and publish them as one version."""
         changes = Transaction(self)
         yield changes
-        written = dict(zip(changes.writes, in_parallel(self.spark, changes.writes.values()), strict=True))
-        state = {"tables": self._state["tables"] | written, "marks": self._state["marks"] | changes.marks}
-        if state != self._state:
-            self._files.publish_text(self._version_file(self.version + 1), json.dumps(state, indent=1))
-            self._state = state
-            self.version += 1
+        writes = (partial(self.write_parts, table, rows, label) for table, (rows, _, label) in changes.writes.items())
+        written = in_parallel(self.spark, writes)
+        with self._committing:
+            tables = dict(self._state["tables"])
+            for (table, (_, replaced, _)), added in zip(changes.writes.items(), written, strict=True):
+                parts = self.parts(table)
+                if not replaced <= set(parts):
+                    raise RuntimeError(f"{table.name} was rewritten by another transaction meanwhile")
+                if replaced or added:
+                    tables[table.name] = [part for part in parts if part not in replaced] + added
+            state = {"tables": tables, "marks": self._state["marks"] | changes.marks}
+            if state != self._state:
+                self._files.publish_text(self._version_file(self.version + 1), json.dumps(state, indent=1))
+                self._state = state
+                self.version += 1
 
     def write_parts(self, table: Table, rows: DataFrame, label: str = "") -> list[str]:
         """Write rows where no reader looks yet, and return the new parts."""
@@ -106,7 +132,7 @@ class Store:
         if table.partition_by is None:
             rows.write.parquet(folder)
             return [part]
-        # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
         rows = table.with_partition(rows).hint("rebalance", table.partition_by)
         rows.write.partitionBy(table.partition_by).parquet(folder)
         return [f"{part}/{name}" for name in self._files.names(folder) if name.startswith(table.partition_by)]
@@ -132,14 +158,15 @@ class Transaction:
 
     def __init__(self, store: Store):
         self.store = store
-        self.writes: dict[str, Callable[[], list[str]]] = {}
+        # Per table: the rows to write, the parts that they replace, and a label for the new folder.
+        self.writes: dict[Table, tuple[DataFrame, set[str], str]] = {}
         self.marks: dict[str, Mark] = {}
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, kept=[])
+        self._write(table, rows, replaced=self.store.parts(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, kept=self.store.parts(table))
+        self._write(table, rows, replaced=[])
 
     def insert(self, table: Table, rows: DataFrame, among: Column | None = None) -> None:
         """Append the rows whose key the table lacks, so that a rerun adds nothing twice.
@@ -158,13 +185,22 @@ class Transaction:
         ``rows`` fall into are read and written again, so a row must keep its partition value.
         ``rows`` is read more than once and should come from a checkpoint.
         """
-        rows, parts, kept = table.conform(rows), self.store.parts(table), []
-        if table.partition_by is not None and self.store.has_written(table):
-            days = table.with_partition(rows).select(table.partition_by).distinct().collect()
-            touched = {str(day) for (day,) in days}
-            kept = [part for part in parts if partition_value(part) not in touched]
-            parts = [part for part in parts if partition_value(part) in touched]
-        self._write(table, unseen(self.store.read_parts(table, parts), rows, table.keys).unionByName(rows), kept)
+        rows = table.conform(rows)
+        parts = self._parts_touched(table, rows)
+        self._write(table, unseen(self.store.read_parts(table, parts), rows, table.keys).unionByName(rows), parts)
+
+    def delete(self, table: Table, rows: DataFrame) -> None:
+        """Leave out the stored rows with the keys of ``rows``, touching the same folders as :meth:`upsert`."""
+        if parts := self._parts_touched(table, table.conform(rows)):
+            self._write(table, unseen(self.store.read_parts(table, parts), rows, table.keys), parts)
+
+    def _parts_touched(self, table: Table, rows: DataFrame) -> list[str]:
+        parts = self.store.parts(table)
+        if not parts or table.partition_by is None or not self.store.has_written(table):
+            return parts
+        values = table.with_partition(rows).select(table.partition_by).distinct().collect()
+        touched = {str(value) for (value,) in values}
+        return [part for part in parts if partition_value(part) in touched]
 
     def pack(self, table: Table, max_loose: int) -> None:
         """Join the folders written since the last packing, where a partition has more than ``max_loose``."""
@@ -173,13 +209,12 @@ class Transaction:
             if part != _INPUT and _PACKED not in part:
                 loose[table.partition_by and partition_value(part)].append(part)
         if joined := {part for together in loose.values() if len(together) > max_loose for part in together}:
-            kept = [part for part in parts if part not in joined]
-            self._write(table, self.store.read_parts(table, sorted(joined)), kept, _PACKED)
+            self._write(table, self.store.read_parts(table, sorted(joined)), joined, _PACKED)
 
     def mark(self, name: str, value: Mark) -> None:
         self.marks[name] = value
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[str], label: str = "") -> None:
-        if table.name in self.writes:
+    def _write(self, table: Table, rows: DataFrame, replaced: Iterable[str], label: str = "") -> None:
+        if table in self.writes:
             raise ValueError(f"{table.name} is already changed in this transaction")
-        self.writes[table.name] = lambda: kept + self.store.write_parts(table, rows, label)
+        self.writes[table] = (rows, set(replaced), label)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crewbrief.functions.parsing import computed_once
 from crewbrief.functions.soap import with_soap_body
+from crewbrief.operators.lookups import lookup
 
 # The text elements of a work item, as the work-order service names them.
 ITEM_FIELDS = ("targstartdate", "jpnum", "personid", "pred", "podr", "tpperson", "displayname", "comments")
@@ -20,6 +21,7 @@ CONTENT = (*REQUEST, "body", "error")
 # The cast would trim control characters, of which XML allows only DEL.
 _IDS_ARE_READABLE = """NOT contains(array_join(items.jpinstructionsid, ''), char(127)) AND 0 = size(array_intersect(
     try_cast(array_except(items.jpinstructionsid, array('', NULL)) AS array<bigint>), array(NULL)))"""
+_ITEM_ID = "coalesce(try_cast(nullif(item.jpinstructionsid, '') AS bigint), 0)"
 _PROBLEM = f"""CASE
     WHEN soap.GetJpiResponse IS NOT NULL AND {_IDS_ARE_READABLE} THEN NULL
     WHEN error IS NOT NULL THEN 'transport'
@@ -28,19 +30,33 @@ _PROBLEM = f"""CASE
 
 
 def distinct_replies(feed: DataFrame) -> DataFrame:
-    """Each different reply once: its first ``seq``, its ``copies``, and when it was first and last seen.
+    """Each different reply once: its ``seq`` and ``last_seq``, its ``copies``, and when it was first and last seen.
 
     A crew's work rarely changes between two hourly polls, and parsing a reply costs several times
     as much as grouping it. Work on a long stretch of the feed should therefore start here.
     """
     return feed.groupBy(*CONTENT).agg(
         F.min("seq").alias("seq"),
+        F.max("seq").alias("last_seq"),
         F.count("*").alias("copies"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
+        _wording(),
     )
 
 
+def _wording() -> Column:
+    """Tells apart the replies for one crew and day, once their bodies are gone."""
+    return F.xxhash64("body", F.isnull("body"), "error").alias("wording")
+
+
+def flawed_copies(feed: DataFrame, replies: DataFrame) -> DataFrame:
+    """The decoded distinct ``replies`` that have anything to refuse, once for each of their copies in ``feed``."""
+    lacks_id = F.expr(f"exists(items, item -> {_ITEM_ID} = 0)")
+    copies = feed.select(*REQUEST, _wording(), "seq", "fetched_at")
+    return lookup(copies, replies.where(~is_good() | lacks_id).drop("seq"), [*REQUEST, "wording"], "inner")
+
+
 def decode_replies(feed: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Parse each reply once, keeping only the item ``fields`` that the caller needs.
 
@@ -81,7 +97,7 @@ def items_of(replies: DataFrame, keep_empty: bool = False) -> DataFrame:
     explode = "posexplode_outer" if keep_empty else "posexplode"
     return replies.selectExpr("* EXCEPT (items)", f"{explode}(items) AS (pos, item)").selectExpr(
         "* EXCEPT (item)",
-        "coalesce(try_cast(nullif(item.jpinstructionsid, '') AS bigint), 0) AS jp_instructions_id",
+        f"{_ITEM_ID} AS jp_instructions_id",
         *("item.comments" if name == "comments" else f"coalesce(item.{name}, '') AS {name}" for name in fields),
     )
 

@@ -1,6 +1,7 @@
 """Flatten XML of unknown shape, for which ``from_xml`` would need a schema."""
 
 import sys
+from collections.abc import Collection
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -16,18 +17,20 @@ _NODE = pa.struct(
     {
         "number": pa.int32(),
         "parent": pa.int32(),
-        "path": pa.string(),
-        "ordinals": pa.string(),
+        "name": pa.string(),
         "value": pa.string(),
-        "address": pa.string(),
         "subtree_size": pa.int32(),
+        "address": pa.string(),
+        "path": pa.string(),
+        "ordinals": pa.string(),
     }
 )
 _DOCUMENT = pa.struct({"problem": pa.string(), "nodes": pa.list_(_NODE)})
 
 
-def _flatten(text: str) -> list[dict]:
-    nodes, open_nodes, pieces, paths = [], [], [], set()
+def _flatten(text: str, addresses: Collection[str], with_paths: bool) -> list[dict]:
+    nodes, open_nodes, pieces = [], [], []
+    unvisited = {address.rsplit("/", cut)[0] for address in addresses for cut in range(address.count("/") + 1)}
 
     def end_piece() -> None:
         piece = "".join(pieces)
@@ -37,16 +40,19 @@ def _flatten(text: str) -> list[dict]:
 
     def start(name: str, _attributes: dict) -> None:
         end_piece()
-        node = {"number": len(nodes), "path": "", "ordinals": "", "address": "", "value": "", "children": 0}
-        if open_nodes:
+        node = {"number": len(nodes), "name": name, "value": "", "children": 0}
+        if not open_nodes:
+            node |= {"address": "", "path": "", "ordinals": ""}
+        else:
             parent = open_nodes[-1]
             node["parent"] = parent["number"]
-            node["path"] = f"{parent['path']}/{name}".removeprefix("/")
-            node["ordinals"] = f"{parent['ordinals']}.{parent['children']}".removeprefix(".")
-            is_first = parent["address"] is not None and node["path"] not in paths
-            node["address"] = node["path"] if is_first else None
+            if "address" in parent and (address := f"{parent['address']}/{name}".removeprefix("/")) in unvisited:
+                unvisited.remove(address)
+                node["address"] = address
+            if with_paths:
+                node["path"] = f"{parent['path']}/{name}".removeprefix("/")
+                node["ordinals"] = f"{parent['ordinals']}.{parent['children']}".removeprefix(".")
             parent["children"] += 1
-            paths.add(node["path"])
         nodes.append(node)
         open_nodes.append(node)
 
@@ -56,32 +62,36 @@ def _flatten(text: str) -> list[dict]:
         node["subtree_size"] = len(nodes) - 1 - node["number"]
 
     parser = expat.ParserCreate()
-    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, pieces.append
+    if addresses or with_paths:
+        parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, pieces.append
     parser.Parse(text, True)
     return nodes[1:]
 
 
-def _read_document(raw: bytes | None) -> dict:
+def read_document(raw: bytes | None, addresses: Collection[str] = (), with_paths: bool = False) -> dict:
+    """One value of :func:`xml_document`."""
     if not raw:
         return {"problem": "empty document"}
     try:
-        return {"nodes": _flatten(raw.decode())}
+        return {"nodes": _flatten(raw.decode(), addresses, with_paths)}
     except UnicodeDecodeError:
         return {"problem": "invalid UTF-8"}
     except expat.ExpatError as error:
         return {"problem": f"malformed XML: {error}"}
 
 
-def _read_documents(documents: pa.Array) -> pa.Array:
-    return pa.array([_read_document(raw) for raw in documents.to_pylist()], _DOCUMENT)
-
-
-def xml_document(raw: Column) -> Column:
+def xml_document(raw: Column, addresses: Collection[str] = (), with_paths: bool = False) -> Column:
     """UTF-8 bytes as a struct of ``nodes``, or of the ``problem`` that makes them unreadable.
 
-    The nodes are the elements below the root, ``number``ed from 1 in document order. ``path`` joins
-    names with ``/`` and ``ordinals`` sibling positions with ``.``. ``value`` is the last piece of direct
-    text that isn't all white space. Only the node that a path leads to when the first child of each
-    name is taken has that path as its ``address``.
+    The nodes are the elements below the root, ``number``ed from 1 in document order. ``value`` is the
+    last piece of direct text that isn't all white space. The node that one of the slash paths in
+    ``addresses`` leads to, taking the first child of each name, has that path as its ``address``.
+
+    Only ``with_paths`` does every node get its ``path`` of names and its ``ordinals`` of sibling
+    positions, which take memory quadratic in the depth. With neither option the document is just checked.
     """
-    return F.arrow_udf(_read_documents, from_arrow_type(_DOCUMENT)).asNondeterministic()(raw)
+
+    def read_all(documents: pa.Array) -> pa.Array:
+        return pa.array([read_document(each, addresses, with_paths) for each in documents.to_pylist()], _DOCUMENT)
+
+    return F.arrow_udf(read_all, from_arrow_type(_DOCUMENT)).asNondeterministic()(raw)

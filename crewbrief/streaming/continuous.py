@@ -1,126 +1,198 @@
-"""Keep the three jobs running on their own schedules, following the settings as they change."""
+"""Keep the jobs running, each on a Spark trigger of its own, and follow the settings as they change."""
 
 import logging
+import threading
 from collections.abc import Mapping
+from contextlib import ExitStack
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crewbrief import schemas
-from crewbrief.codes import SETTINGS_DOCUMENT
-from crewbrief.functions.times import at
 from crewbrief.operators import log_events
 from crewbrief.operators.lookups import union_all
 from crewbrief.plans import cycle
+from crewbrief.plans.enrolment_retry import retry_enrolments
 from crewbrief.plans.maintenance import pack_tables
 from crewbrief.plans.run import Run
-from crewbrief.session import fresh_folder
 from crewbrief.sources.settings import Settings
-from crewbrief.streaming.sink import Clock, triggered, wall_clock
+from crewbrief.streaming.sink import Clock, on_trigger, wall_clock
 
 logger = logging.getLogger(__name__)
 
-# A job runs when it is switched on and then once in each period, counted from local midnight.
-SCHEDULE = {
-    cycle.MASTER_DATA: timedelta(days=1),
-    cycle.INTAKE: timedelta(hours=1),
-    cycle.RECONCILIATION: timedelta(minutes=10),
+DELIVERY = "delivery"
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """A job does its work once per ``period``, counted from local midnight.
+
+    Its trigger fires every ``interval``, which is thus how soon a failed or held-back run is tried again.
+    """
+
+    period: timedelta
+    interval: str
+
+    def period_at(self, now: datetime) -> datetime:
+        return now - (now - datetime.min) % self.period
+
+
+SCHEDULES = {
+    cycle.MASTER_DATA: Schedule(timedelta(days=1), "10 minutes"),
+    cycle.INTAKE: Schedule(timedelta(hours=1), "5 minutes"),
+    cycle.RECONCILIATION: Schedule(timedelta(minutes=10), "10 minutes"),
+    DELIVERY: Schedule(timedelta(minutes=1), "1 minute"),
 }
-RETRY_AFTER = timedelta(minutes=5)
 
 
-def _next_period(now: datetime, period: timedelta) -> datetime:
-    return now - (now - datetime.min) % period + period
+@dataclass
+class _Job:
+    """A job's streaming query. ``busy`` is held for each run, so that the job is stopped only between two."""
+
+    query: StreamingQuery | None = None
+    busy: threading.Lock = field(default_factory=threading.Lock)
+    has_run: threading.Event = field(default_factory=threading.Event)
+    stopped: bool = False
 
 
 class ContinuousSync:
-    """A streaming trigger as the system's heartbeat: each beat runs the jobs that are due.
+    """The running system, as a context manager: one streaming query per job, and one on the settings.
 
-    The jobs change the same tables, so they take turns within a beat. They remember their progress
-    in the store, and this object can be dropped and made anew at any time.
+    Jobs that are switched on together have their first run in the order of a cycle. From then on
+    they wait only for jobs that change the same tables, so a long nightly sync holds up neither
+    reconciliation nor delivery. Each job bookmarks its last period, so a restart repeats none.
     """
 
-    def __init__(self, run: Run, clock: Clock = wall_clock, schedule: Mapping[str, timedelta] = SCHEDULE):
-        self.run, self.clock, self.schedule = run, clock, schedule
+    def __init__(
+        self,
+        run: Run,
+        clock: Clock = wall_clock,
+        schedules: Mapping[str, Schedule] = SCHEDULES,
+        settings_interval: str = "10 seconds",
+    ):
+        self.run, self.clock, self.schedules, self.settings_interval = run, clock, schedules, settings_interval
         self.settings = Settings()
-        self.next_run: dict[str, datetime] = {}
-        self._settings_seq = self._packed_on = None
-
-    def start(self, heartbeat: str | None = "10 seconds") -> StreamingQuery:
-        """Beat until the returned query is stopped; with no ``heartbeat``, just once."""
-        spark = self.run.store.spark
-
-        def on_trigger(_batch: DataFrame, _batch_id: int) -> None:
-            try:
-                self.beat()
-            except Exception:
-                if heartbeat is None:
-                    raise
-                logger.exception("A job failed and will be tried again")
-
-        beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        writer = beats.writeStream.foreachBatch(on_trigger).option("checkpointLocation", fresh_folder(spark, "beats"))
-        return triggered(writer, heartbeat).start()
-
-    def beat(self) -> list[str]:
-        """Follow the settings, run the jobs that are due, and return the names of those that ran.
-
-        A job that fails, or has to wait, is tried again soon and doesn't hold up the others.
-        """
-        now = self.clock()
-        self._follow_settings(now)
-        run, ran, failures = self.run.at(now).under(self.settings), [], {}
-        for job in [job for job, due_at in self.next_run.items() if due_at <= now]:
-            self.next_run[job] = now + RETRY_AFTER
-            try:
-                if cycle.run_job(run, self.settings, job):
-                    self.next_run[job] = _next_period(now, self.schedule[job])
-                    ran.append(job)
-            except Exception as error:
-                failures[job] = error
-        events = [("job_ran", job, f"Next run at {self.next_run[job]}") for job in ran]
-        self._log(now, events + [("job_failed", job, type(error).__name__) for job, error in failures.items()])
-        if ran:
-            cycle.release_statuses(run, self.settings)
-        if now.date() != self._packed_on:
-            pack_tables(run.store)
-            self._packed_on = now.date()
-        if failures:
-            raise ExceptionGroup(f"failed: {', '.join(failures)}", list(failures.values()))
-        return ran
+        self._jobs: dict[str, _Job] = {}
+        self._watcher = _Job()
+        staff, briefings = threading.Lock(), run.store.lock
+        self._locks = {
+            cycle.MASTER_DATA: [staff],
+            cycle.INTAKE: [staff, briefings],
+            cycle.RECONCILIATION: [briefings],
+            DELIVERY: [briefings],
+        }
+
+    def __enter__(self) -> Self:
+        store = self.run.store
+        self._follow_settings()
+        versions = store.inputs.stream(schemas.SETTINGS_DOCS).writeStream
+        versions = versions.option("checkpointLocation", f"{store.folder}/streams/settings")
+        watching = versions.foreachBatch(lambda _versions, _batch_id: self._follow_settings())
+        self._watcher.query = watching.trigger(processingTime=self.settings_interval).start()
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        _stop(self._watcher)
+        for job in self._jobs.values():
+            _stop(job)
+
+    def await_termination(self) -> None:
+        self._watcher.query.awaitTermination()
 
     def status(self) -> DataFrame:
         """Per job and table: the job's ``next_run``, null if it is off, and how the table differs from the input."""
+        store, now = self.run.store, self.clock()
+
+        def of(name: str) -> DataFrame:
+            schedule, is_done = self.schedules[name], store.mark(_mark(name)) == self._turn(name, now)
+            due = schedule.period_at(now) + schedule.period if is_done else now
+            next_run = F.lit(due.isoformat() if name in self._jobs else None).cast("timestamp_ntz")
+            tables = cycle.table_changes(store.at_version(0), store, cycle.TABLES_BY_JOB.get(name, [schemas.OUTBOX]))
+            return tables.select(F.lit(name).alias("job"), next_run.alias("next_run"), "*")
+
+        return union_all(map(of, self.schedules))
+
+    def _follow_settings(self) -> None:
+        """Start, stop and regroup the jobs as the current settings say. New road groups are polled at once."""
+        with self._watcher.busy:
+            if self._watcher.stopped:
+                return
+            before, self.settings = self.settings, cycle.load_settings(self.run.store)
+            wanted = cycle.enabled_jobs(self.settings) + [DELIVERY] * self.settings.work_enabled
+            for name in [name for name in self._jobs if name not in wanted]:
+                _stop(self._jobs.pop(name))
+                self._log("job_stopped", name, "Switched off by the settings")
+            for name in wanted:
+                if name not in self._jobs:
+                    self._log("job_started", name, "Switched on by the settings")
+                    self._start(name)
+                elif name == cycle.INTAKE and self.settings.roads != before.roads:
+                    _stop(self._jobs[name])
+                    self._log("job_regrouped", name, "The road groups have changed")
+                    self._start(name)
+
+    def _start(self, name: str) -> None:
+        job = self._jobs[name] = _Job()
+
+        def attempt() -> None:
+            with job.busy:
+                try:
+                    if not job.stopped:
+                        self._run_if_due(name)
+                except Exception as error:
+                    logger.exception("%s failed and will be tried again", name)
+                    self._log("job_failed", name, type(error).__name__)
+                finally:
+                    job.has_run.set()
+
+        job.query = on_trigger(self.run.store.spark, self.schedules[name].interval, attempt)
+        while not job.has_run.wait(1):
+            if failure := job.query.exception():
+                raise failure
+
+    def _run_if_due(self, name: str) -> None:
         store = self.run.store
+        with ExitStack() as held:
+            for lock in self._locks[name]:
+                held.enter_context(lock)
+            run = self.run.at(self.clock()).under(self.settings)
+            turn = self._turn(name, run.as_of)
+            if store.mark(_mark(name)) != turn and self._work(name, run):
+                with store.transaction() as changes:
+                    changes.mark(_mark(name), turn)
+
+    def _work(self, name: str, run: Run) -> bool:
+        """Run a job with the chores that go with it. False if it has to wait."""
+        if name == DELIVERY:
+            cycle.release_statuses(run, self.settings)
+        elif not cycle.run_job(run, self.settings, name):
+            return False
+        elif name == cycle.INTAKE:
+            retry_enrolments(run)
+        elif name == cycle.MASTER_DATA:
+            with run.store.lock:
+                pack_tables(run.store)
+        return True
 
-        def of(job: str) -> DataFrame:
-            next_run = at(self.next_run[job]) if job in self.next_run else F.lit(None).cast("timestamp_ntz")
-            tables = cycle.table_changes(store.at_version(0), store, cycle.TABLES_BY_JOB[job])
-            return tables.select(F.lit(job).alias("job"), next_run.alias("next_run"), "*")
-
-        return union_all(map(of, cycle.JOBS))
-
-    def _follow_settings(self, now: datetime) -> None:
-        """Start, stop and regroup jobs if a new version of the settings has arrived."""
-        docs = self.run.store.read(schemas.SETTINGS_DOCS).where(F.col("docform_id") == SETTINGS_DOCUMENT)
-        newest = docs.agg(F.max("seq")).first()[0]
-        if newest == self._settings_seq:
-            return
-        settings = cycle.load_settings(self.run.store)
-        enabled = cycle.enabled_jobs(settings)
-        events = [("job_stopped", job, "Switched off by the settings") for job in self.next_run if job not in enabled]
-        events += [("job_started", job, "Switched on by the settings") for job in enabled if job not in self.next_run]
-        next_run = {job: self.next_run.get(job, now) for job in enabled}
-        if self.settings.roads and settings.roads and settings.roads != self.settings.roads:
-            events.append(("job_regrouped", cycle.INTAKE, "The road groups have changed"))
-            next_run[cycle.INTAKE] = now
-        self._log(now, events)
-        self.settings, self.next_run, self._settings_seq = settings, next_run, newest
-
-    def _log(self, now: datetime, events: list[tuple[str, str, str]]) -> None:
-        store = self.run.store
-        if events:
-            with store.transaction() as changes:
-                self.run.at(now).log(changes, union_all(log_events.note(store.spark, now, *event) for event in events))
+    def _turn(self, name: str, now: datetime) -> str:
+        """What a run at ``now`` would cover: its period and, for intake, the roads to poll."""
+        return f"{self.schedules[name].period_at(now)} {self.settings.roads if name == cycle.INTAKE else ''}".strip()
+
+    def _log(self, event: str, name: str, message: str) -> None:
+        run = self.run.at(self.clock())
+        with run.store.transaction() as changes:
+            run.log(changes, log_events.note(run.store.spark, run.as_of, event, name, message))
+
+
+def _mark(name: str) -> str:
+    return f"continuous/{name}"
+
+
+def _stop(job: _Job) -> None:
+    with job.busy:
+        job.stopped = True
+    job.query.stop()

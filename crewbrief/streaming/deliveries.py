@@ -10,79 +10,84 @@ from crewbrief import schemas
 from crewbrief.functions.outcomes import result_code
 from crewbrief.functions.times import at, plus_seconds
 from crewbrief.operators.journal import is_unsent, with_first_receipt
-from crewbrief.operators.lookups import unseen
+from crewbrief.operators.lookups import lookup, unseen
 from crewbrief.session import checkpoint
 from crewbrief.sources import replies
 from crewbrief.sources.store import Store, Transaction
 from crewbrief.streaming.sink import Clock, stream_into, wall_clock
-from crewbrief.streaming.watermarks import DEFAULT_LATENESS, advance_watermark
 
-ACKNOWLEDGE_WITHIN_SECONDS = 3600
+ACKNOWLEDGE_WITHIN = timedelta(hours=1)
 
-
-def _due_by() -> Column:
-    return plus_seconds(F.col("date_set"), ACKNOWLEDGE_WITHIN_SECONDS)
+_ROW, _MESSAGE = list(schemas.STATUS_JOURNAL.keys), list(schemas.OUTBOX.keys)
+_VERSION_SEEN = "deliveries/version"
 
 
 def start_delivery_match(
-    store: Store,
-    journal: DataFrame,
-    service_replies: DataFrame,
-    clock: Clock = wall_clock,
-    lateness: timedelta = DEFAULT_LATENESS,
-    interval: str | None = None,
+    store: Store, journal: DataFrame, service_replies: DataFrame, clock: Clock = wall_clock, interval: str | None = None
 ) -> StreamingQuery:
-    """Follow streams of ``journal`` rows and ``service_replies``; either side may come first.
+    """Follow streams of ``journal`` rows and ``service_replies``, and what the jobs write to both tables.
 
-    A stream-stream join would pair every repeat of a status with every receipt for it. Instead
-    both sides are held in tables until the watermark passes, and matched by an as-of join.
+    Either side may come first, and however late. Both are kept in tables by day, and new rows of
+    one meet only the neighbouring days of the other, in an as-of join: a stream-stream join would
+    pair every repeat of a status with every receipt. A late receipt clears an overdue flag.
     """
-    statuses = journal.where(is_unsent()).select(
-        "jp_instructions_id", "status_index", "status", result_code().alias("result"), "date_set"
-    )
-    both = statuses.unionByName(replies.receipts(service_replies), allowMissingColumns=True)
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        arrived = checkpoint(batch)
-        new_rows = arrived.dropna(subset="date_set").drop("fetched_at").distinct()
-        as_recent = delivery_states(store).where(F.col("date_set") >= new_rows.agg(F.min("date_set")).scalar())
-        awaited = store.read(schemas.AWAITED_DELIVERIES).unionByName(
-            unseen(new_rows, as_recent, schemas.STATUS_JOURNAL.keys), allowMissingColumns=True
-        )
-        new_receipts = schemas.HELD_RECEIPTS.conform(arrived.dropna(subset="fetched_at"))
-        receipts = store.read(schemas.HELD_RECEIPTS).unionByName(new_receipts)
-        earliest = F.least("acknowledged_at", F.when(F.col("received_at") <= _due_by(), F.col("received_at")))
-        matched = with_first_receipt(awaited, receipts).withColumn("acknowledged_at", earliest)
+        state, tables = store.at_version(store.version), (schemas.STATUS_JOURNAL, schemas.SERVICE_REPLIES)
+        written = [state.parts_since(table, state.mark(_VERSION_SEEN) or 0) for table in tables]
+        arrived = batch.unionByName(_both_sides(*map(state.read_parts, tables, written)))
+        _match(changes, checkpoint(arrived.dropna(how="all").distinct()))
+        if any(written):
+            changes.mark(_VERSION_SEEN, state.version)
 
-        event_times = {"journal": F.col("date_set"), "receipts": F.col("fetched_at")}
-        watermark = advance_watermark(changes, "deliveries", arrived, event_times, clock(), lateness)
-        _settle(changes, checkpoint(matched), receipts, watermark)
+    both = _both_sides(journal, service_replies).unionByName(store.commits(), allowMissingColumns=True)
+    return stream_into(store, "deliveries", both, apply, interval, then=lambda: flag_overdue(store, clock()))
 
-    return stream_into(store, "deliveries", both, apply, interval)
 
+def _both_sides(journal: DataFrame, service_replies: DataFrame) -> DataFrame:
+    statuses = journal.where(is_unsent()).select(*_ROW, "status", result_code().alias("result"), "date_set")
+    return statuses.unionByName(replies.receipts(service_replies), allowMissingColumns=True)
 
-def settle_deliveries(store: Store, as_of: datetime) -> None:
-    """Declare both streams complete up to ``as_of``, and flag what went unacknowledged until then."""
-    with store.lock, store.transaction() as changes:
-        _settle(changes, store.read(schemas.AWAITED_DELIVERIES), store.read(schemas.HELD_RECEIPTS), as_of)
 
-
-def _settle(changes: Transaction, awaited: DataFrame, receipts: DataFrame, watermark: datetime) -> None:
-    over, acknowledged = _due_by() < at(watermark), F.col("acknowledged_at").isNotNull()
-    changes.append(schemas.ACKNOWLEDGED_DELIVERIES, awaited.where(over & acknowledged))
-    changes.append(schemas.DELIVERY_RETRIES, awaited.where(over & ~acknowledged))
-    changes.replace(schemas.AWAITED_DELIVERIES, awaited.where(~over))
-    changes.replace(schemas.HELD_RECEIPTS, receipts.where(F.col("fetched_at") >= at(watermark)))
+def _due_by() -> Column:
+    return plus_seconds(F.col("date_set"), int(ACKNOWLEDGE_WITHIN.total_seconds()))
+
+
+def _match(changes: Transaction, arrived: DataFrame) -> None:
+    store, moment = changes.store, F.coalesce("date_set", "fetched_at")
+    earliest, latest = arrived.agg(F.min(moment), F.max(moment)).first()
+    if earliest is None:
+        return
+    days = (earliest - ACKNOWLEDGE_WITHIN).date(), (latest + ACKNOWLEDGE_WITHIN).date()
+    known = store.read_days(schemas.DELIVERIES, *days)
+    new_receipts = schemas.RECEIPTS.conform(arrived.dropna(subset="fetched_at"))
+    new_rows = unseen(arrived.dropna(subset="date_set").drop("fetched_at"), known, _ROW)
+    answered = lookup(known, new_receipts.select(*_MESSAGE).distinct(), _MESSAGE, "left_semi")
+    rows = checkpoint(answered.unionByName(new_rows, allowMissingColumns=True))
+
+    receipts = store.read_days(schemas.RECEIPTS, *days).unionByName(new_receipts)
+    receipts = lookup(receipts, rows.select(*_MESSAGE).distinct(), _MESSAGE, "left_semi")
+    in_time = F.when(F.col("received_at") <= _due_by(), F.col("received_at"))
+    matched = with_first_receipt(rows, receipts).withColumn("acknowledged_at", F.least("acknowledged_at", in_time))
+    matched = checkpoint(matched)
+    changes.append(schemas.RECEIPTS, new_receipts)
+    changes.upsert(schemas.DELIVERIES, matched)
+    flagged = store.read_days(schemas.DELIVERY_RETRIES, *days)
+    changes.delete(schemas.DELIVERY_RETRIES, flagged.join(matched.dropna(subset="acknowledged_at"), _ROW, "left_semi"))
+
+
+def flag_overdue(store: Store, as_of: datetime) -> None:
+    """Put the statuses whose hour has ended without a receipt into the retry table, once each."""
+    overdue = store.read(schemas.DELIVERIES).where(F.isnull("acknowledged_at") & (_due_by() < at(as_of)))
+    unflagged = checkpoint(unseen(overdue, store.read(schemas.DELIVERY_RETRIES), _ROW))
+    if not unflagged.isEmpty():
+        with store.transaction() as changes:
+            changes.append(schemas.DELIVERY_RETRIES, unflagged)
 
 
 def delivery_states(store: Store) -> DataFrame:
     """Every unsent journal row seen so far, as ``acknowledged``, ``overdue`` or ``waiting``."""
-    state = F.when(F.col("acknowledged_at").isNotNull(), "acknowledged").otherwise("waiting")
-    overdue = store.read(schemas.DELIVERY_RETRIES).withColumn("state", F.lit("overdue"))
-    return (
-        store.read(schemas.AWAITED_DELIVERIES)
-        .unionByName(store.read(schemas.ACKNOWLEDGED_DELIVERIES))
-        .withColumn("state", state)
-        .unionByName(overdue, allowMissingColumns=True)
-        .select("jp_instructions_id", "status_index", "date_set", "acknowledged_at", "state")
-    )
+    flags = store.read(schemas.DELIVERY_RETRIES).select(*_ROW, F.lit(True).alias("is_flagged"))
+    state = F.when(F.isnotnull("acknowledged_at"), "acknowledged").when(F.col("is_flagged"), "overdue")
+    rows = store.read(schemas.DELIVERIES).join(flags, _ROW, "left")
+    return rows.select(*_ROW, "date_set", "acknowledged_at", state.otherwise("waiting").alias("state"))

@@ -1,5 +1,7 @@
 """Create assignments from a live work feed, which repeats the same items at every poll."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +11,13 @@ from crewbrief.sources.store import Transaction
 from crewbrief.streaming.sink import Clock, stream_into, wall_clock
 
 
-def start_intake(run: Run, feed: DataFrame, clock: Clock = wall_clock, interval: str | None = None) -> StreamingQuery:
+def start_intake(
+    run: Run,
+    feed: DataFrame,
+    clock: Clock = wall_clock,
+    interval: str | None = None,
+    then: Callable[[], None] | None = None,
+) -> StreamingQuery:
     """Run the intake job on each micro-batch of the work ``feed``.
 
     The assignments table itself is the memory of what has been seen. No watermark is involved, so
@@ -19,4 +27,4 @@ def start_intake(run: Run, feed: DataFrame, clock: Clock = wall_clock, interval:
     def apply(changes: Transaction, batch: DataFrame) -> None:
         take_in(run.at(clock()), changes, batch)
 
-    return stream_into(run.store, "intake", feed, apply, interval)
+    return stream_into(run.store, "intake", feed, apply, interval, then)

@@ -1,6 +1,7 @@
 """Hold each open assignment while results stream in, and close it once: on a pass or at its deadline."""
 
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,51 +17,77 @@ from crewbrief.plans.reconcile import open_assignments
 from crewbrief.plans.run import Run
 from crewbrief.session import checkpoint
 from crewbrief.sources import replies
-from crewbrief.sources.store import Transaction
+from crewbrief.sources.store import Store, Transaction
 from crewbrief.streaming.sink import Clock, stream_into, wall_clock
-from crewbrief.streaming.watermarks import DEFAULT_LATENESS, advance_watermark
+
+_COMPLETE_UNTIL = "outcomes/complete_until"
 
 
 def start_outcomes(
     run: Run,
     service_replies: DataFrame,
     clock: Clock = wall_clock,
-    lateness: timedelta = DEFAULT_LATENESS,
+    complete_until: Clock | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Close the open assignments from a stream of ``service_replies``.
 
-    The state is two tables, the open assignments and the results held for them, so one busy
-    enrolment is spread over the cluster and an assignment without any result still expires. A
-    closing is written when the watermark has passed it, since no late result can then alter it.
+    A closing can't be taken back, and nothing in the feed tells that no older result will follow.
+    So only the caller can make one final: after each batch by ``complete_until``, the time before
+    which all results are known to have been landed, or at the end by :func:`settle_outcomes`.
+    """
+
+    def close() -> None:
+        if complete_until:
+            close_completed(run.at(clock()), complete_until())
+
+    return start_results(run.store, service_replies, interval, then=close)
+
+
+def start_results(
+    store: Store, service_replies: DataFrame, interval: str | None, then: Callable[[], None]
+) -> StreamingQuery:
+    """Append the results to their table, whatever their age.
+
+    One from a time that was declared complete is also quarantined as ``late``: it still counts for
+    open assignments, but a closing that it would have altered stays as it was reported.
     """
 
-    def apply(changes: Transaction, batch: DataFrame) -> None:
-        now, arrived = clock(), checkpoint(batch)
-        held = run.store.read(schemas.HELD_RESULTS).unionByName(arrived)
-        watermark = advance_watermark(changes, "outcomes", arrived, {"results": F.col("fetched_at")}, now, lateness)
-        _close(run.at(now), changes, held, F.col("decided_at") < at(watermark), watermark)
+    def append(changes: Transaction, batch: DataFrame) -> None:
+        if declared := store.mark(_COMPLETE_UNTIL):
+            batch = checkpoint(batch)
+            late = batch.where(F.col("fetched_at") < at(datetime.fromisoformat(declared)))
+            if not late.isEmpty():
+                noted = {"feed": "result", "pos": None, "reason": "late", "detail": f"complete until {declared}"}
+                described = [F.lit(value).alias(name) for name, value in noted.items()]
+                changes.insert(schemas.QUARANTINE, late.select("*", *described, F.to_json(F.struct("*")).alias("body")))
+        changes.append(schemas.RESULTS, batch)
+
+    return stream_into(store, "outcomes", replies.results(service_replies), append, interval, then)
 
-    return stream_into(run.store, "outcomes", replies.results(service_replies), apply, interval)
+
+def close_completed(run: Run, complete_until: datetime) -> None:
+    """Close the assignments that the results fetched before ``complete_until`` decide for good."""
+    _close(run, F.col("decided_at") < at(complete_until), complete_until)
 
 
 def settle_outcomes(run: Run) -> None:
     """Declare the results complete up to the run time, and close all that they decide."""
-    due = (F.col("reason") == "graded") | (F.col("closed_at") <= at(run.as_of))
-    with run.store.lock, run.store.transaction() as changes:
-        _close(run, changes, run.store.read(schemas.HELD_RESULTS), due, run.as_of)
-
-
-def _close(run: Run, changes: Transaction, held: DataFrame, due: Column, watermark: datetime) -> None:
-    """Close the assignments that are ``due``, and forget the results that nothing waits for any more."""
-    foreseen = checkpoint(foresee_closings(open_assignments(run.store), held, run.rules))
-    closed = foreseen.where(due)
-    changes.append(schemas.CLOSINGS, closed)
-    changes.upsert(schemas.ASSIGNMENTS, closed)
-    outcomes = closed.select("jp_instructions_id", F.lit(WorkStatus.EXECUTED).alias("status"), "sdo_status_id")
-    report_statuses(run, changes, outcomes, skip_recorded=False)
-
-    # A result that nobody awaits stays until the watermark passes it, as its assignment may be on the way.
-    awaited = foreseen.groupBy("sdo_mmember_id").agg(F.bool_or(~due).alias("awaited"))
-    kept = F.coalesce("awaited", F.lit(False)) | (F.col("fetched_at") >= at(watermark))
-    changes.replace(schemas.HELD_RESULTS, lookup(held, awaited, ["sdo_mmember_id"]).where(kept))
+    with run.store.lock:
+        _close(run, (F.col("reason") == "graded") | (F.col("closed_at") <= at(run.as_of)), run.as_of)
+
+
+def _close(run: Run, due: Column, complete_until: datetime) -> None:
+    """Only the results of open assignments are walked, so a closed one is never looked at again."""
+    store = run.store
+    waiting = checkpoint(open_assignments(store))
+    enrolments = waiting.select("sdo_mmember_id").distinct()
+    results = lookup(store.read(schemas.RESULTS), enrolments, ["sdo_mmember_id"], "left_semi")
+    closed = checkpoint(foresee_closings(waiting, results, run.rules).where(due))
+    with store.transaction() as changes:
+        changes.mark(_COMPLETE_UNTIL, max(complete_until.isoformat(), store.mark(_COMPLETE_UNTIL) or ""))
+        if not closed.isEmpty():
+            changes.append(schemas.CLOSINGS, closed)
+            changes.upsert(schemas.ASSIGNMENTS, closed)
+            outcomes = closed.select("jp_instructions_id", F.lit(WorkStatus.EXECUTED).alias("status"), "sdo_status_id")
+            report_statuses(run, changes, outcomes, skip_recorded=False)

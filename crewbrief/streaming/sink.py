@@ -1,11 +1,12 @@
 """Apply a stream's micro-batches to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from crewbrief.session import fresh_folder
 from crewbrief.sources.store import Store, Transaction
 
 Clock = Callable[[], datetime]
@@ -15,9 +16,11 @@ def wall_clock() -> datetime:
     return datetime.now().replace(microsecond=0)
 
 
-def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
-    """Run every ``interval``, such as ``"1 minute"``; without one, catch up with the input and stop."""
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+def on_trigger(spark: SparkSession, interval: str, job: Callable[[], None]) -> StreamingQuery:
+    """Run a job that has no input stream, such as a poll, at once and then on a processing-time trigger."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.foreachBatch(lambda _tick, _batch_id: job())
+    return writer.option("checkpointLocation", fresh_folder(spark, "trigger")).trigger(processingTime=interval).start()
 
 
 def stream_into(
@@ -26,11 +29,14 @@ def stream_into(
     stream: DataFrame,
     apply: Callable[[Transaction, DataFrame], None],
     interval: str | None = None,
+    then: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to ``apply`` inside a transaction.
 
-    The batch's number is committed with its changes. Spark replays the last batch after a stop,
-    and a batch that had been committed is then skipped.
+    It runs every ``interval``, such as ``"1 minute"``; without one, it catches up with the input and
+    stops. The batch's number is committed with its changes. Spark replays the last batch after a
+    stop, and a batch that had been committed is then skipped. ``then`` follows every batch, replayed
+    or not, so it must be safe to repeat.
     """
     mark = f"stream/{name}"
 
@@ -39,7 +45,20 @@ def stream_into(
             if store.mark(mark) != batch_id:
                 with store.transaction() as changes:
                     apply(changes, batch)
-                    changes.mark(mark, batch_id)
+                    if changes.writes:
+                        changes.mark(mark, batch_id)
+            if then:
+                then()
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.folder}/streams/{name}")
-    return triggered(writer, interval).start()
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for the queries to end. If one fails, or the wait is interrupted, the others are stopped."""
+    try:
+        while running := [query for query in queries if not query.awaitTermination(1)]:
+            queries = running
+    finally:
+        for query in queries:
+            query.stop()

@@ -57,7 +57,10 @@ def add_file(folder, table, rows):
     """Land one more file in a table's directory."""
     directory = Path(folder) / f"{table.name}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), directory / f"part-{len(list(directory.iterdir())):03d}.parquet")
+    name = f"part-{len(list(directory.iterdir())):03d}.parquet"
+    # Spark passes over names with a leading underscore, so a running stream never sees half a file.
+    pq.write_table(arrow_table(table, rows), directory / f"_{name}")
+    (directory / f"_{name}").rename(directory / name)
 
 
 def write_folder(folder, **rows_by_table):

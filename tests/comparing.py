@@ -6,6 +6,7 @@ from xml.etree import ElementTree
 import duckdb
 
 from tests.builders import INPUT_TABLES
+from tests.result_shapes import RESULT_SHAPES
 
 
 def as_rows(rows):
@@ -19,13 +20,23 @@ def assert_same_rows(actual, expected):
     assert not (extra or missing), f"{len(extra)} unexpected: {extra[:4]}\n{len(missing)} missing: {missing[:4]}"
 
 
-def assert_matches_sql(result, sql, folder):
+def collect_in_shape(result, name):
+    """A query's rows, after checking its column names and types and that its key tells all rows apart."""
+    columns = [column.split() for column in RESULT_SHAPES[name].split(",")]
+    assert result.dtypes == [(column.lstrip("*"), kind) for column, kind in columns]
+    rows = result.collect()
+    key = [place for place, (column, _) in enumerate(columns) if column.startswith("*")]
+    assert len({tuple(row[place] for place in key) for row in rows}) == len(rows)
+    return rows
+
+
+def assert_matches_sql(result, sql, folder, shape=None):
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
             connection.read_parquet(f"{folder}/{table.name}.parquet").create_view(table.name)
         expected = connection.sql(sql)
         assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+        assert_same_rows(collect_in_shape(result, shape) if shape else result, expected.fetchall())
 
 
 def soap_content(text):

@@ -3,9 +3,11 @@
 import pytest
 
 from crewbrief import cli, schemas
+from crewbrief.queries.system import publish_reports
 from crewbrief.sources.store import Store
 from tests import scenario
 from tests.builders import NOW, add_file, write_folder
+from tests.comparing import assert_same_rows
 from tests.scenario import rows_of
 
 
@@ -26,7 +28,7 @@ def test_a_stream_and_a_job_share_a_state_folder(spark, folders, tmp_path, state
 
 def test_a_query_is_listed_shown_or_written(spark, folders, tmp_path, capsys):
     cli.main(["list"])
-    cli.main(["query", "request_keys", *folders])
+    cli.main(["query", "request_keys", *folders[:4]])
     shown = capsys.readouterr().out
     assert "merge_staff" in shown and "PODR_1_1" in shown
     cli.main(["query", "crew_days", *folders, "--output", str(tmp_path / "days")])
@@ -46,6 +48,35 @@ def test_a_live_job_calls_the_server_that_the_settings_name(folders, tmp_path, m
     assert len(scenario.calls(log, "POST http://depot.example/setjpi")) == 1
 
 
-def test_live_calls_need_credentials(folders):
+def test_reports_and_the_delivery_stream_see_what_a_cycle_wrote(spark, folders, tmp_path, state_dir):
+    cli.main(["cycle", *folders])
+    cli.main(["query", "crew_clearance", *folders[:4], "--output", str(tmp_path / "clearance")])
+    [crew] = spark.read.parquet(str(tmp_path / "clearance")).collect()
+    assert (crew.pred_id, crew.podr_id, crew.cleared) == (1, 1, True)
+
+    version = Store(spark, tmp_path, state_dir).version
+    cli.main(["report", *folders])
+    register = publish_reports(spark, str(tmp_path), state_dir).select("jp_instructions_id", "fio", "outcome")
+    assert_same_rows(register, [(101, "Иванов", "passed"), (102, "Петров", "no_content")])
+    assert Store(spark, tmp_path, state_dir).version == version
+
+    cli.main(["stream", "deliveries", *folders])
+    store = Store(spark, tmp_path, state_dir)
+    assert rows_of(store, schemas.DELIVERIES, "jp_instructions_id status") == [(101, 4), (102, 2)]
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["cycle", "--live"],
+        ["sync"],
+        ["query", "request_keys"],
+        ["query", "expiry", "--app-id", "app"],
+        ["stream", "outcomes", "--interval", "1 minute"],
+        ["stream", "merge", "--complete-after", "5"],
+    ],
+    ids=" ".join,
+)
+def test_options_that_cannot_be_used_are_refused(folders, arguments):
     with pytest.raises(SystemExit):
-        cli.main(["cycle", "--live", *folders])
+        cli.main([*arguments, *folders])

@@ -3,10 +3,15 @@
 import json
 import random
 import re
+import tracemalloc
+
+import pytest
 
 from crewbrief import schemas
+from crewbrief.queries.settings import settings_scan, xml_lookup
 from crewbrief.sources import replies, snapshots, work_items
-from tests.builders import NOW, TODAY, frame, result_body, work_body
+from crewbrief.sources.xml_nodes import read_document
+from tests.builders import NOW, TODAY, frame, result_body, work_body, write_folder
 from tests.comparing import assert_same_rows
 from tests.sequential import feeds
 
@@ -70,3 +75,44 @@ def test_snapshot_pages(spark):
     assert_same_rows(valid, [(row.seq, row.pos, *row.columns.values()) for row in rows if row.columns])
     rejected = snapshots.rejected_rows(decoded).select("seq", "pos")
     assert_same_rows(rejected, [(row.seq, row.pos) for row in rows if not row.columns])
+
+
+@pytest.mark.parametrize("case_sensitive", ["false", "true"])
+def test_names_match_exactly_and_a_body_cannot_end_the_parse(spark, set_conf, case_sensitive):
+    set_conf({"spark.sql.caseSensitive": case_sensitive})
+    one = work_body({"jpinstructionsid": 1, "jpnum": "A"})
+    items_by_body = {
+        work_body({"jpnum": "A", "JPNUM": "B", "Comments": "c", "n:JpInstructionsId": "x"}): [("A", None)],
+        work_body({"jpnum": "<![CDATA[<JPNUM>]]>", "comments": "<!-- <![CDATA[ -->c"}): [("<JPNUM>", "c")],
+        one.replace("JPI>", "jpi>"): [],
+        "<envelope><body><getjpiresponse/></body></envelope>": None,
+        one.replace("S:Body", "S:BODY"): None,
+        f"{one}</soap-reply>junk": None,
+        f"<!DOCTYPE Envelope>{one}": [("A", None)],
+        f'<?xml version="1.0"?> <!DOCTYPE e SYSTEM "file:///nowhere" [<!ELEMENT e ANY>]>{one}': [("A", None)],
+        '<!DOCTYPE e [<!ENTITY x SYSTEM "file:///nowhere">]>' + one.replace(">A<", ">&x;<"): None,
+    }
+    feed = frame(spark, schemas.WORK_FEED, [{"body": body} for body in items_by_body])
+    decoded = work_items.decode_replies(feed, ["jpnum", "comments"]).orderBy("seq").collect()
+    assert [None if row.problem else [item[1:] for item in row.items] for row in decoded] == [*items_by_body.values()]
+
+
+def test_a_json_body_cannot_end_the_parse(spark):
+    endings = [",null]} junk", '],"x":[', ']},"x":{"value":[{}', '],"value":[{"mrstatusid":1}', "]}}", ",", ""]
+    polls = [{"kind": "result", "sdo_mmember_id": 1, "body": '{"mrstatusid":1}' + ending} for ending in endings]
+    assert_same_rows(replies.results(frame(spark, schemas.SERVICE_REPLIES, polls)).select("seq"), [(len(endings),)])
+
+
+def test_settings_of_any_depth_are_read_in_linear_memory(spark, tmp_path):
+    depth = 20_000
+    document = f"<s><work><groups>{'<a>' * depth}{'</a>' * depth}</groups><enabled>true</enabled></work></s>".encode()
+    tracemalloc.start()
+    read_document(document, ["work/groups"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1000 * depth
+
+    folder = write_folder(tmp_path, settings_docs=[{"docform_id": 1, "shablon": document}])
+    assert settings_scan(spark, folder).first().rejected == 0
+    found = xml_lookup(spark, folder).where("found").select("path", "value", "subtree_size")
+    assert_same_rows(found, [("work/groups", "", depth), ("work/enabled", "true", 0)])

@@ -11,7 +11,14 @@ from crewbrief.operators.lookups import first_per_key, lookup
 from crewbrief.queries import catalogue
 from crewbrief.session import shared_folder
 
-READ_ONLY = [name for name, query in catalogue().items() if "state_dir" not in inspect.signature(query).parameters]
+# The plan of a query that writes ends in reading what it wrote, and shows nothing.
+WRITING = """
+    audit_log backfill_contacts deliver_statuses enrolment_retry export_changes failure_risk_model feed_errors
+    intake_assignments journal_append journal_compact merge_ person_link poll_work publish_reports reconcile_results
+    register_ reject_rows run_ service_lookup settings_ status_outbox stream_ sync_master_data table_write
+    work_request_encode
+""".split()
+READ_ONLY = [name for name in catalogue() if not name.startswith(tuple(WRITING))]
 
 
 def plan_of(rows):
@@ -26,6 +33,10 @@ def test_no_plan_pairs_all_rows_or_parses_a_feed_twice(spark, sample_dir, name):
     assert plan.count("from_xml(") <= 1 and plan.count("ArrowEvalPython") <= 1
 
 
+def test_every_query_can_read_the_state_that_the_jobs_wrote():
+    assert all(list(inspect.signature(query).parameters)[2] == "state_dir" for query in catalogue().values())
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, set_conf):
     set_conf({"spark.sql.maxMetadataStringLength": "1000"})
     queries, folder = catalogue(), str(sample_dir / "sf0.001")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crewbrief import schemas
 from crewbrief.plans.maintenance import pack_tables
-from crewbrief.schemas import ASSIGNMENTS, PERSONS
+from crewbrief.schemas import ASSIGNMENTS, JOB_TYPES, PERSONS
 from crewbrief.sources.store import Store, partition_value
 from tests.builders import TODAY, YESTERDAY, frame, write_folder
 from tests.scenario import rows_of
@@ -74,14 +74,35 @@ def test_a_table_takes_one_change_per_transaction(store):
         changes.append(PERSONS, store.read(PERSONS))
 
 
-def test_packing_joins_loose_folders_once(store):
-    for personal_id in (2, 3, 4):
-        add_person(store, personal_id)
+def test_a_change_to_one_person_leaves_the_other_buckets_in_place(spark, store):
+    with store.transaction() as changes:
+        changes.upsert(PERSONS, frame(spark, PERSONS, [{"personal_id": number} for number in range(300)]))
+    with store.transaction() as changes:
+        changes.upsert(PERSONS, frame(spark, PERSONS, [{"personal_id": 7, "sdo_person_id": 70}]))
+    assert (len(store.parts(PERSONS)), len(store.parts_since(PERSONS, 1))) == (schemas.KEY_BUCKETS, 1)
+    assert store.read(PERSONS).agg(F.count("*"), F.sum("sdo_person_id")).first() == (300, 70)
+
+
+def test_overlapping_transactions_both_commit_unless_they_rewrite_the_same_folder(store):
+    with store.transaction() as changes:
+        changes.replace(PERSONS, store.read(PERSONS))
+        add_person(store, 2)
+    assert rows_of(store, PERSONS, "personal_id") == [(1,), (2,)]
+    with pytest.raises(RuntimeError, match="meanwhile"), store.transaction() as slower, store.transaction() as faster:
+        slower.replace(PERSONS, store.read(PERSONS))
+        faster.delete(PERSONS, store.read(PERSONS).where("personal_id = 1"))
+    assert rows_of(store, PERSONS, "personal_id") == [(2,)]
+
+
+def test_packing_joins_loose_folders_once(spark, store):
+    for jp_id in (2, 3, 4):
+        with store.transaction() as changes:
+            changes.append(JOB_TYPES, frame(spark, JOB_TYPES, [{"jp_id": jp_id}]))
     pack_tables(store, max_loose=2)
     packed = store.version
     pack_tables(store, max_loose=0)
-    assert (store.version, len(store.parts(PERSONS))) == (packed, 2)
-    assert rows_of(store, PERSONS, "personal_id") == [(1,), (2,), (3,), (4,)]
+    assert (store.version, len(store.parts(JOB_TYPES))) == (packed, 2)
+    assert rows_of(store, JOB_TYPES, "jp_id") == [(2,), (3,), (4,)]
 
 
 def test_a_missing_input_folder_is_an_error(spark, tmp_path, state_dir):

@@ -3,6 +3,7 @@
 import re
 import threading
 import time
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,24 +12,49 @@ from pyspark.errors import StreamingQueryException
 from crewbrief import schemas
 from crewbrief.plans import cycle
 from crewbrief.queries import streams, streams_sql
+from crewbrief.queries.system import run_continuous_sync
+from crewbrief.sources import snapshots
 from crewbrief.sources.store import Store
-from crewbrief.streaming import deliveries, outcomes
-from crewbrief.streaming.continuous import ContinuousSync
+from crewbrief.streaming import deliveries, lifecycle, outcomes
+from crewbrief.streaming.continuous import SCHEDULES, ContinuousSync
 from crewbrief.streaming.sink import stream_into
 from tests import scenario
-from tests.builders import NOW, RECEIPT, TODAY, YESTERDAY, add_file, ago, result_body, settings_xml, write_folder
+from tests.builders import (
+    NOW,
+    RECEIPT,
+    TODAY,
+    YESTERDAY,
+    add_file,
+    ago,
+    page_body,
+    result_body,
+    settings_xml,
+    staff_record,
+    write_folder,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.odd_tables import OddTables
-from tests.scenario import open_run, rows_of
+from tests.scenario import calls, fake_services, open_run, rows_of
 from tests.sequential import jobs, reports
 from tests.sequential.feeds import Tables
 
+EVENT_TABLES = ("service_replies", "status_journal")
+
 
 @pytest.fixture(scope="module")
 def in_pieces(tmp_path_factory):
     """Dirty tables whose feeds lie in three files each, in arrival order but far from time order."""
-    folder, tables = tmp_path_factory.mktemp("pieces"), OddTables(7).all()
-    tables["service_replies"] = [reply for reply in tables["service_replies"] if reply["fetched_at"] > ago(hours=34)]
+    return write_in_pieces(tmp_path_factory.mktemp("pieces"), OddTables(7).all())
+
+
+def wait_for(condition, seconds=300):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
+def write_in_pieces(folder, tables):
     streamed = (schemas.MASTER_FEED, schemas.WORK_FEED, schemas.SERVICE_REPLIES, schemas.STATUS_JOURNAL)
     for table in schemas.TABLES:
         rows = tables.get(table.name, [])
@@ -73,6 +99,58 @@ def test_delivery_match_does_not_depend_on_the_batches_or_on_a_restart(spark, in
         assert_same_rows(states, jobs.stream_delivery_match(Tables(in_pieces)))
 
 
+@pytest.mark.parametrize(
+    "order",
+    [
+        lambda row: row.get("jp_instructions_id") or row.get("sdo_mmember_id") or 0,
+        lambda row: NOW - (row.get("date_set") or row["fetched_at"]),
+    ],
+    ids=["by id", "newest first"],
+)
+def test_outcomes_and_deliveries_do_not_depend_on_the_order_of_the_files(spark, tmp_path, order):
+    tables = OddTables(8).all()
+    folder = write_in_pieces(tmp_path, tables | {name: sorted(tables[name], key=order) for name in EVENT_TABLES})
+    assert_matches_sql(streams.stream_outcomes(spark, folder, files_per_batch=1), streams_sql.CLOSINGS, folder)
+    states = streams.stream_delivery_match(spark, folder, files_per_batch=1)
+    assert_same_rows(states, jobs.stream_delivery_match(Tables(folder)))
+
+
+def test_the_lifecycle_does_not_depend_on_the_batches_or_on_a_restart(spark, in_pieces, state_dir):
+    for _ in range(2):
+        messages = streams.stream_lifecycle(spark, in_pieces, state_dir, files_per_batch=2)
+        assert_same_rows(messages, jobs.stream_lifecycle(Tables(in_pieces)))
+
+
+def test_a_pass_and_a_receipt_count_although_they_land_five_days_late(spark, tmp_path, state_dir):
+    then = ago(days=5)
+    assignment = {"jp_instructions_id": 1, "jp_id": 5, "personal_id": 1, "sdo_mmember_id": 7, "work_date": then.date()}
+    unsent = {"jp_instructions_id": 1, "status": 3, "status_index": 0, "date_set": then}
+    passed = {"kind": "result", "sdo_mmember_id": 7, "body": result_body(1, 100)}
+    receipt = {"kind": "status", "jp_instructions_id": 1, "sent_status": 3, "sent_result": "", "body": RECEIPT}
+    recent = [passed | {"sdo_mmember_id": 8}, receipt | {"jp_instructions_id": 2}]
+    tables = {"assignments": [assignment], "status_journal": [unsent], "service_replies": recent}
+    folder = write_folder(tmp_path, **scenario.stored_tables(), **tables)
+    assert streams.stream_delivery_match(spark, folder, state_dir).first().state == "overdue"
+
+    late = [reply | {"seq": seq, "fetched_at": then} for seq, reply in enumerate([passed, receipt], 3)]
+    add_file(folder, schemas.SERVICE_REPLIES, late)
+    assert_same_rows(streams.stream_outcomes(spark, folder, files_per_batch=1), [(1, "graded", then, 1, 100)])
+    assert_same_rows(streams.stream_delivery_match(spark, folder, state_dir), [(1, 0, then, then, "acknowledged")])
+    assert Store(spark, folder, state_dir).read(schemas.DELIVERY_RETRIES).isEmpty()
+
+
+def test_one_page_rewrites_one_bucket_of_the_staff_and_no_page_none(spark, tmp_path, state_dir):
+    def merge(seq, form, *records):
+        add_file(tmp_path, schemas.MASTER_FEED, [{"seq": seq, "form_id": form.form_id, "body": page_body(*records)}])
+        assert streams.stream_merge(spark, str(tmp_path), state_dir).count() == 200
+        return Store(spark, tmp_path, state_dir)
+
+    loaded = merge(1, snapshots.STAFF, *map(staff_record, range(200)))
+    renamed = merge(2, snapshots.STAFF, staff_record(7, "Петров"))
+    assert (len(loaded.parts(schemas.STAFF)), len(renamed.parts_since(schemas.STAFF, loaded.version))) == (16, 1)
+    assert merge(3, snapshots.ROADS, {"dor_kod": "1"}).version == renamed.version
+
+
 def test_a_batch_that_is_replayed_after_its_commit_is_applied_once(spark, tmp_path, state_dir):
     class StopsAfterCommit:
         def __enter__(self):
@@ -96,7 +174,7 @@ def test_a_batch_that_is_replayed_after_its_commit_is_applied_once(spark, tmp_pa
     assert (restarted.version, restarted.read(schemas.PERSONS).count()) == (1, 2)
 
 
-def test_an_outcome_waits_for_late_results_and_is_then_forgotten(spark, tmp_path, state_dir):
+def test_a_closing_is_final_only_once_the_caller_declares_its_time_complete(spark, tmp_path, state_dir):
     def result(seq, enrolment, fetched_at, *outcome):
         return {
             "seq": seq,
@@ -106,10 +184,10 @@ def test_an_outcome_waits_for_late_results_and_is_then_forgotten(spark, tmp_path
             "body": result_body(*outcome),
         }
 
-    def catch_up():
+    def catch_up(complete_until):
         run = open_run(spark, folder, state_dir)
         replies = run.store.inputs.stream(schemas.SERVICE_REPLIES)
-        outcomes.start_outcomes(run, replies, lambda: NOW, timedelta(hours=1)).awaitTermination()
+        outcomes.start_outcomes(run, replies, lambda: NOW, lambda: complete_until).awaitTermination()
         return run.store
 
     assignments = [
@@ -120,20 +198,24 @@ def test_an_outcome_waits_for_late_results_and_is_then_forgotten(spark, tmp_path
     folder = write_folder(tmp_path, **scenario.stored_tables(), assignments=assignments, service_replies=first)
     never_taken = (2, "expired", datetime(2024, 1, 15), 0)
     columns = "jp_instructions_id reason closed_at sdo_status_id"
-    assert rows_of(catch_up(), schemas.CLOSINGS, columns) == [never_taken]
+    assert rows_of(catch_up(ago(hours=4)), schemas.CLOSINGS, columns) == [never_taken]
 
     add_file(folder, schemas.SERVICE_REPLIES, [result(2, 1, ago(minutes=200), 1, 50), result(3, 3, NOW, 4)])
-    store = catch_up()
+    store = catch_up(ago(hours=1))
     assert rows_of(store, schemas.CLOSINGS, columns) == [(1, "graded", ago(minutes=200), 0), never_taken]
     assert rows_of(store, schemas.OUTBOX, "jp_instructions_id result") == [(1, "-1"), (2, "-1")]
-    assert rows_of(store, schemas.HELD_RESULTS, "sdo_mmember_id") == [(3,)]
+
+    add_file(folder, schemas.SERVICE_REPLIES, [result(4, 2, ago(days=1), 1, 100)])
+    store = catch_up(ago(hours=1))
+    assert never_taken in rows_of(store, schemas.CLOSINGS, columns) and store.read(schemas.OUTBOX).count() == 2
+    assert rows_of(store, schemas.QUARANTINE, "feed seq reason") == [("result", 4, "late")]
 
 
 def test_a_receipt_may_arrive_before_its_status(spark, tmp_path, state_dir):
     def catch_up():
         store = Store(spark, folder, state_dir)
         sides = [store.inputs.stream(table) for table in (schemas.STATUS_JOURNAL, schemas.SERVICE_REPLIES)]
-        deliveries.start_delivery_match(store, *sides, lambda: NOW, timedelta(0)).awaitTermination()
+        deliveries.start_delivery_match(store, *sides, lambda: NOW).awaitTermination()
         return store
 
     receipt = {"kind": "status", "sent_status": 3, "sent_result": "", "body": RECEIPT}
@@ -148,65 +230,70 @@ def test_a_receipt_may_arrive_before_its_status(spark, tmp_path, state_dir):
     assert_same_rows(states, [(1, "acknowledged"), (2, "overdue"), (3, "waiting")])
 
 
-def test_the_continuous_service_follows_the_clock_and_the_settings(spark, tmp_path, state_dir, monkeypatch):
-    def beat(hour, minute, day=15):
-        service.clock = lambda: datetime(2024, 1, day, hour, minute)
-        return service.beat()
+def test_the_lifecycle_sends_while_it_runs_and_retries_while_the_feeds_are_quiet(spark, tmp_path, state_dir):
+    landed, log, outage = scenario.landed_replies(), str(tmp_path / "calls.txt"), tmp_path / "outage"
+    folder = write_folder(tmp_path, **scenario.stored_tables(), **landed)
+    working, failing = fake_services(log), fake_services(log, failing=["<status>2<"])
+    outage.touch()
+    run = open_run(spark, folder, state_dir, lambda *call: (failing if outage.exists() else working)(*call))
+    now = [NOW + timedelta(minutes=1)]
+    feeds = map(run.store.inputs.stream, (schemas.WORK_FEED, schemas.SERVICE_REPLIES))
+    queries = lifecycle.start_lifecycle(run, *feeds, lambda: now[0], lambda: now[0], interval="2 seconds")
+    try:
+        wait_for(lambda: calls(log, "<status>4<") and rows_of(run.store, schemas.OUTBOX, "status") == [(2,)])
+        outage.unlink()
+        now[0] += timedelta(minutes=1)
+        wait_for(lambda: run.store.read(schemas.OUTBOX).isEmpty())
+    finally:
+        for query in queries:
+            query.stop()
+    assert [len(calls(log, f"<status>{status}<")) for status in (2, 3, 4)] == [2, 0, 1]
+    assert run.store.read(schemas.STATUS_JOURNAL).where("date_sent IS NULL").isEmpty()
 
-    def publish(seq, **switches):
-        add_file(
-            tmp_path, schemas.SETTINGS_DOCS, [{"seq": seq, "docform_id": 10001, "shablon": settings_xml(**switches)}]
-        )
 
-    def fail_intake(_run, _settings, job):
-        if job == "intake":
-            raise InterruptedError
-        return True
-
-    monkeypatch.setattr(cycle, "run_job", lambda *_: True)
-    service = ContinuousSync(open_run(spark, write_folder(tmp_path, **scenario.stored_tables()), state_dir))
-    assert beat(12, 3) == ["master_data", "intake", "reconciliation"]
-    assert beat(12, 9) == []
-    assert beat(12, 10) == ["reconciliation"]
-    assert beat(13, 0) == ["intake", "reconciliation"]
-    publish(3, learning="false", roads=(1, 2))
-    assert beat(13, 20) == ["intake"]
-    assert beat(0, 0, day=16) == ["master_data", "intake"]
-
-    publish(4, roads=(1, 2))
-    assert beat(0, 1, day=16) == ["reconciliation"]
-    with monkeypatch.context() as failing, pytest.raises(ExceptionGroup, match="failed: intake"):
-        failing.setattr(cycle, "run_job", fail_intake)
-        beat(1, 0, day=16)
-    assert (beat(1, 2, day=16), beat(1, 5, day=16)) == ([], ["intake"])
-    assert set(rows_of(service.run.store, schemas.LOG, "event ref")) >= {
-        ("job_started", "master_data"),
-        ("job_stopped", "reconciliation"),
-        ("job_regrouped", "intake"),
-        ("job_failed", "intake"),
-    }
-
-
-def test_the_continuous_service_runs_on_a_streaming_trigger(spark, tmp_path, state_dir):
-    tables = scenario.stored_tables(work="false", learning="false", roads=()) | scenario.landed_replies()
-    service = ContinuousSync(open_run(spark, write_folder(tmp_path, **tables), state_dir), lambda: NOW)
-    service.start(heartbeat=None).awaitTermination()
-    status = {row.table_name: (row.next_run, row.rows_after) for row in service.status().collect()}
-    assert (status["staff"], status["persons"]) == ((datetime(2024, 1, 16), 2), (None, 0))
-
-
-def test_the_heartbeat_outlives_a_failed_beat(spark, tmp_path, state_dir):
-    service, beats, recovered = ContinuousSync(open_run(spark, tmp_path, state_dir)), [], threading.Event()
-
-    def fail_once():
-        beats.append(None)
-        if len(beats) == 1:
-            raise InterruptedError
-        recovered.set()
+EVERY_SECOND = {job: replace(schedule, interval="1 second") for job, schedule in SCHEDULES.items()}
 
-    service.beat = fail_once
-    query = service.start("1 second")
-    try:
-        assert recovered.wait(60)
-    finally:
-        query.stop()
+
+def test_the_continuous_service_follows_the_settings_and_repeats_nothing_after_a_restart(spark, tmp_path, state_dir):
+    def run(meanwhile=None):
+        given = {"endpoints": scenario.ENDPOINTS, "transport": fake_services(log), "schedules": EVERY_SECOND}
+        status = run_continuous_sync(spark, folder, state_dir, as_of=lambda: now[0], meanwhile=meanwhile, **given)
+        return {row.table_name: (row.next_run, row.rows_after) for row in status.collect()}
+
+    def change_the_settings(service):
+        assert [len(calls(log, part)) for part in ("forms", "getjpi", "measureResults", "setjpi")] == [6, 1, 1, 3]
+        now[0] += timedelta(minutes=3)
+        changed = {"seq": 3, "docform_id": 10001, "shablon": settings_xml(learning="false", roads=(1, 2))}
+        add_file(folder, schemas.SETTINGS_DOCS, [changed])
+        events = {("job_started", "delivery"), ("job_stopped", "reconciliation"), ("job_regrouped", "intake")}
+        wait_for(lambda: len(calls(log, "getjpi")) == 2)
+        wait_for(lambda: events <= set(rows_of(service.run.store, schemas.LOG, "event ref")))
+
+    folder, log, now = write_folder(tmp_path, **scenario.stored_tables()), str(tmp_path / "calls.txt"), [NOW]
+    status = run(change_the_settings)
+    assert (status["staff"], status["persons"]) == ((datetime(2024, 1, 16), 2), (datetime(2024, 1, 15, 13), 2))
+    assert (status["assignments"], status["outbox"]) == ((None, 2), (datetime(2024, 1, 15, 12, 4), 0))
+    made = calls(log, "")
+    assert (run(), calls(log, "")) == (status, made)
+    assert not spark.streams.active
+
+
+def test_a_long_sync_holds_up_no_reconciliation_and_a_failed_job_is_tried_again(spark, tmp_path, monkeypatch):
+    now, runs, release = [NOW], [], threading.Event()
+
+    def run_job(run, _settings, job):
+        runs.append((job, run.as_of))
+        if len(runs) == 1:
+            raise InterruptedError
+        return job != cycle.MASTER_DATA or run.as_of == NOW or release.wait(300)
+
+    monkeypatch.setattr(cycle, "run_job", run_job)
+    folder = write_folder(tmp_path, **scenario.stored_tables(work="false", roads=()))
+    with ContinuousSync(open_run(spark, folder, tmp_path / "state"), lambda: now[0], EVERY_SECOND) as service:
+        wait_for(lambda: runs.count((cycle.MASTER_DATA, NOW)) == 2)
+        now[0] += timedelta(days=1)
+        wait_for(lambda: (cycle.MASTER_DATA, now[0]) in runs)
+        now[0] += timedelta(minutes=10)
+        wait_for(lambda: (cycle.RECONCILIATION, now[0]) in runs, seconds=60)
+        release.set()
+    assert ("job_failed", cycle.MASTER_DATA) in rows_of(service.run.store, schemas.LOG, "event ref")
