@@ -16,25 +16,29 @@ from crewbrief.llm.joins import join_narrow
 from crewbrief.llm.measures import measure
 from crewbrief.session import stage
 
-# The rates among the features, each a count and what it is counted per.
+# The features: each a count, what it is counted per, and its usual rate in prose.
 _RATES = (
-    ("n_symbols", "word_chars"),
-    ("n_exclamations", "word_chars"),
-    ("n_capitals", "word_chars"),
-    ("n_stop_words", "n_words"),
-    ("n_echoed_words", "n_words"),
-    ("n_lines", "n_words"),
+    ("word_chars", "n_words", 5.0),
+    ("n_distinct_words", "n_words", 0.8),
+    ("n_stop_words", "n_words", 0.3),
+    ("n_echoed_words", "n_words", 0.0),
+    ("n_lines", "n_words", 0.03),
+    ("n_symbols", "word_chars", 0.0),
+    ("n_exclamations", "word_chars", 0.0),
+    ("n_capitals", "word_chars", 0.02),
 )
-_MEASURES = ("n_distinct_words", *(name for rate in _RATES for name in rate))
+_MEASURES = [name for count, per, _ in _RATES for name in (count, per)]
+# Every text is measured as if this much usual prose followed it, so that a few words make no outlier.
+_PADDING = {"n_words": 10, "word_chars": 50}
 # Added to each variance, so that a feature that never varies leaves the covariance positive definite.
 _VARIANCE_FLOOR = 1e-6
 
 
 def _features() -> list[Column]:
-    """Logarithms of sizes and square roots of rates, which are much closer to normal than the counts."""
-    words = F.col("n_words") + 1
-    sizes = [words, (F.col("word_chars") + 1) / words, (F.col("n_distinct_words") + 1) / words]
-    return [*map(F.log, sizes), *(F.sqrt(F.col(count) / (F.col(per) + 1)) for count, per in _RATES)]
+    """Square roots of smoothed rates, which are much closer to normal than the counts."""
+    return [
+        F.sqrt((F.col(count) + usual * _PADDING[per]) / (F.col(per) + _PADDING[per])) for count, per, usual in _RATES
+    ]
 
 
 @dataclass(frozen=True)

@@ -89,14 +89,15 @@ def model(spark):
 
 
 def test_unseen_junk_is_dropped_and_unseen_prose_keeps_its_columns(spark, model):
-    texts = [prose(60, 500), prose(30_000, 501), *(make(502) for make in JUNK.values())]
+    texts = [prose(60, 500), prose(3, 501), prose(30_000, 501), *(make(502) for make in JUNK.values())]
     docs = frame(spark, texts, **clashing("score", "predicted", "row", "doc", "n_words"))
-    assert tally(drop_low_quality(docs, model), "*") == tally(docs.where("doc_id < 2"), "*")
+    assert tally(drop_low_quality(docs, model), "*") == tally(docs.where("doc_id < 3"), "*")
 
 
 def test_every_odd_row_gets_a_probability(spark, model):
-    scored = score(frame(spark, ODD_ROWS, **clashing("score", "predicted", "n_words")), model).collect()
-    assert tally((row.doc_id, row.text) for row in scored) == tally(ODD_ROWS)
+    rows = [*ODD_ROWS, (10, prose(60_000, 1))]
+    scored = score(frame(spark, rows, **clashing("score", "predicted", "n_words")), model).collect()
+    assert tally((row.doc_id, row.text) for row in scored) == tally(rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     assert score(frame(spark, []), model).collect() == []
 
