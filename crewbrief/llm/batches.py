@@ -1,14 +1,18 @@
 """Run Python over a text column in Arrow slices of bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+T = TypeVar("T")
+
 _SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of very short texts is bounded too.
 _ROW_BYTES = 512
@@ -42,6 +46,19 @@ def map_texts(function: Callable[..., pa.Array | Sequence], returns: pa.DataType
     return F.arrow_udf(over_slices, from_arrow_type(returns)).asNondeterministic()(*texts)
 
 
+def once_per_worker(spark: SparkSession, helper: T) -> Callable[[], T]:
+    """Broadcast a helper of fixed size, such as a tokenizer. A worker keeps its copy, memos and all, between tasks."""
+    # A broadcast's own pickling would need the helper's class to be installed on the executors.
+    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(helper)})
+
+    def local_copy() -> T:
+        if "helper" not in shared.value:
+            shared.value["helper"] = cloudpickle.loads(shared.value["pickled"])
+        return shared.value["helper"]
+
+    return local_copy
+
+
 def offsets_of(counts: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where each of consecutive runs starts, followed by the end of the last."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

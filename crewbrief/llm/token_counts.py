@@ -10,7 +10,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from crewbrief.llm.batches import map_texts
+from crewbrief.llm.batches import map_texts, once_per_worker
 from crewbrief.llm.columns import whole_text
 from crewbrief.llm.pieces import SPLIT_PATTERN, Memo, split_pieces
 
@@ -88,5 +88,6 @@ def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     rank the left merges first. Every row stays, repeated or not, and other columns pass through
     unless they are named ``n_tokens``.
     """
-    counts = map_texts(lambda texts: list(map(counter.count, texts.to_pylist())), pa.int64(), whole_text())
+    local = once_per_worker(docs.sparkSession, counter)
+    counts = map_texts(lambda texts: list(map(local().count, texts.to_pylist())), pa.int64(), whole_text())
     return docs.withColumn("n_tokens", counts)
