@@ -8,7 +8,6 @@ and steps back when there is none.
 
 import base64
 import math
-import struct
 from collections.abc import Mapping
 from functools import cached_property
 from itertools import pairwise
@@ -22,11 +21,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewbrief.llm.batches import bounded_runs, lists_of, map_texts
+from crewbrief.llm.batches import bounded_runs, lists_of, map_texts, once_per_worker
 from crewbrief.llm.columns import whole_text
 from crewbrief.llm.pieces import SPLIT_PATTERN, Memo, split_pieces
 
 _IDS_PER_SLICE = 1 << 19
+_MEMO_PAIRS = 1 << 20
+
+# The states in which a token forms from its bytes: the next rank to merge, the first part and the last part.
+_History = list[tuple[float, str, str]]
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -42,8 +45,9 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     memory are linear in the text, even if it is one long word. Every row stays, repeated or not,
     and other columns pass through unless they are named ``token_ids``.
     """
-    encoder = Encoder(ranks, pattern)
-    return docs.withColumn("token_ids", map_texts(encoder.encode_all, pa.list_(pa.int32()), whole_text()))
+    encoder = once_per_worker(docs.sparkSession, Encoder(ranks, pattern))
+    ids = map_texts(lambda texts: encoder().encode_all(texts), pa.list_(pa.int32()), whole_text())
+    return docs.withColumn("token_ids", ids)
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -70,8 +74,19 @@ def _lengths(lists: pa.ListArray) -> np.ndarray:
     return lists.value_lengths().fill_null(0).to_numpy()
 
 
+class _Token:
+    """A token as a Latin-1 string, one character per byte, with a memo of the tokens that may follow it."""
+
+    __slots__ = ("text", "length", "packed_id", "shorter", "may_precede")
+
+    def __init__(self, text: str, rank: int, shorter: "_Token | None"):
+        self.text, self.length, self.packed_id = text, len(text), rank.to_bytes(4, "little")
+        self.shorter = shorter
+        self.may_precede: dict[_Token, bool] = {}
+
+
 class Encoder:
-    """Encodes texts within one task. Tokens are Latin-1 strings, one character per byte."""
+    """Encodes texts within one process, and gets faster as its memos fill."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -79,9 +94,8 @@ class Encoder:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._pattern = regex.compile(pattern)
         self._packed = Memo(self._pack_piece)
-        self._compatible = Memo(self._stay_apart)
         self._history = Memo(self._merge_history)
-        self._shorter = Memo(self._longest_prefix)
+        self._start, self._n_pairs = _Token("", 0, None), 0
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         split = (split_pieces(text, self._pattern) for text in texts.to_pylist())
@@ -90,41 +104,52 @@ class Encoder:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
+        """Finds every token, each of which knows the longest token that is a proper prefix of it."""
         automaton = ahocorasick.Automaton()
-        for token in self._ranks:
-            automaton.add_word(token, (len(token) - 1, token))
+        for text in sorted(self._ranks):
+            prefixes = (automaton.get(text[:end], None) for end in range(len(text) - 1, 0, -1))
+            automaton.add_word(text, _Token(text, self._ranks[text], next(filter(None, prefixes), None)))
         automaton.make_automaton()
         return automaton
 
     def _pack_piece(self, piece: str) -> bytes:
         """The ids of a piece as little-endian integers. A piece that is itself a token is never cut."""
         piece = piece.encode().decode("latin-1")
-        tokens = [piece] if piece in self._ranks else self._cut(piece)
-        return struct.pack(f"<{len(tokens)}i", *map(self._ranks.__getitem__, tokens))
-
-    def _cut(self, piece: str) -> list[str]:
-        """Backtrack from the longest matches. Only one path reaches a position, so no match is tried twice."""
-        untried = [""] * len(piece)
-        for last, (reach, token) in self._automaton.iter(piece):
-            untried[last - reach] = token
-        compatible, shorter = self._compatible, self._shorter
-        tokens, position, end = [], 0, len(piece)
+        longest = [None] * len(piece)
+        for last, token in self._automaton.iter(piece):
+            longest[last + 1 - token.length] = token
+        tokens = longest[:1] if longest[0].length == len(piece) else self._backtrack(longest)
+        return b"".join([token.packed_id for token in tokens])
+
+    def _backtrack(self, untried: list[_Token | None]) -> list[_Token]:
+        """Start from the longest match at each position. Only one path reaches a position, so none is tried twice."""
+        path, position, end = [self._start], 0, len(untried)
         while position < end:
-            token = untried[position]
-            if not token:
-                position -= len(tokens.pop())
-                continue
-            untried[position] = shorter[token]
-            if compatible[tokens[-1], token] if tokens else self._history[token]:
-                tokens.append(token)
-                position += len(token)
-        return tokens
-
-    def _longest_prefix(self, token: str) -> str:
-        return next((token[:end] for end in range(len(token) - 1, 0, -1) if token[:end] in self._ranks), "")
-
-    def _merge_history(self, token: str) -> list[tuple[float, str, str]]:
-        """The states in which a token forms: next rank to merge, first part, last part. Empty if it never forms."""
+            previous, token = path[-1], untried[position]
+            while token:
+                compatible = previous.may_precede.get(token)
+                if compatible or (compatible is None and self._learn(previous, token)):
+                    untried[position] = token.shorter
+                    path.append(token)
+                    position += token.length
+                    break
+                token = token.shorter
+            else:
+                position -= path.pop().length
+        return path[1:]
+
+    def _learn(self, left: _Token, right: _Token) -> bool:
+        self._n_pairs += 1
+        if self._n_pairs % _MEMO_PAIRS == 0:
+            for token in self._automaton.values():
+                token.may_precede.clear()
+        history = self._history[right.text]
+        compatible = bool(history) and (left is self._start or self._stay_apart(self._history[left.text], history))
+        left.may_precede[right] = compatible
+        return compatible
+
+    def _merge_history(self, token: str) -> _History:
+        """Empty if merging the token's bytes doesn't end in the token."""
         parts, history = list(token), []
         while len(parts) > 1:
             rank, at = min((self._ranks.get(a + b, math.inf), at) for at, (a, b) in enumerate(pairwise(parts)))
@@ -134,11 +159,8 @@ class Encoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [*history, (math.inf, token, token)]
 
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+    def _stay_apart(self, left: _History, right: _History) -> bool:
         """Replay both histories in rank order and see whether a merge across the border ever comes first."""
-        left, right = self._history[pair[0]], self._history[pair[1]]
-        if not left or not right:
-            return False
         left_step = right_step = 0
         while left_step < len(left):
             (left_rank, _, tail), (right_rank, head, _) = left[left_step], right[right_step]
