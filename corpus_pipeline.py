@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbrief.llm import bpe, quality_classifier
+from crewbrief.llm.columns import whole_text
 from crewbrief.llm.decontamination import drop_contaminated
 from crewbrief.llm.near_duplicates import drop_near_duplicates
 from crewbrief.llm.pieces import tokenizer_file
@@ -40,9 +41,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, ``token_ids`` and ``n_tokens``."""
-    encoded = bpe.encode(docs, bpe.read_ranks(tokenizer_file(RANK_FILE)))
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
+    """Each document's ``doc_id``, ``token_ids`` and ``n_tokens``, and whether decoding the ids ``restores_text``."""
+    return bpe.round_trip(docs, bpe.read_ranks(tokenizer_file(RANK_FILE))).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == whole_text().cast("binary")).alias("restores_text"),
+    )
 
 
 STAGES = [

@@ -38,12 +38,13 @@ def map_texts(function: Callable[..., pa.Array | Sequence], returns: pa.DataType
     The working memory of a task then follows the slice or the longest text, not the partition.
     """
 
-    def over_slices(*batch: pa.Array) -> pa.Array:
-        parts = [pa.array(function(*(column[rows] for column in batch)), returns) for rows in text_slices(*batch)]
-        return pa.chunked_array(parts, returns).combine_chunks()
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for columns in map(pa.StructArray.flatten, batches):
+            for rows in text_slices(*columns):
+                yield pa.array(function(*(column[rows] for column in columns)), returns)
 
     # The mark keeps Spark from evaluating the function a second time for a filter on its result.
-    return F.arrow_udf(over_slices, from_arrow_type(returns)).asNondeterministic()(*texts)
+    return F.arrow_udf(over_slices, from_arrow_type(returns)).asNondeterministic()(F.struct(*texts))
 
 
 def once_per_worker(spark: SparkSession, helper: T) -> Callable[[], T]:

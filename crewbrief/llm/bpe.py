@@ -8,7 +8,7 @@ and steps back when there is none.
 
 import base64
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -55,6 +55,29 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     A null or empty list gives no bytes. A list with a null or unknown id gives null.
     """
+    return encoded.withColumn("decoded", F.arrow_udf(_decoder(ranks), "binary")("token_ids"))
+
+
+def round_trip(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, packed: bool = False
+) -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one Python worker per task, which halves the memory they take.
+
+    With ``packed``, ``token_ids`` is not a list but the ids as little-endian 32-bit integers, end to end.
+    """
+    encoder, decode_all = once_per_worker(docs.sparkSession, Encoder(ranks, pattern)), _decoder(ranks)
+    result = pa.struct({"token_ids": pa.binary() if packed else pa.list_(pa.int32()), "decoded": pa.binary()})
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        lists = encoder().encode_all(texts)
+        ids = pa.array([each.values.to_numpy().astype("<u4").tobytes() for each in lists]) if packed else lists
+        return pa.StructArray.from_arrays([ids, decode_all(lists)], fields=list(result))
+
+    both = docs.withColumn("decoded", map_texts(there_and_back, result, whole_text()))
+    return both.withColumns({field.name: F.col("decoded")[field.name] for field in result})
+
+
+def _decoder(ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     by_id = {rank: token for token, rank in ranks.items()}
     tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
@@ -63,11 +86,11 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
         known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
         return pc.binary_join(lists_of(tokens.take(known), _lengths(lists)), b"")
 
-    def decode_batch(lists: pa.Array) -> pa.Array:
+    def decode_all(lists: pa.Array) -> pa.Array:
         parts = [decode_slice(lists[rows]) for rows in bounded_runs(_lengths(lists), _IDS_PER_SLICE)]
         return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
-    return encoded.withColumn("decoded", F.arrow_udf(decode_batch, "binary")("token_ids"))
+    return decode_all
 
 
 def _lengths(lists: pa.ListArray) -> np.ndarray:

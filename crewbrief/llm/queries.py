@@ -4,9 +4,6 @@ The results are reports with a row per document. Long outputs, such as token ids
 by which two runs or two systems can be compared.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,18 +29,14 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: the number of tokens, and digests of the ids and the bytes."""
     ranks = bpe.read_ranks(tokenizer_file(RANK_FILE, tokenizer_dir))
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), ranks), ranks).select(
+    return bpe.round_trip(read_documents(spark, data_dir), ranks, packed=True).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(token_ids) div 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 1024) -> DataFrame:
     """Each document's bytes and tokens, and whether it is over a model's context ``limit``."""
     counter = TokenCounter.from_file(tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))

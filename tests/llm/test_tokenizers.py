@@ -78,10 +78,11 @@ def test_encoding_is_exact_even_for_ranks_that_no_training_could_give(seed):
 
 def test_odd_and_long_rows_survive_the_round_trip(spark, ranks, encoders):
     rows = [*ODD_ROWS, *enumerate(LONG_TEXTS, 10)]
-    decoded = bpe.decode(bpe.encode(frame(spark, rows, **clashing("token_ids", "decoded")), ranks), ranks)
+    docs = frame(spark, rows, **clashing("token_ids", "decoded"))
     expected = [(doc_id, encoders[1](text or ""), (text or "").encode()) for doc_id, text in rows]
-    assert tally(decoded, "doc_id", "token_ids", "decoded") == tally(expected)
-    assert bpe.decode(bpe.encode(frame(spark, []), ranks), ranks).collect() == []
+    for decoded in (bpe.decode(bpe.encode(docs, ranks), ranks), bpe.round_trip(docs, ranks)):
+        assert tally(decoded, "doc_id", "token_ids", "decoded") == tally(expected)
+    assert bpe.round_trip(frame(spark, []), ranks).collect() == []
 
 
 def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark, ranks):
