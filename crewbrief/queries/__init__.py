@@ -2,8 +2,8 @@
 
 Each also takes ``state_dir``, and then sees the tables as the jobs left them there; one that writes
 carries on where it stopped. Without it, a query starts from the input alone and writes, if at all, to
-a new folder under ``spark.checkpoint.dir``.
-Run times and endpoints are keyword arguments; see :mod:`crewbrief.queries.defaults`.
+a new folder under ``spark.checkpoint.dir``. Run times and endpoints are keyword arguments; see
+:mod:`crewbrief.queries.defaults`.
 """
 
 import importlib

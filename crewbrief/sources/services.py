@@ -48,6 +48,7 @@ def land_replies(
     numbered = number_rows(fresh, identity, "turn")
     n_calls = numbered.count()
     if n_calls > per_commit:
+        # From Parquet, each chunk reads only its own range of turns.
         numbered = stage(numbered)
     if n_calls and "seq" in table.columns:
         numbered = numbered.withColumn("seq", F.col("turn") + store.read(table).agg(next_key("seq")).first()[0])
@@ -66,6 +67,7 @@ def land_in_feed(
 
 
 def fetched_at(store: Store, feed: Table, as_of: datetime) -> DataFrame:
+    """The replies that the run at ``as_of`` landed."""
     rows = store.read_days(feed, as_of.date(), as_of.date()) if feed.partition_by else store.read(feed)
     return rows.where(F.col("fetched_at") == at(as_of))
 

@@ -84,9 +84,11 @@ class Store:
 
     def parts(self, table: Table) -> list[str]:
         """The folders that make up the table, relative to its own."""
-        if table.name in self._state["tables"]:
-            return self._state["tables"][table.name]
-        return [_INPUT] if self.inputs.has(table) else []
+        if (parts := self._state["tables"].get(table.name)) is None:
+            return [_INPUT] if self.inputs.has(table) else []
+        if table.partition_by and any(part != _INPUT and f"/{table.partition_by}=" not in part for part in parts):
+            raise ValueError(f"{table.name} in {self.folder} isn't stored by {table.partition_by}; start a new state")
+        return parts
 
     def has_written(self, table: Table) -> bool:
         """Whether the table no longer leans on the input folder, and so lies in the store's own layout."""
