@@ -61,8 +61,11 @@ def _wrapped_reply(body_fields: str) -> Column:
 def _without_lookalikes(markup: Column, names: list[str]) -> Column:
     """Double each tag name that differs from one of ``names`` only in case, which ``from_xml`` would overlook."""
     named = rf"(?:{'|'.join(names)})(?=[\s/>])"
-    lookalike = rf"(/?+(?:[^\s<>/:]++:)?+)(?!{named})((?iu:{named}))"
-    return F.regexp_replace(markup, rf"(?s)<(?:(!\[CDATA\[.*?(?:]]>|\z)|!--.*?(?:-->|\z))|{lookalike})", "<$1$2$3$3")
+    lookalike = rf"((?:[^\s<>/:]++:)?+)(?!{named})((?iu:{named}))"
+    tags = rf"(?s)<(?:(!\[CDATA\[.*?(?:]]>|\z)|!--.*?(?:-->|\z))|(/?+){lookalike})"
+    # Hardly any reply has one, which a look at the unfamiliar opening tags shows at a fraction of the cost.
+    has_any = markup.rlike(rf"<(?!/|{named}){lookalike}")
+    return F.when(has_any, F.regexp_replace(markup, tags, "<$1$2$3$4$4")).otherwise(markup)
 
 
 def element(name: str, *markup: Column) -> Column:

@@ -72,15 +72,16 @@ def replay(stored: DataFrame, rows: DataFrame, form: Form) -> DataFrame:
     return steps.selectExpr(*row, "is_deleted", "action", "_applied IS NULL AS is_new", "is_latest")
 
 
-def named_by(stored: DataFrame, rows: DataFrame, form: Form) -> DataFrame:
-    """The stored rows whose key some snapshot row has. No other can change."""
-    return stored.join(rows.select(*form.table.keys).distinct(), list(form.table.keys), "left_semi")
+def keys_of(rows: DataFrame, form: Form) -> DataFrame:
+    """The keys that snapshot ``rows`` have. No other stored row can change."""
+    return rows.select(*form.table.keys).distinct()
 
 
 def merged_rows(stored: DataFrame, rows: DataFrame, form: Form) -> DataFrame:
-    """The table rows that the valid snapshot ``rows`` speak of, as they are afterwards. The result is a checkpoint."""
-    steps = replay(named_by(stored, rows, form), rows, form).where(F.col("is_latest") | (F.col("action") == INSERT))
-    return checkpoint(merged_table(checkpoint(steps) if _has_logins(form) else steps, form, stored))
+    """The table rows that the valid snapshot ``rows`` speak of, as they are afterwards."""
+    named = stored.join(keys_of(rows, form), list(form.table.keys), "left_semi")
+    steps = replay(named, rows, form).where(F.col("is_latest") | (F.col("action") == INSERT))
+    return merged_table(checkpoint(steps) if _has_logins(form) else steps, form, stored)
 
 
 def _has_logins(form: Form) -> bool:

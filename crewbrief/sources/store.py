@@ -180,16 +180,18 @@ class Transaction:
             rows = unseen(rows, stored if among is None else stored.where(among), table.keys)
         self.append(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+    def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows with their keys, adding those that are new.
 
         A partitioned table is split on its first change. From then on only the partitions that
         ``rows`` fall into are read and written again, so a row must keep its partition value.
-        ``rows`` is read more than once and should come from a checkpoint.
+        ``rows`` is read more than once and should come from a checkpoint, unless a cheaper source
+        of the same ``keys`` and partition values is given.
         """
         rows = table.conform(rows)
-        parts = self._parts_touched(table, rows)
-        self._write(table, unseen(self.store.read_parts(table, parts), rows, table.keys).unionByName(rows), parts)
+        keys = rows if keys is None else keys
+        parts = self._parts_touched(table, keys)
+        self._write(table, unseen(self.store.read_parts(table, parts), keys, table.keys).unionByName(rows), parts)
 
     def delete(self, table: Table, rows: DataFrame) -> None:
         """Leave out the stored rows with the keys of ``rows``, touching the same folders as :meth:`upsert`."""
