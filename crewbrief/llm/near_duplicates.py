@@ -152,12 +152,11 @@ def _reaches(bags: Bags, first: int, second: int, settings: Settings) -> bool:
 def _undecided_members(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """The members that might be linked to another component of their bucket, with their ``n_bytes``.
 
-    A text's ``surplus`` is the weight of its shingles that no other such member has, per weight of
-    the rest. The similarity of two texts is at most 1 / (1 + both surpluses).
+    A text's ``surplus`` is the weight of its shingles that no other component has, per weight of
+    the rest. Texts of different components have a similarity of at most 1 / (1 + both surpluses).
     """
-    mixed = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed")).where("mixed")
-    members = stage(lookup(members, mixed, ["bucket"], "left_semi"))
-    texts = join_narrow(texts, stage(members.select("node").distinct()), ["node"], "left_semi")
+    members = stage(lookup(members, _spanning_components(members, "bucket"), ["bucket"], "left_semi"))
+    texts = join_narrow(texts, stage(members.select("node", "component").distinct()), ["node"], "inner")
     allowance = 1 / (settings.threshold - _TOLERANCE) - 1
     hopeful = stage(_surpluses(texts, settings).where(F.col("surplus") <= allowance))
     members = join_narrow(members, hopeful, ["node"], "inner")
@@ -174,17 +173,16 @@ def _surpluses(texts: DataFrame, settings: Settings) -> DataFrame:
         columns = bags.shingles.view(np.int64), bags.weights / np.bincount(bags.owners, bags.weights)[bags.owners]
         return lists_of(pa.StructArray.from_arrays(columns, fields=list(entry)), bags.sizes)
 
-    own = (
-        texts.select("node", map_texts(shares, pa.list_(entry), F.col("text")).alias("bag"))
-        .select("node", F.inline("bag"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("n_texts"), F.min("node").alias("node"), F.min("share").alias("share"))
-        .where("n_texts = 1")
-        .groupBy("node")
-        .agg(F.sum("share").alias("own"))
-    )
-    sized = texts.select("node", F.octet_length("text").alias("n_bytes")).join(own, "node", "left").fillna({"own": 0.0})
-    return sized.where("own < 1").selectExpr("node", "n_bytes", "own / (1 - own) AS surplus")
+    described = ["node", "component", F.octet_length("text").alias("n_bytes")]
+    bags = texts.select(*described, map_texts(shares, pa.list_(entry), F.col("text")).alias("bag"))
+    shingles = bags.select("node", "component", "n_bytes", F.inline("bag"))
+    shared = join_narrow(shingles, stage(_spanning_components(shingles, "shingle")), ["shingle"], "left_semi")
+    return shared.groupBy("node", "n_bytes").agg((1 / F.sum("share") - 1).alias("surplus"))
+
+
+def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur in more than one component."""
+    return rows.groupBy(key).agg(F.expr("min(component) < max(component) AS spans")).where("spans").select(key)
 
 
 def _links_in_tiles(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:

@@ -77,13 +77,14 @@ def test_families_chains_and_common_passages_lose_no_link_and_gain_none(spark, m
     assert tally(near_duplicate_classes(frame(spark, texts), Settings(block_texts=8)), "*") == tally(expected)
 
 
-def test_documents_that_only_share_a_passage_never_reach_a_tile(spark, monkeypatch):
+def test_documents_and_families_that_only_share_a_passage_never_reach_a_tile(spark, monkeypatch):
     seated, links_in_tiles = [], near_duplicates._links_in_tiles
     monkeypatch.setattr(
         near_duplicates, "_links_in_tiles", lambda *given: seated.append(given[0].count()) or links_in_tiles(*given)
     )
-    classes = near_duplicate_classes(frame(spark, [f"{prose(100, 0)} {prose(20, seed)}" for seed in range(1, 1500)]))
-    assert (tally(classes, "class_size"), seated) == ({(1,): 1499}, [0])
+    texts = [f"{prose(100, 0)} {prose(20, seed)}" for seed in range(1, 1500)]
+    classes = near_duplicate_classes(frame(spark, texts + [f"{text} again" for text in texts[:300]]))
+    assert (tally(classes, "class_size"), seated) == ({(1,): 1199, (2,): 600}, [0])
 
 
 def test_odd_rows_long_texts_and_the_threshold_itself(spark):
