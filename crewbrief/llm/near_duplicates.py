@@ -176,7 +176,7 @@ def _surpluses(texts: DataFrame, settings: Settings) -> DataFrame:
     described = ["node", "component", F.octet_length("text").alias("n_bytes")]
     bags = texts.select(*described, map_texts(shares, pa.list_(entry), F.col("text")).alias("bag"))
     shingles = bags.select("node", "component", "n_bytes", F.inline("bag"))
-    shared = join_narrow(shingles, stage(_spanning_components(shingles, "shingle")), ["shingle"], "left_semi")
+    shared = lookup(shingles, stage(_spanning_components(shingles, "shingle")), ["shingle"], "left_semi")
     return shared.groupBy("node", "n_bytes").agg((1 / F.sum("share") - 1).alias("surplus"))
 
 
