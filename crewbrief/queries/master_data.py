@@ -147,10 +147,14 @@ def sync_summary(spark: SparkSession, data_dir: str, state_dir: str | None = Non
     return master_data.preview_sync(open_store(spark, data_dir, state_dir))
 
 
+def hierarchy_edges(store: Store) -> DataFrame:
+    """The enterprise above and the one below, as often as the snapshots list them."""
+    return _rows(store, snapshots.EDGES).select(*schemas.EDGES.keys)
+
+
 def hierarchy_closure(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every pair of an enterprise and one below it, with the length of the shortest way down."""
-    store = open_store(spark, data_dir, state_dir)
-    return graphs.closure(_rows(store, snapshots.EDGES).select(*schemas.EDGES.keys))
+    return graphs.closure(hierarchy_edges(open_store(spark, data_dir, state_dir)))
 
 
 def enterprise_scope(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

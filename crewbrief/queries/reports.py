@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewbrief.models import difficulty, failure_risk
 from crewbrief.queries.defaults import FIRST_SCORED_DAY, open_store
-from crewbrief.queries.master_data import hierarchy_closure
+from crewbrief.queries.master_data import hierarchy_edges
 from crewbrief.reports import briefings, consistency
 from crewbrief.schemas import (
     ASSIGNMENTS,
@@ -55,8 +55,9 @@ def retake_summary(spark: SparkSession, data_dir: str, state_dir: str | None = N
 
 def hierarchy_rollup(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Staff and briefing outcomes of each enterprise together with everything below it."""
-    enterprises, *counted = _read(spark, data_dir, state_dir, ENTERPRISES, STAFF, PERSONS, ASSIGNMENTS)
-    return briefings.hierarchy_rollup(enterprises, hierarchy_closure(spark, data_dir, state_dir), *counted)
+    store = open_store(spark, data_dir, state_dir)
+    enterprises, *counted = map(store.read, (ENTERPRISES, STAFF, PERSONS, ASSIGNMENTS))
+    return briefings.hierarchy_rollup(enterprises, hierarchy_edges(store), *counted)
 
 
 def approx_people_briefed(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

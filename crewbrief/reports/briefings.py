@@ -8,6 +8,7 @@ from crewbrief.functions.outcomes import has_content, has_failed, has_passed, is
 from crewbrief.operators.lookups import ARRIVAL, RECENCY, first_per_key, lookup
 from crewbrief.operators.ordering import number_rows
 from crewbrief.operators.registries import with_job_type
+from crewbrief.operators.rollup import totals_below
 from crewbrief.operators.scope import with_road
 
 # Sketches of 2^14 registers estimate a count with a standard error of 0.8%.
@@ -170,28 +171,20 @@ def content_gaps(items: DataFrame, job_types: DataFrame) -> DataFrame:
 
 
 def hierarchy_rollup(
-    enterprises: DataFrame, closure: DataFrame, staff: DataFrame, persons: DataFrame, assignments: DataFrame
+    enterprises: DataFrame, edges: DataFrame, staff: DataFrame, persons: DataFrame, assignments: DataFrame
 ) -> DataFrame:
     """Staff and outcomes of each enterprise together with everything below it, each unit counted once.
 
-    Units are totalled on their own first, so only one row per unit is repeated for its superiors.
+    ``edges`` lead from a superior down. Units are totalled on their own first, and only those totals move up.
     """
     counts = ("n_assignments", "n_passed", "n_failed")
     per_person = _outcomes_per(assignments, "personal_id").join(persons, "personal_id")
     outcomes = per_person.groupBy("pred_id").agg(*_totals(*counts))
     headcounts = staff.where(is_live()).groupBy("pred_id").agg(F.count("*").alias("n_staff"))
-    tops = enterprises.select(F.col("pred_id").alias("ancestor_id"))
-    below = closure.where(F.col("ancestor_id") != F.col("descendant_id")).select(
-        "ancestor_id", F.col("descendant_id").alias("pred_id")
-    )
-    units = tops.withColumn("pred_id", F.col("ancestor_id")).unionByName(below)
-    return (
-        lookup(units, headcounts.join(outcomes, "pred_id", "full"), ["pred_id"])
-        .groupBy("ancestor_id")
-        .agg(F.count("*").alias("n_units"), *_totals("n_staff", *counts))
-        .join(tops, "ancestor_id")
-        .withColumnRenamed("ancestor_id", "pred_id")
-    )
+    known = enterprises.select("pred_id")
+    units = known.join(headcounts, "pred_id", "full").join(outcomes, "pred_id", "full")
+    totals = totals_below(edges, units.withColumnRenamed("pred_id", "node"))
+    return known.join(totals.withColumnsRenamed({"node": "pred_id", "n_nodes": "n_units"}), "pred_id")
 
 
 def people_briefed(assignments: DataFrame, persons: DataFrame, enterprises: DataFrame, days: int = 7) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pytest
 from hypothesis import HealthCheck, example, given, settings
@@ -10,12 +10,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crewbrief import schemas
-from crewbrief.operators import graphs, logins, ordering
+from crewbrief.operators import graphs, logins, ordering, rollup
 from crewbrief.operators.fuzzy_names import nearest_staff
 from crewbrief.operators.identity import unmatched_persons
 from crewbrief.operators.keys import dense_keys
 from crewbrief.operators.logins import unique_logins
 from crewbrief.queries import streams, streams_sql
+from crewbrief.session import stage
 from crewbrief.sources.folder import TableFolder
 from tests.builders import ago, write_folder
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -130,6 +131,41 @@ def test_closure_where_everything_reaches_everything_through_a_hub(spark):
     assert_same_rows(graphs.closure(edges), [(*pair, depth) for pair, depth in depths.items()])
 
 
+def test_totals_count_each_node_once_through_second_parents_loops_and_cycles(spark):
+    chance, edges = random.Random(6), []
+    for first in range(0, 1200, 12):
+        family = range(first, first + 12)
+        for node in family:
+            edges += [(chance.choice(family), node) for _ in range(chance.choice([0, 1, 1, 1, 1, 1, 2]))]
+    amounts = [(node, chance.choice([None, *range(100)])) for node in chance.choices(range(1210), k=1000)]
+
+    expected = []
+    for top in {node for edge in edges for node in edge} | {node for node, _ in amounts}:
+        scope = {top}
+        while below := {node for parent, node in edges if parent in scope} - scope:
+            scope |= below
+        expected.append((top, len(scope), sum(amount or 0 for node, amount in amounts if node in scope)))
+    tables = spark.createDataFrame(edges), spark.createDataFrame(amounts, "node long, amount long")
+    assert_same_rows(rollup.totals_below(*tables), expected)
+
+
+def test_totals_of_a_long_chain_and_a_long_cycle_never_list_their_pairs(spark, monkeypatch):
+    def counted_stage(rows):
+        written = stage(rows)
+        sizes.append(written.count())
+        return written
+
+    sizes, length = [], 200
+    for module in (rollup, graphs):
+        monkeypatch.setattr(module, "stage", counted_stage)
+    nodes = random.Random(7).sample(range(2 * length), 2 * length)
+    chain, cycle = nodes[:length], nodes[length:]
+    edges = spark.createDataFrame([*pairwise(chain), *pairwise([*cycle, cycle[0]])])
+    expected = [(node, length - depth) for depth, node in enumerate(chain)] + [(node, length) for node in cycle]
+    assert_same_rows(rollup.totals_below(edges, spark.createDataFrame([], "node long")), expected)
+    assert max(sizes) <= 2 * len(nodes)
+
+
 def test_components_of_long_shuffled_chains(spark):
     nodes = random.Random(4).sample(range(600), 600)
     chains = [nodes[:400], nodes[400:598], nodes[598:]]
