@@ -32,6 +32,7 @@ _MEASURES = [name for count, per, _ in _RATES for name in (count, per)]
 _PADDING = {"n_words": 10, "word_chars": 50}
 # Added to each variance, so that a feature that never varies leaves the covariance positive definite.
 _VARIANCE_FLOOR = 1e-6
+_N_LOTS = 1 << 62
 
 
 def _features() -> list[Column]:
@@ -86,14 +87,14 @@ def fit(
     """Learn from the documents that ``labels`` (``doc_id``, ``quality``) marks 0 or 1.
 
     Each class covariance moves by the share ``pooling`` towards the pooled one, and then by
-    ``shrinkage`` towards its own diagonal. Of more than ``max_labels`` labels about that many are
+    ``shrinkage`` towards its own diagonal. Of more than ``max_labels`` labels at most that many are
     drawn, by a hash of the id. Null ids and other marks teach nothing, a repeated label counts
     once, and contradicting labels count for both classes. If a class has no example, every text
     gets the smoothed share of good ones: 0.5 without any label.
     """
     marks = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     marks = stage(marks.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).distinct())
-    drawn = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(marks.count(), 1))) < max_labels)
+    drawn = draw_labels(marks, max_labels)
     examples = join_narrow(docs.select(F.col("doc_id").cast("long"), "text"), drawn, ["doc_id"], "inner")
     moments = _moments(measure(examples, _MEASURES))
 
@@ -108,6 +109,18 @@ def fit(
     return QualityModel(prior, tuple(map(Gaussian.of, means, shrunk)))
 
 
+def draw_labels(labels: DataFrame, max_labels: int) -> DataFrame:
+    """All ``labels``, or else those whose ids draw the lowest lots: nearly ``max_labels``, and never more.
+
+    The bound is strict because one label beyond what can be broadcast would shuffle the corpus.
+    """
+    lot, cut, drawn = F.pmod(F.xxhash64("doc_id"), F.lit(_N_LOTS)), _N_LOTS, labels
+    while cut > 0 and (n_drawn := drawn.count()) > max_labels:
+        cut = cut * max_labels // n_drawn
+        drawn = labels.where(lot < cut)
+    return drawn
+
+
 def _moments(examples: DataFrame) -> np.ndarray:
     """Per class, the summed outer product of (1, features): its count, sums and sums of products."""
     features = _features()

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewbrief.llm import queries, queries_sql
-from crewbrief.llm.quality_classifier import Gaussian, drop_low_quality, fit, score
+from crewbrief.llm.quality_classifier import Gaussian, draw_labels, drop_low_quality, fit, score
 from crewbrief.llm.quality_rules import Rule, apply_rules
 from tests.llm.corpus import ODD_ROWS, clashing, frame, prose, tally, words
 
@@ -110,6 +110,11 @@ def test_too_few_labels_give_every_text_the_same_score(spark, marks, expected):
     )
 
 
+@pytest.mark.parametrize("bound", [0, 500, 2000, 4999, 5000])
+def test_the_labels_drawn_come_close_to_their_bound_and_never_pass_it(spark, bound):
+    assert 0.9 * bound <= draw_labels(spark.range(5000).toDF("doc_id"), bound).count() <= bound
+
+
 def test_the_log_density_is_the_gaussian_one(spark):
     draw = np.random.default_rng(0)
     mean, point, covariance = draw.normal(size=4), draw.normal(size=4), np.cov(draw.normal(size=(4, 9)))
