@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crewbrief.codes import LearningStatus
 from crewbrief.config import DEFAULT_RULES, GradingRules
-from crewbrief.functions.outcomes import graded_status
+from crewbrief.functions.outcomes import graded_status, has_passed
 from crewbrief.functions.times import next_midnight, plus_seconds
 from crewbrief.operators.lookups import RECENCY, last_per_key, lookup
 from crewbrief.operators.ordering import greatest_before, slice_by_range
@@ -73,3 +73,22 @@ def foresee_closings(waiting: DataFrame, results: DataFrame, rules: GradingRules
     }
     closed = lookup(waiting, last_per_key(seen, due, RECENCY), due).withColumns(closing)
     return closed.select(*waiting.columns, "reason", "closed_at", "decided_at")
+
+
+def contradicted_closings(closed: DataFrame, results: DataFrame, rules: GradingRules = DEFAULT_RULES) -> DataFrame:
+    """The ``closed`` assignments that all ``results`` now at hand would have closed the other way.
+
+    Old results may be gone from the feed, so a missing pass proves nothing. Only assignments whose
+    enrolment shows a pass by the end of their work date are replayed.
+    """
+    results = checkpoint(results)
+    passes = results.where(F.col("status") == LearningStatus.PASSED)
+    first_passes = passes.groupBy(*_ENROLMENT).agg(F.min("fetched_at").cast("date").alias("passed_on"))
+    stored = closed.withColumns({"stored_passed": has_passed(), "stored_evaluation": F.col("sdo_evaluation")})
+    reviewed = checkpoint(lookup(stored, first_passes, _ENROLMENT, "inner").where("passed_on <= work_date"))
+    theirs = lookup(results, reviewed.select(*_ENROLMENT).distinct(), _ENROLMENT, "left_semi")
+    replayed = foresee_closings(reviewed, theirs, rules).withColumn("passed", has_passed())
+    return replayed.where("passed != stored_passed").selectExpr(
+        *("jp_instructions_id", "personal_id", "work_date", "stored_passed", "stored_evaluation"),
+        *("passed", "sdo_evaluation AS evaluation", "reason", "closed_at"),
+    )

@@ -42,6 +42,11 @@ def open_assignments(assignments: DataFrame, job_types: DataFrame) -> DataFrame:
     return _with_designer(assignments.where(is_enrolled() & ~is_closed()), job_types)
 
 
+def closed_assignments(assignments: DataFrame, job_types: DataFrame) -> DataFrame:
+    """The enrolled assignments that have an outcome, with their content's designer."""
+    return _with_designer(assignments.where(is_enrolled() & is_closed()), job_types)
+
+
 def attach_results(pending: DataFrame, current_replies: DataFrame) -> DataFrame:
     """Add each enrolment's current reply. ``reply_state`` is its outcome, or ``none``."""
     attached = lookup(pending, current_replies, ["sdo_mmember_id"])

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from crewbrief import schemas
 from crewbrief.config import DEFAULT_RULES, GradingRules
 from crewbrief.functions.outcomes import is_closed
-from crewbrief.operators import transitions
+from crewbrief.operators import deadlines, transitions
 from crewbrief.plans import reconcile
 from crewbrief.plans.run import Run
 from crewbrief.queries.defaults import EXAMPLE_ENDPOINTS, RUN_TIME, open_store
 from crewbrief.session import checkpoint
 from crewbrief.sources import replies
+from crewbrief.sources.services import RecordedServices
 from crewbrief.sources.store import partition_value
 
 
@@ -124,3 +125,16 @@ def table_write(
         )
         .withColumn("rewritten", F.col("work_date").cast("string").isin(rewritten))
     )
+
+
+def late_result_review(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, rules: GradingRules = DEFAULT_RULES
+) -> DataFrame:
+    """The passes and failures that the results landed by now contradict, for a supervisor to correct.
+
+    A closing is reported once and stays, even if the result that should have decided it comes later.
+    """
+    store = open_store(spark, data_dir, state_dir)
+    closed = transitions.closed_assignments(store.read(schemas.ASSIGNMENTS), store.read(schemas.JOB_TYPES))
+    polls = RecordedServices(store).replies_to("result", closed.select("sdo_mmember_id"))
+    return deadlines.contradicted_closings(closed, replies.results(polls), rules)

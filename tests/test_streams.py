@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from crewbrief import schemas
 from crewbrief.plans import cycle
 from crewbrief.queries import streams, streams_sql
+from crewbrief.queries.results import late_result_review
 from crewbrief.queries.system import run_continuous_sync
 from crewbrief.sources import snapshots
 from crewbrief.sources.store import Store
@@ -209,6 +210,8 @@ def test_a_closing_is_final_only_once_the_caller_declares_its_time_complete(spar
     store = catch_up(ago(hours=1))
     assert never_taken in rows_of(store, schemas.CLOSINGS, columns) and store.read(schemas.OUTBOX).count() == 2
     assert rows_of(store, schemas.QUARANTINE, "feed seq reason") == [("result", 4, "late")]
+    wrongly_failed = (2, 2, YESTERDAY, False, 0, True, 100, "graded", ago(days=1))
+    assert_same_rows(late_result_review(spark, folder, state_dir), [wrongly_failed])
 
 
 def test_a_receipt_may_arrive_before_its_status(spark, tmp_path, state_dir):
