@@ -6,6 +6,7 @@ kinds together. Validated patterns are also constraints: they always stand, and
 text around them.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from functools import cache
 from typing import NamedTuple
@@ -19,11 +20,13 @@ from crewbrief.llm import semi_crf
 from crewbrief.llm.batches import map_texts
 from crewbrief.llm.columns import whole_text
 from crewbrief.llm.pii_examples import annotated_sentences
-from crewbrief.llm.pii_features import N_FEATURES, has_anchor, stretches
+from crewbrief.llm.pii_features import N_FEATURES, stretches
 from crewbrief.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from crewbrief.llm.semi_crf import SemiCrf
 from crewbrief.llm.spans import mask
 
+logger = logging.getLogger(__name__)
+
 KINDS = (*PATTERN_KINDS, "person", "address", "iban", "national_id", "birth_date")
 
 _DEFAULT_SENTENCES = 2500
@@ -68,7 +71,7 @@ def redact_pii(docs: DataFrame, model: SemiCrf | None = None) -> DataFrame:
 def fit(annotated: DataFrame, max_rows: int = 20_000) -> SemiCrf:
     """Train on ``text`` and ``spans`` (kind, start, end) of at most ``max_rows`` rows, drawn by a hash of the text.
 
-    A span of an unknown kind, or one that is no candidate segment, teaches nothing.
+    A span of an unknown kind, or one that is no candidate segment, teaches nothing; the log counts them.
     """
     drawn = annotated.select(whole_text().alias("text"), "spans").orderBy(F.xxhash64("text")).limit(max_rows)
     return _train(
@@ -84,10 +87,10 @@ def default_model() -> SemiCrf:
 
 def tag(text: str, model: SemiCrf) -> list[Finding]:
     findings = []
-    for offset, line in _lines_with_anchors(text):
+    for offset, line in _lines(text):
         patterns = pattern_spans(line)
         findings += [Finding(kind, offset + start, offset + end, True) for kind, start, end in patterns]
-        for lattice, spans in stretches(line, patterns):
+        for lattice, spans in stretches(line, patterns, model):
             for candidate, label in model.best_entities(lattice):
                 findings.append(Finding(KINDS[label - 1], *(offset + spans[candidate]).tolist(), False))
     vouched = {(finding.start, finding.end) for finding in findings if finding.validated}
@@ -95,21 +98,23 @@ def tag(text: str, model: SemiCrf) -> list[Finding]:
     return sorted(findings, key=lambda finding: (finding.start, KINDS.index(finding.kind)))
 
 
-def _lines_with_anchors(text: str) -> Iterator[tuple[int, str]]:
+def _lines(text: str) -> Iterator[tuple[int, str]]:
     offset = 0
     for line in text.split("\n"):
-        if has_anchor(line):
-            yield offset, line
+        yield offset, line
         offset += len(line) + 1
 
 
 def _train(annotated: Iterable[tuple[str, list[tuple[str, int, int]]]]) -> SemiCrf:
-    examples = []
+    examples, n_marked = [], 0
     for text, marked in annotated:
+        n_marked += len(set(marked))
         labels = {(start, end): KINDS.index(kind) + 1 for kind, start, end in marked if kind in KINDS}
-        for offset, line in _lines_with_anchors(text):
+        for offset, line in _lines(text):
             for lattice, spans in stretches(line, pattern_spans(line)):
                 examples.append((lattice, _marked_path(offset + spans, labels)))
+    if n_unused := n_marked - sum(len(path) for _, path in examples):
+        logger.info("%d of %d marked spans are of no known kind, overlap or are no candidates", n_unused, n_marked)
     return semi_crf.fit(examples, N_FEATURES, len(KINDS) + 1)
 
 

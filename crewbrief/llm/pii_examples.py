@@ -4,10 +4,21 @@ import random
 import re
 from collections.abc import Iterator
 
-from crewbrief.llm.pii_features import GIVEN_NAMES, STREET_ENDINGS, STREET_SUFFIXES, TITLES
+from crewbrief.llm.pii_features import (
+    COMMON_WORDS,
+    GIVEN_NAMES,
+    GREETINGS,
+    NAME_PARTICLES,
+    PERSON_VERBS,
+    STREET_ENDINGS,
+    STREET_SUFFIXES,
+    THING_WORDS,
+    TITLES,
+)
 from crewbrief.llm.pii_patterns import digits_of, passes_luhn
 
 # Kind, what may stand before a value, and the value's forms. Choices are parted by ";" and blanks are _FILLERS.
+# What follows "~" in a form stands after the value.
 _PERSONAL = (
     ("email", ";mail;Contact:", "<word>@<word>.com;<word>.##@<word>#.<word>.org"),
     ("email", ";mail", "<word> [at] <word> [dot] com;<word> (at) <word> (dot) org;<word>[at]<word>[dot]net"),
@@ -18,6 +29,15 @@ _PERSONAL = (
     ("phone", "call;Tel.;Phone:;fax", "555-####;0### #######;0#########;0## #### ####;0# ## ## ## ##"),
     ("person", ";by;Dear", "<given> <Word>;<given> <Word>;<given> <given> <Word>"),
     ("person", "<title>;<title>.", "<Word>;<Word>;<given> <Word>"),
+    ("person", ";<word>.;<word>.", "<Word> <Word>~ <verb>;<Word> <Word>~, <word>;<given> <Word>"),
+    ("person", "<word>,\n", "<Word> <Word>~\n;<Word> <Word>~ <word>"),
+    ("person", "<word>;<verb>", "<Word> <Word>;<Word> <Word>;<given> <Word>"),
+    ("person", "<Word>;<common>", "<given> <Word>"),
+    ("person", ";;by;<greeting>;<common>", "<Word> <Word>"),
+    ("person", ";;by;Name:;<greeting>;<title>.", "<Word> <Word>;<Word> <Word> <Word>;<Word> <initial>. <Word>"),
+    ("person", ";by;<greeting>", "<Word> <given>;<given> <initial>. <Word>;<given> <particle> <Word>"),
+    ("person", ";by;<greeting>", "<Word> <particle> <Word>;<Word> <particle> <particle> <Word>"),
+    ("person", "<greeting>;<greeting>;<title>.", "<Word>;<given>;<WORD> <WORD>;<initial>. <Word>"),
     ("address", ";at;Address:", "<house> <Word> <street>;<house> <Word> <Word> <street>"),
     ("address", ";in;Address:", "<Word><strasse> <house>;<house> rue <Word>;## rue de la <Word>;Calle <Word> <house>"),
     ("iban", ";IBAN;account", "DE00 #### #### #### #### ##;DE00##################;GB00 WEST #### #### #### ##"),
@@ -31,6 +51,11 @@ _HARMLESS = (
     (None, ";No.;Order;version", "#.#.#;9##.#.#.#;###-####;##########;################;#### #### #### ####"),
     (None, ";ISBN;token =", "978-#-###-#####-#;<hex><hex><hex><hex><hex><hex>;<word>#;@ <word>"),
     (None, ";the", "<house> <Word>;<house> <Word> <Word>;<Word> <house>;<given>;<title>"),
+    (None, ";the;by", "<Word> <thing>;<thing> <Word>;<Word> <Word> <thing>;<WORD> <thing>;<thing> <thing> <thing>"),
+    (None, ";<word>.", "<common> <Word>;<common> <common>;<Word> <common>;<Word>. <Word>;<initial>. <common>"),
+    (None, ";<word>.", "<shouting>;<stammer>;<Word> | <Word> | <Word>;<Word>, <Word>;<Particle> <word>"),
+    # The capital that opens a sentence is no sign of a name.
+    (None, "<word>.", "<Word> <Word> <word>;\n<Word> <Word>.\n"),
 )
 _FUNCTION_WORDS = "the of and to in a is for with at der die und de la le el en que".split()
 _SYLLABLES = "an ber ca del en fi gor ha in jo ka lem mi nor o pe qui ra son ti ul ver wen".split()
@@ -46,6 +71,16 @@ _FILLERS = {
     "<hex>": lambda draw: f"{draw.getrandbits(16):x}",
     "<word>": _word,
     "<Word>": lambda draw: _word(draw).capitalize(),
+    "<WORD>": lambda draw: _word(draw).upper(),
+    "<initial>": lambda draw: _word(draw)[0].upper(),
+    "<shouting>": lambda draw: f"{_prose(draw)}{_prose(draw)}{_word(draw)}".upper(),
+    "<stammer>": lambda draw: " ".join([_word(draw).capitalize()] * draw.randint(2, 6)),
+    "<greeting>": lambda draw: draw.choice(GREETINGS),
+    "<particle>": lambda draw: draw.choice(NAME_PARTICLES),
+    "<Particle>": lambda draw: draw.choice(NAME_PARTICLES).capitalize(),
+    "<common>": lambda draw: draw.choice(COMMON_WORDS),
+    "<verb>": lambda draw: draw.choice(PERSON_VERBS),
+    "<thing>": lambda draw: draw.choice(THING_WORDS),
     "<given>": lambda draw: draw.choice(GIVEN_NAMES),
     "<title>": lambda draw: draw.choice(TITLES),
     "<street>": lambda draw: draw.choice(STREET_SUFFIXES),
@@ -60,10 +95,11 @@ def annotated_sentences(count: int, seed: int = 0) -> Iterator[tuple[str, list[t
         text, spans = _prose(draw), []
         for kind, cues, forms in draw.choices(_PERSONAL + 2 * _HARMLESS, k=draw.randint(1, 2)):
             text += f"{_filled(draw.choice(cues.split(';')), draw)} ".lstrip()
-            value = _with_check_digits(kind, _filled(draw.choice(forms.split(";")), draw))
+            value, _, sequel = _filled(draw.choice(forms.split(";")), draw).partition("~")
+            value = _with_check_digits(kind, value)
             if kind:
                 spans.append((kind, len(text), len(text) + len(value)))
-            text += f"{value}{draw.choice(['', '', '.', ','])} {draw.choice(_FUNCTION_WORDS)} {_prose(draw)}"
+            text += f"{value}{sequel}{draw.choice(['', '', '.', ','])} {draw.choice(_FUNCTION_WORDS)} {_prose(draw)}"
         yield (text[: spans[-1][2]] if spans and draw.random() < 0.2 else text), spans
 
 
@@ -83,5 +119,7 @@ def _with_check_digits(kind: str | None, value: str) -> str:
 
 
 def _prose(draw: random.Random) -> str:
-    forms = ["<word>"] * 8 + _FUNCTION_WORDS[:6] + ["<word>,", "<word>. <Word>", "<Word>", "<Word>", "|", "<word>!"]
+    # Two made-up words with capitals in a row would be a name that nothing marks.
+    capitalised = ["<word>. <Word> <word>", "<Word> <word>", "<Word>,"]
+    forms = ["<word>"] * 8 + _FUNCTION_WORDS[:6] + ["<word>,", *capitalised, "|", "<word>!"]
     return "".join(f"{_filled(form, draw)} " for form in draw.choices(forms, k=draw.randint(0, 5)))

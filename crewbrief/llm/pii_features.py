@@ -2,18 +2,21 @@
 
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, pairwise
+from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
 
 from crewbrief.llm.pii_patterns import digits_of, passes_luhn
-from crewbrief.llm.semi_crf import Lattice
+from crewbrief.llm.semi_crf import Lattice, SemiCrf
 
 MAX_ENTITY_TOKENS = 8
 N_FEATURES = 1 << 16
 
-# Word lists in English, German, French and Spanish. Names and titles count only when capitalised.
+# Word lists in English, German, French and Spanish. Capitalised entries count only when capitalised.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra".split()
 GIVEN_NAMES = """
     Ahmed Alejandro Alexander Alice Andrea Andreas Andrew Anna Anthony Antonio Barbara Camille Carlos Carmen Charles
@@ -26,7 +29,34 @@ GIVEN_NAMES = """
 STREET_SUFFIXES = "Street Road Avenue Lane Drive Boulevard Ave Rd Blvd".split()
 STREET_PREFIXES = "rue Rue Calle Avenida".split()
 STREET_ENDINGS = ("straße", "strasse", "weg", "platz", "allee")
+GREETINGS = "Dear Hi Hello Thanks Regards Sincerely Liebe Lieber Hallo Cher Chère Bonjour Estimado Hola".split()
+NAME_PARTICLES = "al bin da de del den der di du la le van von".split()
+COMMON_WORDS = """
+    A About After All Also An And Any Are As Ask At Because Before But Contact Each Every For From He Her Here His How
+    If In Is It Its Last Later Many Meet My Next No Not Now Of On One Or Our Please See She Since So Some That The
+    Their Then There These They This To Today Was We What When Where Which While Who Why With Yesterday You Your
+    Aber Als Am Auch Auf Das Die Ein Eine Er Es Für Gestern Im Ist Mit Nach Sie Und Wir Zu
+    Au Avec Ce Dans Des Elle En Est Et Hier Il Les Mais Nous Pour Que Un Une Ayer Con El Las Los Para Pero Se Una Y
+""".split()
+THING_WORDS = """
+    Act Agency Agreement Airport Association Bank Center Centre Chapter City College Committee Commons Company Corp
+    Corporation Council County Court Department East Foundation General GmbH Group Hospital Hotel Inc Institute
+    International Island Kingdom Lake Library Licence License Ltd Ministry Mount Museum National New North Office
+    Policy Project Public Republic Reserved Rights River San School Service Society Software South States Station
+    System Terms Union United University Universität Université Universidad Version World
+""".split()
+PERSON_VERBS = """
+    added agreed arrived asked called came can could did died does explained gave had has is joined left lives made met
+    replied said says sent spoke told took visited was went who will won works would writes wrote
+    hat sagte schrieb war wohnt dit écrit habite dijo escribió vive
+""".split()
 _WORD_LISTS = {
+    "verb": PERSON_VERBS,
+    "greeting": GREETINGS,
+    "particle": NAME_PARTICLES,
+    "common": COMMON_WORDS,
+    "thing": THING_WORDS,
+    "by": "by author signed name par por".split(),
     "title": TITLES,
     "given": GIVEN_NAMES,
     "street": STREET_SUFFIXES,
@@ -38,24 +68,33 @@ _WORD_LISTS = {
     "card": "card visa mastercard karte carte tarjeta".split(),
 }
 _CLASS_OF = {word: name for name, words in _WORD_LISTS.items() for word in words}
-_ANCHOR_WORDS = frozenset([*TITLES, *GIVEN_NAMES, *_WORD_LISTS["[at]"]])
-
-_TOKEN = re.compile(r"\+?\w++(?:(?:[.@%+/-]|::?)\w++)*+|\(\w++\)|\[\w++\]|\S")
-_ANCHOR_SIGN = re.compile(r"[0-9@]")
-_POSSIBLE_ANCHOR_WORD = re.compile(r"[A-Z(\[](?:at[)\]]|(?<=[A-Z])\w+)")
+_CLASS_OF |= {sign: sign for sign in punctuation}
+_PLAIN_SHAPES = frozenset(["x", *punctuation]) - {"@"}
+_CUES = ("phone", "birth", "card", "title", "greeting")
+_UNLIKE_NAMES = ("again", "by", "common", "greeting", "thing", "title", "verb")
+
+_TOKEN = re.compile(r"(?:\+|[A-Z]['’](?=[A-Z][a-z]))?\w++(?:(?:[.@%+/-]|::?)\w++)*+|\(\w++\)|\[\w++\]|\S")
+_DIGIT_OR_AT = re.compile(r"[0-9@]")
+_NAME_JOINTS = re.compile(r"['’-]")
 _CONTEXT_TOKENS = 3
+_CANDIDATES_AT_ONCE = 4096
+_MEMO_ENTRIES = 1 << 16
 
 
-def has_anchor(text: str) -> bool:
-    """Whether a text has a digit, an at sign, a title or a given name. Every candidate holds or follows one."""
-    return bool(_ANCHOR_SIGN.search(text)) or not _ANCHOR_WORDS.isdisjoint(_POSSIBLE_ANCHOR_WORD.findall(text))
+class _Memo(dict):
+    """A function's latest results by argument. Unlike ``lru_cache`` it can be sent to workers, and arrives empty."""
 
+    def __init__(self, function: Callable):
+        self._function = function
 
-class _Token(NamedTuple):
-    start: int
-    end: int
-    shape: str
-    is_anchor: bool
+    def __missing__(self, arguments: tuple):
+        if len(self) >= _MEMO_ENTRIES:
+            self.clear()
+        result = self[arguments] = self._function(*arguments)
+        return result
+
+    def __reduce__(self):
+        return type(self), (self._function,)
 
 
 class Stretch(NamedTuple):
@@ -69,10 +108,12 @@ def _shape(word: str) -> str:
     """A word's list, or else its outline: ``Xx`` for a name, ``d3-d4`` for a local phone number."""
     if listed := _CLASS_OF.get(word) or _CLASS_OF.get(word.lower()):
         return listed
+    if word[0].istitle() and (word.isalpha() or _NAME_JOINTS.sub("", word).isalpha()):
+        if word.isupper():
+            return "X" if len(word) > 1 else "initial"
+        return "Xstreet" if word.endswith(STREET_ENDINGS) else "Xx"
     if word.isalpha():
-        if word.istitle():
-            return "Xstreet" if word.endswith(STREET_ENDINGS) else "Xx"
-        return "X" if word.isupper() else "x"
+        return "x"
     if "@" in word[1:]:
         return "x@x"
     if word.count(":") > 2 and re.fullmatch("[0-9a-fA-F:]+", word):
@@ -80,74 +121,103 @@ def _shape(word: str) -> str:
     return re.sub(r"[0-9]+|[^\W0-9]+", lambda run: f"d{len(run[0])}" if run[0].isdigit() else "a", word)
 
 
-def stretches(line: str, patterns: Iterable[tuple[str, int, int]]) -> Iterator[Stretch]:
+def stretches(line: str, patterns: Iterable[tuple[str, int, int]], model: SemiCrf | None = None) -> Iterator[Stretch]:
     """The line's candidates, cut wherever a token is outside all of them, since every path passes there.
 
     A segment that overlaps one of the validated ``patterns`` is a candidate only if it is exactly that span.
+    A ``model`` scores every candidate, and those that provably lie on none of its best paths are left out.
     """
-    tokens = [_Token(*word.span(), _shape(word[0]), has_anchor(word[0])) for word in _TOKEN.finditer(line)]
+    kept = []
+    for batch in batched(_described_candidates(line, patterns), _CANDIDATES_AT_ONCE):
+        starts, ends, rows = zip(*batch)
+        starts, ends = np.array([starts, ends], np.int32)
+        lattice = Lattice(starts, ends, np.frombuffer(b"".join(rows), np.uint16).reshape(len(batch), -1))
+        wanted = model.contenders(lattice) if model else np.arange(len(batch))
+        if len(wanted):
+            kept.append([column[wanted] for column in lattice])
+    if not kept:
+        return
+    whole = Lattice(*map(np.concatenate, zip(*kept)))
+    earliest_start = np.minimum.accumulate(whole.starts[::-1])[::-1]
+    cuts = np.flatnonzero(earliest_start[1:] > whole.ends[:-1]) + 1
+    edges = np.array([token.span() for token in _TOKEN.finditer(line)])
+    for starts, ends, features in zip(*(np.split(column, cuts) for column in whole)):
+        lattice = Lattice(starts - starts.min(), ends - starts.min(), features)
+        yield Stretch(lattice, np.column_stack([edges[starts, 0], edges[ends - 1, 1]]))
+
+
+def _described_candidates(line: str, patterns: Iterable[tuple[str, int, int]]) -> Iterator[tuple[int, int, bytes]]:
+    """The first token, the token after the last and the features of each candidate that the patterns allow."""
+    words, listed = _TOKEN.findall(line), _CLASS_OF.get
+    shapes = [listed(word) or ("x" if word.islower() and word.isalpha() else _shape(word)) for word in words]
+    notable = [at for at, shape in enumerate(shapes) if shape not in _PLAIN_SHAPES and _is_notable(words[at], shape)]
+    for at in notable:
+        if at and words[at] == words[at - 1] and shapes[at] == "Xx":
+            shapes[at] = "again"
+    padded = (*"^" * _CONTEXT_TOKENS, *shapes, "$")
     matched, taken = {(start, end): kind for kind, start, end in patterns}, bytearray(len(line))
     for start, end in matched:
         taken[start:end] = b"\x01" * (end - start)
+    is_only_words = not (matched or any(map(line.__contains__, "0123456789")))
+    tokens = [] if is_only_words else list(_TOKEN.finditer(line))
+    for start, end in _candidates(shapes, notable):
+        window = padded[start : end + _CONTEXT_TOKENS + 1]
+        if is_only_words:
+            yield start, end, _FEATURES[window, 0, False, False, None]
+        elif (span := (tokens[start].start(), tokens[end - 1].end())) in matched or taken.find(1, *span) < 0:
+            text = line[slice(*span)]
+            digits = digits_of(text)
+            checks = len(digits) > 12 and passes_luhn(digits), _passes_mod_97(text)
+            yield start, end, _FEATURES[window, len(digits), *checks, matched.get(span)]
 
-    def is_allowed(candidate: tuple[int, int]) -> bool:
-        span = tokens[candidate[0]].start, tokens[candidate[1] - 1].end
-        return span in matched or taken.find(1, *span) < 0
 
-    candidates = np.fromiter(filter(is_allowed, _candidates(tokens)), np.dtype((np.int32, 2)))
-    if not len(candidates):
-        return
-    earliest_start = np.minimum.accumulate(candidates[::-1, 0])[::-1]
-    edges = np.array([(token.start, token.end) for token in tokens])
-    for run in np.split(candidates, np.flatnonzero(earliest_start[1:] > candidates[:-1, 1]) + 1):
-        names = (name for start, end in run for name in _features(line, tokens, start, end, matched))
-        features = np.fromiter((zlib.crc32(name.encode()) % N_FEATURES for name in names), np.uint16)
-        starts, ends = run.T
-        lattice = Lattice(starts - starts.min(), ends - starts.min(), features.reshape(len(run), -1))
-        yield Stretch(lattice, np.column_stack([edges[starts, 0], edges[ends - 1, 1]]))
+def _is_notable(word: str, shape: str) -> bool:
+    """Whether a token has a capital, a digit or an at sign, or opens a street's name."""
+    return word != word.lower() or shape in ("rue", "[at]") or bool(_DIGIT_OR_AT.search(word))
+
 
+def _candidates(shapes: list[str], notable: list[int]) -> Iterator[tuple[int, int]]:
+    """Every run of up to ``MAX_ENTITY_TOKENS`` from one notable token to another, whatever stands between them.
 
-def _candidates(tokens: list[_Token]) -> Iterator[tuple[int, int]]:
-    """Runs of tokens that hold an anchor or follow a title, and neither begin nor end with a plain word or a sign."""
-    shapes = ["", "", *(token.shape for token in tokens), ""]
-    last_anchor, openers = -1, []
-    for at, token in enumerate(tokens):
-        second_last, last, shape, following = shapes[at : at + 4]
-        last_anchor = at if token.is_anchor else last_anchor
-        notable = token.is_anchor or shape in ("Xx", "X", "Xstreet", "street", "rue")
-        if notable or following == "[at]":
-            after_title = last == "title" or (second_last, last) == ("title", ".")
-            openers = [*openers[1 - MAX_ENTITY_TOKENS :], (at, after_title)]
-        if notable or last == "[dot]":
-            for start, after_title in openers:
-                if at - start < MAX_ENTITY_TOKENS and (after_title or start <= last_anchor):
-                    yield start, at + 1
-
-
-def _features(line: str, tokens: list[_Token], start: int, end: int, matched: dict[tuple[int, int], str]) -> list[str]:
-    span = tokens[start].start, tokens[end - 1].end
-    text = line[slice(*span)]
-    digits = digits_of(text)
-    shapes = [token.shape for token in tokens[start:end]]
-    before = ["^", "^", *(token.shape for token in tokens[max(start - _CONTEXT_TOKENS, 0) : start])]
-    after = tokens[end].shape if end < len(tokens) else "$"
-    cue = next((shape for shape in reversed(before) if shape in ("phone", "birth", "card", "title")), "")
+    The plain words at either end of a spelled-out mail address count too.
+    """
+    firsts = lasts = notable
+    if "[at]" in shapes or "[dot]" in shapes:
+        firsts = sorted({*notable, *(at for at, shape in enumerate(shapes[1:]) if shape == "[at]")})
+        lasts = sorted({*notable, *(at for at, shape in enumerate(shapes[:-1], 1) if shape == "[dot]")})
+    for last in lasts:
+        for first in firsts[bisect_right(firsts, last - MAX_ENTITY_TOKENS) : bisect_right(firsts, last)]:
+            yield first, last + 1
+
+
+def _features(window: tuple[str, ...], n_digits: int, luhn: bool, mod_97: bool, pattern: str | None) -> bytes:
+    """A segment's packed feature numbers. The ``window`` has its shapes, the context before and one token after."""
+    before, shapes, after = window[:_CONTEXT_TOKENS], window[_CONTEXT_TOKENS:-1], window[-1]
+    cue = next((shape for shape in reversed(before) if shape in _CUES), "")
     outline = " ".join(shapes)
-    return [
+    names = [
         "bias",
         f"outline {outline}",
         f"cued outline {cue} {outline}",
+        f"outline after {before[-1]} {outline}",
+        f"outline between {before[-1]} {outline} {after} {cue}",
         f"first {shapes[0]}",
         f"last {shapes[-1]}",
-        f"length {end - start}",
+        f"length {len(shapes)}",
         f"plain words {shapes.count('x')} stops {'.' in shapes or ',' in shapes} spelled {'[at]' in shapes}",
+        f"unlike a name {any(shape in _UNLIKE_NAMES for shape in shapes)}",
+        f"broken {any(len(shape) == 1 and last != 'initial' for last, shape in pairwise(shapes))} {n_digits > 0}",
         f"before {before[-1]}",
         f"after {after}",
         f"title before {'title' in before[-2:]} {shapes[0]}",
-        f"cued digits {cue} {len(digits)}",
-        f"checks {len(digits) > 12 and passes_luhn(digits)} {_passes_mod_97(text)}",
-        f"pattern {matched.get(span)}",
+        f"cued digits {cue} {n_digits}",
+        f"checks {luhn} {mod_97}",
+        f"pattern {pattern}",
     ]
+    return np.array([zlib.crc32(name.encode()) % N_FEATURES for name in names], np.uint16).tobytes()
+
+
+_FEATURES = _Memo(_features)
 
 
 def _passes_mod_97(text: str) -> bool:

@@ -10,6 +10,7 @@ _PATTERNS = {
     "phone": regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 PATTERN_KINDS = tuple(_PATTERNS)
+_IN_EVERY_MATCH = "@0123456789"
 
 
 def digits_of(text: str) -> list[int]:
@@ -30,5 +31,7 @@ def _is_valid(kind: str, value: str) -> bool:
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each kind's leftmost matches that don't overlap, less those that fail its check."""
+    if not any(map(text.__contains__, _IN_EVERY_MATCH)):
+        return []
     matches = ((kind, match) for kind, pattern in _PATTERNS.items() for match in pattern.finditer(text))
     return [(kind, *match.span()) for kind, match in matches if _is_valid(kind, match[0])]

@@ -6,6 +6,7 @@ entity; the other labels go to candidate segments, which are scored by features
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,17 @@ class SemiCrf:
     def _scores(self, lattice: Lattice) -> np.ndarray:
         return sum(self.weights[column] for column in lattice.features.T)
 
+    @cached_property
+    def _best_neighbours(self) -> np.ndarray:
+        """By label, the most that the steps into and out of an entity can gain over those of label 0."""
+        steps = self.transitions
+        return (steps[:, 1:] - steps[:, :1]).max(axis=0) + (steps[1:] - steps[:1]).max(axis=1)
+
+    def contenders(self, lattice: Lattice) -> np.ndarray:
+        """The candidates that may lie on a best path. A path through any other gains by giving its tokens label 0."""
+        at_best = (self.weights.take(lattice.features.T, axis=0).sum(axis=0) + self._best_neighbours).max(axis=1)
+        return (at_best >= (lattice.ends - lattice.starts - 1) * self.transitions[0, 0]).nonzero()[0]
+
     def _forward(self, lattice: Lattice, scores: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
         """By position and label, the combined score of the paths that close that label there, or open it next."""
         closing = np.full((lattice.ends[-1] + 1, len(self.transitions)), -np.inf)

@@ -10,6 +10,7 @@ import pytest
 
 from crewbrief.llm import pii, queries
 from crewbrief.llm.pii_examples import annotated_sentences
+from crewbrief.llm.pii_features import stretches
 from crewbrief.llm.semi_crf import Lattice, SemiCrf
 from tests.llm.corpus import ODD_ROWS, clashing, frame, prose, sample_texts, tally
 
@@ -71,6 +72,41 @@ def test_the_model_finds_what_no_pattern_vouches_for(text, expected):
     assert values(text) == expected
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("Dear Kevin Walsh", ["Kevin Walsh"]),
+        ("It rained. Kevin Walsh said so.\nYuki Tanaka", ["Kevin Walsh", "Yuki Tanaka"]),
+        ("A first line.\nIt was written by Yuki Tanaka last year.", ["Yuki Tanaka"]),
+        ("Yesterday Chidi Okafor met Łukasz Żak there.", ["Chidi Okafor", "Łukasz Żak"]),
+        ("we asked Siobhan O'Brien and Jean-Luc McAllister", ["Siobhan O'Brien", "Jean-Luc McAllister"]),
+        ("signed by Femke van der Berg and Dwight K. Orlo", ["Femke van der Berg", "Dwight K. Orlo"]),
+        ("Hello Kevin, the Zorblat Foundation has moved. Nobody knows why.", ["Kevin"]),
+    ],
+)
+def test_names_that_no_list_holds_are_found(text, names):
+    assert values(text) == [("person", name) for name in names]
+
+
+def test_a_model_learns_names_that_no_list_holds(spark, caplog):
+    caplog.set_level("INFO", pii.__name__)
+    rows = [(f"ask {name} about it", [("person", 4, 15)]) for name in ("Kevin Walsh", "Yuki Tanaka")] * 20
+    schema = "text string, spans array<struct<kind string, start int, end int>>"
+    model = pii.fit(spark.createDataFrame([*rows, ("half a word", [("person", 0, 2)])], schema))
+    assert pii.tag("ask Chidi Okafor then", model) == [("person", 4, 16, False)]
+    assert "1 of 41 marked spans" in caplog.text
+
+
+def test_leaving_out_hopeless_candidates_changes_no_best_path():
+    model = pii.default_model()
+
+    def entities(found):
+        return [(*spans[at], label) for lattice, spans in found for at, label in model.best_entities(lattice)]
+
+    for text, _ in annotated_sentences(500, seed=7):
+        assert entities(stretches(text, [], model)) == entities(stretches(text, []))
+
+
 def test_unseen_sentences_are_tagged_accurately():
     marked, found = set(), set()
     for number, (text, spans) in enumerate(annotated_sentences(1000, seed=99)):
