@@ -1,5 +1,8 @@
 """The wordings by which common licences are declared, under their SPDX identifiers."""
 
+import re
+from importlib.resources import files
+
 # A reservation of all rights. It counts only where nothing grants a licence.
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -103,8 +106,24 @@ _TEXTS = (
     (RESERVED, "Copyright (c). All rights reserved."),
 )
 
+_FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text("utf-8")
+    for file in sorted((files("crewbrief.llm") / "license_texts").iterdir(), key=str)
+}
+# These share nearly all their wording with a full text, and would be taken for it. Each gets that text under its name.
+_AFFERO = re.sub(r"(?i)GNU\s+General", "GNU Affero General", _FULL_TEXTS["GPL-3.0"])
+_ATTRIBUTION = _FULL_TEXTS["CC-BY-SA-4.0"].replace("BY-SA", "")
+_SIBLING_TEXTS = {
+    "AGPL-3.0": _AFFERO.replace("29 June 2007", "19 November 2007"),
+    "CC-BY-4.0": _ATTRIBUTION.replace("ShareAlike", ""),
+    "CC-BY-NC-4.0": _ATTRIBUTION.replace("ShareAlike", "NonCommercial"),
+    "CC-BY-ND-4.0": _ATTRIBUTION.replace("ShareAlike", "NoDerivatives"),
+}
+
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *_TEXTS,
+    *_FULL_TEXTS.items(),
+    *_SIBLING_TEXTS.items(),
     *((spdx, _GNU.format(*edition)) for spdx, edition in _GNU_EDITIONS.items()),
     *((spdx, "GNU {} Version {}, {}".format(*edition)) for spdx, edition in _GNU_EDITIONS.items()),
     *((spdx, wording.format(name)) for spdx, names in _NAMES.items() for name in names for wording in _DECLARATIONS),

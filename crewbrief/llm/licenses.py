@@ -22,6 +22,10 @@ UNKNOWN = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*|\.lesser)?(\.(txt|md|rst))?\z"
 # Only a passage with one of these words is a notice.
 _CUE = r"(?i)licen[cs]e|copyright|rights reserved|permission|redistribution|public domain|(released|distributed) under"
+# A notice also runs on through its conditions and disclaimers, which may lack a cue.
+_NOTICE_PART = rf"{_CUE}|distribut|warrant|liab(le|ility)"
+# Lines that are empty or hold only the signs of a comment.
+_GAP = r"\n[^\p{L}\p{N}]*\n"
 _TERM = r"[\p{L}\p{N}]++(?:\.\p{N}++)*+"
 
 
@@ -76,8 +80,10 @@ def scan_licenses(
 
 
 def _passages() -> Column:
-    """What may declare a licence: the lines and paragraphs with a cue, and a licence file as a whole."""
-    parts = F.concat(F.split("text", "\n"), F.split("text", r"\n[ \t\r]*+\n"))
+    """What may declare a licence: the lines, paragraphs and runs of them with a cue, and a licence file as a whole."""
+    paragraphs = F.transform(F.split("text", _GAP), lambda part: F.when(part.rlike(_NOTICE_PART), part).otherwise(""))
+    runs = F.split(F.array_join(paragraphs, "\n"), r"\n\n++|\A\n|\n\z")
+    parts = F.concat(F.split("text", "\n"), F.split("text", r"\n[ \t\r]*+\n"), runs)
     notices = F.filter(parts, lambda part: part.rlike(_CUE))
     passages = F.when(F.col("is_license_file"), F.array_append(notices, F.col("text"))).otherwise(notices)
     return F.array_distinct(passages).alias("passages")

@@ -2,6 +2,7 @@
 
 import re
 import textwrap
+from importlib import resources
 
 import pytest
 
@@ -11,7 +12,8 @@ from tests.llm.corpus import prose, tally
 
 
 def full_text(name, prefix=""):
-    wording = " ".join(max((text for spdx, text in TEMPLATES if spdx == name), key=len).split())
+    headers = (text for spdx, text in TEMPLATES if spdx == name and len(text) < 2000)
+    wording = " ".join(max(headers, key=len).split())
     lines = ["Copyright (c) 2031 Example Authors. All rights reserved.", "", *textwrap.wrap(wording, 70)]
     return "\n".join(prefix + line for line in lines)
 
@@ -64,5 +66,31 @@ def test_the_similarity_is_the_cosine_and_a_licence_at_the_root_covers_all(spark
     assert [(row.license, row.similarity) for row in scanned.collect()] == [expected] * 2
 
 
+def test_a_header_is_scored_whole_across_its_blank_lines(spark):
+    def header(name, prefix="", gap="\n\n"):
+        wording = " ".join(next(text for spdx, text in TEMPLATES if spdx == name).split())
+        clauses = re.split(" (?=Redistributions|Neither|THIS SOFTWARE IS|THE SOFTWARE IS|Unless|http)", wording)
+        paragraphs = ["Copyright (c) 2031 Example Authors", *clauses]
+        return gap.join(textwrap.indent(textwrap.fill(paragraph), prefix) for paragraph in paragraphs)
+
+    rows = [
+        (f"{name}/{number}.c", f"{prose(300, 1)}\n\n{header(name, *layout)}\n\n{prose(900, 2)}", name)
+        for name in ("BSD-3-Clause", "BSD-2-Clause", "ISC", "MIT", "Apache-2.0")
+        for number, layout in enumerate([(), ("// ", "\r\n\r\n\r\n"), (" * ", "\n *\n")])
+    ]
+    scanned = scan_licenses(files_of(spark, rows)).where("similarity > 0.9")
+    assert tally(scanned, "path", "text", "license") == tally(rows)
+
+
+def test_long_licences_are_told_by_their_full_texts(spark):
+    folder = resources.files("crewbrief.llm") / "license_texts"
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in folder.iterdir()}
+    # Made up for the test: close relatives, which differ from a full text in their name alone.
+    texts["AGPL-3.0"] = texts["GPL-3.0"].replace("GNU General", "GNU Affero General").replace("29 June", "19 November")
+    texts["CC-BY-NC-4.0"] = re.sub("ShareAlike|BY-SA", "NonCommercial", texts["CC-BY-SA-4.0"])
+    rows = [(f"{name}/LICENSE", text, name) for name, text in texts.items()] + [("CC0-1.0/src/a.c", "", "CC0-1.0")]
+    assert tally(scan_licenses(files_of(spark, rows)), "path", "license") == tally(row[::2] for row in rows)
+
+
 def test_no_files(spark):
     assert scan_licenses(files_of(spark, [])).collect() == []
