@@ -10,21 +10,32 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crewbrief.llm.batches import offsets_of, ranks_in_runs
+from crewbrief.llm.batches import lists_of, offsets_of, ranks_in_runs
 from crewbrief.llm.columns import text_digest, whole_text
 from crewbrief.llm.joins import join_narrow
-from crewbrief.llm.positional_index import Segment, build_index, indexed_documents
+from crewbrief.llm.positional_index import LARGE_ROW_OPTIONS, Segment, build_index, indexed_documents
 from crewbrief.llm.words import split_words
-from crewbrief.operators.lookups import union_all
-from crewbrief.session import stage
+from crewbrief.session import fresh_folder, stage
 
 _PASSAGES = pa.schema(
     {"segment": pa.int64(), "item_id": pa.string(), "ordinal": pa.int32(), "start": pa.int64(), "end": pa.int64()}
 )
+# As in a segment, terms are joined by spaces and numbers packed.
+_BLOCK = pa.schema(
+    {
+        "block": pa.int64(),
+        "item_ids": pa.list_(pa.string()),
+        "vocabulary": pa.string(),
+        "numbers": pa.binary(),
+        "counts": pa.binary(),
+    }
+)
+_PACKED = np.dtype("<i4")
 # What an item counts for besides its text, so that a block of very short items is bounded too.
 _ITEM_BYTES = 64
 
@@ -97,28 +108,48 @@ def _words_covered(spans: Column) -> Column:
 
 
 def _passages(index: DataFrame, benchmark: DataFrame, settings: Settings) -> DataFrame:
-    items = stage(benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct())
-    total = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 1
-    n_blocks = math.ceil(total / settings.block_bytes)
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    return union_all(_search(index, items.where(block_of == block).toArrow(), settings) for block in range(n_blocks))
-
-
-def _search(index: DataFrame, items: pa.Table, settings: Settings) -> DataFrame:
-    """Send one block of items to the segments, and intersect the lists of its terms where they are stored."""
-    item_ids = items["item_id"].combine_chunks()
-    vocabulary, numbers, counts = split_words(items["text"].combine_chunks())
+    """Pair each block of items with each segment, and intersect the lists of its terms where they are stored."""
 
-    def search_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners, windows = _windows(numbers, counts, settings.window_words)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = None
         for row in (row for batch in batches for row in batch.to_struct_array()):
+            if block != row["block"].as_py():
+                block, vocabulary = row["block"].as_py(), pc.split_pattern(row["vocabulary"], " ").values
+                numbers, counts = (np.frombuffer(row[key].as_buffer(), _PACKED) for key in ("numbers", "counts"))
+                owners, windows = _windows(numbers, counts, settings.window_words)
             spans = np.empty((0, 4), np.int64)
             for found in Segment(row, vocabulary).find(windows, settings.slop):
                 spans = _merged(np.concatenate([spans, np.column_stack([owners[found.phrases], *found[1:]])]))
-            columns = [pa.repeat(row["segment"], len(spans)), item_ids.take(spans[:, 0]), *spans.T[1:]]
+            columns = [pa.repeat(row["segment"], len(spans)), row["item_ids"].values.take(spans[:, 0]), *spans.T[1:]]
             yield pa.record_batch(columns, schema=_PASSAGES)
 
-    return index.mapInArrow(search_segments, from_arrow_schema(_PASSAGES))
+    # With the hint each task reads its share of both tables itself; a broadcast would gather all blocks in one place.
+    pairs = index.crossJoin(_blocks(benchmark, settings.block_bytes).hint("shuffle_replicate_nl"))
+    return pairs.mapInArrow(search, from_arrow_schema(_PASSAGES))
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
+    """The distinct items, split into words and written as one row for about ``block_bytes`` of text."""
+    items = stage(benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct())
+    total = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 1
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(math.ceil(total / block_bytes))))
+    schema, folder = from_arrow_schema(_BLOCK), fresh_folder(benchmark.sparkSession, "blocks")
+    dealt.groupBy("block").applyInArrow(_packed, schema).write.options(**LARGE_ROW_OPTIONS).parquet(folder)
+    return benchmark.sparkSession.read.schema(schema).parquet(folder)
+
+
+def _packed(items: pa.Table) -> pa.Table:
+    terms, numbers, counts = split_words(items["text"].combine_chunks())
+    if not len(terms):
+        return _BLOCK.empty_table()
+    columns = [
+        items["block"][:1],
+        lists_of(items["item_id"].combine_chunks(), [len(items)]),
+        pc.binary_join(lists_of(terms, [len(terms)]), " "),
+        [numbers.astype(_PACKED).tobytes()],
+        [counts.astype(_PACKED).tobytes()],
+    ]
+    return pa.table(columns, schema=_BLOCK)
 
 
 def _windows(numbers: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -28,7 +28,7 @@ _SEGMENT = pa.schema(
 )
 _PACKED = np.dtype("<i4")
 # Parquet's defaults expect small rows, and would buffer hundreds of segments.
-_FILE_OPTIONS = {
+LARGE_ROW_OPTIONS = {
     "parquet.block.size": 16 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.enable.dictionary": False,
@@ -47,7 +47,7 @@ def build_index(docs: DataFrame, folder: str | None = None, segment_bytes: int =
     folder = folder or fresh_folder(docs.sparkSession, "index")
     rows = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), whole_text().alias("text"))
     index = rows.mapInArrow(segments, from_arrow_schema(_SEGMENT))
-    index.withColumn("segment", F.monotonically_increasing_id()).write.options(**_FILE_OPTIONS).parquet(folder)
+    index.withColumn("segment", F.monotonically_increasing_id()).write.options(**LARGE_ROW_OPTIONS).parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
