@@ -1,8 +1,8 @@
 """Column expressions that several operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     be built again for every element. A lambda variable is only read.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
+    """Add these fields of ``struct`` as columns, in place of any of the same name. No other name is used up."""
+    both = rows.select(F.struct("*").alias("row"), struct.alias("added"))
+    kept = (F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in names)
+    return both.select(*kept, *(F.col("added")[name].alias(name) for name in names))

@@ -9,6 +9,8 @@ from crewbrief.llm.batches import offsets_of
 
 # Lower-cases A to Z and turns every other ASCII byte but letters and digits into a space.
 _FOLD = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
+# Parts words at ASCII white space alone, and keeps their case.
+AT_WHITE_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 class Words(NamedTuple):
@@ -19,10 +21,13 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """A word is a run of ASCII letters and digits and any other than ASCII characters, with A to Z lower-cased."""
+def split_words(texts: pa.Array, fold: bytes = _FOLD) -> Words:
+    """The runs of bytes that the translation table ``fold`` doesn't turn into spaces, as it spells them.
+
+    By default a word is a run of ASCII letters and digits and any other than ASCII characters, with A to Z lower-cased.
+    """
     encoded = texts.cast(pa.large_binary()).to_pylist()
-    folded = b" ".join([b"", *encoded, b""]).translate(_FOLD)
+    folded = b" ".join([b"", *encoded, b""]).translate(fold)
     edges = np.flatnonzero(np.diff(np.frombuffer(folded, np.uint8) != 0x20))
     starts, ends = edges[::2], edges[1::2]
     buffers = pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(folded.translate(None, b" "))
