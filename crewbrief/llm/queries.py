@@ -7,9 +7,10 @@ by which two runs or two systems can be compared.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewbrief.llm import bpe, quality_classifier
+from crewbrief.llm import bpe, ppm, quality_classifier, unigram, whitening
 from crewbrief.llm.columns import whole_text
 from crewbrief.llm.decontamination import contamination
+from crewbrief.llm.likelihood import score_texts
 from crewbrief.llm.near_duplicates import near_duplicate_classes
 from crewbrief.llm.pieces import tokenizer_file
 from crewbrief.llm.pii import find_pii
@@ -21,9 +22,12 @@ from crewbrief.llm.sharding import assign_shards
 from crewbrief.llm.spans import count_kind, listed
 from crewbrief.llm.tables import read_documents, read_table
 from crewbrief.llm.token_counts import TokenCounter, count_tokens
+from crewbrief.session import in_parallel
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
+# Embeddings are reported on a grid of whole numbers, on which sums are exact: so many steps per unit, from this zero.
+GRID_STEPS, GRID_ZERO = 64, 1_000_000
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -117,3 +121,50 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~quality_classifier.held_out())
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by partial matching (``score``) and by single words (``base_score``).
+
+    Both models read the lower-cased words and the end of a text, and learn from all documents but
+    the ``held_out`` tenth. ``n_known`` of the ``n_tokens`` are among the ``train_tokens``.
+    """
+    docs, held_out = read_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    training = docs.where(~held_out)
+    words, trie = in_parallel(spark, [lambda: unigram.train(training), lambda: ppm.train(training, normalise=True)])
+    return score_texts(docs, {"words": words, "trie": trie}).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("words.n_events").alias("n_tokens"),
+        "words.n_known",
+        F.lit(words.n_tokens).cast("long").alias("train_tokens"),
+        F.col("words.log10_p").alias("base_score"),
+        F.col("trie.log10_p").alias("score"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = 32) -> DataFrame:
+    """One row per finite embedding and leading ``component``: its ``whitened`` value and the variance ``explained``.
+
+    ``deviation`` is the vector's squared distance from the mean of all ``n``, times n squared: exact,
+    or null if that outgrows 64 bits. ``identity_error`` is measured on the whitened values themselves.
+    """
+    on_grid = F.expr(f"transform(embedding, entry -> floor({GRID_STEPS} * double(entry)) + {GRID_ZERO}) AS x")
+    vectors = read_table(spark, data_dir, "embeddings").where(whitening.is_finite(F.col("embedding")))
+    vectors = vectors.select("vec_id", on_grid)
+    model = whitening.fit(vectors, n_components, "x")
+    whitened = whitening.whiten(vectors, model, "x")
+
+    n, sums = F.lit(model.moments.n).cast("long"), F.lit(model.moments.total.tolist()).cast("array<bigint>")
+    distances = F.zip_with("x", sums, lambda entry, total: n * entry - total)
+    deviation = F.aggregate(distances, F.lit(0).cast("long"), lambda so_far, d: F.try_add(so_far, F.try_multiply(d, d)))
+    values = whitened.withColumn("deviation", deviation).select("vec_id", "deviation", F.posexplode("whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )

@@ -1,4 +1,4 @@
-"""Read the corpus tables: ``documents``, ``labels`` and ``benchmark``."""
+"""Read the corpus tables: ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
