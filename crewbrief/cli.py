@@ -5,7 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from crewbrief import schemas
 from crewbrief.config import Endpoints
 from crewbrief.plans import audit, cycle, database, delivery, intake, maintenance, master_data, poll, reconcile
+from crewbrief.plans.archive import archive_history
 from crewbrief.plans.enrolment_retry import retry_enrolments
 from crewbrief.plans.reporting import publish_reports
 from crewbrief.plans.run import Run
+from crewbrief.plans.snapshot_poll import poll_master_data
 from crewbrief.queries import catalogue
 from crewbrief.queries.defaults import EXAMPLE_ENDPOINTS
 from crewbrief.session import build_session
@@ -35,6 +37,7 @@ from crewbrief.streaming.sink import Clock, await_all, wall_clock
 
 JOBS: dict[str, tuple[str, Callable[[Run], object]]] = {
     "cycle": ("run every job that the settings switch on", cycle.run_cycle),
+    "fetch": ("land a snapshot of every master-data form", poll_master_data),
     "poll": ("ask for the work of every active crew", poll.poll_work),
     "intake": ("turn the waiting work items into assignments", intake.intake_assignments),
     "retry": ("enrol the assignments that still lack an enrolment", retry_enrolments),
@@ -51,7 +54,9 @@ CHORES: dict[str, tuple[str, Callable[[Store], None]]] = {
     "pack": ("join the small folders that many runs leave", maintenance.pack_tables),
 }
 STREAMS = ("merge", "intake", "outcomes", "lifecycle", "feed-health", "deliveries")
-_ENDPOINT_OPTIONS = ("master_url", "work_url", "learning_url", "app_id")
+_ENDPOINT_OPTIONS = ("master_url", "work_url", "learning_url", "app_id", "master_login", "master_login_url")
+# Secrets are read from files, which keeps them out of the process list.
+_SECRET_OPTIONS = {"secret_file": "secret", "master_password_file": "master_password"}
 _TABLES = {table.name: table for table in schemas.TABLES}
 
 
@@ -65,8 +70,9 @@ def _clock(options: argparse.Namespace) -> Clock:
 
 def _endpoints(options: argparse.Namespace) -> Endpoints:
     given = {name: value for name in _ENDPOINT_OPTIONS if (value := getattr(options, name))}
-    if options.secret_file:
-        given["secret"] = options.secret_file.read_text().strip()
+    for option, name in _SECRET_OPTIONS.items():
+        if file := getattr(options, option):
+            given[name] = file.read_text().strip()
     return replace(EXAMPLE_ENDPOINTS, **given)
 
 
@@ -84,6 +90,10 @@ def _run_chore(options: argparse.Namespace) -> None:
     CHORES[options.command][1](Store(build_session(), options.input, options.state))
 
 
+def _archive(options: argparse.Namespace) -> None:
+    archive_history(Store(build_session(), options.input, options.state), options.cut_off)
+
+
 def _publish_reports(options: argparse.Namespace) -> None:
     publish_reports(Run(Store(build_session(), options.input, options.state), _clock(options)(), EXAMPLE_ENDPOINTS))
 
@@ -115,8 +125,8 @@ def _run_streams(options: argparse.Namespace) -> None:
         "deliveries": lambda: [start_delivery_match(store, follow(schemas.STATUS_JOURNAL), replies(), clock, every)],
     }
     await_all([query for name, start in starters.items() if name in names for query in start()])
-    if closes and lateness is None:
-        settle_lifecycle(run.at(clock()), send)
+    if closes:
+        settle_lifecycle(run.at(clock()), send, complete_until and complete_until())
 
 
 def _run_query(options: argparse.Namespace) -> None:
@@ -124,7 +134,7 @@ def _run_query(options: argparse.Namespace) -> None:
     accepted, arguments = inspect.signature(query).parameters, {"state_dir": options.state}
     if options.as_of:
         arguments["poll_time" if "poll_time" in accepted else "as_of"] = options.as_of
-    if any(getattr(options, name) for name in (*_ENDPOINT_OPTIONS, "secret_file")):
+    if any(getattr(options, name) for name in (*_ENDPOINT_OPTIONS, *_SECRET_OPTIONS)):
         arguments["endpoints"] = _endpoints(options)
     if unusable := [name for name in arguments if name not in accepted]:
         raise UsageError(f"{options.name} takes no {' and no '.join(unusable)}")
@@ -173,6 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
         for name in _ENDPOINT_OPTIONS:
             added.add_argument(f"--{name.replace('_', '-')}")
         added.add_argument("--secret-file", type=Path, help="file with the secret that signs requests")
+        added.add_argument("--master-password-file", type=Path, help="file with the password of --master-login")
 
     def live(added: argparse.ArgumentParser) -> None:
         added.add_argument("--live", action="store_true", help="call the services instead of using landed replies")
@@ -181,6 +192,8 @@ def build_parser() -> argparse.ArgumentParser:
         command(name, summary, _run_job, folders, run_time, services, live)
     for name, (summary, _) in CHORES.items():
         command(name, summary, _run_chore, folders)
+    added = command("archive", "move what is settled out of the working tables", _archive, folders)
+    added.add_argument("--cut-off", type=date.fromisoformat, required=True, help="the first work date to keep")
     command("report", "publish the register and the daily reports", _publish_reports, folders, run_time)
     command("continuous", "keep the jobs running on their schedules", _run_continuously, folders, services, live)
     added = command("stream", "follow the feeds as files are added", _run_streams, folders, run_time, services, live)

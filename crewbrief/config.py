@@ -27,9 +27,18 @@ class GradingRules:
 DEFAULT_RULES = GradingRules()
 
 
+@dataclass(frozen=True)
+class Backoff:
+    """How long a message waits after its first failure, how the pause grows with each further one, and its limit."""
+
+    first_minutes: int = 1
+    factor: float = 2
+    most_minutes: int = 60
+
+
 @dataclass(frozen=True)
 class Endpoints:
-    """Addresses of the three services and the credentials that sign learning-service requests."""
+    """Addresses of the three services, the credentials for them, and how hard they may be pressed."""
 
     master_url: str
     work_url: str
@@ -42,5 +51,10 @@ class Endpoints:
     connections: int = 16
     # Replies are committed after this many calls, which bounds how many a lost task or a stop can repeat.
     calls_per_commit: int = 10_000
-    # Into how many pages the master service is asked to cut each snapshot. One task parses a page.
-    snapshot_pages: int = 1
+    backoff: Backoff = Backoff()
+    master_login: str = field(default="", repr=False)
+    master_password: str = field(default="", repr=False)
+    # By default, "login" beside the last segment of master_url.
+    master_login_url: str | None = None
+    # Snapshots are landed in pages of this many rows. One task parses a page.
+    page_rows: int = 500

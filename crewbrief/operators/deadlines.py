@@ -4,56 +4,77 @@ A batch run sees only the current result, so its answer depends on when it runs.
 an enrolment are taken in the order they were fetched, as if the service were watched without a break.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewbrief.codes import LearningStatus
 from crewbrief.config import DEFAULT_RULES, GradingRules
 from crewbrief.functions.outcomes import graded_status, has_passed
-from crewbrief.functions.times import next_midnight, plus_seconds
+from crewbrief.functions.times import at, next_midnight, plus_seconds
 from crewbrief.operators.lookups import RECENCY, last_per_key, lookup
-from crewbrief.operators.ordering import greatest_before, slice_by_range
+from crewbrief.operators.ordering import SLICE, greatest_before, slice_by_range
 from crewbrief.session import checkpoint
 
 _ENROLMENT = ["sdo_mmember_id"]
 
 
-def _results_in_time(results: DataFrame, rules: GradingRules) -> DataFrame:
-    """Each enrolment's results until a pass or until the time is up, with the ``time_up`` that each leaves.
+def walk(results: DataFrame, rules: GradingRules = DEFAULT_RULES) -> DataFrame:
+    """Each enrolment's results until a pass or until the time is up, with the clock as each leaves it.
 
     A result that shows the briefing under way or failed starts the clock anew, from its reported
-    start or else from when the briefing was first seen started.
+    start or else from when the briefing was ``first_seen`` started. ``clock_start`` and ``time_up`` are
+    null until then. A row of :func:`fold` may stand for an enrolment's earliest results.
     """
     is_pass = F.col("status") == LearningStatus.PASSED
     starts_clock = ~is_pass & (F.col("status") != LearningStatus.NOT_STARTED)
     recency = F.struct(*RECENCY)
 
-    def time_up(started: str) -> Column:
-        return plus_seconds(F.coalesce(started, "first_seen"), rules.time_limit_seconds + 1)
+    def time_up(start: Column) -> Column:
+        return plus_seconds(start, rules.time_limit_seconds + 1)
 
     sliced = slice_by_range(results, [*_ENROLMENT, *RECENCY])
-    first_seen = sliced.where(starts_clock).groupBy(*_ENROLMENT).agg(F.min("fetched_at").alias("first_seen"))
+    seen = F.coalesce(*(name for name in ("first_seen", "fetched_at") if name in results.columns))
+    first_seen = sliced.where(starts_clock).groupBy(*_ENROLMENT).agg(F.min(seen).alias("first_seen"))
     clocked = greatest_before(sliced, _ENROLMENT, RECENCY, F.when(starts_clock, F.struct(*RECENCY, "started")), "clock")
-    running_clock = F.when(F.col("clock").isNotNull(), time_up("clock.started"))
-    timed = lookup(clocked, first_seen, _ENROLMENT).select(
-        *results.columns,
-        F.coalesce(F.col("fetched_at") >= running_clock, F.lit(False)).alias("too_late"),
-        F.when(starts_clock, time_up("started")).otherwise(running_clock).alias("time_up"),
-    )
+    running_since = F.when(F.col("clock").isNotNull(), F.coalesce("clock.started", "first_seen"))
+    clock_start = F.when(starts_clock, F.coalesce("started", "first_seen")).otherwise(running_since)
+    clock = {
+        "too_late": F.coalesce(F.col("fetched_at") >= time_up(running_since), F.lit(False)),
+        "clock_start": clock_start,
+        "time_up": time_up(clock_start),
+    }
+    timed = lookup(clocked.drop("first_seen"), first_seen, _ENROLMENT).withColumns(clock).drop("clock", SLICE)
     timed = checkpoint(timed)
     ends = timed.where(is_pass | F.col("too_late")).groupBy(*_ENROLMENT).agg(F.min(recency).alias("end"))
     reached = F.col("end").isNull() | (recency <= F.col("end"))
     return lookup(timed, ends, _ENROLMENT).where(reached & ~F.col("too_late")).drop("end", "too_late")
 
 
-def foresee_closings(waiting: DataFrame, results: DataFrame, rules: GradingRules = DEFAULT_RULES) -> DataFrame:
-    """Each waiting assignment as it closes if no further result turns up.
+def fold(waiting: DataFrame, walked: DataFrame, until: datetime) -> DataFrame:
+    """For each enrolment of ``waiting``, one result that has the effect of all those ``walked`` through ``until``.
+
+    It is the last of them, restating when the clock was started. It is all nulls if there are none.
+    """
+    last = last_per_key(walked.where(F.col("fetched_at") <= at(until)), _ENROLMENT, RECENCY)
+    is_running = F.isnotnull("clock_start")
+    restated = {
+        "status": F.when(is_running, LearningStatus.IN_PROGRESS).otherwise(LearningStatus.NOT_STARTED),
+        "started": F.col("clock_start"),
+        "first_seen": F.when(is_running, F.col("first_seen")),
+    }
+    return waiting.select(*_ENROLMENT).distinct().join(last.withColumns(restated), _ENROLMENT, "left")
+
+
+def foresee_closings(waiting: DataFrame, walked: DataFrame, rules: GradingRules = DEFAULT_RULES) -> DataFrame:
+    """Each waiting assignment as it closes if no result turns up beyond those ``walked``.
 
     Adds ``reason`` (``graded`` or ``expired``), ``closed_at``, and ``decided_at``, the time up to
     which the results must be complete for this to be final. Results fetched after the work date
     don't count, so each enrolment's last result per day is all that its assignments need.
     """
-    in_time = _results_in_time(results, rules).withColumn("day", F.col("fetched_at").cast("date"))
+    in_time = walked.withColumn("day", F.col("fetched_at").cast("date"))
     daily = last_per_key(in_time, [*_ENROLMENT, "day"], RECENCY)
     due = [*_ENROLMENT, "work_date"]
     seen = waiting.select(*due).distinct().join(daily, _ENROLMENT).where(F.col("day") <= F.col("work_date"))
@@ -87,7 +108,7 @@ def contradicted_closings(closed: DataFrame, results: DataFrame, rules: GradingR
     stored = closed.withColumns({"stored_passed": has_passed(), "stored_evaluation": F.col("sdo_evaluation")})
     reviewed = checkpoint(lookup(stored, first_passes, _ENROLMENT, "inner").where("passed_on <= work_date"))
     theirs = lookup(results, reviewed.select(*_ENROLMENT).distinct(), _ENROLMENT, "left_semi")
-    replayed = foresee_closings(reviewed, theirs, rules).withColumn("passed", has_passed())
+    replayed = foresee_closings(reviewed, walk(theirs, rules), rules).withColumn("passed", has_passed())
     return replayed.where("passed != stored_passed").selectExpr(
         *("jp_instructions_id", "personal_id", "work_date", "stored_passed", "stored_evaluation"),
         *("passed", "sdo_evaluation AS evaluation", "reason", "closed_at"),

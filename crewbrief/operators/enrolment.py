@@ -31,7 +31,7 @@ def link_people(items: DataFrame, persons: DataFrame, find_persons: Ask) -> Data
     """
     described = [*ARRIVAL, "pred_id", "podr_id", "displayname", "tpperson"]
     numbers = first_per_key(items.select("personid", *described), ["personid", "tpperson"])
-    numbers = with_person(numbers, persons).withColumnRenamed("sdo_person_id", "stored_id")
+    numbers = checkpoint(with_person(numbers, persons).withColumnRenamed("sdo_person_id", "stored_id"))
     unlinked = F.col("stored_id").isNull()
     answered = lookup(numbers, find_persons(numbers.where(unlinked).select("tpperson")), ["tpperson"])
 
@@ -102,9 +102,8 @@ def enrol(
             "sdo_person_id": F.when(linked_in_time, F.col("sdo_person_id")),
         }
     )
-    return with_enrolment(resolved, enrol_people).select(
-        "jp_instructions_id", "jp_id", "personal_id", "work_date", *ENROLMENT_KEY, "sdo_mmember_id", "outcome"
-    )
+    item = ("jp_instructions_id", *ARRIVAL, "jp_id", "personal_id", "work_date")
+    return with_enrolment(resolved, enrol_people).select(*item, *ENROLMENT_KEY, "sdo_mmember_id", "outcome")
 
 
 def with_enrolment(resolved: DataFrame, enrol_people: Ask) -> DataFrame:

@@ -9,8 +9,6 @@ from crewbrief import schemas
 from crewbrief.codes import LearningStatus, WorkStatus
 from crewbrief.functions.outcomes import initial_status, result_code
 from crewbrief.functions.times import at
-from crewbrief.operators.keys import next_key
-from crewbrief.operators.lookups import lookup
 from crewbrief.operators.ordering import SLICE, next_event, number_runs
 
 # An index is 32 bits wide, so neither a slice of one assignment's rows nor its slices exceed 65,536.
@@ -21,6 +19,10 @@ def is_unsent() -> Column:
     return F.col("date_sent").isNull()
 
 
+def is_unacknowledged() -> Column:
+    return F.col("acknowledged_at").isNull()
+
+
 def first_statuses(assignments: DataFrame) -> DataFrame:
     """The status change with which each assignment's journal begins."""
     return assignments.select(
@@ -39,22 +41,30 @@ def _milestone() -> Column:
     )
 
 
-def journal_entries(journal: DataFrame, changes: DataFrame, as_of: datetime, skip_recorded: bool = True) -> DataFrame:
-    """The unsent journal rows for ``changes``, continuing each assignment's index.
+def as_heads(journal: DataFrame) -> DataFrame:
+    """Each journal row as the head that its assignment would have if it were the only one."""
+    head = {"last_index": F.col("status_index"), "milestones": _milestone()}
+    return journal.withColumns(head).select("jp_instructions_id", *head)
+
+
+def combined_heads(heads: DataFrame) -> DataFrame:
+    """An assignment's *head* is all that appending needs of its journal: the ``last_index`` and the ``milestones``."""
+    return heads.groupBy("jp_instructions_id").agg(
+        F.max("last_index").alias("last_index"), F.bit_or("milestones").alias("milestones")
+    )
+
+
+def journal_entries(heads: DataFrame, changes: DataFrame, as_of: datetime, skip_recorded: bool = True) -> DataFrame:
+    """The unsent journal rows for ``changes``, continuing the index of each assignment's head.
 
     ``changes`` holds at most a first status and an outcome per assignment. With ``skip_recorded``,
-    those that the journal already has are left out, so nothing is reported twice. ``changes`` is
-    read twice and should come from a checkpoint.
+    those that the journal already has are left out, so nothing is reported twice.
     """
-    concerned = lookup(journal, changes.select("jp_instructions_id"), ["jp_instructions_id"], "left_semi")
-    recorded = concerned.groupBy("jp_instructions_id").agg(
-        next_key("status_index", start=0).alias("next_index"), F.bit_or(_milestone()).alias("milestones")
-    )
-    entries = changes.join(recorded, "jp_instructions_id", "left")
+    entries = changes.join(heads, "jp_instructions_id", "left")
     if skip_recorded:
         entries = entries.where(F.zeroifnull("milestones").bitwiseAND(_milestone()) == 0)
     turn = F.row_number().over(Window.partitionBy("jp_instructions_id").orderBy("status")) - 1
-    index = F.coalesce("next_index", F.lit(0)) + turn
+    index = F.zeroifnull(F.col("last_index") + 1) + turn
     return schemas.STATUS_JOURNAL.conform(
         entries.withColumns({"status_index": index, "date_set": at(as_of), "date_sent": F.lit(None)})
     )
@@ -65,16 +75,10 @@ def with_first_receipt(rows: DataFrame, receipts: DataFrame) -> DataFrame:
     return next_event(rows, receipts, schemas.OUTBOX.keys, "date_set", "fetched_at", "received_at")
 
 
-def stamp_deliveries(journal: DataFrame, receipts: DataFrame | None) -> DataFrame:
-    """The unsent journal rows without repeats, each in ``state`` ``sent_now`` or ``pending``.
-
-    A row takes the time of its first receipt as ``date_sent``. With sending switched off there are none.
-    """
-    rows = journal.where(is_unsent()).distinct()
-    if receipts is not None:
-        received = with_first_receipt(rows.withColumn("result", result_code()), receipts)
-        rows = received.withColumn("date_sent", F.col("received_at")).select(*journal.columns)
-    return with_state(rows)
+def stamp_deliveries(unsent: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The journal rows, each ``sent_now`` with the time of its first receipt as ``date_sent``, or else ``pending``."""
+    received = with_first_receipt(unsent.withColumn("result", result_code()), receipts)
+    return with_state(received.withColumn("date_sent", F.col("received_at")).select(*unsent.columns))
 
 
 def with_state(rows: DataFrame) -> DataFrame:

@@ -88,13 +88,13 @@ def polls_taken_in(replies: DataFrame, as_of: datetime) -> DataFrame:
     return _events(totals, LogCode.WORK_ORDERS, "intake", ["work_date", "last_seq"], message, as_of)
 
 
-def groups_polled(polled: DataFrame, as_of: datetime) -> DataFrame:
-    """Crews asked and items received, per road group."""
-    totals = polled.groupBy("group_no").agg(
+def groups_polled(polled: DataFrame) -> DataFrame:
+    """Crews asked and items received, per poll and road group."""
+    totals = polled.groupBy("fetched_at", "group_no").agg(
         F.count_distinct("pred_id", "podr_id").alias("crews"), F.sum("n_items").alias("n_items")
     )
     message = F.format_string("Road group %s: %s crews asked, %s items received", "group_no", "crews", "n_items")
-    return _events(totals, LogCode.WORK_ORDERS, "poll", ["group_no"], message, as_of)
+    return _events(totals, LogCode.WORK_ORDERS, "poll", ["group_no"], message)
 
 
 def failed_enrolments(attempts: DataFrame, as_of: datetime) -> DataFrame:

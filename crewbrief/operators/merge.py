@@ -4,6 +4,8 @@ Within a snapshot only the last row of a key counts, which is found by an aggreg
 key with at most one row per night, so one window over the key can apply all nights in order.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +14,9 @@ from crewbrief.functions.outcomes import is_live
 from crewbrief.operators.logins import unique_logins
 from crewbrief.operators.lookups import ARRIVAL, last_per_key, unseen
 from crewbrief.schemas import SOURCE_COLUMNS
-from crewbrief.session import checkpoint
 from crewbrief.sources.snapshots import Form
 
-STORED, INSERT, UPDATE, UNCHANGED, RETAINED = "stored", "insert", "update", "unchanged", "retained"
+INSERT, UPDATE, UNCHANGED, RETAINED = "insert", "update", "unchanged", "retained"
 
 
 def tombstone(time: Column) -> Column:
@@ -28,67 +29,62 @@ def applied_rows(rows: DataFrame, form: Form) -> DataFrame:
     return last_per_key(rows, [*form.table.keys, "fetched_at"]).select(*rows.columns)
 
 
-def replay(stored: DataFrame, rows: DataFrame, form: Form) -> DataFrame:
-    """Every key's table row as stored and after each snapshot that has the key.
+def _with_deleted_flag(stored: DataFrame, form: Form) -> DataFrame:
+    return stored.withColumn("is_deleted", ~is_live() if form.soft_delete else F.lit(False))
+
+
+def replay(stored: Sequence[DataFrame], rows: DataFrame, form: Form) -> DataFrame:
+    """The table row of each key in ``rows`` after each snapshot that has the key.
 
     Each step has the table's columns and ``is_deleted``, its ``action``, ``is_new`` if the key wasn't
-    stored, and ``is_latest`` on the key's last step. Absence from a snapshot changes nothing, and a
-    row that is no newer than the one the stored row came from is passed over.
+    stored, and ``is_latest`` on the key's last step. A row that is no newer than the one the stored
+    row came from is passed over. The table is ``stored`` in layers that share no key. Each is joined
+    once, and not shuffled if it lies in buckets.
     """
-    arrival = dict(zip(("fetched_at", *ARRIVAL), SOURCE_COLUMNS, strict=True))
-    base = stored.withColumns({"is_deleted": ~is_live() if form.soft_delete else F.lit(False), "_stored": F.lit(True)})
-    in_order = f"PARTITION BY {', '.join(form.table.keys)} ORDER BY _stored DESC NULLS LAST, source_at"
+    keys, arrival = list(form.table.keys), dict(zip(("fetched_at", *ARRIVAL), SOURCE_COLUMNS, strict=True))
+    joined, layers = applied_rows(rows, form).withColumnsRenamed(arrival), [f"_layer{n}" for n in range(len(stored))]
+    for name, layer in zip(layers, stored, strict=True):
+        joined = joined.join(_with_deleted_flag(layer, form).selectExpr(*keys, f"struct(*) AS {name}"), keys, "left")
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY source_at"
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
-    source, state = f"struct({', '.join(SOURCE_COLUMNS)})", f"struct({', '.join([*form.attributes, 'is_deleted'])})"
+    (source, stored_source), (state, stored_state) = (
+        [f"struct({', '.join(side + name for name in names)})" for side in ("", "stored.")]
+        for names in (SOURCE_COLUMNS, [*form.attributes, "is_deleted"])
+    )
     steps = (
-        base.unionByName(applied_rows(rows, form).withColumnsRenamed(arrival), allowMissingColumns=True)
-        .selectExpr("*", f"first(IF(_stored, {source}, NULL)) {so_far} AS _applied")
-        .where(f"_stored OR _applied IS NULL OR {source} > _applied")
+        joined.withColumn("stored", F.coalesce(*layers))
+        .where(f"stored.source_at IS NULL OR {source} > {stored_source}")
         .selectExpr(
             "*",
             f"""CASE
-                WHEN _stored THEN '{STORED}'
-                WHEN row_number() OVER ({in_order}) = 1 THEN '{INSERT}'
-                WHEN {state} <> lag({state}) OVER ({in_order}) THEN '{UPDATE}'
+                WHEN stored IS NULL AND row_number() OVER ({in_order}) = 1 THEN '{INSERT}'
+                WHEN {state} <> coalesce(lag({state}) OVER ({in_order}), {stored_state}) THEN '{UPDATE}'
                 ELSE '{UNCHANGED}' END AS action""",
             f"lead(source_at) OVER ({in_order}) IS NULL AS is_latest",
         )
     )
 
-    # A column that the feed doesn't fill keeps the value of the key's first step, unless it is an audit time.
+    # A column that the feed doesn't fill keeps its stored value, unless it is an audit time.
     from_feed = {*form.fields.values(), *SOURCE_COLUMNS}
-    values = {name: name if name in from_feed else f"first({name}) {so_far}" for name in form.table.columns}
+    values = {name: name if name in from_feed else f"stored.{name}" for name in form.table.columns}
     if form.added_column:
-        values[form.added_column] = f"first(IF(_stored, {form.added_column}, source_at)) {so_far}"
+        values[form.added_column] = f"IF(stored IS NULL, first(source_at) {so_far}, stored.{form.added_column})"
     if form.soft_delete:
         steps = steps.withColumn("_tombstone", tombstone(F.col("source_at")))
         stamps = f"""CASE action
-            WHEN '{STORED}' THEN array(deleted, modified)
             WHEN '{INSERT}' THEN array(_tombstone, NULL)
             WHEN '{UPDATE}' THEN array(_tombstone, source_at) END"""
-        last_stamps = f"(last({stamps}) IGNORE NULLS {so_far})"
+        last_stamps = f"coalesce(last({stamps}) IGNORE NULLS {so_far}, array(stored.deleted, stored.modified))"
         values |= {"deleted": f"{last_stamps}[0]", "modified": f"{last_stamps}[1]"}
     row = (f"{value} AS {name}" for name, value in values.items())
-    return steps.selectExpr(*row, "is_deleted", "action", "_applied IS NULL AS is_new", "is_latest")
-
-
-def keys_of(rows: DataFrame, form: Form) -> DataFrame:
-    """The keys that snapshot ``rows`` have. No other stored row can change."""
-    return rows.select(*form.table.keys).distinct()
-
-
-def merged_rows(stored: DataFrame, rows: DataFrame, form: Form) -> DataFrame:
-    """The table rows that the valid snapshot ``rows`` speak of, as they are afterwards."""
-    named = stored.join(keys_of(rows, form), list(form.table.keys), "left_semi")
-    steps = replay(named, rows, form).where(F.col("is_latest") | (F.col("action") == INSERT))
-    return merged_table(checkpoint(steps) if _has_logins(form) else steps, form, stored)
+    return steps.selectExpr(*row, "is_deleted", "action", "stored IS NULL AS is_new", "is_latest")
 
 
 def _has_logins(form: Form) -> bool:
     return "login" in form.table.columns
 
 
-def merged_table(steps: DataFrame, form: Form, holders: DataFrame) -> DataFrame:
+def merged_rows(steps: DataFrame, form: Form, holders: DataFrame) -> DataFrame:
     """The rows after all of :func:`replay`'s steps. In a table with logins, new rows get theirs.
 
     New staff choose in the order of their insertion, by the names they were inserted with, among the
@@ -108,25 +104,23 @@ def merged_table(steps: DataFrame, form: Form, holders: DataFrame) -> DataFrame:
 def count_actions(steps: DataFrame, by: list[str]) -> DataFrame:
     """How many keys each snapshot ``inserted``, ``updated`` and left ``unchanged``."""
     counted = {"inserted": INSERT, "updated": UPDATE, "unchanged": UNCHANGED}
-    return (
-        steps.where(F.col("action") != STORED)
-        .groupBy(*by, F.col("source_at").alias("fetched_at"))
-        .agg(*(F.count_if(F.col("action") == action).alias(name) for name, action in counted.items()))
-    )
+    snapshots = steps.groupBy(*by, F.col("source_at").alias("fetched_at"))
+    return snapshots.agg(*(F.count_if(F.col("action") == action).alias(name) for name, action in counted.items()))
 
 
-def changed_rows(steps: DataFrame, form: Form) -> DataFrame:
+def changed_rows(stored: DataFrame, steps: DataFrame, form: Form) -> DataFrame:
     """The rows of the merged table that are new or end up different from the stored ones."""
-    columns, stored = form.table.data_columns, steps.where(F.col("action") == STORED)
-    return unseen(merged_table(steps, form, stored), stored, columns).select(*columns)
+    columns = form.table.data_columns
+    return unseen(merged_rows(steps, form, stored), stored, columns).select(*columns)
 
 
-def history(steps: DataFrame, form: Form) -> DataFrame:
+def history(stored: DataFrame, steps: DataFrame, form: Form) -> DataFrame:
     """Each key's versions with the time they were valid for; a stored version has no start."""
     in_order = Window.partitionBy(*form.table.keys).orderBy("valid_from")
     return (
         steps.where(F.col("action") != UNCHANGED)
-        .withColumn("valid_from", F.when(F.col("action") != STORED, F.col("source_at")))
+        .withColumn("valid_from", F.col("source_at"))
+        .unionByName(_with_deleted_flag(stored, form), allowMissingColumns=True)
         .select(
             *form.table.keys,
             F.row_number().over(in_order).alias("version_no"),

@@ -1,6 +1,7 @@
 """Build the requests that go out to the work-order service and the learning service."""
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +28,24 @@ TITLE_INFIX = ". Инструктаж. "
 TITLE_LENGTH = 255
 
 
+def _covered_days(poll_time: datetime) -> list[date]:
+    today = poll_time.date()
+    return [today, today + timedelta(days=1)] if poll_time.hour >= LOOK_AHEAD_HOUR else [today]
+
+
 def crew_days(crews: DataFrame, poll_time: datetime) -> DataFrame:
     """One row per crew and ``work_date`` that a poll at ``poll_time`` covers."""
-    today = poll_time.date()
-    days = [today, today + timedelta(days=1)] if poll_time.hour >= LOOK_AHEAD_HOUR else [today]
-    return crews.withColumn("work_date", F.explode(F.lit(days)))
+    return crews.withColumn("work_date", F.explode(F.lit(_covered_days(poll_time))))
+
+
+def crew_polls(crews: DataFrame, poll_times: Iterable[datetime]) -> DataFrame:
+    """:func:`crew_days` of several polls, each with its time as ``fetched_at``."""
+    covered = (
+        F.struct(at(time).alias("fetched_at"), F.lit(day).alias("work_date"))
+        for time in sorted(set(poll_times))
+        for day in _covered_days(time)
+    )
+    return crews.select("*", F.inline(F.array(*covered)))
 
 
 def with_request_keys(crews: DataFrame) -> DataFrame:

@@ -6,11 +6,9 @@ from functools import cached_property
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crewbrief import schemas
 from crewbrief.config import DEFAULT_RULES, Endpoints, GradingRules
-from crewbrief.functions import times
 from crewbrief.sources.services import LiveServices, RecordedServices
 from crewbrief.sources.settings import Settings
 from crewbrief.sources.store import Store, Transaction
@@ -42,7 +40,7 @@ class Run:
 
     def log(self, changes: Transaction, events: DataFrame) -> None:
         """Log events stamped with the run time. Only that moment's log is searched for repeats."""
-        changes.insert(schemas.LOG, events, among=F.col("logged_at") == times.at(self.as_of))
+        changes.insert(schemas.LOG, events, among=self.store.read_times(schemas.LOG, self.as_of, self.as_of))
 
     def at(self, as_of: datetime) -> "Run":
         return replace(self, as_of=as_of)

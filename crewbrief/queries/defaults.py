@@ -12,6 +12,7 @@ from crewbrief.sources.transport import Transport
 
 RUN_TIME = datetime(2024, 1, 15, 12)
 POLL_TIME = datetime(2024, 1, 15, 20)
+CUT_OFF = date(2024, 1, 15)
 FIRST_SCORED_DAY = date(2024, 1, 12)
 
 # Placeholder addresses and credentials, which open nothing.

@@ -15,8 +15,8 @@ from crewbrief.plans.enrolment_retry import retry_enrolments
 from crewbrief.plans.intake import Intake
 from crewbrief.queries.defaults import EXAMPLE_ENDPOINTS, POLL_TIME, RUN_TIME, open_run, open_store
 from crewbrief.schemas import Table
-from crewbrief.session import checkpoint
-from crewbrief.sources import settings
+from crewbrief.session import checkpoint, in_parallel
+from crewbrief.sources import settings, views
 from crewbrief.sources.services import RecordedServices
 from crewbrief.sources.store import Store
 from crewbrief.sources.transport import Transport
@@ -164,20 +164,24 @@ def enrol(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> D
     services = RecordedServices(store)
     job_types, stored_sessions = store.read(schemas.JOB_TYPES), store.read(schemas.BRIEFING_SESSIONS)
     items = checkpoint(registries.first_sightings(_items(store, *intake.ITEM_FIELDS)))
-    links = enrolment.link_people(items, store.read(schemas.PERSONS), services.find_persons)
     missing = enrolment.missing_sessions(items, job_types, stored_sessions)
-    created = enrolment.create_sessions(missing, services.create_sessions)
+    stages = (
+        lambda: checkpoint(enrolment.link_people(items, store.read(schemas.PERSONS), services.find_persons)),
+        lambda: checkpoint(enrolment.create_sessions(missing, services.create_sessions)),
+    )
+    links, created = in_parallel(spark, stages)
     sessions = enrolment.stored_sessions(stored_sessions.unionByName(created))
     waiting = enrolment.unassigned_items(items, store.read(schemas.ASSIGNMENTS).where(outcomes.is_enrolled()))
     enrolled = enrolment.enrol(waiting, job_types, sessions, links, services.enrol)
-    return enrolled.drop("jp_id", "personal_id", "work_date")
+    return enrolled.drop(*ARRIVAL, "jp_id", "personal_id", "work_date")
 
 
 def insert_assignments(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The work items that the next intake will insert: the first of each id that has no assignment."""
     store = open_store(spark, data_dir, state_dir)
     items = _items(store, "jpnum", "personid").select("jp_instructions_id", *ARRIVAL, *REQUEST, "jpnum", "personid")
-    return enrolment.unassigned_items(items, store.read(schemas.ASSIGNMENTS))
+    firsts = checkpoint(first_per_key(items, ["jp_instructions_id"]))
+    return firsts.join(views.ASSIGNMENT_IDS.around(store, firsts), "jp_instructions_id", "left_anti")
 
 
 def initial_status(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,17 @@
 """Master data: decode the snapshots, merge them, and look into what they change."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbrief import schemas
+from crewbrief.config import Endpoints
 from crewbrief.functions import names
 from crewbrief.functions.outcomes import is_live
 from crewbrief.operators import graphs, logins, lookups, merge, scope
-from crewbrief.plans import master_data
-from crewbrief.queries.defaults import open_store
+from crewbrief.plans import master_data, snapshot_poll
+from crewbrief.queries.defaults import EXAMPLE_ENDPOINTS, RUN_TIME, open_run, open_store
 from crewbrief.reports import feeds
 from crewbrief.schemas import Table
 from crewbrief.session import checkpoint
@@ -16,6 +19,7 @@ from crewbrief.sources import snapshots
 from crewbrief.sources.database import Database
 from crewbrief.sources.snapshots import Form
 from crewbrief.sources.store import Store
+from crewbrief.sources.transport import Transport
 
 
 def _decoded(store: Store) -> DataFrame:
@@ -94,14 +98,13 @@ def change_classify(spark: SparkSession, data_dir: str, state_dir: str | None =
 def staff_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each staff member's versions over the snapshots, to tell their crew, post and name on any day."""
     store = open_store(spark, data_dir, state_dir)
-    steps = merge.replay(_staff(store), _rows(store, snapshots.STAFF), snapshots.STAFF)
-    return merge.history(steps, snapshots.STAFF)
+    steps = merge.replay([_staff(store)], _rows(store, snapshots.STAFF), snapshots.STAFF)
+    return merge.history(_staff(store), steps, snapshots.STAFF)
 
 
 def _merge(spark: SparkSession, data_dir: str, state_dir: str | None, form: Form) -> DataFrame:
     store = open_store(spark, data_dir, state_dir)
-    with store.transaction() as changes:
-        master_data.merge_pages(changes, store.read(schemas.MASTER_FEED), form)
+    master_data.merge_form(store, form)
     return store.read(form.table).select(*form.table.data_columns)
 
 
@@ -135,6 +138,25 @@ def merge_edges(spark: SparkSession, data_dir: str, state_dir: str | None = None
     return _merge(spark, data_dir, state_dir, snapshots.EDGES)
 
 
+def poll_master_data(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    as_of: datetime = RUN_TIME,
+    endpoints: Endpoints = EXAMPLE_ENDPOINTS,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Fetch the six forms, land them as pages of bounded size for the sync, and describe every page landed so far.
+
+    ``endpoints`` name the server, the credentials and the page size. Without a ``transport``, the
+    input's feed stands in for the service, and its times of fetching for ``as_of``.
+    """
+    run = open_run(spark, data_dir, state_dir, as_of, endpoints, transport)
+    snapshot_poll.poll_master_data(run)
+    return snapshot_poll.page_report(snapshot_poll.landed_pages(run.store))
+
+
 def sync_master_data(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Run the nightly job on all six tables and return its counts per snapshot."""
     store = open_store(spark, data_dir, state_dir)

@@ -87,7 +87,8 @@ def service_lookup(
     def call(numbers: DataFrame) -> DataFrame:
         if transport is not None:
             return call_service(requests.find_person_requests(numbers, endpoints), transport, endpoints.connections)
-        return services.recorded_answers(numbers, store.read(schemas.SERVICE_REPLIES).where(F.col("kind") == "person"))
+        recorded = store.read(schemas.SERVICE_REPLIES).where(F.col("kind") == "person")
+        return services.recorded_answers(numbers.select("tpperson"), recorded)
 
     people = _to_look_up(store.read(schemas.PERSONS))
     numbers, table = people.select("tpperson"), schemas.PERSON_LOOKUPS
@@ -100,13 +101,12 @@ def journal_append(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, *, as_of: datetime = RUN_TIME
 ) -> DataFrame:
     """Journal the first statuses that are missing and the outcomes due to be reported; return the journal."""
-    store = open_store(spark, data_dir, state_dir)
-    stored = store.read(schemas.STATUS_JOURNAL)
+    run = open_run(spark, data_dir, state_dir, as_of)
+    store, stored = run.store, run.store.read(schemas.STATUS_JOURNAL)
     outcomes = checkpoint(transitions.reported_outcomes(reconcile.decisions(store, as_of)))
     statuses = journal.first_statuses(store.read(schemas.ASSIGNMENTS)).unionByName(outcomes)
-    entries = checkpoint(journal.journal_entries(stored, statuses, as_of))
     with store.transaction() as changes:
-        changes.append(schemas.STATUS_JOURNAL, entries)
+        entries = delivery.journal_statuses(run, changes, statuses)
     rows = stored.distinct().withColumn("is_new", F.lit(False)).unionByName(entries.withColumn("is_new", F.lit(True)))
     return rows.select(*schemas.STATUS_JOURNAL.keys, "status", "sdo_status_id", "date_set", "date_sent", "is_new")
 
@@ -131,7 +131,7 @@ def status_outbox(
 def delivery_stamp(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The unsent journal rows for which a receipt has been landed, with its time. Writes nothing."""
     store = open_store(spark, data_dir, state_dir)
-    unsent = store.read(schemas.STATUS_JOURNAL).where(journal.is_unsent())
+    unsent = checkpoint(delivery.unsent_rows(store).distinct())
     stamped = delivery.stamp_by_later_receipts(services.RecordedServices(store), unsent)
     return stamped.where(F.col("state") == "sent_now").drop("state")
 

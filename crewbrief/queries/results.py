@@ -9,13 +9,13 @@ from crewbrief import schemas
 from crewbrief.config import DEFAULT_RULES, GradingRules
 from crewbrief.functions.outcomes import is_closed
 from crewbrief.operators import deadlines, transitions
+from crewbrief.operators.lookups import lookup
 from crewbrief.plans import reconcile
 from crewbrief.plans.run import Run
 from crewbrief.queries.defaults import EXAMPLE_ENDPOINTS, RUN_TIME, open_store
 from crewbrief.session import checkpoint
 from crewbrief.sources import replies
-from crewbrief.sources.services import RecordedServices
-from crewbrief.sources.store import partition_value
+from crewbrief.sources.parts import partition_value
 
 
 def attach_results(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -109,7 +109,7 @@ def table_write(
             changes.replace(table, store.read(table))
     before = store.at_version(store.version)
     with store.transaction() as changes:
-        changes.upsert(table, checkpoint(transitions.apply_decisions(reconcile.decisions(store, as_of), as_of)))
+        changes.rewrite(table, checkpoint(transitions.apply_decisions(reconcile.decisions(store, as_of), as_of)))
 
     rewritten = [partition_value(part) for part in set(store.parts(table)) - set(before.parts(table))]
     old = before.read(table).select(*table.keys, F.struct(*table.columns).alias("old"))
@@ -136,5 +136,6 @@ def late_result_review(
     """
     store = open_store(spark, data_dir, state_dir)
     closed = transitions.closed_assignments(store.read(schemas.ASSIGNMENTS), store.read(schemas.JOB_TYPES))
-    polls = RecordedServices(store).replies_to("result", closed.select("sdo_mmember_id"))
+    enrolments = closed.select("sdo_mmember_id").distinct()
+    polls = lookup(store.read(schemas.SERVICE_REPLIES), enrolments, enrolments.columns, "left_semi")
     return deadlines.contradicted_closings(closed, replies.results(polls), rules)

@@ -1,8 +1,12 @@
 """Run each stream until it has caught up with the folder, and return what it has made of it.
 
-``files_per_batch`` limits how many input files go into one micro-batch.
+``files_per_batch`` limits how many input files go into one micro-batch. ``complete_until`` is the
+time, or a clock that tells it, through which all results have been landed. An assignment closes as soon
+as the stream has read those that decide it, and the rest wait for a later call. Without it, the
+folder is taken to hold all results there will be, and deadlines count up to ``as_of``.
 """
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from crewbrief import schemas
 from crewbrief.config import Endpoints
 from crewbrief.functions.outcomes import is_live
+from crewbrief.operators import sightings
 from crewbrief.operators.lookups import lookup
+from crewbrief.plans import poll
 from crewbrief.queries.defaults import EXAMPLE_ENDPOINTS, RUN_TIME, open_run, open_store
 from crewbrief.queries.intake import created_assignments
 from crewbrief.sources import snapshots
 from crewbrief.sources.transport import Transport
 from crewbrief.streaming import deliveries, lifecycle, outcomes
 from crewbrief.streaming.feed_health import start_feed_health
-from crewbrief.streaming.intake import start_intake
+from crewbrief.streaming.intake import poll_into_intake, start_intake
 from crewbrief.streaming.master_data import start_merge
-from crewbrief.streaming.sink import await_all
+from crewbrief.streaming.sink import Clock, as_clock, await_all
+
+# Each group of recorded polls scans the recorded feed once.
+_RECORDED_POLLS_AT_ONCE = 48
 
 
 def stream_merge(
@@ -50,19 +59,43 @@ def stream_intake(
     )
 
 
+def stream_poll_intake(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    poll_times: Iterable[datetime] | None = None,
+    endpoints: Endpoints = EXAMPLE_ENDPOINTS,
+    transport: Transport | None = None,
+    follow_input: bool = False,
+) -> DataFrame:
+    """Poll the active crews into a running intake, and return each wording of each item with its enrolment.
+
+    By default there is a poll for every hour of the input's work feed. Without a ``transport`` that feed
+    stands in for the service. With ``follow_input``, intake takes it in as well, as an outside feed.
+    """
+    run = open_run(spark, data_dir, state_dir, endpoints=endpoints, transport=transport)
+    times = poll.recorded_hours(run.store) if poll_times is None else poll_times
+    outside_feed = run.store.inputs.stream(schemas.WORK_FEED) if follow_input else None
+    poll_into_intake(run, times, outside_feed, polls_at_once=1 if transport else _RECORDED_POLLS_AT_ONCE)
+    return sightings.added_up(run.store.read(schemas.ITEM_SIGHTINGS))
+
+
 def stream_outcomes(
     spark: SparkSession,
     data_dir: str,
     state_dir: str | None = None,
     *,
     as_of: datetime = RUN_TIME,
+    complete_until: datetime | Clock | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Close assignments as results arrive, and return the closings up to ``as_of``."""
+    """Close assignments as results arrive, and return the closings."""
     run = open_run(spark, data_dir, state_dir, as_of)
     replies = run.store.inputs.stream(schemas.SERVICE_REPLIES, files_per_batch)
-    outcomes.start_outcomes(run, replies, lambda: as_of).awaitTermination()
-    outcomes.settle_outcomes(run)
+    declared = as_clock(complete_until or as_of)
+    outcomes.start_outcomes(run, replies, lambda: as_of, declared).awaitTermination()
+    outcomes.settle_outcomes(run, complete_until and declared())
     return run.store.read(schemas.CLOSINGS)
 
 
@@ -101,11 +134,13 @@ def stream_lifecycle(
     endpoints: Endpoints = EXAMPLE_ENDPOINTS,
     transport: Transport | None = None,
     send: bool = True,
+    complete_until: datetime | Clock | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Create, close and report assignments as both feeds arrive, and return what became of each status message."""
     run = open_run(spark, data_dir, state_dir, as_of, endpoints, transport)
     feeds = (run.store.inputs.stream(feed, files_per_batch) for feed in (schemas.WORK_FEED, schemas.SERVICE_REPLIES))
-    await_all(lifecycle.start_lifecycle(run, *feeds, lambda: as_of, send=send))
-    lifecycle.settle_lifecycle(run, send)
+    declared = as_clock(complete_until or as_of)
+    await_all(lifecycle.start_lifecycle(run, *feeds, lambda: as_of, declared, send))
+    lifecycle.settle_lifecycle(run, send, complete_until and declared())
     return lifecycle.message_states(run, send)

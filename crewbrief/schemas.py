@@ -6,7 +6,7 @@ full name, ``tpperson`` a personnel number, and ``sdo_`` marks what belongs to t
 where a ``measure`` is a session and an ``mmember`` an enrolment. All times are local wall-clock times.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 class Table:
     """A table's name, its flat columns as DDL, and the columns that identify a row.
 
-    A large table is stored in one folder per value of ``partition_by``, so that a change rewrites
-    only the folders it touches. That is a column of the table, or else the name of the SQL
-    expression ``partition_source``: a day for tables that grow by the day, else a bucket of keys.
+    A table that grows by the day is stored in one folder per value of ``partition_by``: a column, or
+    else the name of the SQL expression ``partition_source``. One that is searched by an integer id is
+    ``sorted_by`` it, and one that is joined whole on its keys is ``bucketed`` by them. One that is only
+    appended to, and searched by a time, is ``timed_by`` that column.
     """
 
     name: str
@@ -25,6 +26,9 @@ class Table:
     keys: tuple[str, ...]
     partition_by: str | None = None
     partition_source: str | None = None
+    sorted_by: str | None = None
+    bucketed: bool = False
+    timed_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -59,15 +63,9 @@ _SOURCE = "source_at timestamp_ntz, source_seq bigint, source_pos int"
 _AUDIT = "deleted timestamp_ntz, added timestamp_ntz, modified timestamp_ntz"
 _ARRIVAL = "seq bigint, fetched_at timestamp_ntz"
 _REPLY = "body string, error string"
-_BY_FETCH_DAY = {"partition_by": "fetched_on", "partition_source": "date(fetched_at)"}
+_BY_FETCH_DAY = {"partition_by": "fetched_on", "partition_source": "date(fetched_at)", "timed_by": "fetched_at"}
 _BY_STATUS_DAY = {"partition_by": "set_on", "partition_source": "date(date_set)"}
-# Part of a state folder's layout: change it only for a new one.
-KEY_BUCKETS = 16
-
-
-def _by_bucket(keys: str) -> dict[str, str]:
-    return {"partition_by": "bucket", "partition_source": f"pmod(xxhash64({keys}), {KEY_BUCKETS})"}
-
+_BY_ASSIGNMENT = {"sorted_by": "jp_instructions_id"}
 
 # Feeds: raw replies of the outside services, and versions of the settings. seq is arrival order.
 
@@ -84,6 +82,7 @@ SERVICE_REPLIES = Table(
     **_BY_FETCH_DAY,
 )
 SETTINGS_DOCS = Table("settings_docs", f"{_ARRIVAL}, docform_id bigint, shablon binary", ("seq",))
+FEEDS = (MASTER_FEED, WORK_FEED, SERVICE_REPLIES, SETTINGS_DOCS)
 
 # Master data.
 
@@ -107,7 +106,7 @@ STAFF = Table(
     f"""pred_id bigint, sotr_id bigint, podr_id bigint, dol_id bigint, name string, first_name string,
     last_name string, personid string, login string, tpperson string, email string, {_AUDIT}, {_SOURCE}""",
     ("pred_id", "sotr_id"),
-    **_by_bucket("pred_id, sotr_id"),
+    bucketed=True,
 )
 EDGES = Table(
     "edges", f"pred_v_id bigint, pred_n_id bigint, first_seen timestamp_ntz, {_SOURCE}", ("pred_v_id", "pred_n_id")
@@ -120,7 +119,6 @@ PERSONS = Table(
     """personal_id bigint, pred_id bigint, podr_id bigint, fio string, person_id string, tpperson string,
     sdo_person_id bigint""",
     ("personal_id",),
-    **_by_bucket("personal_id"),
 )
 JOB_TYPES = Table(
     "job_types",
@@ -147,6 +145,14 @@ STATUS_JOURNAL = Table(
     ("jp_instructions_id", "status_index"),
     **_BY_STATUS_DAY,
 )
+# Each batch of a polling intake adds a row for every wording of an item that it saw.
+ITEM_SIGHTINGS = Table(
+    "item_sightings",
+    """jp_instructions_id bigint, person_id string, jpnum string, work_date date, first_poll timestamp_ntz,
+    n_seen bigint, created boolean, sdo_mmember_id bigint""",
+    ("jp_instructions_id", "person_id", "jpnum", "work_date"),
+    **_BY_ASSIGNMENT,
+)
 COMPACT_JOURNAL = Table(
     "compact_journal",
     """jp_instructions_id bigint, run_index int, status int, result string, n_rows bigint,
@@ -160,6 +166,16 @@ OUTBOX = Table(
     "outbox",
     "jp_instructions_id bigint, status int, result string, dateresult string, body string",
     ("jp_instructions_id", "status", "result"),
+    **_BY_ASSIGNMENT,
+)
+DUE_MINUTE_FORMAT = "%Y%m%d%H%M"
+SEND_QUEUE = Table(
+    "send_queue",
+    f"{STATUS_JOURNAL.ddl}, attempts int, due_at timestamp_ntz",
+    STATUS_JOURNAL.keys,
+    partition_by="due_minute",
+    partition_source="translate(left(string(due_at), 16), '-: ', '')",
+    **_BY_ASSIGNMENT,
 )
 WORK_REQUESTS = Table(
     "work_requests",
@@ -177,6 +193,7 @@ LOG = Table(
     "log",
     "logged_at timestamp_ntz, module_id int, code int, event string, ref string, message string",
     ("event", "ref", "logged_at"),
+    timed_by="logged_at",
 )
 QUARANTINE = Table(
     "quarantine",
@@ -204,7 +221,9 @@ RESULTS = Table(
     started timestamp_ntz, ended timestamp_ntz""",
     ("seq",),
     **_BY_FETCH_DAY,
+    sorted_by="sdo_mmember_id",
 )
+WAITING_ENROLMENTS = Table("waiting_enrolments", f"{RESULTS.ddl}, first_seen timestamp_ntz", ("sdo_mmember_id",))
 CLOSINGS = Table(
     "closings",
     "jp_instructions_id bigint, reason string, closed_at timestamp_ntz, sdo_status_id int, sdo_evaluation int",
@@ -220,6 +239,27 @@ RECEIPTS = Table(
     **_BY_FETCH_DAY,
 )
 
+# Views, by which the recurring jobs avoid reading their history.
+
+OPEN_ASSIGNMENTS = Table("open_assignments", ASSIGNMENTS.ddl, ASSIGNMENTS.keys)
+AWAITED_DELIVERIES = Table("awaited_deliveries", DELIVERIES.ddl, DELIVERIES.keys)
+ASSIGNMENT_IDS = Table("assignment_ids", "jp_instructions_id bigint", ASSIGNMENTS.keys, **_BY_ASSIGNMENT)
+JOURNAL_HEADS = Table(
+    "journal_heads", "jp_instructions_id bigint, last_index int, milestones int", ASSIGNMENTS.keys, **_BY_ASSIGNMENT
+)
+NEWEST_POLLS = Table(
+    "newest_polls", f"sdo_mmember_id bigint, {_ARRIVAL}, {_REPLY}", ("sdo_mmember_id",), sorted_by="sdo_mmember_id"
+)
+LOOKUP_REPLIES = Table("lookup_replies", f"subject bigint, {SERVICE_REPLIES.ddl}", ("seq",), sorted_by="subject")
+STATUS_REPLIES = replace(LOOKUP_REPLIES, name="status_replies")
+
+# The archive: rows that no job waits on any more, unchanged, under the work date that they belong to.
+
+ARCHIVES = {
+    table: Table(f"archived_{table.name}", f"{table.ddl}, work_day date", table.keys, partition_by="work_day")
+    for table in (ASSIGNMENTS, STATUS_JOURNAL, SERVICE_REPLIES, WORK_FEED)
+}
+
 # Models.
 
 RISK_MODEL = Table("risk_model", "factor string, level string, effect double", ("factor", "level"))
@@ -229,4 +269,4 @@ RISK_QUALITY = Table(
     ("scored_from",),
 )
 
-TABLES = tuple(value for value in list(globals().values()) if isinstance(value, Table))
+TABLES = (*(value for value in list(globals().values()) if isinstance(value, Table)), *ARCHIVES.values())

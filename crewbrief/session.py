@@ -4,10 +4,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A cycle compiles several hundred stages. With room for all, the next run compiles none.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream runs in a session of its own, which would otherwise compile all stages again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -57,6 +59,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`checkpoint`, and aggregates of the rows that are observed on the way, without a pass of their own."""
+    observation = Observation()
+    saved = checkpoint(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return saved, observation.get
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table.
 

@@ -18,6 +18,11 @@ class FileSystem:
         system, path = self._resolve(location)
         return system.exists(path)
 
+    def qualified(self, location: str) -> str:
+        """The location with its scheme and from its root."""
+        system, path = self._resolve(location)
+        return system.makeQualified(path).toString()
+
     def size(self, location: str) -> int:
         """Bytes in a file, or in all files below a folder."""
         system, path = self._resolve(location)

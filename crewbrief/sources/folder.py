@@ -45,10 +45,24 @@ class TableFolder:
     def has(self, table: Table) -> bool:
         return self._files.exists(self._path(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """Scan a table. A small feed of payloads is spread over the cores."""
+    def size(self, table: Table) -> int:
+        """The table's bytes, by which a reader tells whether files were added; 0 if it is missing."""
+        return self._files.size(self._path(table)) if self.has(table) else 0
+
+    def scan(self, table: Table, after: int | None = None) -> DataFrame:
+        """A table's rows, or a feed's ``after`` a ``seq``. A missing table is empty."""
+        if not self.has(table):
+            return table.empty(self.spark)
         rows = self.spark.read.schema(table.ddl).parquet(self._path(table))
-        return spread_small_scan(rows, self._path(table), *_SPREAD_BY[table]) if table in _SPREAD_BY else rows
+        return rows if after is None else rows.where(f"seq > {after:d}")
+
+    def spread(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Spread the scanned rows of a small feed of payloads over the cores."""
+        is_costly = table in _SPREAD_BY and self.has(table)
+        return spread_small_scan(rows, self._path(table), *_SPREAD_BY[table]) if is_costly else rows
+
+    def read(self, table: Table, after: int | None = None) -> DataFrame:
+        return self.spread(table, self.scan(table, after))
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as files are added to it."""

@@ -1,5 +1,6 @@
 """Decode the replies to single calls: people, new sessions, enrolments, results and receipts."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,26 @@ RESULT_FIELDS = {
     "mrendtime": "ended",
 }
 
+# Per kind of call, an integer that its request determines. Replies are filed under it.
+_SUBJECTS = {
+    "person": "xxhash64(tpperson)",
+    "session": "unix_date(work_date)",
+    "enrol": "sdo_measure_id",
+    "group": "sdo_measure_id",
+    "status": "jp_instructions_id",
+}
+LOOKUP_KINDS = ("person", "session", "enrol", "group")
+
+
+def subject(kind: str) -> Column:
+    return F.expr(f"bigint({_SUBJECTS[kind]})")
+
+
+def by_subject(replies: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The replies of these kinds, each with its ``subject``."""
+    subjects = (F.when(F.col("kind") == kind, subject(kind)) for kind in kinds)
+    return _of_kind(replies, *kinds).withColumn("subject", F.coalesce(*subjects))
+
 
 def _of_kind(replies: DataFrame, *kinds: str) -> DataFrame:
     return replies.where(F.col("kind").isin(*kinds))
@@ -123,12 +144,20 @@ def results(replies: DataFrame) -> DataFrame:
     return decoded.where(F.col("status").isNotNull()).drop("body", "error", "outcome", "mmid")
 
 
-def current_replies(replies: DataFrame) -> DataFrame:
-    """Each enrolment's newest result reply, usable or not. Older polls are never parsed."""
+def result_polls(replies: DataFrame) -> DataFrame:
+    """The raw result replies that are about an enrolment."""
     polls = _of_kind(replies, "result").where(F.col("sdo_mmember_id").isNotNull())
-    polls = polls.select("kind", "sdo_mmember_id", *RECENCY, "body", "error")
-    newest = last_per_key(polls, ["kind", "sdo_mmember_id"], RECENCY)
-    return decode_results(newest).drop(*RECENCY, "body", "error", "mmid")
+    return polls.select("sdo_mmember_id", *RECENCY, "body", "error")
+
+
+def newest_polls(polls: DataFrame) -> DataFrame:
+    """Each enrolment's newest result reply, usable or not."""
+    return last_per_key(polls, ["sdo_mmember_id"], RECENCY)
+
+
+def current_replies(newest: DataFrame) -> DataFrame:
+    """What each enrolment's ``newest`` poll says. Older polls are never parsed."""
+    return decode_results(newest.withColumn("kind", F.lit("result"))).drop(*RECENCY, "body", "error", "mmid")
 
 
 def refused_results(replies: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ them. :class:`LiveServices` makes the calls itself and commits the replies first
 recomputed plan nor a restarted job repeats a call that has been answered.
 """
 
-import threading
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from contextlib import nullcontext
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +17,20 @@ from crewbrief.config import Endpoints
 from crewbrief.functions.parsing import or_blank
 from crewbrief.functions.times import at
 from crewbrief.operators import requests
-from crewbrief.operators.keys import next_key
 from crewbrief.operators.lookups import first_per_key, lookup, unseen
 from crewbrief.operators.ordering import number_rows
 from crewbrief.schemas import Table
 from crewbrief.session import stage
-from crewbrief.sources import replies
-from crewbrief.sources.snapshots import FORMS
+from crewbrief.sources import replies, views
+from crewbrief.sources.offsets import is_own, land
 from crewbrief.sources.store import Store
 from crewbrief.sources.transport import Transport, call_service
 
 Call = Callable[[DataFrame], DataFrame]
 
+# What tells the calls of the hourly polls apart, in the order in which their replies are landed.
+WORK_CALL = ["fetched_at", "work_date", "pred_id", "podr_id"]
+
 
 def land_replies(
     store: Store,
@@ -36,40 +38,35 @@ def land_replies(
     asked: DataFrame,
     identity: Sequence[str],
     call: Call,
-    per_commit: int,
+    per_commit: int | None,
     landed: DataFrame,
 ) -> None:
     """``call`` once per distinct request that has no ``landed`` reply, and append the replies to ``table``.
 
     ``identity`` names the columns that tell requests apart. In that order they are made and
-    committed, ``per_commit`` at a time, and in a feed numbered behind the replies so far.
+    committed, all at once or ``per_commit`` at a time, and in a feed numbered behind the replies so far.
     """
     fresh = unseen(asked.dropDuplicates(list(identity)), landed.select(*identity).distinct(), identity)
     numbered = number_rows(fresh, identity, "turn")
     n_calls = numbered.count()
+    per_commit = per_commit or max(n_calls, 1)
     if n_calls > per_commit:
         # From Parquet, each chunk reads only its own range of turns.
         numbered = stage(numbered)
-    if n_calls and "seq" in table.columns:
-        numbered = numbered.withColumn("seq", F.col("turn") + store.read(table).agg(next_key("seq")).first()[0])
     for first in range(0, n_calls, per_commit):
-        answered = call(numbered.where(F.col("turn").between(first, first + per_commit - 1)).drop("turn"))
-        with store.transaction() as changes:
-            changes.append(table, table.empty(store.spark).unionByName(answered, allowMissingColumns=True))
-
-
-def land_in_feed(
-    store: Store, feed: Table, asked: DataFrame, identity: Sequence[str], call: Call, per_commit: int, as_of: datetime
-) -> None:
-    """:func:`land_replies` under the run time. Only that run's own replies spare a call."""
-    stamped = asked.withColumn("fetched_at", at(as_of))
-    land_replies(store, feed, stamped, identity, call, per_commit, fetched_at(store, feed, as_of))
+        answered = call(numbered.where(F.col("turn").between(first, first + per_commit - 1)))
+        with store.landing.get(table, nullcontext()), store.transaction() as changes:
+            if table in schemas.FEEDS:
+                land(changes, table, answered, F.col("turn") - first, min(per_commit, n_calls - first))
+            else:
+                changes.append(table, answered)
 
 
-def fetched_at(store: Store, feed: Table, as_of: datetime) -> DataFrame:
-    """The replies that the run at ``as_of`` landed."""
-    rows = store.read_days(feed, as_of.date(), as_of.date()) if feed.partition_by else store.read(feed)
-    return rows.where(F.col("fetched_at") == at(as_of))
+def landed_between(store: Store, feed: Table, first: datetime, last: datetime) -> DataFrame:
+    """The replies that the runs from ``first`` to ``last`` landed themselves, in the archive too."""
+    archived = feed.conform(store.read_days(schemas.ARCHIVES[feed], first.date()))
+    archived = archived.where(F.col("fetched_at").between(at(first), at(last)))
+    return store.read_times(feed, first, last).unionByName(archived).where(is_own())
 
 
 def recorded_answers(asked: DataFrame, recorded: DataFrame) -> DataFrame:
@@ -81,16 +78,15 @@ def recorded_answers(asked: DataFrame, recorded: DataFrame) -> DataFrame:
 
 
 class RecordedServices:
-    """Answers from the replies that are landed already. Only those to the given requests are parsed."""
+    """Answers from the replies that are landed already. Only those to the given requests are read and parsed."""
 
     def __init__(self, store: Store):
         self.store = store
 
-    def replies_to(self, kind: str, asked: DataFrame, since: datetime | None = None) -> DataFrame:
+    def replies_to(self, kind: str, asked: DataFrame) -> DataFrame:
         """The raw replies of one kind to the requests in the columns of ``asked``."""
-        landed = self.store.read_days(schemas.SERVICE_REPLIES, since.date() if since else date.min)
-        if since:
-            landed = landed.where(F.col("fetched_at") >= at(since))
+        index = views.STATUS_REPLIES if kind == "status" else views.LOOKUP_REPLIES
+        landed = index.around(self.store, asked.select(replies.subject(kind).alias("subject")))
         return lookup(landed.where(F.col("kind") == kind), asked.distinct(), asked.columns, "left_semi")
 
     def find_persons(self, numbers: DataFrame) -> DataFrame:
@@ -103,11 +99,11 @@ class RecordedServices:
         return replies.created_enrolments(self.replies_to("enrol", pairs.select("sdo_measure_id", "sdo_person_id")))
 
     def current_results(self, pending: DataFrame) -> DataFrame:
-        return replies.current_replies(self.replies_to("result", pending.select("sdo_mmember_id")))
+        return replies.current_replies(views.NEWEST_POLLS.find(self.store, pending.select("sdo_mmember_id")))
 
-    def status_replies(self, messages: DataFrame, since: datetime | None = None) -> DataFrame:
+    def status_replies(self, messages: DataFrame) -> DataFrame:
         asked = messages.selectExpr("jp_instructions_id", "status AS sent_status", "result AS sent_result")
-        return self.replies_to("status", asked, since)
+        return self.replies_to("status", asked)
 
 
 class LiveServices(RecordedServices):
@@ -116,32 +112,21 @@ class LiveServices(RecordedServices):
     def __init__(self, store: Store, endpoints: Endpoints, transport: Transport, as_of: datetime):
         super().__init__(store)
         self.endpoints, self.transport, self.as_of = endpoints, transport, as_of
-        self._landing = threading.Lock()
-
-    def fetch_snapshots(self) -> None:
-        """Land a new snapshot of every form in the master feed. A form's pages are committed together."""
-        n_pages, feed = self.endpoints.snapshot_pages, schemas.MASTER_FEED
-        form_ids = F.lit([form.form_id for form in FORMS])
-        pages = self.store.spark.range(n_pages).select(F.explode(form_ids).alias("form_id"), F.col("id").alias("page"))
-        pages = pages.join(fetched_at(self.store, feed, self.as_of), "form_id", "left_anti")
-        paging = F.format_string("?page=%s&pages=%s", "page", F.lit(n_pages)) if n_pages > 1 else F.lit("")
-        url = F.concat(F.lit(f"{self.endpoints.master_url}/"), "form_id", paging)
-        asked = pages.withColumns({"method": F.lit("GET"), "url": url, "fetched_at": at(self.as_of)})
-        land_replies(self.store, feed, asked, ["form_id", "page"], self._call, n_pages * len(FORMS), asked.limit(0))
 
     def poll_work(self, work_requests: DataFrame) -> None:
         """Land the replies for the requested crews and days in the work feed."""
-        self._land(schemas.WORK_FEED, self._to_work_service(work_requests, "getjpi"), schemas.WORK_REQUESTS.keys)
+        self._land(schemas.WORK_FEED, self._to_work_service(work_requests, "getjpi"), WORK_CALL)
 
     def poll_results(self, pending: DataFrame) -> None:
         """Land the present result of each enrolment of ``pending``."""
         asked = requests.get_result_requests(pending.select("sdo_mmember_id"), self.endpoints)
         self._ask("result", asked, ["sdo_mmember_id"])
 
-    def add_to_group(self, sessions: DataFrame) -> None:
-        """See that the sessions are in the session group."""
+    def add_to_group(self, sessions: DataFrame) -> DataFrame:
+        """See that the sessions are in the session group, and return those that are."""
         asked = requests.add_to_group_requests(sessions, self.endpoints)
         self._ask("group", asked, ["sdo_measure_id"], replies.grouped_sessions(self.replies_to("group", sessions)))
+        return replies.grouped_sessions(self.replies_to("group", sessions))
 
     def find_persons(self, numbers: DataFrame) -> DataFrame:
         asked = requests.find_person_requests(numbers.where(F.col("tpperson") != ""), self.endpoints)
@@ -174,8 +159,10 @@ class LiveServices(RecordedServices):
         self._land(schemas.SERVICE_REPLIES, asked.withColumn("kind", F.lit(kind)), ["kind", *identity])
 
     def _land(self, feed: Table, asked: DataFrame, identity: Sequence[str]) -> None:
-        with self._landing:
-            land_in_feed(self.store, feed, asked, identity, self._call, self.endpoints.calls_per_commit, self.as_of)
+        """Replies are landed under the run time, and only that run's own spare a call."""
+        landed = landed_between(self.store, feed, self.as_of, self.as_of)
+        asked = asked.withColumn("fetched_at", at(self.as_of))
+        land_replies(self.store, feed, asked, identity, self._call, self.endpoints.calls_per_commit, landed)
 
     def _call(self, asked: DataFrame) -> DataFrame:
         return call_service(asked, self.transport, self.endpoints.connections)

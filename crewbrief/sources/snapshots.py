@@ -219,6 +219,11 @@ def valid_rows(decoded: DataFrame, form: Form) -> DataFrame:
     return own.withColumns(typed).selectExpr("fetched_at", "seq", "pos", *typed)
 
 
+def row_key(forms: tuple[Form, ...] = FORMS) -> Column:
+    """A valid row's key as text: one number, or two joined by a colon."""
+    return by_form(forms, lambda form: F.concat_ws(":", *map(typed_fields(form).get, form.table.keys)))
+
+
 def typed_rows(decoded: DataFrame, forms: tuple[Form, ...] = FORMS) -> DataFrame:
     """:func:`valid_rows` of several forms in one pass, with ``table_name`` and the key as text in ``row_key``."""
     columns = dict.fromkeys([*(name for form in forms for name in form.fields.values()), "is_deleted"])
@@ -229,7 +234,7 @@ def typed_rows(decoded: DataFrame, forms: tuple[Form, ...] = FORMS) -> DataFrame
 
     return decoded.where(F.col("form_id").isin([form.form_id for form in forms]) & is_valid_row()).select(
         by_form(forms, lambda form: F.lit(form.table.name)).alias("table_name"),
-        by_form(forms, lambda form: F.concat_ws(":", *map(typed_fields(form).get, form.table.keys))).alias("row_key"),
+        row_key(forms).alias("row_key"),
         *("fetched_at", "seq", "pos"),
         *map(value_of, columns),
     )

@@ -5,30 +5,41 @@ write goes to a new folder, and one small version file then names the folders th
 table, along with how far each feed has been read. Nothing is ever overwritten or deleted.
 """
 
+import copy
 import json
 import threading
-import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbrief.operators.lookups import union_all, unseen
-from crewbrief.schemas import Table
+from crewbrief.operators.ranges import covering
+from crewbrief.schemas import ARCHIVES, FEEDS, Table
 from crewbrief.session import in_parallel
 from crewbrief.sources.files import FileSystem
 from crewbrief.sources.folder import TableFolder
-
+from crewbrief.sources.parts import (
+    PACKED,
+    REMOVED,
+    PartFolder,
+    changes_label,
+    holds_changes,
+    holds_removals,
+    partition_value,
+)
+
+_LAYOUT = 3
 # Stands among a table's parts for its starting state in the input folder.
 _INPUT = "input"
-# Marks a folder that others were joined into, and that is therefore large enough already.
-_PACKED = "packed-"
+_BUCKET_BYTES = 256 << 20
 
-Mark = int | str
+Mark = int | str | dict
 
 
 class Store:
@@ -37,58 +48,81 @@ class Store:
     A store reads one version: the newest when it was opened, or the given one, where 0 is the
     input alone. Its own commits move it forward. A folder has one writer at a time; a store that
     another has overtaken fails to commit. Threads may share a store: their transactions can overlap
-    as long as they don't rewrite the same folders, and jobs on the briefing tables hold ``lock``.
+    as long as only one alters a table's stored rows. To that end, jobs on the master tables hold
+    ``master_lock`` and jobs on the briefing tables ``lock``, taken in this order.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, state_dir: str, version: int | None = None):
         self.spark = spark
         self.inputs = TableFolder(spark, input_dir)
         self.folder = str(state_dir).rstrip("/")
-        self.lock, self._committing = threading.Lock(), threading.Lock()
+        self.master_lock, self.lock, self._committing = threading.Lock(), threading.Lock(), threading.Lock()
+        self.landing = {feed: threading.Lock() for feed in FEEDS}
         self._files = FileSystem(spark)
         if not self._files.exists(self.inputs.folder):
             raise FileNotFoundError(self.inputs.folder)
         self.version = self._newest_version() if version is None else version
-        self._state = {"tables": {}, "marks": {}}
+        # Per table: its parts, each with the version that brought its newest rows, and when it was last replaced.
+        self._state = {"layout": _LAYOUT, "tables": {}, "replaced": {}, "marks": {}}
         if self.version:
             self._state = json.loads(self._files.read_text(self._version_file(self.version)))
+        if self._state.get("layout") != _LAYOUT:
+            raise ValueError(f"{self.folder} was written in another layout; start a new state")
 
     def at_version(self, version: int | None) -> "Store":
         return Store(self.spark, self.inputs.folder, self.folder, version)
 
+    def snapshot(self) -> "Store":
+        """This version, for reading, which other threads' commits then don't move."""
+        with self._committing:
+            return copy.copy(self)
+
     def read(self, table: Table) -> DataFrame:
-        """The table in this version, empty if it exists nowhere. Later commits don't alter the result."""
+        """The table with its archived rows, empty if it exists nowhere. Later commits don't alter the result."""
+        rows, archive = self.read_working(table), ARCHIVES.get(table)
+        return rows.unionByName(table.conform(self.read(archive))) if archive and self.parts(archive) else rows
+
+    def read_working(self, table: Table) -> DataFrame:
         return self.read_parts(table, self.parts(table))
 
     def read_days(self, table: Table, first: date, last: date = date.max) -> DataFrame:
-        """At least the rows of these days, of a table that is stored by day. Other days' folders aren't opened."""
-        low, high = str(first), str(last)
-        parts = [part for part in self.parts(table) if part == _INPUT or low <= partition_value(part) <= high]
-        return self.read_parts(table, parts)
+        """The rows that the jobs wrote for these days, of a table stored by day. No other folder is opened."""
+        return self.read_parts(table, self._days(table, first, last))
 
-    def parts_since(self, table: Table, version: int) -> list[str]:
-        """The folders written after ``version``. They hold every row that is new or changed since, among others."""
-        return sorted(set(self.parts(table)) - set(self.at_version(version).parts(table)))
+    def read_times(self, table: Table, first: datetime, last: datetime = datetime.max) -> DataFrame:
+        """The rows that the jobs wrote for these times, of a timed table."""
+        parts = self._days(table, first.date(), last.date()) if table.partition_by else self.parts_since(table, 0)
+        return self._part_folder(table).read_times(parts, first, last) if parts else table.empty(self.spark)
 
-    def commits(self) -> DataFrame:
-        """A stream with one row, without columns, for each version that is published."""
-        return self.spark.readStream.text(f"{self.folder}/versions/*.json", wholetext=True).select()
+    def search(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """At least the rows whose id is in ``wanted``, of a table sorted by it. Other ids' pages are skipped."""
+        parts = self.parts(table)
+        return self.read_parts(table, parts, covering(wanted, table.sorted_by) if parts else None)
 
-    def read_parts(self, table: Table, parts: list[str]) -> DataFrame:
-        pieces = [self.inputs.read(table)] if _INPUT in parts else []
-        base = self._table_folder(table)
-        if written := [f"{base}/{part}" for part in parts if part != _INPUT]:
-            reader = self.spark.read.schema(f"{table.ddl}, write string").option("basePath", base)
-            pieces.append(reader.parquet(*written).selectExpr(*table.columns))
-        return union_all(pieces) if pieces else table.empty(self.spark)
+    def read_parts(self, table: Table, parts: list[str], only: Column | None = None) -> DataFrame:
+        return union_all(self.read_layers(table, parts, only))
+
+    def read_layers(self, table: Table, parts: list[str], only: Column | None = None) -> list[DataFrame]:
+        """The unchanged rows and any changed ones apart. A union of the two would hide the buckets from a join."""
+        starting_rows = self.inputs.read(table, after=self.mark(_copied_mark(table))) if _INPUT in parts else None
+        return self._part_folder(table).read([part for part in parts if part != _INPUT], starting_rows, only)
+
+    def keys_in(self, table: Table, parts: list[str]) -> DataFrame:
+        """The keys that these parts hold, change or remove, perhaps repeated."""
+        keys = self.read_parts(table, [part for part in parts if not holds_changes(part)]).select(*table.keys)
+        changed = list(filter(holds_changes, parts))
+        return keys.union(self._part_folder(table).scan(changed).select(*table.keys)) if changed else keys
 
     def parts(self, table: Table) -> list[str]:
         """The folders that make up the table, relative to its own."""
-        if (parts := self._state["tables"].get(table.name)) is None:
-            return [_INPUT] if self.inputs.has(table) else []
-        if table.partition_by and any(part != _INPUT and f"/{table.partition_by}=" not in part for part in parts):
-            raise ValueError(f"{table.name} in {self.folder} isn't stored by {table.partition_by}; start a new state")
-        return parts
+        return list(self._versions(table))
+
+    def parts_since(self, table: Table, version: int) -> list[str]:
+        """The folders that hold every row that is new or changed after ``version``, and hardly any other."""
+        return [part for part, written in self._versions(table).items() if written > version]
+
+    def replaced_since(self, table: Table, version: int) -> bool:
+        return self._state["replaced"].get(table.name, 0) > version
 
     def has_written(self, table: Table) -> bool:
         """Whether the table no longer leans on the input folder, and so lies in the store's own layout."""
@@ -98,49 +132,55 @@ class Store:
         """A bookmark that a job committed together with its output."""
         return self._state["marks"].get(name)
 
-    def unread(self, feed: Table, mark: str) -> tuple[DataFrame, int | None]:
-        """A feed's rows after the ``seq`` bookmarked as ``mark``, and their last ``seq`` if there are any."""
-        rows = self.read(feed)
-        if self.mark(mark) is not None:
-            rows = rows.where(F.col("seq") > self.mark(mark))
-        return rows, rows.agg(F.max("seq")).first()[0]
+    def commits(self) -> DataFrame:
+        """A stream with one row, without columns, for each version that is published."""
+        return self.spark.readStream.text(f"{self.folder}/versions/*.json", wholetext=True).select()
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Collect changes, then write them side by side and publish them as one version."""
-        changes = Transaction(self)
+        changes, begun = Transaction(self), self.version
         yield changes
-        writes = (partial(self.write_parts, table, rows, label) for table, (rows, _, label) in changes.writes.items())
-        written = in_parallel(self.spark, writes)
+        written = in_parallel(self.spark, (partial(self._write, *entry) for entry in changes.writes.items()))
         with self._committing:
-            tables = dict(self._state["tables"])
-            for (table, (_, replaced, _)), added in zip(changes.writes.items(), written, strict=True):
-                parts = self.parts(table)
-                if not replaced <= set(parts):
+            state, version = {name: copy.copy(value) for name, value in self._state.items()}, self.version + 1
+            for (table, write), added in zip(changes.writes.items(), written, strict=True):
+                if self._conflicts(table, write, begun):
                     raise RuntimeError(f"{table.name} was rewritten by another transaction meanwhile")
-                if replaced or added:
-                    tables[table.name] = [part for part in parts if part not in replaced] + added
-            state = {"tables": tables, "marks": self._state["marks"] | changes.marks}
+                stored = self._versions(table)
+                if write.replaced or added:
+                    kept = {part: stored[part] for part in stored if part not in write.replaced}
+                    state["tables"][table.name] = kept | dict.fromkeys(added, min(version, write.no_newer_than))
+                if write.is_whole:
+                    state["replaced"][table.name] = version
+            state["marks"] |= {name: mark() if callable(mark) else mark for name, mark in changes.marks.items()}
             if state != self._state:
-                self._files.publish_text(self._version_file(self.version + 1), json.dumps(state, indent=1))
-                self._state = state
-                self.version += 1
-
-    def write_parts(self, table: Table, rows: DataFrame, label: str = "") -> list[str]:
-        """Write rows where no reader looks yet, and return the new parts."""
-        part = f"write={label}{uuid.uuid4().hex}"
-        folder = f"{self._table_folder(table)}/{part}"
-        rows = table.conform(rows)
-        if table.partition_by is None:
-            rows.write.parquet(folder)
-            return [part]
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        rows = table.with_partition(rows).hint("rebalance", table.partition_by)
-        rows.write.partitionBy(table.partition_by).parquet(folder)
-        return [f"{part}/{name}" for name in self._files.names(folder) if name.startswith(table.partition_by)]
-
-    def _table_folder(self, table: Table) -> str:
-        return f"{self.folder}/tables/{table.name}"
+                self._files.publish_text(self._version_file(version), json.dumps(state, indent=1))
+                self._state, self.version = state, version
+
+    def _conflicts(self, table: Table, write: "Write", begun: int) -> bool:
+        altered = self.replaced_since(table, begun) or any(map(holds_changes, self.parts_since(table, begun)))
+        alters = bool(write.replaced) or holds_changes(write.label)
+        return (alters and altered) or not write.replaced <= set(self.parts(table))
+
+    def _write(self, table: Table, write: "Write") -> list[str]:
+        folder, n_buckets = self._part_folder(table), None
+        if table.bucketed and not holds_changes(write.label):
+            written = (self._files.size(f"{folder.folder}/{part}") for part in self.parts(table) if part != _INPUT)
+            size = max(sum(written), self.inputs.size(table))
+            n_buckets = max(self.spark.sparkContext.defaultParallelism, size // _BUCKET_BYTES)
+        return folder.write(write.rows, write.label, n_buckets)
+
+    def _days(self, table: Table, first: date, last: date) -> list[str]:
+        return [part for part in self.parts_since(table, 0) if str(first) <= partition_value(part) <= str(last)]
+
+    def _versions(self, table: Table) -> dict[str, int]:
+        if (versions := self._state["tables"].get(table.name)) is None:
+            return {_INPUT: 0} if self.inputs.has(table) else {}
+        return versions
+
+    def _part_folder(self, table: Table) -> PartFolder:
+        return PartFolder(self.spark, table, f"{self.folder}/tables/{table.name}")
 
     def _version_file(self, version: int) -> str:
         return f"{self.folder}/versions/{version:010d}.json"
@@ -150,9 +190,20 @@ class Store:
         return int(newest.removesuffix(".json")) if newest else 0
 
 
-def partition_value(part: str) -> str:
-    """The value that a part of a partitioned table holds, as text."""
-    return part.rpartition("=")[2]
+def _copied_mark(feed: Table) -> str:
+    """Names the ``seq`` up to which the input's feed has been dealt between the working table and its archive."""
+    return f"copied/{feed.name}"
+
+
+@dataclass(frozen=True)
+class Write:
+    """Rows for a new folder, and the parts that they replace. Rows that merely move keep their age."""
+
+    rows: DataFrame
+    replaced: frozenset[str] = frozenset()
+    label: str = ""
+    is_whole: bool = False
+    no_newer_than: float = float("inf")
 
 
 class Transaction:
@@ -160,65 +211,108 @@ class Transaction:
 
     def __init__(self, store: Store):
         self.store = store
-        # Per table: the rows to write, the parts that they replace, and a label for the new folder.
-        self.writes: dict[Table, tuple[DataFrame, set[str], str]] = {}
-        self.marks: dict[str, Mark] = {}
+        self.writes: dict[Table, Write] = {}
+        self.marks: dict[str, Mark | Callable[[], Mark]] = {}
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, replaced=self.store.parts(table))
+        self._add(table, Write(table.conform(rows), frozenset(self.store.parts(table)), is_whole=True))
+
+    def replace_parts(self, table: Table, parts: Iterable[str], rows: DataFrame) -> None:
+        self._add(table, Write(table.conform(rows), frozenset(parts)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, replaced=[])
+        if any(map(holds_removals, self.store.parts(table))):
+            # Only a later change outweighs the removal of its key.
+            self.upsert(table, rows)
+        else:
+            self._add(table, Write(table.conform(rows)))
 
-    def insert(self, table: Table, rows: DataFrame, among: Column | None = None) -> None:
+    def insert(self, table: Table, rows: DataFrame, among: Column | DataFrame | None = None) -> None:
         """Append the rows whose key the table lacks, so that a rerun adds nothing twice.
 
-        ``among`` narrows down the stored rows that can have one of these keys.
+        ``among`` are the stored rows that can have one of these keys, or a condition that they meet.
         """
         if self.store.parts(table):
-            stored = self.store.read(table)
-            rows = unseen(rows, stored if among is None else stored.where(among), table.keys)
+            if not isinstance(among, DataFrame):
+                stored = self.store.search(table, rows) if table.sorted_by else self.store.read(table)
+                among = stored if among is None else stored.where(among)
+            rows = unseen(rows, among, table.keys)
         self.append(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
+    def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows with their keys, adding those that are new.
 
-        A partitioned table is split on its first change. From then on only the partitions that
-        ``rows`` fall into are read and written again, so a row must keep its partition value.
-        ``rows`` is read more than once and should come from a checkpoint, unless a cheaper source
-        of the same ``keys`` and partition values is given.
+        Only these rows are written, and the keys of the ``removed`` ones. No key may be null or occur twice.
         """
-        rows = table.conform(rows)
-        keys = rows if keys is None else keys
-        parts = self._parts_touched(table, keys)
-        self._write(table, unseen(self.store.read_parts(table, parts), keys, table.keys).unionByName(rows), parts)
+        changed = table.conform(rows).withColumn(REMOVED, F.lit(False))
+        if removed is not None:
+            notes = removed.select(*table.keys, F.lit(True).alias(REMOVED))
+            changed = changed.unionByName(notes, allowMissingColumns=True)
+        self._add(table, Write(changed, label=changes_label(self.store.version, removed is not None)))
 
     def delete(self, table: Table, rows: DataFrame) -> None:
-        """Leave out the stored rows with the keys of ``rows``, touching the same folders as :meth:`upsert`."""
-        if parts := self._parts_touched(table, table.conform(rows)):
-            self._write(table, unseen(self.store.read_parts(table, parts), rows, table.keys), parts)
-
-    def _parts_touched(self, table: Table, rows: DataFrame) -> list[str]:
-        parts = self.store.parts(table)
-        if not parts or table.partition_by is None or not self.store.has_written(table):
-            return parts
-        values = table.with_partition(rows).select(table.partition_by).distinct().collect()
-        touched = {str(value) for (value,) in values}
-        return [part for part in parts if partition_value(part) in touched]
+        """Leave out the stored rows with the keys of ``rows``."""
+        if self.store.parts(table):
+            notes = table.conform(rows).withColumn(REMOVED, F.lit(True))
+            self._add(table, Write(notes, label=changes_label(self.store.version, removes=True)))
+
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Like :meth:`upsert`, but write the partitions of ``rows`` anew, which leaves readers nothing to merge.
+
+        ``rows`` is read more than once and should come from a checkpoint.
+        """
+        rows, parts = table.conform(rows), self.store.parts(table)
+        if table.partition_by and self.store.has_written(table):
+            values = table.with_partition(rows).select(table.partition_by).distinct().collect()
+            touched = {str(value) for (value,) in values}
+            parts = [part for part in parts if partition_value(part) in touched]
+        untouched = self.store.read_parts(table, parts).join(rows.select(*table.keys), list(table.keys), "left_anti")
+        self.replace_parts(table, parts, untouched.unionByName(rows))
 
     def pack(self, table: Table, max_loose: int) -> None:
-        """Join the folders written since the last packing, where a partition has more than ``max_loose``."""
-        parts, loose = self.store.parts(table), defaultdict(list)
-        for part in parts:
-            if part != _INPUT and _PACKED not in part:
-                loose[table.partition_by and partition_value(part)].append(part)
-        if joined := {part for together in loose.values() if len(together) > max_loose for part in together}:
-            self._write(table, self.store.read_parts(table, sorted(joined)), joined, _PACKED)
-
-    def mark(self, name: str, value: Mark) -> None:
+        """Join a partition's folders once more than ``max_loose`` have gathered, and fold in as many changes."""
+        parts, partitions, joined = self.store.parts(table), defaultdict(list), set()
+        for part in set(parts) - {_INPUT}:
+            partitions[table.partition_by and partition_value(part)].append(part)
+        many_changes = sum(map(holds_changes, parts)) > max_loose
+        for together in partitions.values():
+            loose = [part for part in together if PACKED not in part]
+            if not any(map(holds_changes, together)):
+                joined.update(loose if len(loose) > max_loose else ())
+            elif many_changes or len(loose) > max_loose:
+                joined.update(together if self.store.has_written(table) else parts)
+        if joined:
+            rows = self.store.read_parts(table, sorted(joined))
+            self._add(table, Write(rows, frozenset(joined), PACKED, no_newer_than=self._age(table, joined)))
+
+    def archive(
+        self, table: Table, parts: list[str], moved: DataFrame, kept: DataFrame, input_through: int | None = None
+    ) -> None:
+        """Deal the rows of ``parts`` between the table's archive and the table.
+
+        A feed's input goes on growing, so it stays part of the feed beyond the ``seq`` that it was dealt through.
+        """
+        age, dealt = self._age(table, parts), frozenset(parts) - ({_INPUT} if table in FEEDS else set())
+        self._add(ARCHIVES[table], Write(ARCHIVES[table].conform(moved), label=PACKED, no_newer_than=age))
+        self._add(table, Write(table.conform(kept), dealt, PACKED, no_newer_than=age))
+        if input_through is not None:
+            self.mark(_copied_mark(table), input_through)
+
+    def new_rows(self, table: Table) -> DataFrame | None:
+        """The rows that this transaction appends or upserts to the table so far."""
+        write = self.writes.get(table)
+        adds_only = write and not (write.replaced or write.is_whole or holds_removals(write.label))
+        return write.rows.drop(REMOVED) if adds_only else None
+
+    def mark(self, name: str, value: Mark | Callable[[], Mark]) -> None:
+        """Set a bookmark. A function is asked for it at the moment of the commit."""
         self.marks[name] = value
 
-    def _write(self, table: Table, rows: DataFrame, replaced: Iterable[str], label: str = "") -> None:
+    def _age(self, table: Table, parts: Iterable[str]) -> int:
+        versions = self.store._versions(table)
+        return max(versions.get(part, self.store.version) for part in parts)
+
+    def _add(self, table: Table, write: Write) -> None:
         if table in self.writes:
             raise ValueError(f"{table.name} is already changed in this transaction")
-        self.writes[table] = (rows, set(replaced), label)
+        self.writes[table] = write

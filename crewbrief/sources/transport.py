@@ -1,8 +1,11 @@
 """Call an outside service from the executors."""
 
+import codecs
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import BinaryIO
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
@@ -15,30 +18,43 @@ from pyspark.sql.types import StructType
 # The code below travels with each task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Takes a method, a URL and a request body or None. Returns the reply's body, or raises.
-Transport = Callable[[str, str, str | None], str]
+# Takes a method, a URL and a request body or None. Returns the reply's body, whole or piece by piece, or raises.
+Transport = Callable[[str, str, str | None], str | Iterable[str]]
 
 # The work-order service's two addresses, by their last segment, and the SOAP action that each expects.
 SOAP_ACTIONS = {"getjpi": "GetJPI", "setjpi": "SetJPI"}
+_PIECE_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """A transport over plain HTTP. Services that need a login take a transport of the caller's."""
+    """A transport over HTTP that hands on each reply while it arrives. A request body is SOAP or else JSON."""
 
     timeout_seconds: float = 10.0
 
-    def __call__(self, method: str, url: str, body: str | None) -> str:
-        action = SOAP_ACTIONS.get(url.rpartition("/")[2], "")
-        headers = {"Content-Type": "text/xml; charset=utf-8", "SOAPAction": f'"{action}"'} if body else {}
+    def __call__(self, method: str, url: str, body: str | None) -> Iterator[str]:
+        headers = {"Content-Type": "application/json"} if body else {}
+        if body and body.startswith("<"):
+            action = SOAP_ACTIONS.get(url.rpartition("/")[2], "")
+            headers = {"Content-Type": "text/xml; charset=utf-8", "SOAPAction": f'"{action}"'}
         request = Request(url, body.encode() if body else None, headers, method=method)
         try:
-            with urlopen(request, timeout=self.timeout_seconds) as reply:
-                return reply.read().decode(errors="replace")
+            return _decoded(urlopen(request, timeout=self.timeout_seconds))
         except HTTPError as error:
             raise OSError(f"HTTP {error.code}") from error
 
 
+def _decoded(reply: BinaryIO) -> Iterator[str]:
+    with reply:
+        yield from codecs.iterdecode(iter(partial(reply.read, _PIECE_BYTES), b""), "utf-8", "replace")
+        if getattr(reply, "length", None):
+            raise ConnectionError("the reply broke off")
+
+
+def pieces_of(reply: str | Iterable[str] | None) -> Iterator[str]:
+    return iter([reply] if isinstance(reply, str) else reply or ())
+
+
 def call_service(requests: DataFrame, transport: Transport, connections: int) -> DataFrame:
     """Send each row's ``method``, ``url`` and optional ``body``; return the rows with ``body`` and ``error``.
 
@@ -50,7 +66,7 @@ def call_service(requests: DataFrame, transport: Transport, connections: int) ->
 
     def attempt(method: str, url: str, body: str | None) -> tuple[str, str | None]:
         try:
-            return transport(method, url, body) or "", None
+            return "".join(pieces_of(transport(method, url, body))), None
         except Exception as error:
             return "", str(error) or type(error).__name__
 

@@ -41,11 +41,11 @@ def distinct_replies(feed: DataFrame) -> DataFrame:
         F.count("*").alias("copies"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
-        _wording(),
+        wording(),
     )
 
 
-def _wording() -> Column:
+def wording() -> Column:
     """Tells apart the replies for one crew and day, once their bodies are gone."""
     return F.xxhash64("body", F.isnull("body"), "error").alias("wording")
 
@@ -53,7 +53,7 @@ def _wording() -> Column:
 def flawed_copies(feed: DataFrame, replies: DataFrame) -> DataFrame:
     """The decoded distinct ``replies`` that have anything to refuse, once for each of their copies in ``feed``."""
     lacks_id = F.expr(f"exists(items, item -> {_ITEM_ID} = 0)")
-    copies = feed.select(*REQUEST, _wording(), "seq", "fetched_at")
+    copies = feed.select(*REQUEST, wording(), "seq", "fetched_at")
     return lookup(copies, replies.where(~is_good() | lacks_id).drop("seq"), [*REQUEST, "wording"], "inner")
 
 

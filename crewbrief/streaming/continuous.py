@@ -1,10 +1,13 @@
-"""Keep the jobs running, each on a Spark trigger of its own, and follow the settings as they change."""
+"""Keep the jobs running as streaming queries, and follow the settings as they change.
+
+The sync and intake are file streams, which work whenever replies are landed. Only the calls that go
+out have no input to follow, and run on processing-time triggers.
+"""
 
 import logging
 import threading
 from collections.abc import Mapping
-from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Self
 
@@ -16,22 +19,21 @@ from crewbrief import schemas
 from crewbrief.operators import log_events
 from crewbrief.operators.lookups import union_all
 from crewbrief.plans import cycle
-from crewbrief.plans.enrolment_retry import retry_enrolments
-from crewbrief.plans.maintenance import pack_tables
+from crewbrief.plans.calls import DELIVERY, OUTGOING_CALLS
 from crewbrief.plans.run import Run
 from crewbrief.sources.settings import Settings
-from crewbrief.streaming.sink import Clock, on_trigger, wall_clock
+from crewbrief.streaming.intake import start_intake
+from crewbrief.streaming.master_data import start_sync
+from crewbrief.streaming.sink import Clock, on_trigger, stop_between_batches, wall_clock
 
 logger = logging.getLogger(__name__)
 
-DELIVERY = "delivery"
-
 
 @dataclass(frozen=True)
 class Schedule:
-    """A job does its work once per ``period``, counted from local midnight.
+    """A job makes its calls once per ``period``, counted from local midnight.
 
-    Its trigger fires every ``interval``, which is thus how soon a failed or held-back run is tried again.
+    Their trigger fires every ``interval``, which is thus how soon a failure is tried again.
     """
 
     period: timedelta
@@ -49,22 +51,11 @@ SCHEDULES = {
 }
 
 
-@dataclass
-class _Job:
-    """A job's streaming query. ``busy`` is held for each run, so that the job is stopped only between two."""
-
-    query: StreamingQuery | None = None
-    busy: threading.Lock = field(default_factory=threading.Lock)
-    has_run: threading.Event = field(default_factory=threading.Event)
-    stopped: bool = False
-
-
 class ContinuousSync:
-    """The running system, as a context manager: one streaming query per job, and one on the settings.
+    """The running system, as a context manager.
 
-    Jobs that are switched on together have their first run in the order of a cycle. From then on
-    they wait only for jobs that change the same tables, so a long nightly sync holds up neither
-    reconciliation nor delivery. Each job bookmarks its last period, so a restart repeats none.
+    Jobs that are switched on together start in the order of a cycle, each once the one before has caught
+    up, so intake never runs ahead of the first staff. From then on a long nightly sync holds up only intake.
     """
 
     def __init__(
@@ -72,36 +63,35 @@ class ContinuousSync:
         run: Run,
         clock: Clock = wall_clock,
         schedules: Mapping[str, Schedule] = SCHEDULES,
-        settings_interval: str = "10 seconds",
+        feed_interval: str = "2 seconds",
     ):
-        self.run, self.clock, self.schedules, self.settings_interval = run, clock, schedules, settings_interval
+        self.run, self.clock, self.schedules, self.feed_interval = run, clock, schedules, feed_interval
         self.settings = Settings()
-        self._jobs: dict[str, _Job] = {}
-        self._watcher = _Job()
-        staff, briefings = threading.Lock(), run.store.lock
-        self._locks = {
-            cycle.MASTER_DATA: [staff],
-            cycle.INTAKE: [staff, briefings],
-            cycle.RECONCILIATION: [briefings],
-            DELIVERY: [briefings],
-        }
+        self._jobs: dict[str, list[StreamingQuery]] = {}
+        self._watcher: list[StreamingQuery] = []
 
     def __enter__(self) -> Self:
         store = self.run.store
-        self._follow_settings()
-        versions = store.inputs.stream(schemas.SETTINGS_DOCS).writeStream
-        versions = versions.option("checkpointLocation", f"{store.folder}/streams/settings")
-        watching = versions.foreachBatch(lambda _versions, _batch_id: self._follow_settings())
-        self._watcher.query = watching.trigger(processingTime=self.settings_interval).start()
+        try:
+            self._follow_settings()
+            versions = store.inputs.stream(schemas.SETTINGS_DOCS).writeStream
+            versions = versions.option("checkpointLocation", f"{store.folder}/streams/settings")
+            watching = versions.foreachBatch(lambda _versions, _batch_id: self._follow_settings())
+            self._watcher.append(watching.trigger(processingTime=self.feed_interval).start())
+        except BaseException:
+            self.__exit__()
+            raise
         return self
 
     def __exit__(self, *_error: object) -> None:
-        _stop(self._watcher)
-        for job in self._jobs.values():
-            _stop(job)
+        stop_between_batches(self._watcher)
+        stop_between_batches(self._queries())
 
     def await_termination(self) -> None:
-        self._watcher.query.awaitTermination()
+        """Wait until a stream fails, and raise its error. A new start carries on where it stopped."""
+        while not self._watcher[0].awaitTermination(1):
+            if failure := next(filter(None, (query.exception() for query in self._queries())), None):
+                raise failure
 
     def status(self) -> DataFrame:
         """Per job and table: the job's ``next_run``, null if it is off, and how the table differs from the input."""
@@ -116,70 +106,61 @@ class ContinuousSync:
 
         return union_all(map(of, self.schedules))
 
+    def _queries(self) -> list[StreamingQuery]:
+        return [query for queries in list(self._jobs.values()) for query in queries]
+
     def _follow_settings(self) -> None:
         """Start, stop and regroup the jobs as the current settings say. New road groups are polled at once."""
-        with self._watcher.busy:
-            if self._watcher.stopped:
-                return
-            before, self.settings = self.settings, cycle.load_settings(self.run.store)
-            wanted = cycle.enabled_jobs(self.settings) + [DELIVERY] * self.settings.work_enabled
-            for name in [name for name in self._jobs if name not in wanted]:
-                _stop(self._jobs.pop(name))
-                self._log("job_stopped", name, "Switched off by the settings")
-            for name in wanted:
-                if name not in self._jobs:
-                    self._log("job_started", name, "Switched on by the settings")
-                    self._start(name)
-                elif name == cycle.INTAKE and self.settings.roads != before.roads:
-                    _stop(self._jobs[name])
-                    self._log("job_regrouped", name, "The road groups have changed")
-                    self._start(name)
+        before, self.settings = self.settings, cycle.load_settings(self.run.store)
+        wanted = cycle.enabled_jobs(self.settings) + [DELIVERY] * self.settings.work_enabled
+        was, now = ((settings.roads, self.run.under(settings).endpoints) for settings in (before, self.settings))
+        for name in [name for name in self._jobs if name not in wanted]:
+            stop_between_batches(self._jobs.pop(name))
+            self._log("job_stopped", name, "Switched off by the settings")
+        for name in wanted:
+            if name not in self._jobs:
+                self._log("job_started", name, "Switched on by the settings")
+                self._start(name)
+            elif name == cycle.INTAKE and was != now:
+                stop_between_batches(self._jobs[name])
+                self._start(name)
+                self._log("job_regrouped", name, "The road groups or servers have changed")
 
     def _start(self, name: str) -> None:
-        job = self._jobs[name] = _Job()
-
-        def attempt() -> None:
-            with job.busy:
-                try:
-                    if not job.stopped:
-                        self._run_if_due(name)
-                except Exception as error:
-                    logger.exception("%s failed and will be tried again", name)
-                    self._log("job_failed", name, type(error).__name__)
-                finally:
-                    job.has_run.set()
-
-        job.query = on_trigger(self.run.store.spark, self.schedules[name].interval, attempt)
-        while not job.has_run.wait(1):
-            if failure := job.query.exception():
-                raise failure
-
-    def _run_if_due(self, name: str) -> None:
-        store = self.run.store
-        with ExitStack() as held:
-            for lock in self._locks[name]:
-                held.enter_context(lock)
-            run = self.run.at(self.clock()).under(self.settings)
-            turn = self._turn(name, run.as_of)
-            if store.mark(_mark(name)) != turn and self._work(name, run):
-                with store.transaction() as changes:
-                    changes.mark(_mark(name), turn)
-
-    def _work(self, name: str, run: Run) -> bool:
-        """Run a job with the chores that go with it. False if it has to wait."""
-        if name == DELIVERY:
-            cycle.release_statuses(run, self.settings)
-        elif not cycle.run_job(run, self.settings, name):
-            return False
+        run, feeds, has_called = self.run.under(self.settings), [], threading.Event()
+        follow = run.store.inputs.stream
+        if name == cycle.MASTER_DATA:
+            feeds.append(start_sync(run.store, follow(schemas.MASTER_FEED), self.feed_interval))
         elif name == cycle.INTAKE:
-            retry_enrolments(run)
-        elif name == cycle.MASTER_DATA:
-            with run.store.lock:
-                pack_tables(run.store)
-        return True
+            feeds.append(start_intake(run, follow(schemas.WORK_FEED), self.clock, self.feed_interval))
+
+        def call() -> None:
+            try:
+                self._call_if_due(name)
+            finally:
+                has_called.set()
+
+        self._jobs[name] = [on_trigger(run.store.spark, self.schedules[name].interval, call), *feeds]
+        has_called.wait()
+        for feed in feeds:
+            feed.processAllAvailable()
+
+    def _call_if_due(self, name: str) -> None:
+        """The period is bookmarked, so a restart repeats none. A failure is logged, and left to the next trigger."""
+        run = self.run.at(self.clock()).under(self.settings)
+        if run.store.mark(_mark(name)) == (turn := self._turn(name, run.as_of)):
+            return
+        try:
+            OUTGOING_CALLS[name](run)
+        except Exception as error:
+            logger.exception("%s failed and will be tried again", name)
+            self._log("job_failed", name, type(error).__name__)
+        else:
+            with run.store.transaction() as changes:
+                changes.mark(_mark(name), turn)
 
     def _turn(self, name: str, now: datetime) -> str:
-        """What a run at ``now`` would cover: its period and, for intake, the roads to poll."""
+        """What calls at ``now`` would cover: their period and, for intake, the roads to poll."""
         return f"{self.schedules[name].period_at(now)} {self.settings.roads if name == cycle.INTAKE else ''}".strip()
 
     def _log(self, event: str, name: str, message: str) -> None:
@@ -190,9 +171,3 @@ class ContinuousSync:
 
 def _mark(name: str) -> str:
     return f"continuous/{name}"
-
-
-def _stop(job: _Job) -> None:
-    with job.busy:
-        job.stopped = True
-    job.query.stop()

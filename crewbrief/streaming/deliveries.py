@@ -12,7 +12,7 @@ from crewbrief.functions.times import at, plus_seconds
 from crewbrief.operators.journal import is_unsent, with_first_receipt
 from crewbrief.operators.lookups import lookup, unseen
 from crewbrief.session import checkpoint
-from crewbrief.sources import replies
+from crewbrief.sources import replies, views
 from crewbrief.sources.store import Store, Transaction
 from crewbrief.streaming.sink import Clock, stream_into, wall_clock
 
@@ -33,7 +33,7 @@ def start_delivery_match(
     """
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        state, tables = store.at_version(store.version), (schemas.STATUS_JOURNAL, schemas.SERVICE_REPLIES)
+        state, tables = store.snapshot(), (schemas.STATUS_JOURNAL, schemas.SERVICE_REPLIES)
         written = [state.parts_since(table, state.mark(_VERSION_SEEN) or 0) for table in tables]
         arrived = batch.unionByName(_both_sides(*map(state.read_parts, tables, written)))
         _match(changes, checkpoint(arrived.dropna(how="all").distinct()))
@@ -72,13 +72,14 @@ def _match(changes: Transaction, arrived: DataFrame) -> None:
     matched = checkpoint(matched)
     changes.append(schemas.RECEIPTS, new_receipts)
     changes.upsert(schemas.DELIVERIES, matched)
+    views.AWAITED_DELIVERIES.save(changes)
     flagged = store.read_days(schemas.DELIVERY_RETRIES, *days)
     changes.delete(schemas.DELIVERY_RETRIES, flagged.join(matched.dropna(subset="acknowledged_at"), _ROW, "left_semi"))
 
 
 def flag_overdue(store: Store, as_of: datetime) -> None:
     """Put the statuses whose hour has ended without a receipt into the retry table, once each."""
-    overdue = store.read(schemas.DELIVERIES).where(F.isnull("acknowledged_at") & (_due_by() < at(as_of)))
+    overdue = views.AWAITED_DELIVERIES.read(store).where(_due_by() < at(as_of))
     unflagged = checkpoint(unseen(overdue, store.read(schemas.DELIVERY_RETRIES), _ROW))
     if not unflagged.isEmpty():
         with store.transaction() as changes:

@@ -9,7 +9,7 @@ from crewbrief.functions.times import hour_start
 from crewbrief.operators.scope import with_road
 from crewbrief.sources.store import Store, Transaction
 from crewbrief.sources.work_items import decode_replies
-from crewbrief.streaming.sink import stream_into
+from crewbrief.streaming.sink import follow_feed
 
 UNKNOWN_ROAD = 0
 _COUNTS = ("n_replies", "n_transport", "n_unusable", "n_items")
@@ -22,20 +22,18 @@ def start_feed_health(store: Store, feed: DataFrame, interval: str | None = None
     closed by a watermark. Replies are summed per enterprise before they are joined to their road.
     """
     problem = F.col("problem")
-    replies = decode_replies(feed).select(
-        "pred_id", hour_start(F.col("fetched_at")).alias("hour_start"), problem, F.size("items").alias("n_items")
-    )
 
     def add_counts(changes: Transaction, batch: DataFrame) -> None:
-        per_enterprise = batch.groupBy("pred_id", "hour_start").agg(
+        replies = decode_replies(batch).withColumn("hour_start", hour_start(F.col("fetched_at")))
+        per_enterprise = replies.groupBy("pred_id", "hour_start").agg(
             F.count("*").alias("n_replies"),
             F.count_if(problem == "transport").alias("n_transport"),
             F.count_if(problem != "transport").alias("n_unusable"),
-            F.sum("n_items").alias("n_items"),
+            F.sum(F.size("items")).alias("n_items"),
         )
         added = with_road(per_enterprise, store.read(schemas.ENTERPRISES)).fillna({"dor_kod": UNKNOWN_ROAD})
         counts = store.read(schemas.FEED_HEALTH).unionByName(added.drop("pred_id"))
         totals = counts.groupBy(*schemas.FEED_HEALTH.keys).agg(*(F.sum(name).alias(name) for name in _COUNTS))
         changes.replace(schemas.FEED_HEALTH, totals)
 
-    return stream_into(store, "feed_health", replies, add_counts, interval)
+    return follow_feed(store, "feed_health", schemas.WORK_FEED, feed, add_counts, interval)

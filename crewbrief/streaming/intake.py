@@ -1,30 +1,62 @@
 """Create assignments from a live work feed, which repeats the same items at every poll."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from crewbrief.plans.intake import take_in
+from crewbrief import schemas
+from crewbrief.plans import intake
+from crewbrief.plans.poll import poll_at
 from crewbrief.plans.run import Run
 from crewbrief.sources.store import Transaction
-from crewbrief.streaming.sink import Clock, stream_into, wall_clock
+from crewbrief.streaming.sink import Clock, follow_feed, wall_clock
 
 
 def start_intake(
     run: Run,
-    feed: DataFrame,
+    outside_feed: DataFrame | None,
     clock: Clock = wall_clock,
     interval: str | None = None,
     then: Callable[[], None] | None = None,
+    enrol_everyone: bool = False,
 ) -> StreamingQuery:
-    """Run the intake job on each micro-batch of the work ``feed``.
+    """Run the intake job on the replies that polls land in the store, and on those of an ``outside_feed``.
 
     The assignments table itself is the memory of what has been seen. No watermark is involved, so
-    an item is taken in once however late it comes and however long it is repeated.
+    an item is taken in once however late it comes and however long it is repeated. The stream and the
+    batch job share their offset in the landed replies, so each of these is taken in by one of them.
     """
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        take_in(run.at(clock()), changes, batch)
+        intake.take_in(run.at(clock()), changes, batch, enrol_everyone)
 
-    return stream_into(run.store, "intake", feed, apply, interval, then)
+    locks = [run.store.master_lock, run.store.lock]
+    return follow_feed(run.store, intake.READER, schemas.WORK_FEED, outside_feed, apply, interval, then, locks)
+
+
+def poll_into_intake(
+    run: Run,
+    poll_times: Iterable[datetime],
+    outside_feed: DataFrame | None = None,
+    polls_at_once: int = 1,
+    interval: str = "500 milliseconds",
+) -> None:
+    """Poll at each of the times while a running intake takes the replies in, and return once it has them all.
+
+    ``poll_times`` may wait for each hour to come. Intake runs at the time of the latest poll, and
+    enrols whoever an item names, even if its assignment belongs to someone else.
+    """
+    now = run.as_of
+    query = start_intake(run, outside_feed, lambda: now, interval, enrol_everyone=True)
+    try:
+        for times in batched(poll_times, polls_at_once):
+            now = max(times)
+            poll_at(run, times)
+            if failure := query.exception():
+                raise failure
+        query.processAllAvailable()
+    finally:
+        query.stop()

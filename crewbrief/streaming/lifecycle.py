@@ -1,5 +1,7 @@
 """Intake, closing and delivery as one streaming job, in which each status is sent as it arises."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,9 +53,9 @@ def start_lifecycle(
     ]
 
 
-def settle_lifecycle(run: Run, send: bool = True) -> None:
-    """Declare the results complete up to the run time, close all that they decide, and report that."""
-    settle_outcomes(run)
+def settle_lifecycle(run: Run, send: bool = True, complete_until: datetime | None = None) -> None:
+    """Make the last closings, as :func:`~crewbrief.streaming.outcomes.settle_outcomes` does, and report them."""
+    settle_outcomes(run, complete_until)
     with run.store.lock:
         deliver_statuses(run, send, stamp_by_any_receipt)
 

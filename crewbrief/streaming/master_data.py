@@ -1,4 +1,4 @@
-"""Keep a master table current while its snapshot pages arrive."""
+"""Keep the master tables current while their snapshot pages arrive."""
 
 from functools import partial
 
@@ -6,17 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crewbrief.plans.master_data import merge_pages
+from crewbrief.plans.master_data import merge_pages, merge_reader, sync_master_data
+from crewbrief.schemas import MASTER_FEED
 from crewbrief.sources.snapshots import Form
 from crewbrief.sources.store import Store
-from crewbrief.streaming.sink import stream_into
+from crewbrief.streaming.sink import follow_feed
 
 
 def start_merge(store: Store, pages: DataFrame, form: Form, interval: str | None = None) -> StreamingQuery:
-    """Merge a stream of master-feed ``pages`` into the form's table, one version per batch.
+    """Merge a stream of master-feed ``pages``, and those that fetches land, into the form's table.
 
     Each row remembers the snapshot row it came from, so neither a late page nor a page sent twice
     can undo a newer snapshot, however the stream is cut into batches.
     """
-    own_pages = pages.where(F.col("form_id") == form.form_id)
-    return stream_into(store, f"merge_{form.table.name}", own_pages, partial(merge_pages, form=form), interval)
+    own_pages, merge = pages.where(F.col("form_id") == form.form_id), partial(merge_pages, form=form)
+    return follow_feed(store, merge_reader(form), MASTER_FEED, own_pages, merge, interval, locks=[store.master_lock])
+
+
+def start_sync(store: Store, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Run the sync of all six tables whenever the input's ``pages`` or a fetch bring any.
+
+    The sync keeps its own offsets, so it counts each page once whether a stream or a batch job runs it.
+    """
+    sync = partial(sync_master_data, store)
+    return follow_feed(store, "sync", MASTER_FEED, pages, lambda *_: None, interval, sync, [store.master_lock])

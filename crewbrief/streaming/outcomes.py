@@ -1,26 +1,34 @@
-"""Hold each open assignment while results stream in, and close it once: on a pass or at its deadline."""
+"""Hold each open assignment while results stream in, and close it once: on a pass or at its deadline.
+
+The state has one row per waiting enrolment, which stands for all its results through the time
+declared complete, and the row goes when the enrolment's last assignment closes. Older results are
+read again only for an enrolment that starts waiting after them, or that gets a late one.
+"""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crewbrief import schemas
 from crewbrief.codes import WorkStatus
-from crewbrief.functions.times import at
-from crewbrief.operators.deadlines import foresee_closings
+from crewbrief.functions.times import at, next_midnight
+from crewbrief.operators import deadlines
 from crewbrief.operators.lookups import lookup
 from crewbrief.plans.delivery import report_statuses
 from crewbrief.plans.reconcile import open_assignments
 from crewbrief.plans.run import Run
+from crewbrief.schemas import RESULTS, WAITING_ENROLMENTS
 from crewbrief.session import checkpoint
-from crewbrief.sources import replies
+from crewbrief.sources import replies, views
+from crewbrief.sources.offsets import unread
 from crewbrief.sources.store import Store, Transaction
-from crewbrief.streaming.sink import Clock, stream_into, wall_clock
+from crewbrief.streaming.sink import Clock, follow_feed, wall_clock
 
 _COMPLETE_UNTIL = "outcomes/complete_until"
+_ENROLMENT = ["sdo_mmember_id"]
 
 
 def start_outcomes(
@@ -30,10 +38,10 @@ def start_outcomes(
     complete_until: Clock | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Close the open assignments from a stream of ``service_replies``.
+    """Close the open assignments from a stream of the input's ``service_replies``, and those that the jobs land.
 
     A closing can't be taken back, and nothing in the feed tells that no older result will follow.
-    So only the caller can make one final: after each batch by ``complete_until``, the time before
+    So only the caller can make one final: after each batch by ``complete_until``, the time through
     which all results are known to have been landed, or at the end by :func:`settle_outcomes`.
     """
 
@@ -54,40 +62,103 @@ def start_results(
     """
 
     def append(changes: Transaction, batch: DataFrame) -> None:
-        if declared := store.mark(_COMPLETE_UNTIL):
-            batch = checkpoint(batch)
-            late = batch.where(F.col("fetched_at") < at(datetime.fromisoformat(declared)))
+        results = replies.results(batch)
+        if declared := _declared_complete(store):
+            results = checkpoint(results)
+            late = results.where(F.col("fetched_at") <= at(declared))
             if not late.isEmpty():
                 noted = {"feed": "result", "pos": None, "reason": "late", "detail": f"complete until {declared}"}
                 described = [F.lit(value).alias(name) for name, value in noted.items()]
                 changes.insert(schemas.QUARANTINE, late.select("*", *described, F.to_json(F.struct("*")).alias("body")))
-        changes.append(schemas.RESULTS, batch)
+        changes.append(RESULTS, results)
 
-    return stream_into(store, "outcomes", replies.results(service_replies), append, interval, then)
+    return follow_feed(store, "outcomes", schemas.SERVICE_REPLIES, service_replies, append, interval, then)
 
 
 def close_completed(run: Run, complete_until: datetime) -> None:
-    """Close the assignments that the results fetched before ``complete_until`` decide for good."""
-    _close(run, F.col("decided_at") < at(complete_until), complete_until)
+    """Close the assignments that the results fetched through ``complete_until`` decide for good."""
+    _close(run, _as_far_as_read(run.store, complete_until), is_end=False)
+
 
+def settle_outcomes(run: Run, complete_until: datetime | None = None) -> None:
+    """Once the stream has stopped, close all that the results through ``complete_until`` decide.
 
-def settle_outcomes(run: Run) -> None:
-    """Declare the results complete up to the run time, and close all that they decide."""
+    Without that time, no result will follow: every pass counts, and each deadline up to the run time.
+    """
     with run.store.lock:
-        _close(run, (F.col("reason") == "graded") | (F.col("closed_at") <= at(run.as_of)), run.as_of)
+        if complete_until:
+            close_completed(run, complete_until)
+        else:
+            _close(run, run.as_of, is_end=True)
+
+
+def _declared_complete(store: Store) -> datetime | None:
+    return (declared := store.mark(_COMPLETE_UNTIL)) and datetime.fromisoformat(declared)
+
+
+def _as_far_as_read(store: Store, declared: datetime) -> datetime:
+    """The caller speaks of what is landed. Hold that back to before the oldest result not yet streamed."""
+    landed, taken = unread(store, schemas.SERVICE_REPLIES, "outcomes/landed"), unread(store, RESULTS, "outcomes/taken")
+    if landed.rows is None:
+        return declared
+    missing = landed.rows if taken.rows is None else landed.rows.join(taken.rows.select("seq"), "seq", "left_anti")
+    if oldest := replies.results(missing).agg(F.min("fetched_at")).first()[0]:
+        return min(declared, oldest - timedelta.resolution)
+    with store.transaction() as changes:
+        landed.commit(changes)
+        taken.commit(changes)
+    return declared
+
 
+def _close(run: Run, complete_until: datetime, is_end: bool) -> None:
+    store, folded_until = run.store, _declared_complete(run.store)
+    complete_until = max(complete_until, folded_until or complete_until)
+    arrived, assigned = unread(store, RESULTS, "outcomes/walked"), unread(store, schemas.ASSIGNMENTS, "outcomes/held")
+    is_idle = complete_until == folded_until and arrived.rows is None and assigned.rows is None
+    if is_idle and (not is_end or _results_after(store, folded_until).isEmpty()):
+        return
 
-def _close(run: Run, due: Column, complete_until: datetime) -> None:
-    """Only the results of open assignments are walked, so a closed one is never looked at again."""
-    store = run.store
     waiting = checkpoint(open_assignments(store))
-    enrolments = waiting.select("sdo_mmember_id").distinct()
-    results = lookup(store.read(schemas.RESULTS), enrolments, ["sdo_mmember_id"], "left_semi")
-    closed = checkpoint(foresee_closings(waiting, results, run.rules).where(due))
+    walked = checkpoint(deadlines.walk(_results_to_walk(store, waiting, folded_until, arrived.rows), run.rules))
+    foreseen = checkpoint(deadlines.foresee_closings(waiting, walked, run.rules))
+    is_due = F.col("decided_at") <= at(complete_until)
+    if is_end:
+        is_due = (F.col("reason") == "graded") | (F.col("closed_at") <= at(complete_until))
+    closed = foreseen.where(is_due)
     with store.transaction() as changes:
-        changes.mark(_COMPLETE_UNTIL, max(complete_until.isoformat(), store.mark(_COMPLETE_UNTIL) or ""))
         if not closed.isEmpty():
             changes.append(schemas.CLOSINGS, closed)
             changes.upsert(schemas.ASSIGNMENTS, closed)
             outcomes = closed.select("jp_instructions_id", F.lit(WorkStatus.EXECUTED).alias("status"), "sdo_status_id")
             report_statuses(run, changes, outcomes, skip_recorded=False)
+        changes.replace(WAITING_ENROLMENTS, deadlines.fold(foreseen.where(~is_due), walked, complete_until))
+        changes.mark(_COMPLETE_UNTIL, complete_until.isoformat())
+        views.OPEN_ASSIGNMENTS.save(changes)
+        arrived.commit(changes)
+        assigned.commit(changes, with_new_rows=True)
+
+
+def _results_after(store: Store, moment: datetime) -> DataFrame:
+    return store.read_times(RESULTS, moment + timedelta.resolution)
+
+
+def _results_to_walk(
+    store: Store, waiting: DataFrame, folded_until: datetime | None, arrived: DataFrame | None
+) -> DataFrame:
+    """Each waiting enrolment's state and later results, or all its results where no state can stand for them.
+
+    That is so for a new enrolment, for one with a late result, and for one whose state reaches beyond
+    the work date of an assignment that has come to share it.
+    """
+    enrolments = waiting.groupBy(*_ENROLMENT).agg(F.min("work_date").alias("first_day"))
+    if folded_until is None:
+        return lookup(store.read(RESULTS), enrolments, _ENROLMENT, "left_semi")
+    is_folded = F.col("fetched_at") <= at(folded_until)
+    current = enrolments.where(next_midnight(F.col("first_day")) > at(folded_until))
+    if arrived is not None:
+        current = current.join(arrived.where(is_folded).select(*_ENROLMENT).distinct(), _ENROLMENT, "left_anti")
+    state = checkpoint(store.read(WAITING_ENROLMENTS).join(current, _ENROLMENT, "left_semi"))
+    anew = enrolments.join(state, _ENROLMENT, "left_anti")
+    earlier = lookup(store.search(RESULTS, anew).where(is_folded), anew, _ENROLMENT, "left_semi")
+    later = lookup(_results_after(store, folded_until), enrolments, _ENROLMENT, "left_semi")
+    return state.dropna(subset="seq").unionByName(earlier.unionByName(later), allowMissingColumns=True)

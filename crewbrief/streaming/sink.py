@@ -1,12 +1,17 @@
 """Apply a stream's micro-batches to a store exactly once."""
 
+import time
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from crewbrief.operators.lookups import union_all
+from crewbrief.schemas import Table
 from crewbrief.session import fresh_folder
+from crewbrief.sources.offsets import unread
 from crewbrief.sources.store import Store, Transaction
 
 Clock = Callable[[], datetime]
@@ -16,6 +21,10 @@ def wall_clock() -> datetime:
     return datetime.now().replace(microsecond=0)
 
 
+def as_clock(moment: datetime | Clock) -> Clock:
+    return moment if callable(moment) else lambda: moment
+
+
 def on_trigger(spark: SparkSession, interval: str, job: Callable[[], None]) -> StreamingQuery:
     """Run a job that has no input stream, such as a poll, at once and then on a processing-time trigger."""
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
@@ -30,22 +39,25 @@ def stream_into(
     apply: Callable[[Transaction, DataFrame], None],
     interval: str | None = None,
     then: Callable[[], None] | None = None,
+    locks: Sequence[AbstractContextManager] = (),
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to ``apply`` inside a transaction.
 
     It runs every ``interval``, such as ``"1 minute"``; without one, it catches up with the input and
     stops. The batch's number is committed with its changes. Spark replays the last batch after a
     stop, and a batch that had been committed is then skipped. ``then`` follows every batch, replayed
-    or not, so it must be safe to repeat.
+    or not, so it must be safe to repeat. Both run under ``locks``, by default the briefing tables' own.
     """
     mark = f"stream/{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with store.lock:
+        with ExitStack() as held:
+            for lock in locks or [store.lock]:
+                held.enter_context(lock)
             if store.mark(mark) != batch_id:
                 with store.transaction() as changes:
                     apply(changes, batch)
-                    if changes.writes:
+                    if changes.writes or changes.marks:
                         changes.mark(mark, batch_id)
             if then:
                 then()
@@ -54,6 +66,56 @@ def stream_into(
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
+def follow_feed(
+    store: Store,
+    reader: str,
+    feed: Table,
+    outside: DataFrame | None,
+    apply: Callable[[Transaction, DataFrame], None],
+    interval: str | None = None,
+    then: Callable[[], None] | None = None,
+    locks: Sequence[AbstractContextManager] = (),
+) -> StreamingQuery:
+    """:func:`stream_into` over both sources of a feed: a stream of ``outside`` replies, and those the jobs land.
+
+    Spark keeps the offset of the first. The offset of the second is committed with each batch, under
+    the name ``reader``, and every new version of the store starts a batch that looks for more.
+    ``then`` follows the first batch and each that has replies.
+    """
+    had_replies = True
+
+    def apply_to_both(changes: Transaction, batch: DataFrame) -> None:
+        nonlocal had_replies
+        landed = unread(store, feed, reader, follow_input=False)
+        sources = [] if outside is None or batch.isEmpty() else [batch]
+        if landed.rows is not None:
+            sources.append(landed.rows)
+            landed.commit(changes)
+        if sources:
+            had_replies = True
+            apply(changes, union_all(sources))
+
+    def follow_up() -> None:
+        nonlocal had_replies
+        if had_replies and then:
+            then()
+        had_replies = False
+
+    if outside is None:
+        return stream_into(store, f"{reader}_landed", store.commits(), apply_to_both, interval, follow_up, locks)
+    both = outside.unionByName(store.commits(), allowMissingColumns=True).dropna(subset="seq")
+    return stream_into(store, reader, both, apply_to_both, interval, follow_up, locks)
+
+
+def stop_between_batches(queries: Sequence[StreamingQuery]) -> None:
+    """Let each query finish the batch that it is in, so that no call is cut off from the landing of its reply."""
+    for query in queries:
+        finished = query.lastProgress
+        while query.isActive and query.status["isTriggerActive"] and query.lastProgress == finished:
+            time.sleep(0.1)
+        query.stop()
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for the queries to end. If one fails, or the wait is interrupted, the others are stopped."""
     try:

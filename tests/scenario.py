@@ -19,7 +19,10 @@ ENDPOINTS = Endpoints(
     app_id="app",
     secret="s3cr3t-for-tests",
     connections=2,
+    master_login="night-shift",
+    master_password="made up&pass",
 )
+TOKEN = "made-up-token"
 
 IVANOV = {"jpinstructionsid": 101, "jpnum": "JP1", "personid": "P1", "tpperson": "11", "displayname": "Иванов"}
 PETROV = {"jpinstructionsid": 102, "jpnum": "JP9", "personid": "P2", "tpperson": "22", "displayname": "Петров"}
@@ -63,8 +66,9 @@ def landed_replies():
 def fake_services(call_log, failing=()):
     """A transport that answers like :func:`landed_replies` and notes each call in the file ``call_log``."""
     answers = {
-        f"/forms/{snapshots.STAFF.form_id}": STAFF_PAGE,
-        "/forms/": "{}",
+        "/login?": f'<session sid="{TOKEN}"/>',
+        f"formId:{snapshots.STAFF.form_id}": STAFF_PAGE,
+        "/forms?": "{}",
         "/getjpi": WORK_REPLY,
         "/setjpi": RECEIPT,
         "pwtabnumber=11": FOUND,
@@ -80,7 +84,7 @@ def fake_services(call_log, failing=()):
             log.write(f"{method} {url} {body}\n")
         if any(part in f"{url} {body}" for part in failing):
             raise TimeoutError("timeout")
-        return next(answer for part, answer in answers.items() if part in url)
+        return next(answer for part, answer in answers.items() if part in f"{url} {body}")
 
     return transport
 

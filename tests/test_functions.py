@@ -135,7 +135,9 @@ def test_pass_marks_and_time_limit_are_parameters(spark):
 
 
 def test_the_http_transport_returns_text_and_names_errors_by_status(monkeypatch):
-    assert transport.HttpTransport()("GET", "data:,%D0%AF", None) == "Я"
+    assert "".join(transport.HttpTransport()("GET", "data:,%D0%AF", None)) == "Я"
+    pieces = list(transport.HttpTransport()("GET", "data:,x" + "%D0%AF" * 70_000, None))
+    assert len(pieces) == 3 and "".join(pieces) == "x" + "Я" * 70_000
 
     def not_found(request, timeout):
         raise HTTPError(request.full_url, 404, "Not Found", None, None)

@@ -1,15 +1,21 @@
 """Versions of the store appear whole, and change no more files than they must."""
 
+import random
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from crewbrief import schemas
+from crewbrief.operators import merge
+from crewbrief.operators.ranges import covering_ranges
 from crewbrief.plans.maintenance import pack_tables
-from crewbrief.schemas import ASSIGNMENTS, JOB_TYPES, PERSONS
-from crewbrief.sources.store import Store, partition_value
-from tests.builders import TODAY, YESTERDAY, frame, write_folder
+from crewbrief.schemas import ASSIGNMENTS, JOB_TYPES, PERSONS, STAFF
+from crewbrief.sources import snapshots
+from crewbrief.sources.parts import holds_changes, partition_value
+from crewbrief.sources.store import Store
+from tests.builders import TODAY, YESTERDAY, frame, page_body, staff_record, write_folder
+from tests.metrics import rows_moved
 from tests.scenario import rows_of
 
 
@@ -24,7 +30,7 @@ def add_person(store, personal_id):
         changes.append(PERSONS, frame(store.spark, PERSONS, [{"personal_id": personal_id}]))
 
 
-def test_an_upsert_rewrites_only_the_dates_it_touches(spark, store):
+def test_a_rewrite_touches_only_the_dates_of_its_rows(spark, store):
     with store.transaction() as changes:
         changes.replace(ASSIGNMENTS, store.read(ASSIGNMENTS))
     first = store.at_version(1)
@@ -33,7 +39,7 @@ def test_an_upsert_rewrites_only_the_dates_it_touches(spark, store):
         {"jp_instructions_id": 3, "work_date": date(2024, 1, 16)},
     ]
     with store.transaction() as changes:
-        changes.upsert(ASSIGNMENTS, frame(spark, ASSIGNMENTS, rows))
+        changes.rewrite(ASSIGNMENTS, frame(spark, ASSIGNMENTS, rows))
 
     shared = set(store.parts(ASSIGNMENTS)) & set(first.parts(ASSIGNMENTS))
     assert [partition_value(part) for part in shared] == ["2024-01-14"]
@@ -74,13 +80,57 @@ def test_a_table_takes_one_change_per_transaction(store):
         changes.append(PERSONS, store.read(PERSONS))
 
 
-def test_a_change_to_one_person_leaves_the_other_buckets_in_place(spark, store):
+def test_an_upsert_writes_its_own_rows_and_reads_none(spark, store, tmp_path):
     with store.transaction() as changes:
-        changes.upsert(PERSONS, frame(spark, PERSONS, [{"personal_id": number} for number in range(300)]))
-    with store.transaction() as changes:
-        changes.upsert(PERSONS, frame(spark, PERSONS, [{"personal_id": 7, "sdo_person_id": 70}]))
-    assert (len(store.parts(PERSONS)), len(store.parts_since(PERSONS, 1))) == (schemas.KEY_BUCKETS, 1)
-    assert store.read(PERSONS).agg(F.count("*"), F.sum("sdo_person_id")).first() == (300, 70)
+        changes.upsert(PERSONS, frame(spark, PERSONS, [{"personal_id": number} for number in range(9000)]))
+    linked = [{"personal_id": number, "sdo_person_id": 70} for number in range(0, 9000, 9)]
+    with rows_moved(spark, tmp_path) as moved, store.transaction() as changes:
+        changes.upsert(PERSONS, frame(spark, PERSONS, linked))
+    assert (moved.scanned, moved.written) == (0, 1000)
+    assert store.read(PERSONS).agg(F.count("*"), F.sum("sdo_person_id")).first() == (9000, 70_000)
+
+
+def test_any_series_of_changes_and_packings_equals_a_dictionary(spark, store):
+    draw, expected = random.Random(3), dict.fromkeys(range(3))
+    for step, action in enumerate("upsert delete insert upsert pack insert rewrite upsert delete pack".split()):
+        chosen = dict.fromkeys(draw.sample(range(8), 3), step)
+        rows = [{"jp_instructions_id": n, "work_date": TODAY if n % 3 else YESTERDAY, "jp_id": step} for n in chosen]
+        with store.transaction() as changes:
+            getattr(changes, action)(ASSIGNMENTS, 0 if action == "pack" else frame(spark, ASSIGNMENTS, rows))
+        left = {key: value for key, value in expected.items() if key not in chosen}
+        expected = {"pack": expected, "delete": left, "insert": chosen | expected}.get(action, expected | chosen)
+        assert rows_of(store, ASSIGNMENTS, "jp_instructions_id jp_id") == sorted(expected.items()), action
+    assert not any(map(holds_changes, store.parts(ASSIGNMENTS)))
+
+
+def steps_above(plan, is_wanted):
+    """For each wanted node of a physical plan, the names of the nodes above it, nearest first."""
+    if is_wanted(plan):
+        return [[]]
+    children = (plan.children().apply(place) for place in range(plan.children().size()))
+    return [[*path, plan.nodeName()] for child in children for path in steps_above(child, is_wanted)]
+
+
+def test_a_merge_shuffles_no_stored_staff_whether_or_not_changes_lie_on_top(spark, store, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    page = {"form_id": snapshots.STAFF.form_id, "body": page_body(staff_record(1), staff_record(500))}
+    rows = snapshots.read_form(frame(spark, schemas.MASTER_FEED, [page]), snapshots.STAFF)
+    for action, members in (("replace", range(100)), ("upsert", [1]), ("upsert", [2])):
+        with store.transaction() as changes:
+            getattr(changes, action)(STAFF, frame(spark, STAFF, [{"pred_id": 1, "sotr_id": n} for n in members]))
+        steps = merge.replay(store.read_layers(STAFF, store.parts(STAFF)), rows, snapshots.STAFF)
+        plan = steps._jdf.queryExecution().executedPlan()
+        [above] = steps_above(plan, lambda node: "SelectedBucketsCount" in node.simpleString(100))
+        assert "SortMergeJoin" in above and "Exchange" not in above
+        assert sorted(row.action for row in steps.collect()) == ["insert", "update"]
+    assert not spark.catalog.listTables()
+
+
+def test_ranges_cover_every_id_and_leave_out_the_widest_gaps(spark):
+    strays = spark.createDataFrame([(-(2**63),), (5,), (7,), (None,), (2**63 - 1,)], "id bigint")
+    ids = spark.range(10**6, 10**6 + 300_000).union(strays)
+    assert covering_ranges(ids, "id", 4) == [(-(2**63),) * 2, (5, 7), (10**6, 10**6 + 299_999), (2**63 - 1,) * 2]
+    assert covering_ranges(ids.limit(0), "id") == []
 
 
 def test_overlapping_transactions_both_commit_unless_they_rewrite_the_same_folder(store):
@@ -108,3 +158,10 @@ def test_packing_joins_loose_folders_once(spark, store):
 def test_a_missing_input_folder_is_an_error(spark, tmp_path, state_dir):
     with pytest.raises(FileNotFoundError):
         Store(spark, tmp_path / "nowhere", state_dir)
+
+
+def test_a_state_of_another_layout_is_refused(spark, tmp_path):
+    (tmp_path / "versions").mkdir()
+    (tmp_path / "versions" / "0000000001.json").write_text('{"tables": {}, "marks": {}}')
+    with pytest.raises(ValueError, match="another layout"):
+        Store(spark, tmp_path, tmp_path)

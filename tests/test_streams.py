@@ -34,6 +34,7 @@ from tests.builders import (
     write_folder,
 )
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.metrics import rows_moved
 from tests.odd_tables import OddTables
 from tests.scenario import calls, fake_services, open_run, rows_of
 from tests.sequential import jobs, reports
@@ -140,16 +141,18 @@ def test_a_pass_and_a_receipt_count_although_they_land_five_days_late(spark, tmp
     assert Store(spark, folder, state_dir).read(schemas.DELIVERY_RETRIES).isEmpty()
 
 
-def test_one_page_rewrites_one_bucket_of_the_staff_and_no_page_none(spark, tmp_path, state_dir):
+def test_a_batch_of_scattered_keys_writes_only_their_rows_and_no_page_none(spark, tmp_path, state_dir):
     def merge(seq, form, *records):
         add_file(tmp_path, schemas.MASTER_FEED, [{"seq": seq, "form_id": form.form_id, "body": page_body(*records)}])
-        assert streams.stream_merge(spark, str(tmp_path), state_dir).count() == 200
-        return Store(spark, tmp_path, state_dir)
+        with rows_moved(spark, tmp_path) as moved:
+            staff = streams.stream_merge(spark, str(tmp_path), state_dir)
+        return moved.written, dict(staff.groupBy("name").count().collect()), Store(spark, tmp_path, state_dir).version
 
-    loaded = merge(1, snapshots.STAFF, *map(staff_record, range(200)))
-    renamed = merge(2, snapshots.STAFF, staff_record(7, "Петров"))
-    assert (len(loaded.parts(schemas.STAFF)), len(renamed.parts_since(schemas.STAFF, loaded.version))) == (16, 1)
-    assert merge(3, snapshots.ROADS, {"dor_kod": "1"}).version == renamed.version
+    assert merge(1, snapshots.STAFF, *map(staff_record, range(7000))) == (7000, {"Иванов": 7000}, 1)
+    renamed = [staff_record(number, "Петров") for number in range(0, 7000, 7)]
+    assert merge(2, snapshots.STAFF, *renamed) == (1000, {"Иванов": 6000, "Петров": 1000}, 2)
+    assert merge(3, snapshots.STAFF, staff_record(7)) == (1, {"Иванов": 6001, "Петров": 999}, 3)
+    assert merge(4, snapshots.ROADS, {"dor_kod": "1"}) == (0, {"Иванов": 6001, "Петров": 999}, 3)
 
 
 def test_a_batch_that_is_replayed_after_its_commit_is_applied_once(spark, tmp_path, state_dir):
@@ -282,21 +285,25 @@ def test_the_continuous_service_follows_the_settings_and_repeats_nothing_after_a
 
 
 def test_a_long_sync_holds_up_no_reconciliation_and_a_failed_job_is_tried_again(spark, tmp_path, monkeypatch):
-    now, runs, release = [NOW], [], threading.Event()
+    now, syncs, reconciliations, release = [NOW], [], [], threading.Event()
 
-    def run_job(run, _settings, job):
-        runs.append((job, run.as_of))
-        if len(runs) == 1:
+    def sync(_store):
+        syncs.append(now[0])
+        return len(syncs) == 1 or release.wait(300)
+
+    def reconcile(run):
+        reconciliations.append(run.as_of)
+        if len(reconciliations) == 1:
             raise InterruptedError
-        return job != cycle.MASTER_DATA or run.as_of == NOW or release.wait(300)
 
-    monkeypatch.setattr(cycle, "run_job", run_job)
+    monkeypatch.setattr("crewbrief.streaming.master_data.sync_master_data", sync)
+    monkeypatch.setattr("crewbrief.plans.calls.reconcile_results", reconcile)
     folder = write_folder(tmp_path, **scenario.stored_tables(work="false", roads=()))
     with ContinuousSync(open_run(spark, folder, tmp_path / "state"), lambda: now[0], EVERY_SECOND) as service:
-        wait_for(lambda: runs.count((cycle.MASTER_DATA, NOW)) == 2)
-        now[0] += timedelta(days=1)
-        wait_for(lambda: (cycle.MASTER_DATA, now[0]) in runs)
+        wait_for(lambda: reconciliations == [NOW, NOW])
+        add_file(folder, schemas.MASTER_FEED, scenario.landed_replies()["master_feed"])
+        wait_for(lambda: len(syncs) == 2)
         now[0] += timedelta(minutes=10)
-        wait_for(lambda: (cycle.RECONCILIATION, now[0]) in runs, seconds=60)
+        wait_for(lambda: now[0] in reconciliations, seconds=60)
         release.set()
-    assert ("job_failed", cycle.MASTER_DATA) in rows_of(service.run.store, schemas.LOG, "event ref")
+    assert ("job_failed", cycle.RECONCILIATION) in rows_of(service.run.store, schemas.LOG, "event ref")
