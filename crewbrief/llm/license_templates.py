@@ -6,6 +6,20 @@ from importlib.resources import files
 # A reservation of all rights. It counts only where nothing grants a licence.
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# The terms by which a licence differs from an otherwise alike one that grants other rights.
+DECIDING_TERMS = """
+    nc noncommercial nd noderivatives noderivs sa sharealike affero lesser 1-clause 2-clause 3-clause 4-clause
+""".split()
+
+# The Creative Commons licences, by their codes.
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 # The names under which each licence is usually cited.
 _NAMES = {
     "MIT": ("the MIT License",),
@@ -13,6 +27,7 @@ _NAMES = {
     "Apache-2.0": ("the Apache License, Version 2.0",),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
+    "BSD-4-Clause": ("the BSD 4-Clause License",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
     "EPL-2.0": ("the Eclipse Public License, version 2.0",),
     "GPL-2.0": ("the GNU General Public License, version 2", "GPLv2"),
@@ -22,10 +37,10 @@ _NAMES = {
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
     "Unlicense": ("the Unlicense",),
     "CC0-1.0": ("CC0 1.0",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    **{
+        f"CC-{code}-4.0": (f"CC {code} 4.0", f"a Creative Commons {name} 4.0 International License")
+        for code, name in _CREATIVE_COMMONS.items()
+    },
 }
 _DECLARATIONS = ("Licensed under {}.", "This work is licensed under {}.", "Released under {}.", "Distributed under {}.")
 
@@ -43,6 +58,8 @@ WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWIS
 OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
+_BSD_ADVERTISING_CLAUSE = """All advertising materials mentioning features or use of this software must display the
+following acknowledgement: This product includes software developed by the copyright holder."""
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as
 published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
@@ -94,6 +111,7 @@ _TEXTS = (
     ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     ("BSD-2-Clause", _BSD.format("")),
     ("BSD-3-Clause", _BSD.format(_BSD_THIRD_CLAUSE)),
+    ("BSD-4-Clause", _BSD.format(f"{_BSD_ADVERTISING_CLAUSE} {_BSD_THIRD_CLAUSE}")),
     (
         "MPL-2.0",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
@@ -115,9 +133,11 @@ _AFFERO = re.sub(r"(?i)GNU\s+General", "GNU Affero General", _FULL_TEXTS["GPL-3.
 _ATTRIBUTION = _FULL_TEXTS["CC-BY-SA-4.0"].replace("BY-SA", "")
 _SIBLING_TEXTS = {
     "AGPL-3.0": _AFFERO.replace("29 June 2007", "19 November 2007"),
-    "CC-BY-4.0": _ATTRIBUTION.replace("ShareAlike", ""),
-    "CC-BY-NC-4.0": _ATTRIBUTION.replace("ShareAlike", "NonCommercial"),
-    "CC-BY-ND-4.0": _ATTRIBUTION.replace("ShareAlike", "NoDerivatives"),
+    **{
+        f"CC-{code}-4.0": _ATTRIBUTION.replace("ShareAlike", name.partition("-")[2])
+        for code, name in _CREATIVE_COMMONS.items()
+        if code != "BY-SA"
+    },
 }
 
 TEMPLATES: tuple[tuple[str, str], ...] = (

@@ -4,15 +4,18 @@ Notices and licence files are compared with templates by the cosine of their spa
 as a join on terms. Everything is a DataFrame operation.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewbrief.llm.columns import text_digest, whole_text
+from crewbrief.functions.parsing import computed_once
+from crewbrief.llm.columns import let, text_digest, whole_text
 from crewbrief.llm.joins import join_narrow
-from crewbrief.llm.license_templates import RESERVED, TEMPLATES
+from crewbrief.llm.license_templates import DECIDING_TERMS, RESERVED, TEMPLATES
 from crewbrief.operators.lookups import lookup
 from crewbrief.session import stage
 
@@ -20,30 +23,50 @@ from crewbrief.session import stage
 UNKNOWN = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*|\.lesser)?(\.(txt|md|rst))?\z"
-# Only a passage with one of these words is a notice.
-_CUE = r"(?i)licen[cs]e|copyright|rights reserved|permission|redistribution|public domain|(released|distributed) under"
-# A notice also runs on through its conditions and disclaimers, which may lack a cue.
-_NOTICE_PART = rf"{_CUE}|distribut|warrant|liab(le|ility)"
+# Wording by which a file states terms of its own, whether or not a template knows them.
+DECLARATION = (
+    r"(?i)spdx-license-identifier|\b(?:(?:licen[cs]ed|released|distributed) under|licen[cs]e(?::|,? version)"
+    r"|rights reserved|proprietary|confidential\b|non-?commercial|internal use only|do not (?:copy|(?:re)?distribute))"
+)
+# Adjacent paragraphs with these words are also scored together, as the clauses of one notice.
+_NOTICE_PART = r"licen[cs]e|copyright|rights reserved|permission|public domain|distribut|warrant|liab[li]"
 # Lines that are empty or hold only the signs of a comment.
 _GAP = r"\n[^\p{L}\p{N}]*\n"
-_TERM = r"[\p{L}\p{N}]++(?:\.\p{N}++)*+"
+_TERM = r"[\p{L}\p{N}]++(?:\.\p{N}++)*+(?:-clause)?"
+# The most that a further occurrence adds to a term's squared frequency (1 + ln n) ** 2, which the second one does.
+_GAIN_BY_REPEAT = (1 + math.log(2)) ** 2 - 1
+
+
+class _Vectors(NamedTuple):
+    """The templates' unit vectors as ``terms`` with their ``idf``, and the idf of a term that no template has."""
+
+    terms: DataFrame
+    unseen_idf: float
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.7
+    files: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    threshold: float = 0.7,
+    deciding_terms: Sequence[str] = DECIDING_TERMS,
+    declaration: str = DECLARATION,
 ) -> DataFrame:
     """Add ``license``, its ``origin``, the cosine ``similarity`` and the ``license_path`` it came from.
 
     ``files`` has a ``path`` with slashes and a ``text``; ``templates`` are pairs of licence and
     wording. The origin is ``notice`` or ``license_file`` for a file's own text, ``inherited`` from
-    the nearest directory above with a licence file, or ``none``. A licence file that matches no
-    template gives ``NOASSERTION`` and hides those further up.
-
-    Notices are looked for in the whole text, not just at its top. Of several, a grant beats a
-    reservation of rights, then the one with most matched wording wins, then the first by name; the
-    same holds among a directory's licence files. A null or empty text declares nothing, and a null
-    path inherits nothing. Every row stays, repeated or not, and other columns pass through unless a
-    result has their name.
+    the nearest directory above with a licence file, or ``none``.
+
+    Every line and paragraph of every text may be a notice, and a licence file is also scored whole. A
+    template doesn't count for a passage that has one of the ``deciding_terms`` that it lacks, or that
+    names only other versions. A passage that resembles none but such templates, and a licence file or
+    a text with a ``declaration`` that resembles none, give ``NOASSERTION`` and inherit nothing.
+
+    Of several notices, any other beats a reservation of rights, then the one with most matched wording
+    wins, then the first by name; the same holds among a directory's licence files. A null or empty text
+    declares nothing, a long one takes linear time, and a null path inherits nothing. Every row stays,
+    repeated or not, an empty table gives an empty one, and other columns pass through unless a result
+    has their name.
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     rows = files.select(
@@ -52,15 +75,17 @@ def scan_licenses(
         whole_text().alias("text"),
         text_digest().alias("digest"),
         is_license_file.alias("is_license_file"),
+        (is_license_file | whole_text().rlike(declaration)).alias("declares"),
     )
     keys = ["digest", "is_license_file"]
-    is_suspect = F.col("is_license_file") | F.col("text").rlike(_CUE)
-    suspects = stage(rows.where(is_suspect).select("path", *keys, _passages()))
-    findings = stage(_findings(suspects, keys, templates, threshold))
+    vectors = _template_vectors(files.sparkSession, templates)
+    contenders = computed_once(rows, "passages", F.filter(_passages(), _within_reach(vectors, threshold)))
+    suspects = stage(contenders.where("is_license_file OR size(passages) > 0").select("path", *keys, "passages"))
+    findings = stage(_findings(suspects, keys, vectors, threshold, deciding_terms))
     license_files = lookup(suspects.where("is_license_file").select("path", *keys), findings, keys)
     inherited = stage(_nearest_license_files(files.select(_directory().alias("directory")).distinct(), license_files))
 
-    own = F.coalesce("finding.license", F.when(F.col("is_license_file"), UNKNOWN))
+    own = F.coalesce("finding.license", F.when(F.col("declares"), UNKNOWN))
     origin = (
         F.when(F.col("is_license_file"), "license_file")
         .when(own.isNotNull(), "notice")
@@ -79,22 +104,52 @@ def scan_licenses(
     return lookup(judged, inherited, ["directory"]).select(*kept, *added)
 
 
+def _folded(text: Column | str) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def _passages() -> Column:
-    """What may declare a licence: the lines, paragraphs and runs of them with a cue, and a licence file as a whole."""
-    paragraphs = F.transform(F.split("text", _GAP), lambda part: F.when(part.rlike(_NOTICE_PART), part).otherwise(""))
-    runs = F.split(F.array_join(paragraphs, "\n"), r"\n\n++|\A\n|\n\z")
-    parts = F.concat(F.split("text", "\n"), F.split("text", r"\n[ \t\r]*+\n"), runs)
-    notices = F.filter(parts, lambda part: part.rlike(_CUE))
-    passages = F.when(F.col("is_license_file"), F.array_append(notices, F.col("text"))).otherwise(notices)
-    return F.array_distinct(passages).alias("passages")
+    """In lower case: every line, every paragraph, each run of notice paragraphs, and a licence file as a whole."""
+
+    def of(text: Column) -> Column:
+        clauses = F.transform(F.split(text, _GAP), lambda part: F.when(part.rlike(_NOTICE_PART), part).otherwise(""))
+        runs = F.split(F.array_join(clauses, "\n"), r"\n\n++|\A\n|\n\z")
+        parts = F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*+\n"), runs)
+        return F.array_distinct(F.array_append(parts, F.when(F.col("is_license_file"), text).otherwise("")))
+
+    return let(_folded("text"), of)
+
+
+def _within_reach(vectors: _Vectors, threshold: float) -> Callable[[Column], Column]:
+    """A test that only such passages fail whose cosine with every template is provably below the threshold.
+
+    No cosine exceeds the share of a passage's length that lies in the templates' terms. That share is
+    overestimated here, by giving each such term the greatest idf of its class, common or not.
+    """
+    rarities = dict(vectors.terms.select("term", "idf").distinct().collect())
+    common = [term for term, idf in rarities.items() if idf <= vectors.unseen_idf / 2]
+    needed = max(threshold - 1e-6, 0) ** 2
+
+    def most_weight(terms: Column) -> Column:
+        return _GAIN_BY_REPEAT * F.size(terms) - (_GAIN_BY_REPEAT - 1) * F.size(F.array_distinct(terms))
+
+    def reaches(terms: Column) -> Column:
+        def given(known: Column) -> Column:
+            inside = most_weight(known) - 0.75 * let(F.filter(known, lambda term: term.isin(common)), most_weight)
+            return (F.size(known) > 0) & ((1 - needed) * inside >= needed * F.size(F.array_except(terms, known)))
+
+        return let(F.filter(terms, lambda term: term.isin(list(rarities))), given)
+
+    return lambda passage: let(F.regexp_extract_all(passage, F.lit(_TERM), 0), reaches)
 
 
 def _findings(
-    suspects: DataFrame, keys: list[str], templates: Sequence[tuple[str, str]], threshold: float
+    suspects: DataFrame, keys: list[str], vectors: _Vectors, threshold: float, deciding_terms: Sequence[str]
 ) -> DataFrame:
     """The best ``finding`` of each text that has one. A passage is scored once, however many files repeat it."""
     passages = suspects.select(*keys, F.explode("passages").alias("text")).withColumn("passage", text_digest())
-    matches = _best_templates(passages.select("passage", "text").dropDuplicates(["passage"]), templates, threshold)
+    distinct = passages.select("passage", "text").dropDuplicates(["passage"])
+    matches = _best_templates(distinct, vectors, threshold, deciding_terms)
     finding = F.struct(
         (F.col("license") == RESERVED).alias("reserves"), (-F.col("evidence")).alias("doubt"), "license", "similarity"
     )
@@ -103,47 +158,49 @@ def _findings(
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    folded = F.translate("text", ascii_uppercase, ascii_lowercase)
-    terms = texts.select(*keys, F.explode(F.regexp_extract_all(folded, F.lit(_TERM), 0)).alias("term"))
+    terms = texts.select(*keys, F.explode(F.regexp_extract_all("text", F.lit(_TERM), 0)).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[DataFrame, Column]:
-    """The templates' unit vectors with each term's ``idf``, and the idf of a term that no template has.
-
-    A term's rarity is counted over licences, so that it says how well the term tells them apart.
-    """
-    n_licenses = len({name for name, _ in templates})
+def _is_version() -> Column:
+    return F.col("term").rlike(r"\A[0-9]+\.[0-9]+\z")
 
-    def idf(n_using: Column) -> Column:
-        return F.log(1 + n_licenses / n_using)
 
-    names, texts = (F.lit([template[part] for template in templates]).cast("array<string>") for part in (0, 1))
+def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> _Vectors:
+    """A term's rarity is counted over licences, so that it says how well the term tells them apart."""
+    n_licenses, template = len({name for name, _ in templates}), Window.partitionBy("template")
+    names, texts = (F.lit([entry[part] for entry in templates]).cast("array<string>") for part in (0, 1))
     listed = spark.range(1, numPartitions=1).select(F.posexplode(texts).alias("template", "text"))
-    terms = _term_frequencies(listed, "template").withColumn("license", names[F.col("template")])
-    terms = terms.withColumn("idf", idf(F.size(F.collect_set("license").over(Window.partitionBy("term")))))
+    terms = _term_frequencies(listed.withColumn("text", _folded("text")), "template")
+    n_using = F.size(F.collect_set("license").over(Window.partitionBy("term")))
+    terms = terms.withColumn("license", names[F.col("template")]).withColumn("idf", F.log(1 + n_licenses / n_using))
     weight = F.col("tf") * F.col("idf")
-    unit = weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
-    return stage(terms.select("term", "idf", "template", "license", unit.alias("unit"))), idf(F.lit(1))
+    added = {"unit": weight / F.sqrt(F.sum(weight**2).over(template)), "versioned": F.max(_is_version()).over(template)}
+    return _Vectors(stage(terms.withColumns(added).drop("tf")), math.log(1 + n_licenses))
 
 
-def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
+def _best_templates(passages: DataFrame, vectors: _Vectors, threshold: float, deciding: Sequence[str]) -> DataFrame:
     """Each passage's most similar template, with ``evidence``: the length of the passage's vector along it."""
-    vectors, unseen_idf = _template_vectors(passages.sparkSession, templates)
-    rarities = vectors.select("term", "idf").distinct()
+    rarities = vectors.terms.select("term", "idf").distinct()
     terms = join_narrow(_term_frequencies(passages, "passage"), rarities, ["term"], "left")
-    weights = terms.select("passage", "term", (F.col("tf") * F.coalesce("idf", unseen_idf)).alias("weight"))
-    norms = weights.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    weight = F.col("tf") * F.coalesce("idf", F.lit(vectors.unseen_idf))
+    weights = terms.select("passage", "term", weight.alias("weight"))
+    telling = F.struct(
+        F.count_if(F.col("term").isin(list(deciding))).alias("deciding"), F.count_if(_is_version()).alias("versions")
+    )
+    norms = weights.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), telling.alias("own"))
     products = (
-        join_narrow(weights, vectors.drop("idf"), ["term"], "inner")
-        .groupBy("passage", "template", "license")
-        .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"))
+        join_narrow(weights, vectors.terms.drop("idf"), ["term"], "inner")
+        .groupBy("passage", "template", "license", "versioned")
+        .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"), telling.alias("shared"))
     )
     # Rounded, so that the order in which the sums were taken decides no tie.
     cosines = products.join(norms, "passage").selectExpr(
-        "passage", "license", "round(product / norm, 6) AS similarity", "round(product, 6) AS evidence"
+        *("passage", "license", "round(product / norm, 6) AS similarity", "round(product, 6) AS evidence"),
+        "shared.deciding < own.deciding OR (versioned AND own.versions > 0 AND shared.versions = 0) AS refused",
     )
-    best = F.min(F.struct((-F.col("similarity")).alias("distance"), "license", "similarity", "evidence"))
+    verdict = F.when(F.col("refused"), UNKNOWN).otherwise(F.col("license")).alias("license")
+    best = F.min(F.struct("refused", (-F.col("similarity")).alias("distance"), verdict, "similarity", "evidence"))
     similar = cosines.where(F.col("similarity") >= threshold)
     return similar.groupBy("passage").agg(best.alias("best")).select("passage", "best.*")
 
@@ -156,7 +213,7 @@ def _directory() -> Column:
 def _nearest_license_files(directories: DataFrame, license_files: DataFrame) -> DataFrame:
     """For each directory with a licence file in or above it, the ``nearest`` one's licence, similarity and path."""
     candidate = F.struct(
-        F.isnull("finding").alias("unknown"),
+        (F.coalesce("finding.license", F.lit(UNKNOWN)) == UNKNOWN).alias("unknown"),
         "finding.reserves",
         "finding.doubt",
         F.coalesce("finding.license", F.lit(UNKNOWN)).alias("license"),

@@ -1,7 +1,10 @@
 """Licences are told from notices and licence files, and inherited down the tree. The files are made up."""
 
+import math
+import random
 import re
 import textwrap
+from collections import Counter
 from importlib import resources
 
 import pytest
@@ -92,5 +95,57 @@ def test_long_licences_are_told_by_their_full_texts(spark):
     assert tally(scan_licenses(files_of(spark, rows)), "path", "license") == tally(row[::2] for row in rows)
 
 
+# A file's notice, and its licence under a root that says MIT.
+NOTICES = {
+    "CC BY-NC 4.0": "CC-BY-NC-4.0",
+    "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+    "Attribution-NonCommercial-ShareAlike 4.0": "CC-BY-NC-SA-4.0",
+    "This code is GPLv3.": "GPL-3.0",
+    "SPDX-License-Identifier: BSD-4-Clause": "BSD-4-Clause",
+    "SPDX-License-Identifier: BSD-1-Clause": UNKNOWN,
+    "SPDX-License-Identifier: BUSL-1.1": UNKNOWN,
+    "SPDX-License-Identifier: SSPL-1.0": UNKNOWN,
+    "Proprietary and confidential. Ask before use. Copyright 2020 Foo.": UNKNOWN,
+    "CC BY-NC-SA 3.0": UNKNOWN,
+    "Mozilla Public License Version 1.1": UNKNOWN,
+    "Copyright 2020 Foo": "MIT",
+}
+
+
+def test_a_notice_needs_no_cue_word_and_never_gains_rights_that_it_does_not_grant(spark):
+    rows = [(f"{notice}.c", f"{prose(50, 1)}\n{notice}\n{prose(50, 2)}", name) for notice, name in NOTICES.items()]
+    rows.append(("LICENSE", full_text("MIT"), "MIT"))
+    assert tally(scan_licenses(files_of(spark, rows)), "path", "license") == tally(row[::2] for row in rows)
+
+
+@pytest.mark.parametrize("threshold", [0.4, 0.7])
+def test_the_scan_equals_scoring_every_line_against_every_template(spark, threshold):
+    def terms(text):
+        return Counter(re.findall(r"[^\W_]+(?:\.\d+)*(?:-clause)?", text.encode().lower().decode()))
+
+    def unit_vector(text):
+        weights = {t: (1 + math.log(n)) * math.log(1 + n_licenses / max(users[t], 1)) for t, n in terms(text).items()}
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    def best_cosine(line):
+        own = unit_vector(line)
+        return max(sum(weight * vector.get(term, 0) for term, weight in own.items()) for vector in vectors)
+
+    users = Counter(term for _, term in {(name, term) for name, text in TEMPLATES for term in terms(text)})
+    n_licenses, draw = len(dict(TEMPLATES)), random.Random(1)
+    vectors = [unit_vector(text) for _, text in TEMPLATES]
+    wordings = (draw.choices(draw.choice(TEMPLATES)[1].split(), k=draw.randint(1, 30)) for _ in range(600))
+    lines = [" ".join([*wording, prose(draw.randint(0, 12), seed)]) for seed, wording in enumerate(wordings)]
+    expected = {line: pytest.approx(cosine, abs=1e-5) for line in lines if (cosine := best_cosine(line)) >= threshold}
+
+    # A line that names a version may have to pass over its most similar template.
+    plain = [line for line in lines if not re.search(r"\d\.\d", line)]
+    scanned = scan_licenses(files_of(spark, [(None, line) for line in lines]), TEMPLATES, threshold, deciding_terms=[])
+    found = {row.text: row.similarity for row in scanned.collect() if row.similarity}
+    assert set(found) == set(expected) and 50 < len(found) < 550
+    assert [found.get(line) for line in plain] == [expected.get(line) for line in plain]
+
+
 def test_no_files(spark):
     assert scan_licenses(files_of(spark, [])).collect() == []
