@@ -17,12 +17,16 @@ from crewbrief.llm.spans import mask
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A match is ``context`` followed by ``secret``. It is dropped if the secret has under ``min_length`` bytes."""
+    """A match is ``context`` followed by ``secret``. It is dropped if the secret has under ``min_length`` bytes.
+
+    The secret goes on through its ``sequel``, if that follows. A sequel adds no state to the search for matches.
+    """
 
     kind: str
     secret: str
     context: str = ""
     min_length: int = 1
+    sequel: str = ""
 
 
 # Values assigned to telling names, cloud access key ids, and long hexadecimal strings.
@@ -36,10 +40,15 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", min_length=20),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
+# A private key reaches to its end mark, whatever its layout. One that was cut off reaches as far as its
+# headers and encoded lines do, which may be indented, and parted by line breaks or by their escapes.
+_KEY_MARK = r"-----{} [A-Z ]*PRIVATE KEY( BLOCK)?-----"
+_KEY_LINES = r"((\r?\n|(\\r)?\\n)[\t ]*((Proc-Type|DEK-Info): [A-Z0-9,-]+|([A-Za-z0-9+/=]|\\/)*))+"
+_KEY_BODY = rf"(-?[^-])*{_KEY_MARK.format('END')}|{_KEY_LINES}"
 # The base rules, and the published formats of other common credentials.
 RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(\r?\n[A-Za-z0-9+/=]*)+(-----END [A-Z ]*KEY-----)?"),
+    SecretRule("private_key", _KEY_MARK.format("BEGIN"), sequel=_KEY_BODY, min_length=42),
     SecretRule("github", r"(gh[pousr]|github_pat)_[A-Za-z0-9_]+", min_length=40),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]+", min_length=24),
     SecretRule("stripe", r"[rs]k_live_[A-Za-z0-9]+", min_length=24),
@@ -67,7 +76,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
 
     They are ordered by start, ties by the order of the rules; matches of different rules may
     overlap. A null or empty text has none, and a long one is scanned whole. Every row stays,
-    repeated or not, and other columns pass through unless they are named ``secrets``.
+    repeated or not, an empty table gives an empty one, and other columns pass through unless they
+    are named ``secrets``.
     """
     return docs.withColumn("secrets", map_texts(Scanner(rules).scan, _SECRETS, whole_text()))
 
@@ -94,7 +104,8 @@ class Scanner:
         self._starts = compile_patterns(wholes, search_backwards=True)
         if self._starts.accepts[0].any():
             raise ValueError("A rule must not match the empty text.")
-        self._ends = compile_patterns([*wholes, *(rule.context for rule in rules)])
+        continued = [f"{whole}(?:{rule.sequel})?" for whole, rule in zip(wholes, rules, strict=True)]
+        self._ends = compile_patterns([*continued, *(rule.context for rule in rules)])
         self._live = self._ends.can_accept()
 
     def scan(self, texts: pa.Array) -> list[list[Secret]]:

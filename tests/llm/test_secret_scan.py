@@ -11,7 +11,7 @@ import pytest
 from crewbrief.llm import queries
 from crewbrief.llm.automaton import compile_patterns
 from crewbrief.llm.secret_scan import BASE_RULES, RULES, Scanner, SecretRule, find_secrets, redact_secrets
-from tests.llm.corpus import ODD_ROWS, clashing, frame, prose, sample_texts, tally
+from tests.llm.corpus import KEY_LAYOUTS, ODD_ROWS, clashing, frame, prose, sample_texts, tally
 
 PLAIN_PATTERNS = {
     "assign": (r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
@@ -83,6 +83,13 @@ def test_each_further_format_is_found(scanner, kind, before, secret):
     assert (found.kind, text[found.value_start : found.end]) == (kind, secret)
 
 
+@pytest.mark.parametrize("key", KEY_LAYOUTS.values(), ids=KEY_LAYOUTS)
+def test_a_private_key_is_found_with_its_whole_body_in_any_layout(scanner, key):
+    text = f'key: "{key}" - and more'
+    [[found]] = scanner.scan(pa.array([text]))
+    assert (found.kind, text[found.value_start : found.end]) == ("private_key", key)
+
+
 def test_odd_and_long_rows_are_scanned_and_redacted(spark):
     start = prose(60_000, 1)
     rows = [*ODD_ROWS, (10, f'{start} token = "{"ab" * 20}"!'), (11, "a" * 400_000), (12, "token="), (13, "abcdef")]
