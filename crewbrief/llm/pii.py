@@ -8,6 +8,7 @@ text around them.
 
 import logging
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
 
@@ -29,7 +30,18 @@ logger = logging.getLogger(__name__)
 
 KINDS = (*PATTERN_KINDS, "person", "address", "iban", "national_id", "birth_date")
 
-_DEFAULT_SENTENCES = 2500
+_DEFAULT_SENTENCES = 3000
+
+
+@dataclass(frozen=True)
+class Tagger(SemiCrf):
+    """A trained model, and which runs of up to eight tokens it scores.
+
+    By default these are the runs that begin and end on a capital, a digit or an at sign. Names in
+    lower case, or in a script without case, need ``every_span``, which takes far longer.
+    """
+
+    every_span: bool = False
 
 
 class Finding(NamedTuple):
@@ -44,19 +56,19 @@ class Finding(NamedTuple):
 _FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "validated": pa.bool_()}))
 
 
-def find_pii(docs: DataFrame, model: SemiCrf | None = None) -> DataFrame:
+def find_pii(docs: DataFrame, model: Tagger | None = None) -> DataFrame:
     """Add ``pii``, the :class:`Finding` spans of the whole text by start, ties in the order of ``KINDS``.
 
     A null or empty text has none, and time is linear in the length. No span crosses a line. Only
-    validated spans of different kinds can overlap. Every row stays, repeated or not, and other
-    columns pass through unless they are named ``pii``.
+    validated spans of different kinds can overlap. Every row stays, repeated or not, an empty table
+    gives an empty one, and other columns pass through unless they are named ``pii``.
     """
     model = model or default_model()
     found = map_texts(lambda texts: [tag(text, model) for text in texts.to_pylist()], _FINDINGS, whole_text())
     return docs.withColumn("pii", found)
 
 
-def redact_pii(docs: DataFrame, model: SemiCrf | None = None) -> DataFrame:
+def redact_pii(docs: DataFrame, model: Tagger | None = None) -> DataFrame:
     """Put ``<KIND>`` in place of each finding. Other texts, null included, and other columns stay."""
     model = model or default_model()
 
@@ -68,29 +80,28 @@ def redact_pii(docs: DataFrame, model: SemiCrf | None = None) -> DataFrame:
     return docs.withColumn("text", F.coalesce(redacted, "text"))
 
 
-def fit(annotated: DataFrame, max_rows: int = 20_000) -> SemiCrf:
+def fit(annotated: DataFrame, max_rows: int = 20_000, every_span: bool = False) -> Tagger:
     """Train on ``text`` and ``spans`` (kind, start, end) of at most ``max_rows`` rows, drawn by a hash of the text.
 
     A span of an unknown kind, or one that is no candidate segment, teaches nothing; the log counts them.
     """
     drawn = annotated.select(whole_text().alias("text"), "spans").orderBy(F.xxhash64("text")).limit(max_rows)
-    return _train(
-        (text, [(span.kind, span.start, span.end) for span in spans or () if span]) for text, spans in drawn.collect()
-    )
+    rows = ((text, [(s.kind, s.start, s.end) for s in spans or () if s]) for text, spans in drawn.collect())
+    return _train(rows, every_span)
 
 
 @cache
-def default_model() -> SemiCrf:
+def default_model() -> Tagger:
     """A model trained in a few seconds on made-up sentences. One fitted to your own annotations will do better."""
     return _train(annotated_sentences(_DEFAULT_SENTENCES))
 
 
-def tag(text: str, model: SemiCrf) -> list[Finding]:
-    findings = []
+def tag(text: str, model: Tagger) -> list[Finding]:
+    findings, vocabulary = [], set(text.split())
     for offset, line in _lines(text):
         patterns = pattern_spans(line)
         findings += [Finding(kind, offset + start, offset + end, True) for kind, start, end in patterns]
-        for lattice, spans in stretches(line, patterns, model):
+        for lattice, spans in stretches(line, patterns, model, vocabulary, model.every_span):
             for candidate, label in model.best_entities(lattice):
                 findings.append(Finding(KINDS[label - 1], *(offset + spans[candidate]).tolist(), False))
     vouched = {(finding.start, finding.end) for finding in findings if finding.validated}
@@ -105,17 +116,19 @@ def _lines(text: str) -> Iterator[tuple[int, str]]:
         offset += len(line) + 1
 
 
-def _train(annotated: Iterable[tuple[str, list[tuple[str, int, int]]]]) -> SemiCrf:
+def _train(annotated: Iterable[tuple[str, list[tuple[str, int, int]]]], every_span: bool = False) -> Tagger:
     examples, n_marked = [], 0
     for text, marked in annotated:
         n_marked += len(set(marked))
         labels = {(start, end): KINDS.index(kind) + 1 for kind, start, end in marked if kind in KINDS}
+        vocabulary = set(text.split())
         for offset, line in _lines(text):
-            for lattice, spans in stretches(line, pattern_spans(line)):
+            for lattice, spans in stretches(line, pattern_spans(line), None, vocabulary, every_span):
                 examples.append((lattice, _marked_path(offset + spans, labels)))
     if n_unused := n_marked - sum(len(path) for _, path in examples):
         logger.info("%d of %d marked spans are of no known kind, overlap or are no candidates", n_unused, n_marked)
-    return semi_crf.fit(examples, N_FEATURES, len(KINDS) + 1)
+    fitted = semi_crf.fit(examples, N_FEATURES, len(KINDS) + 1)
+    return Tagger(fitted.weights, fitted.transitions, every_span)
 
 
 def _marked_path(spans: np.ndarray, labels: dict[tuple[int, int], int]) -> list[tuple[int, int]]:

@@ -6,12 +6,15 @@ from collections.abc import Iterator
 
 from crewbrief.llm.pii_features import (
     COMMON_WORDS,
+    DETERMINERS,
     GIVEN_NAMES,
     GREETINGS,
     NAME_PARTICLES,
     PERSON_VERBS,
+    PREPOSITIONS_OF_THINGS,
     STREET_ENDINGS,
     STREET_SUFFIXES,
+    TERM_ENDINGS,
     THING_WORDS,
     TITLES,
 )
@@ -38,7 +41,9 @@ _PERSONAL = (
     ("person", ";by;<greeting>", "<Word> <given>;<given> <initial>. <Word>;<given> <particle> <Word>"),
     ("person", ";by;<greeting>", "<Word> <particle> <Word>;<Word> <particle> <particle> <Word>"),
     ("person", "<greeting>;<greeting>;<title>.", "<Word>;<given>;<WORD> <WORD>;<initial>. <Word>"),
-    ("address", ";at;Address:", "<house> <Word> <street>;<house> <Word> <Word> <street>"),
+    ("person", ";by;<verb>", "<given> <Term>;<Word> <initial>. <Term>"),
+    ("person", "<greeting>;<title>;<title>.", "<Word> <Term>;<Term> <Word>"),
+    ("address", ";at;Address:", "<house> <Word> <street>;<house> <Word> <Word> <street>;<house> <Term> <street>"),
     ("address", ";in;Address:", "<Word><strasse> <house>;<house> rue <Word>;## rue de la <Word>;Calle <Word> <house>"),
     ("iban", ";IBAN;account", "DE00 #### #### #### #### ##;DE00##################;GB00 WEST #### #### #### ##"),
     ("national_id", ";SSN;SSN:", "###-##-####"),
@@ -54,6 +59,11 @@ _HARMLESS = (
     (None, ";the;by", "<Word> <thing>;<thing> <Word>;<Word> <Word> <thing>;<WORD> <thing>;<thing> <thing> <thing>"),
     (None, ";<word>.", "<common> <Word>;<common> <common>;<Word> <common>;<Word>. <Word>;<initial>. <common>"),
     (None, ";<word>.", "<shouting>;<stammer>;<Word> | <Word> | <Word>;<Word>, <Word>;<Particle> <word>"),
+    # Defined terms, products, places and headings.
+    (None, "<determiner>;<preposition>;The;This", "<Word> <Word>;<Word> <Word>~ <verb>;<Word> <Word> <Word>"),
+    (None, ";by;<word>;<word>.;<verb>", "<Term> <Term>;<Term> <Word>;<Word> <Term>;<Term> <Term>~ <verb>"),
+    (None, ";<determiner>;<word>", '"<Word> <Word>";"<Term> <Word>";<Term> <Word> <Term>;<Word> <Word> <Term>'),
+    (None, ";<word>.", "<Term> <Word> <Word>;<Word> <Word> <Word> <Word> <Word>;<Term> <Term> <Term>"),
     # The capital that opens a sentence is no sign of a name.
     (None, "<word>.", "<Word> <Word> <word>;\n<Word> <Word>.\n"),
 )
@@ -71,6 +81,9 @@ _FILLERS = {
     "<hex>": lambda draw: f"{draw.getrandbits(16):x}",
     "<word>": _word,
     "<Word>": lambda draw: _word(draw).capitalize(),
+    "<Term>": lambda draw: _word(draw).capitalize() + draw.choice(_SYLLABLES) + draw.choice(TERM_ENDINGS),
+    "<determiner>": lambda draw: draw.choice(DETERMINERS),
+    "<preposition>": lambda draw: draw.choice(PREPOSITIONS_OF_THINGS),
     "<WORD>": lambda draw: _word(draw).upper(),
     "<initial>": lambda draw: _word(draw)[0].upper(),
     "<shouting>": lambda draw: f"{_prose(draw)}{_prose(draw)}{_word(draw)}".upper(),
@@ -94,6 +107,8 @@ def annotated_sentences(count: int, seed: int = 0) -> Iterator[tuple[str, list[t
     for _ in range(count):
         text, spans = _prose(draw), []
         for kind, cues, forms in draw.choices(_PERSONAL + 2 * _HARMLESS, k=draw.randint(1, 2)):
+            if kind == "person" and text.endswith(("the ", "in ", "a ", "at ")):
+                text += f"{_word(draw)} "
             text += f"{_filled(draw.choice(cues.split(';')), draw)} ".lstrip()
             value, _, sequel = _filled(draw.choice(forms.split(";")), draw).partition("~")
             value = _with_check_digits(kind, value)

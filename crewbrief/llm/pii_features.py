@@ -3,7 +3,7 @@
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 from itertools import batched, pairwise
 from string import punctuation
 from typing import NamedTuple
@@ -32,9 +32,9 @@ STREET_ENDINGS = ("straße", "strasse", "weg", "platz", "allee")
 GREETINGS = "Dear Hi Hello Thanks Regards Sincerely Liebe Lieber Hallo Cher Chère Bonjour Estimado Hola".split()
 NAME_PARTICLES = "al bin da de del den der di du la le van von".split()
 COMMON_WORDS = """
-    A About After All Also An And Any Are As Ask At Because Before But Contact Each Every For From He Her Here His How
-    If In Is It Its Last Later Many Meet My Next No Not Now Of On One Or Our Please See She Since So Some That The
-    Their Then There These They This To Today Was We What When Where Which While Who Why With Yesterday You Your
+    About After Also And Are As Ask At Because Before But Contact For From He Her Here His How If In Is It Last Later
+    Many Meet My Next Not Now Of On One Or Please See She Since So Some That Then There They To Today Was We What When
+    Where Which While Who Why With Yesterday You
     Aber Als Am Auch Auf Das Die Ein Eine Er Es Für Gestern Im Ist Mit Nach Sie Und Wir Zu
     Au Avec Ce Dans Des Elle En Est Et Hier Il Les Mais Nous Pour Que Un Une Ayer Con El Las Los Para Pero Se Una Y
 """.split()
@@ -50,7 +50,17 @@ PERSON_VERBS = """
     replied said says sent spoke told took visited was went who will won works would writes wrote
     hat sagte schrieb war wohnt dit écrit habite dijo escribió vive
 """.split()
+# A capitalised phrase after these words is seldom a person's name.
+DETERMINERS = "a all an any each every its no other our such the their these this those your".split()
+PREPOSITIONS_OF_THINGS = "across at in inside into near on outside throughout under using via within".split()
+# Endings that derive common nouns and adjectives.
+TERM_ENDINGS = """
+    able ance ary ated dom ence ful ial ical ics ing ism ity ive ized ment ness ology ory ous sed ship sion ted tion ure
+    ware heit keit schaft ung ción dad ique
+""".split()
 _WORD_LISTS = {
+    "determiner": DETERMINERS,
+    "preposition": PREPOSITIONS_OF_THINGS,
     "verb": PERSON_VERBS,
     "greeting": GREETINGS,
     "particle": NAME_PARTICLES,
@@ -71,9 +81,11 @@ _CLASS_OF = {word: name for name, words in _WORD_LISTS.items() for word in words
 _CLASS_OF |= {sign: sign for sign in punctuation}
 _PLAIN_SHAPES = frozenset(["x", *punctuation]) - {"@"}
 _CUES = ("phone", "birth", "card", "title", "greeting")
-_UNLIKE_NAMES = ("again", "by", "common", "greeting", "thing", "title", "verb")
+_UNLIKE_NAMES = ("again", "by", "common", "determiner", "greeting", "preposition", "thing", "title", "verb")
+_CAPITALISED = ("Xx", "term", "thing")
 
 _TOKEN = re.compile(r"(?:\+|[A-Z]['’](?=[A-Z][a-z]))?\w++(?:(?:[.@%+/-]|::?)\w++)*+|\(\w++\)|\[\w++\]|\S")
+_TERM_ENDING = re.compile(rf"(?<=\w{{4}})(?:{'|'.join(TERM_ENDINGS)})s?\Z")
 _DIGIT_OR_AT = re.compile(r"[0-9@]")
 _NAME_JOINTS = re.compile(r"['’-]")
 _CONTEXT_TOKENS = 3
@@ -111,7 +123,7 @@ def _shape(word: str) -> str:
     if word[0].istitle() and (word.isalpha() or _NAME_JOINTS.sub("", word).isalpha()):
         if word.isupper():
             return "X" if len(word) > 1 else "initial"
-        return "Xstreet" if word.endswith(STREET_ENDINGS) else "Xx"
+        return "Xstreet" if word.endswith(STREET_ENDINGS) else "term" if _TERM_ENDING.search(word) else "Xx"
     if word.isalpha():
         return "x"
     if "@" in word[1:]:
@@ -121,14 +133,21 @@ def _shape(word: str) -> str:
     return re.sub(r"[0-9]+|[^\W0-9]+", lambda run: f"d{len(run[0])}" if run[0].isdigit() else "a", word)
 
 
-def stretches(line: str, patterns: Iterable[tuple[str, int, int]], model: SemiCrf | None = None) -> Iterator[Stretch]:
+def stretches(
+    line: str,
+    patterns: Iterable[tuple[str, int, int]],
+    model: SemiCrf | None = None,
+    vocabulary: Container[str] = (),
+    every_span: bool = False,
+) -> Iterator[Stretch]:
     """The line's candidates, cut wherever a token is outside all of them, since every path passes there.
 
     A segment that overlaps one of the validated ``patterns`` is a candidate only if it is exactly that span.
     A ``model`` scores every candidate, and those that provably lie on none of its best paths are left out.
+    A capitalised word that the text's ``vocabulary`` has in lower case too looks like a term, not like a name.
     """
     kept = []
-    for batch in batched(_described_candidates(line, patterns), _CANDIDATES_AT_ONCE):
+    for batch in batched(_described_candidates(line, patterns, vocabulary, every_span), _CANDIDATES_AT_ONCE):
         starts, ends, rows = zip(*batch)
         starts, ends = np.array([starts, ends], np.int32)
         lattice = Lattice(starts, ends, np.frombuffer(b"".join(rows), np.uint16).reshape(len(batch), -1))
@@ -146,7 +165,9 @@ def stretches(line: str, patterns: Iterable[tuple[str, int, int]], model: SemiCr
         yield Stretch(lattice, np.column_stack([edges[starts, 0], edges[ends - 1, 1]]))
 
 
-def _described_candidates(line: str, patterns: Iterable[tuple[str, int, int]]) -> Iterator[tuple[int, int, bytes]]:
+def _described_candidates(
+    line: str, patterns: Iterable[tuple[str, int, int]], vocabulary: Container[str], every_span: bool
+) -> Iterator[tuple[int, int, bytes]]:
     """The first token, the token after the last and the features of each candidate that the patterns allow."""
     words, listed = _TOKEN.findall(line), _CLASS_OF.get
     shapes = [listed(word) or ("x" if word.islower() and word.isalpha() else _shape(word)) for word in words]
@@ -154,21 +175,24 @@ def _described_candidates(line: str, patterns: Iterable[tuple[str, int, int]]) -
     for at in notable:
         if at and words[at] == words[at - 1] and shapes[at] == "Xx":
             shapes[at] = "again"
+        elif shapes[at] == "Xx" and words[at].lower() in vocabulary:
+            shapes[at] = "term"
     padded = (*"^" * _CONTEXT_TOKENS, *shapes, "$")
     matched, taken = {(start, end): kind for kind, start, end in patterns}, bytearray(len(line))
     for start, end in matched:
         taken[start:end] = b"\x01" * (end - start)
     is_only_words = not (matched or any(map(line.__contains__, "0123456789")))
     tokens = [] if is_only_words else list(_TOKEN.finditer(line))
-    for start, end in _candidates(shapes, notable):
+    for start, end in _candidates(shapes, range(len(words)) if every_span else notable):
         window = padded[start : end + _CONTEXT_TOKENS + 1]
+        wording = _wording_features(words, start, end) if every_span else b""
         if is_only_words:
-            yield start, end, _FEATURES[window, 0, False, False, None]
+            yield start, end, _FEATURES[window, 0, False, False, None] + wording
         elif (span := (tokens[start].start(), tokens[end - 1].end())) in matched or taken.find(1, *span) < 0:
             text = line[slice(*span)]
             digits = digits_of(text)
             checks = len(digits) > 12 and passes_luhn(digits), _passes_mod_97(text)
-            yield start, end, _FEATURES[window, len(digits), *checks, matched.get(span)]
+            yield start, end, _FEATURES[window, len(digits), *checks, matched.get(span)] + wording
 
 
 def _is_notable(word: str, shape: str) -> bool:
@@ -176,7 +200,7 @@ def _is_notable(word: str, shape: str) -> bool:
     return word != word.lower() or shape in ("rue", "[at]") or bool(_DIGIT_OR_AT.search(word))
 
 
-def _candidates(shapes: list[str], notable: list[int]) -> Iterator[tuple[int, int]]:
+def _candidates(shapes: list[str], notable: Sequence[int]) -> Iterator[tuple[int, int]]:
     """Every run of up to ``MAX_ENTITY_TOKENS`` from one notable token to another, whatever stands between them.
 
     The plain words at either end of a spelled-out mail address count too.
@@ -213,7 +237,19 @@ def _features(window: tuple[str, ...], n_digits: int, luhn: bool, mod_97: bool,
         f"cued digits {cue} {n_digits}",
         f"checks {luhn} {mod_97}",
         f"pattern {pattern}",
+        f"terms {shapes.count('term')} {shapes[0] == 'given'} {cue}",
+        f"amid capitals {before[-1] in _CAPITALISED} {after in _CAPITALISED}",
     ]
+    return _packed(names)
+
+
+def _wording_features(words: list[str], start: int, end: int) -> bytes:
+    """Where neither capitals nor digits mark a segment, only its own words and its neighbours can."""
+    places = {"before": start - 1, "first": start, "last": end - 1, "after": end}
+    return _packed(f"word {role} {''.join(words[max(at, 0) : at + 1]).lower()}" for role, at in places.items())
+
+
+def _packed(names: Iterable[str]) -> bytes:
     return np.array([zlib.crc32(name.encode()) % N_FEATURES for name in names], np.uint16).tobytes()
 
 

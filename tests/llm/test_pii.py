@@ -4,11 +4,13 @@ import hashlib
 import random
 import re
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from crewbrief.llm import pii, queries
+from crewbrief.llm.license_templates import TEMPLATES
 from crewbrief.llm.pii_examples import annotated_sentences
 from crewbrief.llm.pii_features import stretches
 from crewbrief.llm.semi_crf import Lattice, SemiCrf
@@ -97,6 +99,14 @@ def test_a_model_learns_names_that_no_list_holds(spark, caplog):
     assert "1 of 41 marked spans" in caplog.text
 
 
+def test_a_model_of_every_span_learns_names_without_capitals(spark):
+    names = ["kevin walsh", "yuki", "محمد علي", "דוד לוי", "ana de armas"]
+    rows = [(f"{prose(n % 4, n)} ask {names[n % 5]} about {prose(4, -n)}", names[n % 5]) for n in range(100)]
+    marked = [(text, [("person", text.index(name), text.index(name) + len(name))]) for text, name in rows]
+    annotated = spark.createDataFrame(marked, "text string, spans array<struct<kind string, start int, end int>>")
+    assert pii.tag("do ask ليلى حسن about it", pii.fit(annotated, every_span=True)) == [("person", 7, 15, False)]
+
+
 def test_leaving_out_hopeless_candidates_changes_no_best_path():
     model = pii.default_model()
 
@@ -115,6 +125,18 @@ def test_unseen_sentences_are_tagged_accurately():
     assert len(marked & found) >= 0.95 * max(len(marked), len(found))
 
 
+def test_names_in_hand_marked_prose_are_told_from_terms_places_and_headings():
+    marked_text = Path(__file__).with_name("marked_names.txt").read_text("utf-8")
+    marked = set(re.findall(r"\[(.*?)]", marked_text))
+    found = {value for kind, value in values(re.sub(r"[\[\]]", "", marked_text)) if kind == "person"}
+    assert len(marked & found) >= max(0.9 * len(marked), 0.8 * len(found))
+
+
+def test_the_defined_terms_of_a_licence_are_no_people():
+    for name in ("Apache-2.0", "GPL-3.0", "MPL-2.0", "CC-BY-SA-4.0"):
+        assert values(max((text for spdx, text in TEMPLATES if spdx == name), key=len)) == []
+
+
 def test_dynamic_programming_equals_trying_every_path():
     draw, segments = np.random.default_rng(0), [(0, 1), (0, 2), (1, 2), (1, 4), (2, 4), (3, 5), (4, 5)]
     lattice = Lattice(*np.array(segments).T, draw.integers(0, 9, (len(segments), 2)))
