@@ -43,7 +43,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
 
     A null or empty text has no ids. Of two pairs with one rank the left merges first. Time and
     memory are linear in the text, even if it is one long word. Every row stays, repeated or not,
-    and other columns pass through unless they are named ``token_ids``.
+    an empty table gives an empty one, and other columns pass through unless they are named ``token_ids``.
     """
     encoder = once_per_worker(docs.sparkSession, Encoder(ranks, pattern))
     ids = map_texts(lambda texts: encoder().encode_all(texts), pa.list_(pa.int32()), whole_text())

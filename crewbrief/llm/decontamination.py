@@ -66,7 +66,8 @@ def contamination(index: DataFrame, benchmark: DataFrame, settings: Settings = S
     Null and empty texts have no words, on either side, and a document without hits is clean. Texts
     count whole. A document exactly at the limit is contaminated. Repeated documents and null ids
     keep a row each. Items that share an id are listed once, and one with a null id hits words but
-    isn't listed. Other columns of ``benchmark`` than ``item_id`` and ``text`` are ignored.
+    isn't listed. Other columns of ``benchmark`` than ``item_id`` and ``text`` are ignored. An empty
+    corpus gives an empty table, and an empty benchmark leaves every document clean.
     """
     hits = (
         _passages(index, benchmark, settings)

@@ -3,7 +3,8 @@
 A *word* is a run of anything but ASCII white space. A *line* ends at a line feed and holds a word.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ def _lines_like(pattern: str) -> Callable[[Column], Column]:
     return lambda doc: F.size(F.filter(doc["lines"], lambda line: line.rlike(pattern)))
 
 
-def _stop_words(doc: Column) -> Column:
-    spellings = sorted({*STOP_WORDS, *map(str.capitalize, STOP_WORDS)})
+def _stop_words(doc: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
+    spellings = sorted({*stop_words, *map(str.capitalize, stop_words)})
     return F.size(F.filter(doc["words"], lambda word: word.isin(spellings)))
 
 
@@ -88,9 +89,10 @@ MEASURES: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def measure(docs: DataFrame, names: Iterable[str]) -> DataFrame:
+def measure(docs: DataFrame, names: Iterable[str], stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
     """Add the named :data:`MEASURES` of each whole text, in place of any columns of those names."""
     names = list(dict.fromkeys(names))
+    measures = MEASURES | {"n_stop_words": partial(_stop_words, stop_words=stop_words)}
     if unknown := [name for name in names if name not in MEASURES]:
         raise ValueError(f"Unknown measures {unknown}; choose among {list(MEASURES)}.")
 
@@ -100,7 +102,7 @@ def measure(docs: DataFrame, names: Iterable[str]) -> DataFrame:
         return F.struct(text.alias("text"), words.alias("words"), lines.alias("lines"))
 
     def counts(doc: Column) -> Column:
-        return F.struct(*(MEASURES[name](doc).cast("long").alias(name) for name in names))
+        return F.struct(*(measures[name](doc).cast("long").alias(name) for name in names))
 
     # Spark copies a plain projection into any later filter. Behind ``inline`` each text is measured once.
     return docs.drop(*names).select("*", F.inline(F.transform(F.transform(F.array(whole_text()), parts), counts)))

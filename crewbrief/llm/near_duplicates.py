@@ -52,7 +52,7 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
     The class depends on the whole text alone, case and ASCII punctuation aside. Null and empty texts
     are copies of each other; other texts without words match only their exact copies. A similarity
     equal to the threshold links. Repeated rows are copies like any other. A null id is a member but
-    names a class only if it has no other id. Other columns are ignored.
+    names a class only if it has no other id. Other columns are ignored, and an empty table gives an empty one.
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"))
     return join_narrow(rows, _copied_texts(docs, settings), ["digest"], "left").selectExpr(

@@ -139,7 +139,8 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability of good quality, and ``predicted``, which is 1 from 0.5 on.
 
     Only the whole text counts; null and empty texts are scored like any other, from counts of 0.
-    Every row stays, repeated or not, and other columns pass through unless a result has their name.
+    A very long text takes time and memory in proportion. Every row stays, repeated or not, an empty
+    table gives an empty one, and other columns pass through unless a result has their name.
     """
     measured = measure(docs.select(F.struct("*").alias("row"), "text"), _MEASURES)
     probability = 1 / (1 + F.exp(-let(F.array(*_features()), model.log_odds)))

@@ -1,13 +1,13 @@
 """Keep or reject texts by a table of thresholds, compiled into one Spark projection."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewbrief.llm.measures import measure
+from crewbrief.llm.measures import STOP_WORDS, measure
 
 
 @dataclass(frozen=True)
@@ -43,14 +43,17 @@ RULES = (
 )
 
 
-def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
     """Add the measures that ``rules`` use, ``failed_rules`` in the table's order, and ``kept``.
 
     A null or empty text measures 0 throughout and so breaks no rule on a ratio. A text of n words
-    takes n log n steps. A value equal to its bound passes. Every row stays, repeated or not, and
-    other columns pass through unless a result has their name.
+    takes n log n steps. A value equal to its bound passes. Every row stays, repeated or not, an
+    empty table gives an empty one, and other columns pass through unless a result has their name.
+
+    The default ``stop_words`` are English, German, French and Spanish, so prose in another language
+    breaks ``few_stop_words`` unless its own are passed, in lower case, or that rule is left out.
     """
     used = ["n_words", *(name for rule in rules for name in (rule.count, rule.per) if name)]
     verdicts = F.array(*(F.when(rule.broken(), rule.name) for rule in rules)).cast("array<string>")
     failed = F.array_compact(verdicts)
-    return measure(docs, used).withColumns({"failed_rules": failed, "kept": F.size(failed) == 0})
+    return measure(docs, used, stop_words).withColumns({"failed_rules": failed, "kept": F.size(failed) == 0})

@@ -85,8 +85,8 @@ def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     """Add ``n_tokens`` of the whole text. The string of a special token inside a text counts as one.
 
     A null or empty text counts 0, and a word of n bytes takes n log n steps. Of two pairs with one
-    rank the left merges first. Every row stays, repeated or not, and other columns pass through
-    unless they are named ``n_tokens``.
+    rank the left merges first. Every row stays, repeated or not, an empty table gives an empty one, and
+    other columns pass through unless they are named ``n_tokens``.
     """
     local = once_per_worker(docs.sparkSession, counter)
     counts = map_texts(lambda texts: list(map(local().count, texts.to_pylist())), pa.int64(), whole_text())

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewbrief.llm import queries, queries_sql
+from crewbrief.llm.measures import STOP_WORDS
 from crewbrief.llm.quality_classifier import Gaussian, draw_labels, drop_low_quality, fit, score
 from crewbrief.llm.quality_rules import Rule, apply_rules
 from tests.llm.corpus import ODD_ROWS, clashing, frame, prose, tally, words
@@ -69,6 +70,12 @@ def test_filtering_by_the_rules_measures_once_without_python_or_a_shuffle(spark,
     assert not re.search("Python|Arrow|Exchange", plan) and plan.count("array_distinct(lambda") == 2
 
 
+def test_prose_in_another_language_passes_with_its_own_stop_words(spark):
+    docs = frame(spark, [" ".join(f"слово{number} и другое{number}" for number in range(10))])
+    assert apply_rules(docs).first().failed_rules == ["few_stop_words"]
+    assert apply_rules(docs, stop_words=["и", "в", "на"]).first().kept
+
+
 def test_the_rule_report_equals_its_sql(spark, samples):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{samples}/documents.parquet").create_view("documents")
@@ -123,6 +130,33 @@ def test_the_log_density_is_the_gaussian_one(spark):
     assert spark.range(1).select(density).first()[0] == pytest.approx(expected)
 
 
+def plain_features(text):
+    parts, lines = text.split(), [line for line in text.split("\n") if line.split()]
+    stops = sum(word in STOP_WORDS or word in map(str.capitalize, STOP_WORDS) for word in parts)
+    n_chars, echoes = len("".join(parts)), sum(map(str.__eq__, parts, parts[1:]))
+    per_word = np.array([n_chars + 50, len(set(parts)) + 8, stops + 3, echoes, len(lines) + 0.3]) / (len(parts) + 10)
+    signs = [len(re.findall("[#*$%&|<>]", text)), text.count("!"), sum(map(str.isupper, text)) + 1]
+    return np.sqrt([*per_word, *np.array(signs) / (n_chars + 50)])
+
+
+def test_the_whole_fit_and_its_scores_equal_a_plain_numpy_version(spark):
+    texts = [prose(20 + seed, seed) + " Oh! #\nno no" * (seed % 3) for seed in range(90)]
+    marks = np.array([int(random.Random(seed).random() < 0.3 + 0.2 * (seed % 3)) for seed in range(70)])
+    features = np.array(list(map(plain_features, texts)))
+    classes = [features[:70][marks == mark] for mark in (0, 1)]
+    pooled = sum(len(rows) * np.cov(rows.T, bias=True) for rows in classes) / 70
+
+    def weighted_density(rows):
+        blended = (np.cov(rows.T, bias=True) + pooled) / 2
+        covariance, centred = 0.9 * blended + np.diag(0.1 * np.diag(blended) + 1e-6), features - rows.mean(axis=0)
+        distances = (centred * np.linalg.solve(covariance, centred.T).T).sum(axis=1)
+        return (len(rows) + 1) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance))
+
+    docs, (bad, good) = frame(spark, texts), map(weighted_density, classes)
+    scored = score(docs, fit(docs, labels_of(spark, list(enumerate(marks.tolist()))))).orderBy("doc_id")
+    assert [row.score for row in scored.collect()] == pytest.approx(good / (good + bad), abs=1e-7)
+
+
 def test_held_out_labels_are_predicted(spark, samples):
     scores = {row.doc_id: row for row in queries.quality_scores(spark, samples).collect()}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in scores.items())
