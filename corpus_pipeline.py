@@ -21,27 +21,42 @@ from crewbrief.session import stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents and drop those that the model rejects; without labels, none."""
+    """Learn quality from the labelled documents and drop those that the model rejects; without labels, none.
+
+    A very long text is measured whole. A score of exactly 0.5 passes, and repeated rows fare alike.
+    """
     return quality_classifier.drop_low_quality(docs, quality_classifier.fit(docs, training_labels(spark, sf_dir)))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of exact and near copies, and a repeated row once."""
+    """Keep the document with the lowest id of each class of exact and near copies, and a repeated row once.
+
+    A very long text is shingled whole. Copies that tie in their id are decided by their content.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which a twentieth of the words, or more, repeat benchmark items."""
+    """Drop the documents in which a twentieth of the words, or more, repeat benchmark items.
+
+    A very long text is searched whole, and so takes more hits to be dropped. Repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a mark in place of each secret and ``n_chars`` counted anew."""
+    """Keep every document, with a mark in place of each secret and ``n_chars`` counted anew.
+
+    A very long text is scanned whole. Secrets that start together get the mark of the first rule.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, ``token_ids`` and ``n_tokens``, and whether decoding the ids ``restores_text``."""
+    """Each document's ``doc_id``, ``token_ids`` and ``n_tokens``, and whether decoding the ids ``restores_text``.
+
+    Every row stays. A very long text is encoded whole, and of two merges of one rank the left is made first.
+    """
     return bpe.round_trip(docs, bpe.read_ranks(tokenizer_file(RANK_FILE))).select(
         "doc_id",
         "token_ids",
