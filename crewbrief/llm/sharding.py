@@ -31,12 +31,14 @@ def assign_shards(
     ``links`` has two columns of ids; by default equal texts are linked. Every shard's bytes differ
     from the mean by at most the largest document, so a group that outgrows a shard is split. Slots
     run from 0 without gaps, in a fixed pseudo-random order. The rounds end early when two in a row
-    each win less than the share ``min_gain`` of the links.
+    each win less than the share ``min_gain`` of the links. They find a local optimum, which for a few
+    groups of about a shard each may be no better than a random deal.
 
     A null text is empty, with the size of a bare record. Ties go by a hash of the id, so the
     result doesn't depend on partitioning. Rows that share an id move together but take a slot
     each. A null id has no links; links to null or unknown ids and loops are ignored, and
-    repeated links count once. Other columns are ignored.
+    repeated links count once. Other columns are ignored, and an empty table gives an empty manifest.
+    A very long text is read once, for its size and digests, and is never split between shards.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
