@@ -65,10 +65,12 @@ class ContextTrie:
 
         steps = direct.where("NOT known").select("event", F.explode(F.lit(list(range(self.order + 1)))).alias("order"))
         steps = lookup(steps.withColumn("path", _last_bytes("event", "order + 1")), self.edges.drop("order"), ["path"])
-        steps = lookup(steps.withColumn("context", _context()), self.contexts, ["context"])
         predicts = F.isnotnull("log10_p")
+        # The shortest contexts, which most events share, nearly always predict and so stay out of this join.
+        escaping = lookup(steps.where(~predicts).withColumn("context", _context()), self.contexts, ["context"])
+        steps = steps.where(predicts).unionByName(escaping, allowMissingColumns=True)
         predicted = F.coalesce(F.max_by("log10_p", F.when(predicts, F.col("order"))), F.lit(-math.log10(N_SYMBOLS)))
-        escapes = F.zeroifnull(F.sum(F.when(~predicts, F.col("log10_escape").cast("decimal(18, 15)"))))
+        escapes = F.zeroifnull(F.sum(F.col("log10_escape").cast("decimal(18, 15)")))
         escaped = steps.groupBy("event").agg((predicted + escapes).alias("log10_p"), F.lit(False).alias("known"))
         return direct.where("known").unionByName(escaped)
 
