@@ -12,7 +12,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,7 +26,7 @@ MEMO_BYTES = 24 << 20
 # What a memo's entry takes besides its event.
 _ENTRY_BYTES = 16
 # A task adds up its counts when it holds this much, and hands them on if half of it remains.
-_HELD_BYTES = 64 << 20
+_HELD_BYTES = 24 << 20
 # Log-probabilities are multiples of this. Their sums are then exact, in any order, down to -500,000.
 _GRAIN = 2.0**-34
 
@@ -79,13 +79,14 @@ def score_texts(docs: DataFrame, models: Mapping[str, Model], memo_bytes: int =
     """
     spark = docs.sparkSession
     memos = in_parallel(spark, (partial(_Memo.of, model, memo_bytes) for model in models.values()))
+    scored = pa.struct({name: memo.result_type for name, memo in zip(models, memos, strict=True)})
+    local_memos = once_per_worker(spark, memos)
 
-    def by_memo(memo: _Memo) -> Column:
-        local = once_per_worker(spark, memo)
-        return map_texts(lambda texts: local().score(texts), memo.result_type, whole_text())
+    def by_memos(texts: pa.Array) -> pa.StructArray:
+        return pa.StructArray.from_arrays([memo.score(texts) for memo in local_memos()], scored.names)
 
-    begun = docs.select("doc_id", *(by_memo(memo).alias(name) for name, memo in zip(models, memos, strict=True)))
-    begun = stage(begun.withColumn("_row", F.monotonically_increasing_id()))
+    begun = docs.select("doc_id", map_texts(by_memos, scored, whole_text()).alias("by_memos"))
+    begun = stage(begun.select("doc_id", "by_memos.*", F.monotonically_increasing_id().alias("_row")))
     scores = begun.select("_row", "doc_id", *(F.col(name).dropFields("rare").alias(name) for name in models))
     for name, model in models.items():
         rare = begun.select("_row", F.inline(F.col(name)["rare"]))
