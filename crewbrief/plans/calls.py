@@ -10,7 +10,7 @@ from crewbrief.plans.poll import poll_at
 from crewbrief.plans.reconcile import reconcile_results
 from crewbrief.plans.run import Run
 from crewbrief.plans.snapshot_poll import poll_master_data
-from crewbrief.schemas import JOURNAL_HEADS, OUTBOX, STATUS_REPLIES
+from crewbrief.schemas import JOURNAL_HEADS, LOG, OUTBOX, STATUS_REPLIES
 
 DELIVERY = "delivery"
 
@@ -38,7 +38,7 @@ def deliver(run: Run) -> None:
     """The tables that gain a folder with every delivery can't wait for the nightly packing."""
     with run.store.lock:
         deliver_statuses(run, enabled=True)
-        pack_tables(run.store, [OUTBOX, JOURNAL_HEADS, STATUS_REPLIES], max_loose=30)
+        pack_tables(run.store, [OUTBOX, JOURNAL_HEADS, STATUS_REPLIES, LOG], max_loose=30, for_good=False)
 
 
 OUTGOING_CALLS: dict[str, Callable[[Run], None]] = {

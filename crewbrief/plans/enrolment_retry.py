@@ -24,7 +24,7 @@ def retry_enrolments(run: Run) -> DataFrame:
     job_types = store.read(schemas.JOB_TYPES).select("jp_id", "name", "sdo_content_id")
     waiting = lookup(store.read(schemas.ASSIGNMENTS).where(~is_enrolled() & ~is_closed()), job_types, ["jp_id"])
     hopeless = F.when(~has_content(), "no_content").when(F.col("work_date") < run.as_of.date(), "too_late")
-    retried = checkpoint(waiting.where(hopeless.isNull()).drop("sdo_mmember_id"))
+    retried = checkpoint(waiting.where(has_content() & (F.col("work_date") >= run.as_of.date())).drop("sdo_mmember_id"))
 
     sessions, persons = store.read(schemas.BRIEFING_SESSIONS), store.read(schemas.PERSONS)
     new_sessions, linked = in_parallel(

@@ -9,8 +9,10 @@ from crewbrief.sources.store import Store
 MAX_LOOSE_FOLDERS = 8
 
 
-def pack_tables(store: Store, tables: Iterable[Table] = schemas.TABLES, max_loose: int = MAX_LOOSE_FOLDERS) -> None:
-    """Join the many small folders that frequent appends leave, which would slow every read down."""
+def pack_tables(
+    store: Store, tables: Iterable[Table] = schemas.TABLES, max_loose: int = MAX_LOOSE_FOLDERS, for_good: bool = True
+) -> None:
+    """Join the many small folders that frequent runs leave, and fold in their changes. Both slow every read down."""
     with store.transaction() as changes:
         for table in tables:
-            changes.pack(table, max_loose)
+            changes.pack(table, max_loose, for_good)

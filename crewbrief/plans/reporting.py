@@ -17,7 +17,7 @@ def publish_reports(run: Run) -> dict[str, DataFrame]:
     They go to a store of their own, in the folder ``reports`` of the state. Reporting therefore
     changes none of the jobs' tables, and may run while another process writes them.
     """
-    state = run.store.at_version(run.store.version)
+    state = run.store.snapshot()
     assignments, persons, job_types = map(state.read, (ASSIGNMENTS, PERSONS, JOB_TYPES))
     crews, enterprises, roads = map(state.read, (CREWS, ENTERPRISES, ROADS))
     reports = {

@@ -269,8 +269,11 @@ class Transaction:
         untouched = self.store.read_parts(table, parts).join(rows.select(*table.keys), list(table.keys), "left_anti")
         self.replace_parts(table, parts, untouched.unionByName(rows))
 
-    def pack(self, table: Table, max_loose: int) -> None:
-        """Join a partition's folders once more than ``max_loose`` have gathered, and fold in as many changes."""
+    def pack(self, table: Table, max_loose: int, for_good: bool = True) -> None:
+        """Join a partition's folders once more than ``max_loose`` have gathered, and fold in as many changes.
+
+        Unless that is done ``for_good``, the result counts as loose, and joins the next packing.
+        """
         parts, partitions, joined = self.store.parts(table), defaultdict(list), set()
         for part in set(parts) - {_INPUT}:
             partitions[table.partition_by and partition_value(part)].append(part)
@@ -282,8 +285,8 @@ class Transaction:
             elif many_changes or len(loose) > max_loose:
                 joined.update(together if self.store.has_written(table) else parts)
         if joined:
-            rows = self.store.read_parts(table, sorted(joined))
-            self._add(table, Write(rows, frozenset(joined), PACKED, no_newer_than=self._age(table, joined)))
+            rows, label = self.store.read_parts(table, sorted(joined)), PACKED if for_good else ""
+            self._add(table, Write(rows, frozenset(joined), label, no_newer_than=self._age(table, joined)))
 
     def archive(
         self, table: Table, parts: list[str], moved: DataFrame, kept: DataFrame, input_through: int | None = None

@@ -127,12 +127,18 @@ class ContinuousSync:
                 self._log("job_regrouped", name, "The road groups or servers have changed")
 
     def _start(self, name: str) -> None:
-        run, feeds, has_called = self.run.under(self.settings), [], threading.Event()
-        follow = run.store.inputs.stream
+        """Return once the job has worked off the waiting replies, made its first calls, and taken in their replies."""
+        run, has_called = self.run.under(self.settings), threading.Event()
+        follow, feeds = run.store.inputs.stream, []
         if name == cycle.MASTER_DATA:
             feeds.append(start_sync(run.store, follow(schemas.MASTER_FEED), self.feed_interval))
         elif name == cycle.INTAKE:
             feeds.append(start_intake(run, follow(schemas.WORK_FEED), self.clock, self.feed_interval))
+        self._jobs[name] = list(feeds)
+
+        def catch_up() -> None:
+            for feed in feeds:
+                feed.processAllAvailable()
 
         def call() -> None:
             try:
@@ -140,10 +146,10 @@ class ContinuousSync:
             finally:
                 has_called.set()
 
-        self._jobs[name] = [on_trigger(run.store.spark, self.schedules[name].interval, call), *feeds]
+        catch_up()
+        self._jobs[name].insert(0, on_trigger(run.store.spark, self.schedules[name].interval, call))
         has_called.wait()
-        for feed in feeds:
-            feed.processAllAvailable()
+        catch_up()
 
     def _call_if_due(self, name: str) -> None:
         """The period is bookmarked, so a restart repeats none. A failure is logged, and left to the next trigger."""

@@ -13,6 +13,7 @@ from crewbrief.session import shared_folder
 
 # The plan of a query that writes ends in reading what it wrote, and shows nothing.
 WRITING = """
+    archive_history poll_master_data
     audit_log backfill_contacts deliver_statuses enrolment_retry export_changes failure_risk_model feed_errors
     intake_assignments journal_append journal_compact merge_ person_link poll_work publish_reports reconcile_results
     register_ reject_rows run_ service_lookup settings_ status_outbox stream_ sync_master_data table_write
