@@ -5,7 +5,7 @@ as a join on terms. Everything is a DataFrame operation.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -23,10 +23,11 @@ from crewbrief.session import stage
 UNKNOWN = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*|\.lesser)?(\.(txt|md|rst))?\z"
-# Wording by which a file states terms of its own, whether or not a template knows them.
+# Wording by which a file states terms of its own, known to a template or not. The look-ahead only saves time.
 DECLARATION = (
-    r"(?i)spdx-license-identifier|\b(?:(?:licen[cs]ed|released|distributed) under|licen[cs]e(?::|,? version)"
-    r"|rights reserved|proprietary|confidential\b|non-?commercial|internal use only|do not (?:copy|(?:re)?distribute))"
+    r"(?i)(?=[cdilnprs][eimnopr])\b(?:spdx-license-identifier|(?:licen[cs]ed|released|distributed) under"
+    r"|licen[cs]e(?::|,? version)|rights reserved|proprietary|confidential\b|non-?commercial|internal use only"
+    r"|do not (?:copy|(?:re)?distribute))"
 )
 # Adjacent paragraphs with these words are also scored together, as the clauses of one notice.
 _NOTICE_PART = r"licen[cs]e|copyright|rights reserved|permission|public domain|distribut|warrant|liab[li]"
@@ -79,7 +80,7 @@ def scan_licenses(
     )
     keys = ["digest", "is_license_file"]
     vectors = _template_vectors(files.sparkSession, templates)
-    contenders = computed_once(rows, "passages", F.filter(_passages(), _within_reach(vectors, threshold)))
+    contenders = computed_once(rows.withColumn("passages", _passages()), "passages", _within_reach(vectors, threshold))
     suspects = stage(contenders.where("is_license_file OR size(passages) > 0").select("path", *keys, "passages"))
     findings = stage(_findings(suspects, keys, vectors, threshold, deciding_terms))
     license_files = lookup(suspects.where("is_license_file").select("path", *keys), findings, keys)
@@ -120,27 +121,29 @@ def _passages() -> Column:
     return let(_folded("text"), of)
 
 
-def _within_reach(vectors: _Vectors, threshold: float) -> Callable[[Column], Column]:
-    """A test that only such passages fail whose cosine with every template is provably below the threshold.
+def _within_reach(vectors: _Vectors, threshold: float) -> Column:
+    """The ``passages`` without those whose cosine with every template is provably below the threshold.
 
     No cosine exceeds the share of a passage's length that lies in the templates' terms. That share is
-    overestimated here, by giving each such term the greatest idf of its class, common or not.
+    overestimated here, by giving each such term the greatest idf there is, or half of it if it is common.
     """
     rarities = dict(vectors.terms.select("term", "idf").distinct().collect())
     common = [term for term, idf in rarities.items() if idf <= vectors.unseen_idf / 2]
     needed = max(threshold - 1e-6, 0) ** 2
 
-    def most_weight(terms: Column) -> Column:
-        return _GAIN_BY_REPEAT * F.size(terms) - (_GAIN_BY_REPEAT - 1) * F.size(F.array_distinct(terms))
+    def among(terms: str, listed: Iterable[str]) -> str:
+        # A term holds no quote or backslash. As Columns, thousands of literals would take a call to the JVM each.
+        return f"array(filter({terms}, term -> term IN ({', '.join(map(repr, ['', *listed]))})))"
 
-    def reaches(terms: Column) -> Column:
-        def given(known: Column) -> Column:
-            inside = most_weight(known) - 0.75 * let(F.filter(known, lambda term: term.isin(common)), most_weight)
-            return (F.size(known) > 0) & ((1 - needed) * inside >= needed * F.size(F.array_except(terms, known)))
+    def most_weight(terms: str) -> str:
+        return f"({_GAIN_BY_REPEAT}D * size({terms}) - {_GAIN_BY_REPEAT - 1}D * size(array_distinct({terms})))"
 
-        return let(F.filter(terms, lambda term: term.isin(list(rarities))), given)
-
-    return lambda passage: let(F.regexp_extract_all(passage, F.lit(_TERM), 0), reaches)
+    return F.expr(
+        f"""filter(passages, passage -> exists(array(regexp_extract_all(passage, r'{_TERM}', 0)), terms ->
+            exists({among("terms", rarities)}, known -> size(known) > 0 AND exists({among("known", common)}, common ->
+                {1 - needed}D * ({most_weight("known")} - 0.75D * {most_weight("common")})
+                    >= {needed}D * size(array_except(terms, known))))))"""
+    )
 
 
 def _findings(
