@@ -192,10 +192,13 @@ def _best_templates(passages: DataFrame, vectors: _Vectors, threshold: float, de
         F.count_if(F.col("term").isin(list(deciding))).alias("deciding"), F.count_if(_is_version()).alias("versions")
     )
     norms = weights.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), telling.alias("own"))
+    # A deciding term only qualifies a licence. It takes a term that at most half of all licences use to name one.
+    naming = F.bool_or(~F.col("term").isin(list(deciding)) & (F.col("idf") >= math.log(3))).alias("is_named")
     products = (
-        join_narrow(weights, vectors.terms.drop("idf"), ["term"], "inner")
+        join_narrow(weights, vectors.terms, ["term"], "inner")
         .groupBy("passage", "template", "license", "versioned")
-        .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"), telling.alias("shared"))
+        .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"), telling.alias("shared"), naming)
+        .where("is_named OR shared.deciding = 0")
     )
     # Rounded, so that the order in which the sums were taken decides no tie.
     cosines = products.join(norms, "passage").selectExpr(

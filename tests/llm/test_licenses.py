@@ -109,6 +109,7 @@ NOTICES = {
     "CC BY-NC-SA 3.0": UNKNOWN,
     "Mozilla Public License Version 1.1": UNKNOWN,
     "Copyright 2020 Foo": "MIT",
+    "This is by ND.": "MIT",
 }
 
 
