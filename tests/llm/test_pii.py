@@ -126,6 +126,7 @@ def test_unseen_sentences_are_tagged_accurately():
 
 
 def test_names_in_hand_marked_prose_are_told_from_terms_places_and_headings():
+    # The text and the people in it are made up for the test. Names stand in square brackets.
     marked_text = Path(__file__).with_name("marked_names.txt").read_text("utf-8")
     marked = set(re.findall(r"\[(.*?)]", marked_text))
     found = {value for kind, value in values(re.sub(r"[\[\]]", "", marked_text)) if kind == "person"}
