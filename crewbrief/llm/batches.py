@@ -32,6 +32,11 @@ def text_slices(*texts: pa.Array, budget: int = _SLICE_BYTES) -> Iterator[slice]
     return bounded_runs(sum(pc.binary_length(column).to_numpy() for column in texts) + _ROW_BYTES, budget)
 
 
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    """The rows one by one, of a table whose every row is a large piece of work."""
+    return (row for batch in batches for row in batch.to_struct_array())
+
+
 def map_texts(function: Callable[..., pa.Array | Sequence], returns: pa.DataType, *texts: Column) -> Column:
     """Apply ``function`` to slices of non-null ``texts``; it returns one value per row.
 

@@ -4,38 +4,28 @@ A *window* is any 13 consecutive words of an item; an item of fewer words, but n
 A document word inside an occurrence of a window is *hit*.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crewbrief.llm.batches import lists_of, offsets_of, ranks_in_runs
+from crewbrief.llm.batches import offsets_of, once_per_worker, rows_of
 from crewbrief.llm.columns import text_digest, whole_text
 from crewbrief.llm.joins import join_narrow
-from crewbrief.llm.positional_index import LARGE_ROW_OPTIONS, Segment, build_index, indexed_documents
-from crewbrief.llm.words import split_words
-from crewbrief.session import fresh_folder, stage
+from crewbrief.llm.positional_index import Segment, build_index, indexed_documents
+from crewbrief.llm.routing import route
+from crewbrief.llm.words import split_words, windows_of
+from crewbrief.operators.lookups import lookup
+from crewbrief.session import stage
 
 _PASSAGES = pa.schema(
     {"segment": pa.int64(), "item_id": pa.string(), "ordinal": pa.int32(), "start": pa.int64(), "end": pa.int64()}
 )
-# As in a segment, terms are joined by spaces and numbers packed.
-_BLOCK = pa.schema(
-    {
-        "block": pa.int64(),
-        "item_ids": pa.list_(pa.string()),
-        "vocabulary": pa.string(),
-        "numbers": pa.binary(),
-        "counts": pa.binary(),
-    }
-)
-_PACKED = np.dtype("<i4")
 # What an item counts for besides its text, so that a block of very short items is bounded too.
 _ITEM_BYTES = 64
 
@@ -44,8 +34,11 @@ _ITEM_BYTES = 64
 class Settings:
     """With ``slop``, a window also occurs where up to that many other words interrupt it.
 
-    A document is contaminated when one in ``words_per_hit`` of its words is hit, or more. The
-    benchmark meets the index in blocks of about ``block_bytes`` of text, however large it is.
+    A document is contaminated when one in ``words_per_hit`` of its words is hit, or more.
+
+    A task holds a block of about ``block_bytes`` of items at a time. A benchmark that is measured to fit
+    one block is broadcast. The items of a larger one go only to the segments that have a window's rarest
+    key, so the index is read twice, however large the benchmark. The results are the same either way.
     """
 
     window_words: int = 13
@@ -109,56 +102,59 @@ def _words_covered(spans: Column) -> Column:
 
 
 def _passages(index: DataFrame, benchmark: DataFrame, settings: Settings) -> DataFrame:
-    """Pair each block of items with each segment, and intersect the lists of its terms where they are stored."""
+    """Measure the distinct items, and bring them to the segments in the way that suits their size."""
+    distinct = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
+    n_bytes = F.octet_length(F.concat_ws("", "item_id", "text")).cast("long") + _ITEM_BYTES
+    items = stage(distinct.withColumns({"item": F.monotonically_increasing_id(), "n_bytes": n_bytes}))
+    fits_one_block = (items.agg(F.sum("n_bytes")).first()[0] or 0) <= settings.block_bytes
+    return (_search_in_place if fits_one_block else _search_routed)(index, items, settings)
+
+
+def _search_in_place(index: DataFrame, items: DataFrame, settings: Settings) -> DataFrame:
+    """Broadcast a single block to where the segments are stored, so that no posting moves."""
+    listed = items.select("item_id", "text").toArrow()
+    block = once_per_worker(index.sparkSession, _Block(*(column.combine_chunks() for column in listed), settings))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = None
-        for row in (row for batch in batches for row in batch.to_struct_array()):
-            if block != row["block"].as_py():
-                block, vocabulary = row["block"].as_py(), pc.split_pattern(row["vocabulary"], " ").values
-                numbers, counts = (np.frombuffer(row[key].as_buffer(), _PACKED) for key in ("numbers", "counts"))
-                owners, windows = _windows(numbers, counts, settings.window_words)
-            spans = np.empty((0, 4), np.int64)
-            for found in Segment(row, vocabulary).find(windows, settings.slop):
-                spans = _merged(np.concatenate([spans, np.column_stack([owners[found.phrases], *found[1:]])]))
-            columns = [pa.repeat(row["segment"], len(spans)), row["item_ids"].values.take(spans[:, 0]), *spans.T[1:]]
-            yield pa.record_batch(columns, schema=_PASSAGES)
-
-    # With the hint each task reads its share of both tables itself; a broadcast would gather all blocks in one place.
-    pairs = index.crossJoin(_blocks(benchmark, settings.block_bytes).hint("shuffle_replicate_nl"))
-    return pairs.mapInArrow(search, from_arrow_schema(_PASSAGES))
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
-    """The distinct items, split into words and written as one row for about ``block_bytes`` of text."""
-    items = stage(benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct())
-    total = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 1
-    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(math.ceil(total / block_bytes))))
-    schema, folder = from_arrow_schema(_BLOCK), fresh_folder(benchmark.sparkSession, "blocks")
-    dealt.groupBy("block").applyInArrow(_packed, schema).write.options(**LARGE_ROW_OPTIONS).parquet(folder)
-    return benchmark.sparkSession.read.schema(schema).parquet(folder)
-
-
-def _packed(items: pa.Table) -> pa.Table:
-    terms, numbers, counts = split_words(items["text"].combine_chunks())
-    if not len(terms):
-        return _BLOCK.empty_table()
-    columns = [
-        items["block"][:1],
-        lists_of(items["item_id"].combine_chunks(), [len(items)]),
-        pc.binary_join(lists_of(terms, [len(terms)]), " "),
-        [numbers.astype(_PACKED).tobytes()],
-        [counts.astype(_PACKED).tobytes()],
-    ]
-    return pa.table(columns, schema=_BLOCK)
-
-
-def _windows(numbers: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The item of each window, and the windows as rows of term numbers padded with -1."""
-    n_windows = np.maximum(counts - size + 1, counts > 0)
-    owners, first_words = np.repeat(np.arange(len(counts)), n_windows), offsets_of(counts)
-    words = (first_words[owners] + ranks_in_runs(n_windows))[:, None] + np.arange(size)
-    return owners, np.where(words < first_words[owners + 1, None], numbers.take(words, mode="clip"), -1)
+        return map(block().passages_in, rows_of(batches))
+
+    return index.mapInArrow(search, from_arrow_schema(_PASSAGES))
+
+
+def _search_routed(index: DataFrame, items: DataFrame, settings: Settings) -> DataFrame:
+    """Join each segment to the items that it may hold, in as many blocks as these fill. Most have one or none."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_Block(*row["items"].values.flatten(), settings).passages_in(row) for row in rows_of(batches))
+
+    routes = stage(route(index, items, settings.window_words, exact=settings.slop == 0))
+    sent = lookup(routes, items, ["item"], "inner")
+    loads = stage(sent.groupBy("segment").agg(F.ceil(F.sum("n_bytes") / settings.block_bytes).alias("n_blocks")))
+    blocks = (
+        join_narrow(sent, loads, ["segment"], "inner")
+        .groupBy("segment", F.pmod(F.xxhash64("item"), "n_blocks").alias("block"))
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    )
+    visited = join_narrow(index, loads, ["segment"], "left_semi")
+    return lookup(blocks, visited, ["segment"], "inner").mapInArrow(search, from_arrow_schema(_PASSAGES))
+
+
+class _Block:
+    """Some items, split into words once for all the segments that they are looked for in."""
+
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, settings: Settings):
+        self._item_ids, self._words, self._settings = item_ids, split_words(texts), settings
+
+    @cached_property
+    def _windows(self) -> tuple[np.ndarray, np.ndarray]:
+        return windows_of(self._words, self._settings.window_words)
+
+    def passages_in(self, segment: pa.StructScalar) -> pa.RecordBatch:
+        (owners, windows), spans = self._windows, np.empty((0, 4), np.int64)
+        for found in Segment(segment, self._words.terms).find(windows, self._settings.slop):
+            spans = _merged(np.concatenate([spans, np.column_stack([owners[found.phrases], *found[1:]])]))
+        columns = [pa.repeat(segment["segment"], len(spans)), self._item_ids.take(spans[:, 0]), *spans.T[1:]]
+        return pa.record_batch(columns, schema=_PASSAGES)
 
 
 def _merged(spans: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 The index is split by document, not by term. A *segment* is one row that covers a megabyte or so of
 consecutive documents, whose words are numbered straight through. It holds their distinct terms and,
 term after term, the positions at which each occurs. The commonest word thus has a short list in
-every segment, no list grows with the corpus, and neither building nor searching shuffles a posting.
+every segment, no list grows with the corpus, and a segment is built and searched by itself.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from crewbrief.llm.batches import bounded_runs, lists_of, offsets_of, ranks_in_runs, text_slices
 from crewbrief.llm.columns import text_digest, whole_text
-from crewbrief.llm.words import split_words
+from crewbrief.llm.words import Words, split_words
 from crewbrief.session import fresh_folder
 
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "digest": pa.binary(), "n_words": pa.int64()})
@@ -28,7 +28,7 @@ _SEGMENT = pa.schema(
 )
 _PACKED = np.dtype("<i4")
 # Parquet's defaults expect small rows, and would buffer hundreds of segments.
-LARGE_ROW_OPTIONS = {
+_LARGE_ROW_OPTIONS = {
     "parquet.block.size": 16 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.enable.dictionary": False,
@@ -47,7 +47,7 @@ def build_index(docs: DataFrame, folder: str | None = None, segment_bytes: int =
     folder = folder or fresh_folder(docs.sparkSession, "index")
     rows = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), whole_text().alias("text"))
     index = rows.mapInArrow(segments, from_arrow_schema(_SEGMENT))
-    index.withColumn("segment", F.monotonically_increasing_id()).write.options(**LARGE_ROW_OPTIONS).parquet(folder)
+    index.withColumn("segment", F.monotonically_increasing_id()).write.options(**_LARGE_ROW_OPTIONS).parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
@@ -74,6 +74,19 @@ def indexed_documents(index: DataFrame) -> DataFrame:
     return listed.select("segment", "ordinal", "document.*")
 
 
+def segment_words(row: pa.StructScalar) -> Words:
+    """The words of a segment's documents in order, put back together from its postings."""
+    frequencies, positions = _unpacked(row)
+    numbers = np.empty_like(positions)
+    numbers[positions] = np.repeat(np.arange(len(frequencies)), frequencies)
+    counts = row["documents"].values.field("n_words").to_numpy()
+    return Words(pc.split_pattern(row["terms"], " ").values, numbers, counts)
+
+
+def _unpacked(row: pa.StructScalar) -> tuple[np.ndarray, ...]:
+    return tuple(np.frombuffer(row[key].as_buffer(), _PACKED) for key in ("frequencies", "positions"))
+
+
 class Occurrences(NamedTuple):
     """Which phrase occurs in which of a segment's documents, from which word up to which."""
 
@@ -88,7 +101,7 @@ class Segment:
 
     def __init__(self, row: pa.StructScalar, vocabulary: pa.Array):
         self._first_words = offsets_of(row["documents"].values.field("n_words").to_numpy())
-        frequencies, positions = (np.frombuffer(row[key].as_buffer(), _PACKED) for key in ("frequencies", "positions"))
+        frequencies, positions = _unpacked(row)
         numbers = pc.index_in(pc.split_pattern(row["terms"], " ").values, vocabulary).fill_null(-1).to_numpy()
         wanted = np.flatnonzero(numbers >= 0)
         wanted = wanted[np.argsort(numbers[wanted])]

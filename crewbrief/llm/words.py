@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from crewbrief.llm.batches import offsets_of
+from crewbrief.llm.batches import offsets_of, ranks_in_runs
 
 # Lower-cases A to Z and turns every other ASCII byte but letters and digits into a space.
 _FOLD = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
@@ -34,3 +34,15 @@ def split_words(texts: pa.Array, fold: bytes = _FOLD) -> Words:
     words = pa.LargeStringArray.from_buffers(len(starts), *buffers).dictionary_encode()
     counts = np.diff(np.searchsorted(starts, offsets_of([len(text) + 1 for text in encoded])))
     return Words(words.dictionary.cast(pa.string()), words.indices.to_numpy(), counts)
+
+
+def windows_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each window of ``size`` words, and the windows as rows of term numbers.
+
+    A text of fewer words, but not none, is one window, padded with -1.
+    """
+    _, numbers, counts = words
+    n_windows = np.maximum(counts - size + 1, counts > 0)
+    owners, first_words = np.repeat(np.arange(len(counts)), n_windows), offsets_of(counts)
+    places = (first_words[owners] + ranks_in_runs(n_windows))[:, None] + np.arange(size)
+    return owners, np.where(places < first_words[owners + 1, None], numbers.take(places, mode="clip"), -1)
