@@ -1,14 +1,15 @@
 """Group documents that are exact or near copies of each other, by ProbMinHash banding and verification.
 
-Two texts are linked when they share a band and their exact similarity reaches the threshold; a class
-is a connected component of the links. No bucket is capped and none is expanded into its pairs:
+Texts that share a band are candidates, and are linked if their exact similarity reaches the threshold;
+a class is a connected component of the links. No bucket is capped and none is expanded into its pairs:
 
 1. Equal texts become one node.
 2. Each bucket's members are verified against its most central one. This settles families of
    copies, however large, with work in proportion to their size.
 3. In a bucket that still spans several components, members that have too much text of their own to
    match anything there are proven unlinked. This settles buckets caused by a common passage.
-4. What remains is compared exhaustively, in tiles of bounded size that return only spanning links.
+4. Buckets that hold much the same members in different bands are pooled. What remains is compared
+   exhaustively, in tiles of bounded size that return only spanning links.
 """
 
 from dataclasses import dataclass
@@ -80,7 +81,7 @@ def _copied_texts(docs: DataFrame, settings: Settings) -> DataFrame:
     texts = stage(_texts_of(docs, nodes.join(members, "node", "left_semi")))
     components = connected_components(stage(_links_to_centres(members, texts, settings)))
     undecided = _undecided_members(_with_component(members.select("bucket", "node"), components), texts, settings)
-    mergers = connected_components(stage(_links_in_tiles(undecided, texts, settings)))
+    mergers = connected_components(stage(_links_in_tiles(_pooled(undecided), texts, settings)))
 
     placed = _with_component(nodes.drop("buckets"), components).drop("node").withColumnRenamed("component", "node")
     placed = stage(_with_component(placed, mergers))
@@ -127,19 +128,24 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return join_narrow(rows, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _links_to_centres(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
-    """Verify each member against its bucket's centre: the member whose buckets are the fullest overall.
+def _with_centre(members: DataFrame) -> DataFrame:
+    """Add each bucket's ``centre``: the member whose buckets are the fullest overall.
 
     That is the original among edited copies, and most buckets of a family agree on it.
     """
+    ranked = members.withColumn("centrality", F.sum("n_members").over(Window.partitionBy("node")))
+    centres = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("centre"))
+    return lookup(members, centres, ["bucket"], "inner")
+
+
+def _links_to_centres(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """Verify each member against its bucket's centre."""
 
     def similar(ones: pa.Array, others: pa.Array) -> list[bool]:
         bags = shingle_bags(pa.concat_arrays([ones, others]), settings.shingle_words)
         return [_reaches(bags, row, len(ones) + row, settings) for row in range(len(ones))]
 
-    ranked = members.withColumn("centrality", F.sum("n_members").over(Window.partitionBy("node")))
-    centres = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("centre"))
-    pairs = lookup(members, centres, ["bucket"], "inner").where("node != centre").select("node", "centre").distinct()
+    pairs = _with_centre(members).where("node != centre").select("node", "centre").distinct()
     pairs = lookup(lookup(pairs, texts.toDF("centre", "centre_text"), ["centre"], "inner"), texts, ["node"], "inner")
     verdict = map_texts(similar, pa.bool_(), F.col("text"), F.col("centre_text"))
     return pairs.withColumn("similar", verdict).where("similar").select("node", "centre")
@@ -185,6 +191,27 @@ def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.expr("min(component) < max(component) AS spans")).where("spans").select(key)
 
 
+def _pooled(members: DataFrame) -> DataFrame:
+    """Make one bucket of those with the same centre, unless it would have more pairs to compare than they have.
+
+    A family meets again in band after band; in a pool, each of its pairs is compared once. Members
+    of one bucket always stay together, so no candidate is lost.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n_members"))
+    centred = stage(_with_centre(lookup(members, sizes, ["bucket"], "inner")))
+    apart = _open_pairs(centred, "centre", "bucket").groupBy("centre").agg(F.sum("n_pairs").alias("n_apart"))
+    together = _open_pairs(centred.select("centre", "node", "component").distinct(), "centre")
+    pools = together.join(apart, "centre").where("n_pairs <= n_apart").selectExpr("centre", "xxhash64(centre) AS pool")
+    pooled = lookup(centred, pools, ["centre"]).withColumn("bucket", F.coalesce("pool", "bucket"))
+    return stage(pooled.select(*members.columns).distinct())
+
+
+def _open_pairs(members: DataFrame, *keys: str) -> DataFrame:
+    """How many pairs of each group's members lie in different components."""
+    parts = members.groupBy(*keys, "component").agg(F.count("*").cast("double").alias("n"))
+    return parts.groupBy(*keys).agg(F.expr("(sum(n) * sum(n) - sum(n * n)) / 2 AS n_pairs"))
+
+
 def _links_in_tiles(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """Links between components, from tiles in which any two members of different components meet.
 

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from crewbrief.llm import joins, near_duplicates, queries
 from crewbrief.llm.near_duplicates import Settings, drop_near_duplicates, near_duplicate_classes
@@ -87,6 +88,17 @@ def test_documents_and_families_that_only_share_a_passage_never_reach_a_tile(spa
     assert (tally(classes, "class_size"), seated) == ({(1,): 1199, (2,): 600}, [0])
 
 
+def test_buckets_are_pooled_only_where_that_spares_comparisons(spark):
+    draw = random.Random(2)
+    family = [(0, *draw.sample(range(1, 40), 25)) for _ in range(32)]
+    sharing_only_their_centre = [(100, *range(start, start + 5)) for start in range(110, 160, 10)]
+    buckets = enumerate([*family, *sharing_only_their_centre, (200, 201), (200, 201)])
+    rows = [(bucket, node, node, 1) for bucket, nodes in buckets for node in nodes]
+    pooled = near_duplicates._pooled(spark.createDataFrame(rows, "bucket long, node long, component long, n_bytes int"))
+    listed = pooled.groupBy("bucket").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    assert tally(listed, "nodes") == tally([nodes] for nodes in [[*range(40)], *sharing_only_their_centre, (200, 201)])
+
+
 def test_odd_rows_long_texts_and_the_threshold_itself(spark):
     long_text, short = prose(80_000, 1), words(14, 2)
     rows = [
