@@ -61,6 +61,12 @@ def linked_persons(persons: DataFrame, links: DataFrame) -> DataFrame:
     return persons.drop("sdo_person_id").join(found, "personal_id")
 
 
+def sessions_around(briefing_sessions: DataFrame, rows: DataFrame) -> DataFrame:
+    """The sessions from the first to the last work date of ``rows``. Parquet skips the files of other days."""
+    span = rows.selectExpr("string(min(work_date))", "string(max(work_date))").first()
+    return briefing_sessions.where(F.col("work_date").between(*(F.lit(day).cast("date") for day in span)))
+
+
 def stored_sessions(briefing_sessions: DataFrame) -> DataFrame:
     """The session of each job type and day. Rows with id 0 are failed creations."""
     created = briefing_sessions.where(F.col("sdo_measure_id") != 0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crewbrief import schemas
 from crewbrief.operators.keys import dense_keys
-from crewbrief.operators.lookups import ARRIVAL, first_per_key, lookup
+from crewbrief.operators.lookups import ARRIVAL, first_per_key, last_per_key, lookup
 from crewbrief.sources.work_items import ITEM_FIELDS, REQUEST
 
 
@@ -15,13 +15,26 @@ def first_sightings(items: DataFrame) -> DataFrame:
     return first_per_key(items.select(*wording, *ARRIVAL), wording)
 
 
-def new_persons(items: DataFrame, persons: DataFrame) -> DataFrame:
-    """Registry rows for the unknown people, numbered and described by their first items."""
+def with_id_hash(persons: DataFrame) -> DataFrame:
+    """Add ``id_hash``, an integer by which to sort and search for the text ``person_id``."""
+    return persons.withColumn("id_hash", F.xxhash64("person_id"))
+
+
+def newest_persons(versions: DataFrame) -> DataFrame:
+    """One version of each registry row. A row changes only by gaining its learning id, so that one is the newer."""
+    return last_per_key(versions, schemas.PERSONS.keys, ["sdo_person_id"])
+
+
+def new_persons(items: DataFrame, persons: DataFrame, highest: DataFrame | None = None) -> DataFrame:
+    """Registry rows for the unknown people, numbered and described by their first items.
+
+    ``persons`` need hold only the people whom the items name, if ``highest`` has the registry's last ``personal_id``.
+    """
     named = items.select(
         F.col("personid").alias("person_id"), *ARRIVAL, "pred_id", "podr_id", "displayname", "tpperson"
     )
     unknown = first_per_key(named, ["person_id"]).join(persons.select("person_id").distinct(), "person_id", "left_anti")
-    numbered = dense_keys(unknown, persons, "personal_id")
+    numbered = dense_keys(unknown, persons if highest is None else highest, "personal_id")
     return schemas.PERSONS.conform(numbered.withColumns({"fio": F.col("displayname"), "sdo_person_id": F.lit(None)}))
 
 

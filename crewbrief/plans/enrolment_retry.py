@@ -8,6 +8,7 @@ from crewbrief.functions.outcomes import has_content, is_closed, is_enrolled
 from crewbrief.operators import enrolment, journal, log_events
 from crewbrief.operators.enrolment import ENROLMENT_KEY, SESSION_KEY
 from crewbrief.operators.lookups import lookup
+from crewbrief.operators.ranges import covering
 from crewbrief.plans.delivery import report_statuses
 from crewbrief.plans.intake import save_sessions
 from crewbrief.plans.run import Run
@@ -26,7 +27,8 @@ def retry_enrolments(run: Run) -> DataFrame:
     hopeless = F.when(~has_content(), "no_content").when(F.col("work_date") < run.as_of.date(), "too_late")
     retried = checkpoint(waiting.where(has_content() & (F.col("work_date") >= run.as_of.date())).drop("sdo_mmember_id"))
 
-    sessions, persons = store.read(schemas.BRIEFING_SESSIONS), store.read(schemas.PERSONS)
+    sessions = enrolment.sessions_around(store.read(schemas.BRIEFING_SESSIONS), retried)
+    persons = store.read(schemas.PERSONS).where(covering(retried, "personal_id"))
     new_sessions, linked = in_parallel(
         store.spark, [lambda: _create_sessions(run, retried, sessions), lambda: _link_persons(run, retried, persons)]
     )

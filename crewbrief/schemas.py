@@ -244,6 +244,8 @@ RECEIPTS = Table(
 OPEN_ASSIGNMENTS = Table("open_assignments", ASSIGNMENTS.ddl, ASSIGNMENTS.keys)
 AWAITED_DELIVERIES = Table("awaited_deliveries", DELIVERIES.ddl, DELIVERIES.keys)
 ASSIGNMENT_IDS = Table("assignment_ids", "jp_instructions_id bigint", ASSIGNMENTS.keys, **_BY_ASSIGNMENT)
+PERSONS_BY_ID = Table("persons_by_id", f"id_hash bigint, {PERSONS.ddl}", PERSONS.keys, sorted_by="id_hash")
+HIGHEST_PERSON = Table("highest_person", "personal_id bigint", PERSONS.keys)
 JOURNAL_HEADS = Table(
     "journal_heads", "jp_instructions_id bigint, last_index int, milestones int", ASSIGNMENTS.keys, **_BY_ASSIGNMENT
 )

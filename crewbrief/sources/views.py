@@ -5,6 +5,7 @@ whoever wrote the source, and saving it only makes the next reading cheaper. The
 the source whole, as does the one after the source was replaced.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 
 from crewbrief import schemas
 from crewbrief.functions.outcomes import is_closed, is_enrolled
-from crewbrief.operators import journal
+from crewbrief.operators import journal, registries
 from crewbrief.operators.lookups import lookup, union_all
 from crewbrief.schemas import Table
 from crewbrief.sources import replies
@@ -24,12 +25,11 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
-class Subset:
-    """The rows of ``source`` that meet a ``condition``, for one that rows meet only for a while."""
+class _SmallView(ABC):
+    """A view that stays small, and so is written anew by each save."""
 
     table: Table
     source: Table
-    condition: Callable[[], Column]
 
     def read(self, store: Store) -> DataFrame:
         state = store.snapshot()
@@ -40,17 +40,46 @@ class Subset:
         state, own_rows = changes.store.snapshot(), changes.new_rows(self.source)
         news = _unread(self, state)
         if news.rows is not None or own_rows is not None:
-            changes.replace(self.table, self._after(self._current(state, news), own_rows))
+            rows = self._current(state, news)
+            changes.replace(self.table, rows if own_rows is None else self._after(rows, own_rows))
             news.commit(changes, with_new_rows=True)
 
     def _current(self, state: Store, news: Unread) -> DataFrame:
-        return news.rows.where(self.condition()) if news.from_start else self._after(state.read(self.table), news.rows)
+        if news.from_start:
+            return self._of(news.rows)
+        return state.read(self.table) if news.rows is None else self._after(state.read(self.table), news.rows)
+
+    @abstractmethod
+    def _of(self, source_rows: DataFrame) -> DataFrame:
+        """The view of a source that has only these rows."""
+
+    @abstractmethod
+    def _after(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        """What the view's ``rows`` become when the source gains or changes some."""
+
+
+@dataclass(frozen=True)
+class Subset(_SmallView):
+    """The rows of ``source`` that meet a ``condition``, for one that rows meet only for a while."""
 
-    def _after(self, rows: DataFrame, changed: DataFrame | None) -> DataFrame:
-        if changed is None:
-            return rows
+    condition: Callable[[], Column]
+
+    def _of(self, source_rows: DataFrame) -> DataFrame:
+        return source_rows.where(self.condition())
+
+    def _after(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
         keys = list(self.source.keys)
-        return rows.join(changed.select(*keys), keys, "left_anti").unionByName(changed.where(self.condition()))
+        return rows.join(changed.select(*keys), keys, "left_anti").unionByName(self._of(changed))
+
+
+class Highest(_SmallView):
+    """One row with the highest value that each of the table's columns has had in ``source``; null if none."""
+
+    def _of(self, source_rows: DataFrame) -> DataFrame:
+        return source_rows.selectExpr(*(f"max({name}) AS {name}" for name in self.table.columns))
+
+    def _after(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        return self._of(rows.unionByName(self.table.conform(changed)))
 
 
 @dataclass(frozen=True)
@@ -87,13 +116,15 @@ class Index:
             news.commit(changes, with_new_rows=True)
 
 
-def _unread(view: Subset | Index, store: Store) -> Unread:
+def _unread(view: _SmallView | Index, store: Store) -> Unread:
     return unread(store, view.source, f"view/{view.table.name}")
 
 
 OPEN_ASSIGNMENTS = Subset(schemas.OPEN_ASSIGNMENTS, schemas.ASSIGNMENTS, lambda: is_enrolled() & ~is_closed())
 AWAITED_DELIVERIES = Subset(schemas.AWAITED_DELIVERIES, schemas.DELIVERIES, journal.is_unacknowledged)
+HIGHEST_PERSON = Highest(schemas.HIGHEST_PERSON, schemas.PERSONS)
 
+PERSONS_BY_ID = Index(schemas.PERSONS_BY_ID, schemas.PERSONS, registries.with_id_hash, registries.newest_persons)
 ASSIGNMENT_IDS = Index(schemas.ASSIGNMENT_IDS, schemas.ASSIGNMENTS, schemas.ASSIGNMENT_IDS.conform)
 JOURNAL_HEADS = Index(schemas.JOURNAL_HEADS, schemas.STATUS_JOURNAL, journal.as_heads, journal.combined_heads)
 NEWEST_POLLS = Index(schemas.NEWEST_POLLS, schemas.SERVICE_REPLIES, replies.result_polls, replies.newest_polls)

@@ -4,10 +4,10 @@ from datetime import timedelta
 from functools import partial
 
 from crewbrief import schemas
-from crewbrief.operators import journal
+from crewbrief.operators import journal, registries
 from crewbrief.plans import delivery, intake, reconcile
 from crewbrief.plans.maintenance import pack_tables
-from crewbrief.schemas import ASSIGNMENTS, SEND_QUEUE, STATUS_JOURNAL
+from crewbrief.schemas import ASSIGNMENTS, PERSONS, SEND_QUEUE, STATUS_JOURNAL
 from crewbrief.sources import views
 from crewbrief.sources.parts import PAGE_ROWS
 from tests import scenario
@@ -29,7 +29,10 @@ def status(number, index=0, **values):
 
 
 def with_history(folder, n_closed):
-    """Closed and reported assignments over thirty days, and two open ones whose last poll failed."""
+    """Closed and reported assignments over thirty days, and two open ones whose last poll failed.
+
+    There are as many persons and sessions of earlier days as closed assignments.
+    """
     closed = range(1000, 1000 + n_closed)
     receipt = {"kind": "status", "sent_status": 3, "sent_result": "", "body": RECEIPT}
     replies = [
@@ -42,6 +45,8 @@ def with_history(folder, n_closed):
     tables = {
         "assignments": [assignment(1, LAST_YEAR), *history, assignment(RECENT, TODAY)],
         "status_journal": [status(n, date_sent=NOW) for n in (1, *closed, RECENT)],
+        "persons": [{"personal_id": n, "person_id": f"former{n}"} for n in closed],
+        "briefing_sessions": [{"jp_id": n, "sdo_measure_id": n, "work_date": LAST_YEAR} for n in closed],
     }
     return write_folder(folder, **scenario.stored_tables(), **tables, service_replies=replies)
 
@@ -122,6 +127,30 @@ def test_views_follow_writers_that_know_nothing_of_them(spark, tmp_path, state_d
     assert open_and_known() == [[5], [5]]
 
 
+def test_the_person_views_equal_the_registry_whoever_wrote_it(spark, tmp_path, state_dir):
+    def person(number, person_id, link=None):
+        return {"personal_id": number, "person_id": person_id, "sdo_person_id": link}
+
+    store = open_run(spark, write_folder(tmp_path, persons=[person(1, "a"), person(5, "a")]), state_dir).store
+    named = registries.with_id_hash(spark.sql("SELECT explode(array('a', 'a', '', 'unknown')) AS person_id"))
+
+    def change(action, *rows, saved=False):
+        with store.transaction() as changes:
+            getattr(changes, action)(PERSONS, frame(spark, PERSONS, rows))
+            for view in (views.PERSONS_BY_ID, views.HIGHEST_PERSON) * saved:
+                view.save(changes)
+        found = PERSONS.conform(views.PERSONS_BY_ID.find(store, named))
+        assert_same_rows(found, store.read(PERSONS).where("person_id IN ('a', '')"))
+        return views.HIGHEST_PERSON.read(store).first().personal_id
+
+    assert change("append", person(6, ""), person(7, "b"), saved=True) == 7
+    assert change("upsert", person(1, "a", link=-3)) == 7
+    assert change("upsert", person(6, "", link=4), person(8, "c"), saved=True) == 8
+    pack_tables(store, max_loose=0)
+    assert change("append", person(9, "d")) == 9
+    assert change("replace", person(2, "a")) == 2
+
+
 def test_failed_messages_rest_ever_longer_unread_and_none_is_dropped(spark, tmp_path, state_dir):
     folder, log = write_folder(tmp_path, status_journal=map(status, range(2000))), str(tmp_path / "calls.txt")
 
