@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crewbrief.llm.batches import offsets_of, once_per_worker, rows_of
+from crewbrief.llm.batches import bounded_runs, offsets_of, once_per_worker, ranks_in_runs, rows_of
 from crewbrief.llm.columns import text_digest, whole_text
 from crewbrief.llm.joins import join_narrow
 from crewbrief.llm.positional_index import Segment, build_index, indexed_documents
@@ -28,6 +28,7 @@ _PASSAGES = pa.schema(
 )
 # What an item counts for besides its text, so that a block of very short items is bounded too.
 _ITEM_BYTES = 64
+_SPANS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -146,19 +147,30 @@ class _Block:
         self._item_ids, self._words, self._settings = item_ids, split_words(texts), settings
 
     @cached_property
-    def _windows(self) -> tuple[np.ndarray, np.ndarray]:
-        return windows_of(self._words, self._settings.window_words)
+    def _windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct windows, how many items have each, and those items, window after window."""
+        owners, windows = windows_of(self._words, self._settings.window_words)
+        distinct, numbers = np.unique(windows, axis=0, return_inverse=True)
+        numbers, owners = np.unique(np.column_stack([numbers, owners]), axis=0).T
+        return distinct, np.bincount(numbers), owners
 
     def passages_in(self, segment: pa.StructScalar) -> pa.RecordBatch:
-        (owners, windows), spans = self._windows, np.empty((0, 4), np.int64)
+        """A window is looked for once, however often the items repeat it. What it covers then goes to each of them."""
+        windows, n_owners, owners = self._windows
+        covered = spans = np.empty((0, 4), np.int64)
         for found in Segment(segment, self._words.terms).find(windows, self._settings.slop):
-            spans = _merged(np.concatenate([spans, np.column_stack([owners[found.phrases], *found[1:]])]))
+            covered = _merged(np.concatenate([covered, np.column_stack(found)]))
+        copies, firsts = n_owners[covered[:, 0]], offsets_of(n_owners)[covered[:, 0]]
+        for run in bounded_runs(copies, _SPANS_AT_ONCE):
+            dealt = np.repeat(covered[run], copies[run], axis=0)
+            dealt[:, 0] = owners[np.repeat(firsts[run], copies[run]) + ranks_in_runs(copies[run])]
+            spans = _merged(np.concatenate([spans, dealt]))
         columns = [pa.repeat(segment["segment"], len(spans)), self._item_ids.take(spans[:, 0]), *spans.T[1:]]
         return pa.record_batch(columns, schema=_PASSAGES)
 
 
 def _merged(spans: np.ndarray) -> np.ndarray:
-    """Join the rows (item, ordinal, start, end) of one item and document that overlap or touch."""
+    """Join the rows (item or window, ordinal, start, end) that agree in the first two, and overlap or touch."""
     if not len(spans):
         return spans
     spans = spans[np.lexsort(spans.T[::-1])]
