@@ -1,9 +1,9 @@
 """Deal documents into shards of even size that keep linked documents together.
 
 This is balanced label propagation (Ugander and Backstrom, 2013) in DataFrame operations alone. Linked
-documents start in random shards. In each round they ask for the shard that holds most of their
-neighbours, and quotas admit as many as that shard has room for or trades away. Documents without
-links cut nothing wherever they go, so they come last and level the sizes.
+documents start in random shards, one by one or community by community. In each round they ask for
+the shard that holds most of their neighbours, and quotas admit as many as that shard has room for or
+trades away. Documents without links cut nothing wherever they go, so they come last and level the sizes.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,8 @@ from crewbrief.session import stage
 RECORD_BYTES = 16
 # Running totals are taken within 2 ** _LOT_BITS ranges of a hash, so that no task sorts a whole shard.
 _LOT_BITS = 10
+# Enough for dense groups to agree on a label, and too few for one label to flood the graph.
+_COMMUNITY_ROUNDS = 3
 
 
 def assign_shards(
@@ -31,8 +33,8 @@ def assign_shards(
     ``links`` has two columns of ids; by default equal texts are linked. Every shard's bytes differ
     from the mean by at most the largest document, so a group that outgrows a shard is split. Slots
     run from 0 without gaps, in a fixed pseudo-random order. The rounds end early when two in a row
-    each win less than the share ``min_gain`` of the links. They find a local optimum, which for a few
-    groups of about a shard each may be no better than a random deal.
+    each win less than the share ``min_gain`` of the links. They find a local optimum. Dense groups that
+    are torn apart in full shards can't trade their way together, so with ``links`` they start whole.
 
     A null text is empty, with the size of a bare record. Ties go by a hash of the id, so the
     result doesn't depend on partitioning. Rows that share an id move together but take a slot
@@ -46,7 +48,10 @@ def assign_shards(
     total = rows.agg(F.sum("size")).first()[0] or 0
     capacities = [total * (shard + 1) // n_shards - total * shard // n_shards for shard in range(n_shards)]
     edges = stage(_both_ways(_equal_text_links(rows) if links is None else links))
-    nodes = _propagate(rows, edges, capacities, max_rounds, min_gain)
+    linked = lookup(rows, edges.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    sizes = linked.groupBy("doc_id").agg(F.sum("size").alias("size"))
+    start = _dealt_singly(sizes, n_shards) if links is None else _dealt_by_community(stage(sizes), edges, n_shards)
+    nodes = _propagate(stage(start), edges, capacities, max_rounds, min_gain)
     lot = F.xxhash64("doc_id", "size", "text_crc32")
     wishing = join_narrow(rows.drop("digest"), nodes.select("doc_id", "shard", "anchor"), ["doc_id"], "left")
     placed = _level(wishing.withColumn("lot", lot), capacities)
@@ -80,15 +85,40 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return ends.selectExpr("stack(2, a, b, b, a) AS (doc_id, neighbour)").distinct()
 
 
-def _propagate(rows: DataFrame, edges: DataFrame, capacities: list[int], max_rounds: int, min_gain: float) -> DataFrame:
+def _dealt_singly(sizes: DataFrame, n_shards: int) -> DataFrame:
+    return sizes.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int"))
+
+
+def _dealt_by_community(sizes: DataFrame, edges: DataFrame, n_shards: int) -> DataFrame:
+    """Line the communities up at random, cut the line into equal stretches, and put each where its middle lies."""
+    members = join_narrow(sizes, _communities(sizes, edges), ["doc_id"], "inner")
+    totals = stage(members.groupBy("label").agg(F.sum("size").alias("size")).withColumn("lot", F.xxhash64("label")))
+    length = totals.agg(F.sum("size")).first()[0] or 0
+    shard = _borders_passed(F.expr("before + size div 2"), [length * n // n_shards for n in range(1, n_shards)])
+    homes = _total_before(totals, [], F.lit(0), F.col("size")).select("label", shard.alias("shard"))
+    return lookup(members, homes, ["label"], "inner").select("doc_id", "size", "shard")
+
+
+def _communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node's ``label`` after rounds without quotas, in which it takes the commonest around it, or the lowest."""
+    labels = nodes.selectExpr("doc_id", "doc_id AS label")
+    around = edges.union(labels)
+    for _ in range(_COMMUNITY_ROUNDS):
+        seen = join_narrow(around, labels.toDF("neighbour", "label"), ["neighbour"], "inner")
+        votes = seen.groupBy("doc_id", "label").agg(F.count("*").alias("votes"))
+        labels = stage(votes.groupBy("doc_id").agg(F.expr("min_by(label, struct(-votes, label)) AS label")))
+    return labels
+
+
+def _propagate(
+    start: DataFrame, edges: DataFrame, capacities: list[int], max_rounds: int, min_gain: float
+) -> DataFrame:
     """The linked documents in the shards where the rounds leave them, as :func:`_poll` describes them.
 
     Two neighbours that moved at once would only swap shards. So in even rounds a document may
     follow only a lower id, and in odd rounds only a higher one.
     """
-    sizes = lookup(rows, edges.select("doc_id").distinct(), ["doc_id"], "left_semi").groupBy("doc_id").sum("size")
-    start = F.pmod(F.xxhash64("doc_id"), F.lit(len(capacities))).cast("int")
-    nodes = _poll(stage(sizes.toDF("doc_id", "size").withColumn("shard", start)), edges)
+    nodes = _poll(start, edges)
     worthwhile, poor_rounds = min_gain * edges.count() / 2, 0
     for turn in range(max_rounds):
         if poor_rounds == 2 or nodes.where("gain > 0").isEmpty():
