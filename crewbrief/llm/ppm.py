@@ -10,6 +10,7 @@ leaves is its path without the last byte, and its shorter context lacks the firs
 """
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewbrief.llm.batches import map_texts
+from crewbrief.llm.columns import whole_text
 from crewbrief.llm.likelihood import MEMO_BYTES, Events, count_events, score_texts
 from crewbrief.llm.words import Words
 from crewbrief.operators.lookups import lookup, union_all
@@ -119,6 +122,47 @@ def code_lengths(docs: DataFrame, model: ContextTrie, memo_bytes: int = MEMO_BYT
     )
 
 
+def adaptive_code_lengths(docs: DataFrame, order: int = 3, escapes: Escapes = METHOD_D) -> DataFrame:
+    """The columns of :func:`code_lengths` without training: a text's own trie learns each byte after coding it.
+
+    That is the size to which an arithmetic coder would compress the text by itself, so repetition takes
+    few bits and noise many, in any language. Nothing is shuffled. A null text is empty and costs the
+    8 bits of its end. Each row is coded by itself whatever its id, equal texts tie, other columns are
+    ignored, and an empty table gives an empty one. A very long text is coded whole, by a trie that
+    has an entry for each of its distinct contexts.
+    """
+    if order < 0:
+        raise ValueError("the order can't be negative")
+
+    def code(texts: pa.Array) -> list[float]:
+        return [_adaptive_bits(text, order, escapes) for text in texts.cast(pa.large_binary()).to_pylist()]
+
+    bits, n_symbols = map_texts(code, pa.float64(), whole_text()), F.octet_length(whole_text()).cast("long") + 1
+    coded = docs.select("doc_id", n_symbols.alias("n_symbols"), bits.alias("bits"))
+    return coded.selectExpr("*", "bits / n_symbols AS bits_per_symbol")
+
+
+def _adaptive_bits(text: bytes, order: int, escapes: Escapes) -> float:
+    """A context knows every byte that a longer one knows, so the last one left says all there is to exclude."""
+    padded, followers, bits = START * order + text + END, defaultdict(dict), 0.0
+    for end in range(order, len(padded)):
+        byte, excluded, escaped = padded[end], (), 1.0
+        for start in range(end - order, end + 1):
+            if counts := followers[padded[start:end]]:
+                escape = escapes.per_context + escapes.per_distinct_byte * len(counts)
+                seen = sum(counts.values()) - sum(map(counts.get, excluded))
+                total = seen - escapes.discount * (len(counts) - len(excluded)) + escape
+                if byte in counts:
+                    bits -= math.log2(escaped * (counts[byte] - escapes.discount) / total)
+                    counts[byte] += 1
+                    break
+                escaped, excluded = escaped * escape / total, tuple(counts)
+            counts[byte] = 1
+        else:
+            bits -= math.log2(escaped / (N_SYMBOLS - len(excluded)))
+    return bits
+
+
 def _context() -> Column:
     return F.shiftright("path", 8)
 

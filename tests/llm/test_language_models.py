@@ -20,11 +20,14 @@ class PlainTrie:
     def __init__(self, texts, order, escapes):
         self.order, self.escapes, self.followers = order, escapes, defaultdict(Counter)
         for text in texts:
-            for contexts, byte in self.steps(text):
-                for context in contexts:
-                    self.followers[context][byte] += 1
-                    if self.followers[context][byte] > 1:
-                        break
+            for step in self.steps(text):
+                self.learn(*step)
+
+    def learn(self, contexts, byte):
+        for context in contexts:
+            self.followers[context][byte] += 1
+            if self.followers[context][byte] > 1:
+                break
 
     def steps(self, text):
         padded = ppm.START * self.order + (text or "").encode() + ppm.END
@@ -62,6 +65,31 @@ def test_code_lengths_equal_those_of_a_plain_trie(spark, order, escapes):
     assert [row[:3] for row in actual] == [(*row[:2], pytest.approx(row[2], rel=1e-9)) for row in wanted]
 
 
+@pytest.mark.parametrize(("order", "escapes"), [(0, ppm.METHOD_A), (3, ppm.METHOD_D), (8, ppm.METHOD_C)])
+def test_adaptive_code_lengths_equal_those_of_a_plain_trie_that_learns_as_it_goes(spark, order, escapes):
+    def bits(text):
+        plain, total = PlainTrie([], order, escapes), 0
+        for step in plain.steps(text):
+            total -= math.log2(plain.probability(*step))
+            plain.learn(*step)
+        return pytest.approx(total, rel=1e-9)
+
+    rows = [*ODD_ROWS, (10, prose(10_000, 1)), (11, "abracadabra")]
+    coded = ppm.adaptive_code_lengths(frame(spark, rows, **clashing("bits", "n_symbols")), order, escapes)
+    wanted = [(doc_id, len((text or "").encode()) + 1, bits(text)) for doc_id, text in rows]
+    actual = [row[:3] for row in coded.collect()]
+    assert sorted(actual, key=lambda row: str(row[:2])) == sorted(wanted, key=lambda row: str(row[:2]))
+
+
+def test_adaptive_coding_ranks_repetition_before_prose_before_noise(spark):
+    texts = ["spam and " * 500, prose(800, 2), "".join(map(chr, range(33, 127))), None]
+    rates = [row.bits_per_symbol for row in ppm.adaptive_code_lengths(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert rates[0] < 0.1 < rates[1] < 5 < rates[2] and rates[3] == 8
+    assert ppm.adaptive_code_lengths(frame(spark, [])).collect() == []
+    with pytest.raises(ValueError, match="order"):
+        ppm.adaptive_code_lengths(frame(spark, []), order=-1)
+
+
 def test_the_bytes_after_any_context_share_a_probability_of_one(spark, trie):
     contexts = [b"abrac", b" the ", b"zzzab", b"\x01\x02\x03\x04\x05", ppm.START * 5]
     paths = [(int.from_bytes(b"\x01" + context + bytes([byte])),) for context in contexts for byte in range(256)]
