@@ -1,12 +1,15 @@
 """A filter, made at run time from the ids in demand, that Parquet can answer from its statistics."""
 
-from itertools import count, pairwise
+from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_CELLS = 4096
 _MAX_RANGES = 128
+# A cell holds the values that differ only in this many last bits. At the coarsest there are 1024 cells in all.
+_COARSER_BITS = list(range(6, 55, 6))
 
 
 def covering(rows: DataFrame, column: str) -> Column:
@@ -22,7 +25,7 @@ def covering_ranges(rows: DataFrame, column: str, max_ranges: int = _MAX_RANGES)
     ever coarser cells until there are few enough of these to collect, however many values there are.
     """
     ids = rows.select(column).dropna()
-    for bits in count(0, 6):
+    for bits in _cell_bits(ids, column):
         spans = ids.groupBy(F.shiftright(column, bits)).agg(F.min(column).alias("low"), F.max(column).alias("high"))
         cells = spans.select("low", "high").orderBy("low").take(_MAX_CELLS + 1)
         if len(cells) <= _MAX_CELLS:
@@ -30,3 +33,11 @@ def covering_ranges(rows: DataFrame, column: str, max_ranges: int = _MAX_RANGES)
     by_gap = sorted(range(1, len(cells)), key=lambda place: cells[place - 1].high - cells[place].low)
     cuts = sorted({0, *by_gap[: max_ranges - 1], len(cells)})
     return [(cells[first].low, cells[end - 1].high) for first, end in pairwise(cuts)]
+
+
+def _cell_bits(ids: DataFrame, column: str) -> Iterator[int]:
+    """The cell sizes to try. If single values are too many, one pass of estimates rules out most others."""
+    yield 0
+    levels = ids.select(column, F.explode(F.lit(_COARSER_BITS)).alias("_bits"))
+    sizes = levels.groupBy("_bits").agg(F.expr(f"approx_count_distinct(shiftright({column}, _bits), 0.1)"))
+    yield from sorted(bits for bits, n_cells in sizes.collect() if n_cells <= _MAX_CELLS)
