@@ -6,13 +6,14 @@ blocks, so that a very common name is spread over the cluster like any other.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewbrief.operators.lookups import first_per_key, lookup, spread, union_all
 from crewbrief.operators.ordering import number_rows
-from crewbrief.session import checkpoint, stage
+from crewbrief.session import checkpoint, in_parallel, stage
 
 SLOTS_PER_BLOCK = 4096
 _BLOCK = ["login_base", "block"]
@@ -24,15 +25,17 @@ def unique_logins(
 ) -> DataFrame:
     """Add a ``login`` to ``applicants``, who have a ``login_base`` and choose in ``order``.
 
-    Names in the ``login`` column of ``holders`` are taken; gaps between them are used up first.
+    Names in the ``login`` column of ``holders`` are taken; gaps between them are used up first. While
+    the applicants' bases are few, the names that are no slot of theirs are dropped before any shuffle.
 
     One base can be a slot of another, as ``Ivanov_A_1`` is of ``Ivanov_A``. Who gets each such name
     is settled beforehand, in one pass per level of nesting.
     """
-    queue = number_rows(applicants, ["login_base", *order], "_place")
-    taken = _taken_slots(holders)
-    if _has_nested_bases(queue):
-        taken = stage(lookup(taken, queue.select("login_base").distinct(), ["login_base"], "left_semi").distinct())
+    steps = partial(number_rows, applicants, ["login_base", *order], "_place"), partial(_bases, applicants)
+    queue, (bases, are_nested) = in_parallel(applicants.sparkSession, steps)
+    taken = lookup(_taken_slots(holders), bases, ["login_base"], "left_semi")
+    if are_nested:
+        taken = stage(taken.distinct())
         taken = taken.unionByName(_lost_slots(stage(_contests(queue, taken, order))))
     return _offer(queue, taken, slots_per_block).drop("_place")
 
@@ -59,9 +62,11 @@ def _taken_slots(holders: DataFrame) -> DataFrame:
     return holders.where(F.col("login").isNotNull()).select(F.inline(readings)).where(F.col("slot").isNotNull())
 
 
-def _has_nested_bases(queue: DataFrame) -> bool:
-    stems = queue.where(_suffix("login_base").isNotNull()).select(_stem("login_base").alias("login_base"))
-    return not stems.distinct().join(queue.select("login_base").distinct(), "login_base").isEmpty()
+def _bases(applicants: DataFrame) -> tuple[DataFrame, bool]:
+    """The distinct bases, written so that Spark knows their size, and whether any is a slot of another."""
+    bases = stage(applicants.select("login_base").distinct())
+    stems = bases.where(_suffix("login_base").isNotNull()).select(_stem("login_base").alias("login_base"))
+    return bases, not lookup(stems, bases, ["login_base"], "left_semi").isEmpty()
 
 
 def _free_slots(queue: DataFrame, taken: DataFrame, slots_per_block: int) -> DataFrame:

@@ -84,14 +84,15 @@ def _has_logins(form: Form) -> bool:
     return "login" in form.table.columns
 
 
-def merged_rows(steps: DataFrame, form: Form, holders: DataFrame) -> DataFrame:
+def merged_rows(steps: DataFrame, form: Form, holders: DataFrame, any_new: bool = True) -> DataFrame:
     """The rows after all of :func:`replay`'s steps. In a table with logins, new rows get theirs.
 
     New staff choose in the order of their insertion, by the names they were inserted with, among the
     logins that ``holders`` leave free. ``steps`` is then read several times and should be a checkpoint.
+    A caller who knows that there aren't ``any_new`` rows spares reading the holders.
     """
     latest = steps.where("is_latest")
-    if _has_logins(form):
+    if any_new and _has_logins(form):
         keys = list(form.table.keys)
         applicants = steps.where(F.col("action") == INSERT).select(
             *keys, *SOURCE_COLUMNS, login_base().alias("login_base")

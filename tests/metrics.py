@@ -1,4 +1,4 @@
-"""Count the rows that Spark's tasks read from files and write to them, from an event log kept for the purpose."""
+"""Count the rows that Spark's tasks read, write and shuffle, from an event log kept for the purpose."""
 
 import json
 import tempfile
@@ -9,7 +9,7 @@ from types import SimpleNamespace
 
 @contextmanager
 def rows_moved(spark, scratch_folder):
-    """Yield an object that afterwards holds the rows ``scanned`` and ``written`` within the block."""
+    """Yield an object that afterwards holds the rows ``scanned``, ``written`` and ``shuffled`` within the block."""
     context, jvm, folder = spark._jsc.sc(), spark._jvm, Path(tempfile.mkdtemp(dir=scratch_folder))
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -29,3 +29,4 @@ def rows_moved(spark, scratch_folder):
         tasks = [json.loads(line)["Task Metrics"] for line in events if '"Task Metrics"' in line]
     moved.scanned = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     moved.written = sum(task["Output Metrics"]["Records Written"] for task in tasks)
+    moved.shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)

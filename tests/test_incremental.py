@@ -5,13 +5,27 @@ from functools import partial
 
 from crewbrief import schemas
 from crewbrief.operators import journal, registries
-from crewbrief.plans import delivery, intake, reconcile
+from crewbrief.operators.ranges import covering_ranges
+from crewbrief.plans import delivery, intake, master_data, reconcile
 from crewbrief.plans.maintenance import pack_tables
 from crewbrief.schemas import ASSIGNMENTS, PERSONS, SEND_QUEUE, STATUS_JOURNAL
-from crewbrief.sources import views
+from crewbrief.session import stage
+from crewbrief.sources import snapshots, views
 from crewbrief.sources.parts import PAGE_ROWS
 from tests import scenario
-from tests.builders import NOW, RECEIPT, TODAY, add_file, ago, frame, result_body, work_body, write_folder
+from tests.builders import (
+    NOW,
+    RECEIPT,
+    TODAY,
+    add_file,
+    ago,
+    frame,
+    page_body,
+    result_body,
+    staff_record,
+    work_body,
+    write_folder,
+)
 from tests.comparing import assert_same_rows
 from tests.metrics import rows_moved
 from tests.scenario import IVANOV, calls, fake_services, open_run, rows_of
@@ -80,6 +94,48 @@ def test_a_second_run_scans_no_more_after_twenty_times_the_history(spark, tmp_pa
     assert all(after_long <= after_short for after_short, after_long in zip(short, long, strict=True)), (short, long)
 
 
+def with_staff(folder, n_members):
+    """The scenario, and as many stored members with their own ids and logins, of whom the first is Ivanov."""
+    members = [
+        {"pred_id": 2, "sotr_id": n, "podr_id": 1, "personid": f"P{n * 10 + 1}", "login": f"Member_{n}", "added": NOW}
+        for n in range(n_members)
+    ]
+    return write_folder(folder, **scenario.stored_tables(), **scenario.landed_replies(), staff=members)
+
+
+def test_linking_a_few_people_shuffles_no_staff(spark, tmp_path, state_dir):
+    run = open_run(spark, with_staff(tmp_path, 20_000), state_dir)
+    with rows_moved(spark, tmp_path) as moved:
+        intake.intake_assignments(run)
+    assert moved.shuffled < 1000
+    contacts = run.store.read(schemas.STAFF).dropna(subset="email").select("sotr_id", "tpperson", "email")
+    assert_same_rows(contacts, [(0, "11", "ivanov@staff.example")])
+
+
+def test_giving_a_few_members_their_logins_shuffles_no_staff(spark, tmp_path, state_dir):
+    store = open_run(spark, with_staff(tmp_path, 20_000), state_dir).store
+    with store.transaction() as changes:
+        changes.replace(schemas.STAFF, store.read(schemas.STAFF))
+    with rows_moved(spark, tmp_path) as moved:
+        master_data.merge_form(store, snapshots.STAFF)
+    assert moved.shuffled < 1000
+    assert store.read(schemas.STAFF).select("login").dropna().distinct().count() == 20_002
+
+    renamed = {"form_id": snapshots.STAFF.form_id, "fetched_at": NOW, "body": page_body(staff_record(2, Name="Новый"))}
+    add_file(tmp_path, schemas.MASTER_FEED, [renamed | {"seq": RECENT}])
+    with rows_moved(spark, tmp_path) as without_newcomers:
+        master_data.merge_form(store, snapshots.STAFF)
+    assert without_newcomers.written == 1 and without_newcomers.scanned < moved.scanned - 20_000
+
+
+def test_ranges_around_many_scattered_ids_take_three_passes(spark, tmp_path):
+    ids = stage(spark.range(20_000).selectExpr("xxhash64(id) AS id"))
+    with rows_moved(spark, tmp_path) as moved:
+        ranges = covering_ranges(ids, "id")
+    assert moved.scanned <= 3 * 20_000 and len(ranges) == 128
+    assert all(any(low <= value <= high for low, high in ranges) for (value,) in ids.collect())
+
+
 def test_numbering_opens_no_journal_and_the_heads_equal_a_recount(spark, tmp_path, state_dir, monkeypatch):
     stored = [status(n, index, date_set=ago(days=n % 9)) for n in range(30) for index in range(0, n % 4 * 2, 2)]
     run = open_run(spark, write_folder(tmp_path, status_journal=stored * 2), state_dir)
