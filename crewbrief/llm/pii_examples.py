@@ -11,7 +11,9 @@ from crewbrief.llm.pii_features import (
     GREETINGS,
     NAME_PARTICLES,
     PERSON_VERBS,
+    PLACE_WORDS,
     PREPOSITIONS_OF_THINGS,
+    ROLES,
     STREET_ENDINGS,
     STREET_SUFFIXES,
     TERM_ENDINGS,
@@ -43,6 +45,9 @@ _PERSONAL = (
     ("person", "<greeting>;<greeting>;<title>.", "<Word>;<given>;<WORD> <WORD>;<initial>. <Word>"),
     ("person", ";by;<verb>", "<given> <Term>;<Word> <initial>. <Term>"),
     ("person", "<greeting>;<title>;<title>.", "<Word> <Term>;<Term> <Word>"),
+    ("person", "<role>", "<Word> <Word>;<Word> <Word>~ <verb>;<given> <Word>;<Word>"),
+    ("person", ";by;<title>.", "<given> <place>;<Word> <initial>. <place>"),
+    ("person", ";by;and", "<Word> <Word>;<Word> <Word>~ and <word>"),
     ("address", ";at;Address:", "<house> <Word> <street>;<house> <Word> <Word> <street>;<house> <Term> <street>"),
     ("address", ";in;Address:", "<Word><strasse> <house>;<house> rue <Word>;## rue de la <Word>;Calle <Word> <house>"),
     ("iban", ";IBAN;account", "DE00 #### #### #### #### ##;DE00##################;GB00 WEST #### #### #### ##"),
@@ -64,6 +69,8 @@ _HARMLESS = (
     (None, ";by;<word>;<word>.;<verb>", "<Term> <Term>;<Term> <Word>;<Word> <Term>;<Term> <Term>~ <verb>"),
     (None, ";<determiner>;<word>", '"<Word> <Word>";"<Term> <Word>";<Term> <Word> <Term>;<Word> <Word> <Term>'),
     (None, ";<word>.", "<Term> <Word> <Word>;<Word> <Word> <Word> <Word> <Word>;<Term> <Term> <Term>"),
+    (None, ";by;<word>;<word>.;and", "<Word> <place>;<place> <Word>;<Word> <Word> <place>;<Word> <role>"),
+    (None, ";<word>;<verb>", '<Word> <common> <Term>;<Term> <common> <Word>;"<Word> <common> <Term> <thing>"'),
     # The capital that opens a sentence is no sign of a name.
     (None, "<word>.", "<Word> <Word> <word>;\n<Word> <Word>.\n"),
 )
@@ -94,6 +101,8 @@ _FILLERS = {
     "<common>": lambda draw: draw.choice(COMMON_WORDS),
     "<verb>": lambda draw: draw.choice(PERSON_VERBS),
     "<thing>": lambda draw: draw.choice(THING_WORDS),
+    "<place>": lambda draw: draw.choice(PLACE_WORDS),
+    "<role>": lambda draw: draw.choice(ROLES),
     "<given>": lambda draw: draw.choice(GIVEN_NAMES),
     "<title>": lambda draw: draw.choice(TITLES),
     "<street>": lambda draw: draw.choice(STREET_SUFFIXES),

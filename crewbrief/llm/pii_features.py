@@ -45,6 +45,18 @@ THING_WORDS = """
     Policy Project Public Republic Reserved Rights River San School Service Society Software South States Station
     System Terms Union United University Universität Université Universidad Version World
 """.split()
+# Offices and ranks, which stand before a name but are no part of it.
+ROLES = """
+    Admiral Ambassador Bishop Captain Chairman Chancellor Coach Colonel Commissioner Councillor Detective Director
+    Doctor Governor Inspector Judge Lieutenant Mayor Minister Officer President Professor Reverend Secretary Senator
+    Sergeant Sir
+""".split()
+# Words that open or close the names of places and institutions. Many are surnames too.
+PLACE_WORDS = """
+    Academy Bay Beach Bridge Canal Cape Castle Church Club Coast Creek Falls Forest Fort Gallery Garden Gulf Hall
+    Harbor Harbour Heights Hill Hills House Islands Market Mountain Ocean Palace Park Port Province Puerto Rio Saint
+    Santa Sea Springs Square Stadium Theatre Tower Town Trust Valley Village
+""".split()
 PERSON_VERBS = """
     added agreed arrived asked called came can could did died does explained gave had has is joined left lives made met
     replied said says sent spoke told took visited was went who will won works would writes wrote
@@ -66,6 +78,9 @@ _WORD_LISTS = {
     "particle": NAME_PARTICLES,
     "common": COMMON_WORDS,
     "thing": THING_WORDS,
+    "role": ROLES,
+    "place": PLACE_WORDS,
+    "and": "and or und oder et ou".split(),
     "by": "by author signed name par por".split(),
     "title": TITLES,
     "given": GIVEN_NAMES,
@@ -79,10 +94,10 @@ _WORD_LISTS = {
 }
 _CLASS_OF = {word: name for name, words in _WORD_LISTS.items() for word in words}
 _CLASS_OF |= {sign: sign for sign in punctuation}
-_PLAIN_SHAPES = frozenset(["x", *punctuation]) - {"@"}
+_PLAIN_SHAPES = frozenset(["x", "and", *punctuation]) - {"@"}
 _CUES = ("phone", "birth", "card", "title", "greeting")
 _UNLIKE_NAMES = ("again", "by", "common", "determiner", "greeting", "preposition", "thing", "title", "verb")
-_CAPITALISED = ("Xx", "term", "thing")
+_CAPITALISED = ("Xx", "term", "thing", "place")
 
 _TOKEN = re.compile(r"(?:\+|[A-Z]['’](?=[A-Z][a-z]))?\w++(?:(?:[.@%+/-]|::?)\w++)*+|\(\w++\)|\[\w++\]|\S")
 _TERM_ENDING = re.compile(rf"(?<=\w{{4}})(?:{'|'.join(TERM_ENDINGS)})s?\Z")
@@ -218,7 +233,7 @@ def _features(window: tuple[str, ...], n_digits: int, luhn: bool, mod_97: bool,
     """A segment's packed feature numbers. The ``window`` has its shapes, the context before and one token after."""
     before, shapes, after = window[:_CONTEXT_TOKENS], window[_CONTEXT_TOKENS:-1], window[-1]
     cue = next((shape for shape in reversed(before) if shape in _CUES), "")
-    outline = " ".join(shapes)
+    outline, n_plain = " ".join(shapes), shapes.count("x") + shapes.count("and")
     names = [
         "bias",
         f"outline {outline}",
@@ -228,8 +243,8 @@ def _features(window: tuple[str, ...], n_digits: int, luhn: bool, mod_97: bool,
         f"first {shapes[0]}",
         f"last {shapes[-1]}",
         f"length {len(shapes)}",
-        f"plain words {shapes.count('x')} stops {'.' in shapes or ',' in shapes} spelled {'[at]' in shapes}",
-        f"unlike a name {any(shape in _UNLIKE_NAMES for shape in shapes)}",
+        f"plain words {n_plain} stops {'.' in shapes or ',' in shapes} spelled {'[at]' in shapes}",
+        f"unlike a name {any(shape in _UNLIKE_NAMES for shape in shapes)} {'role' in shapes}",
         f"broken {any(len(shape) == 1 and last != 'initial' for last, shape in pairwise(shapes))} {n_digits > 0}",
         f"before {before[-1]}",
         f"after {after}",
@@ -237,7 +252,7 @@ def _features(window: tuple[str, ...], n_digits: int, luhn: bool, mod_97: bool,
         f"cued digits {cue} {n_digits}",
         f"checks {luhn} {mod_97}",
         f"pattern {pattern}",
-        f"terms {shapes.count('term')} {shapes[0] == 'given'} {cue}",
+        f"terms {shapes.count('term') + shapes.count('place')} {shapes[0] == 'given'} {cue}",
         f"amid capitals {before[-1] in _CAPITALISED} {after in _CAPITALISED}",
     ]
     return _packed(names)

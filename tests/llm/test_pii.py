@@ -125,12 +125,15 @@ def test_unseen_sentences_are_tagged_accurately():
     assert len(marked & found) >= 0.95 * max(len(marked), len(found))
 
 
-def test_names_in_hand_marked_prose_are_told_from_terms_places_and_headings():
-    # The text and the people in it are made up for the test. Names stand in square brackets.
-    marked_text = Path(__file__).with_name("marked_names.txt").read_text("utf-8")
+@pytest.mark.parametrize(
+    ("file", "recall", "precision"), [("marked_names.txt", 0.95, 0.85), ("marked_news.txt", 0.85, 0.75)]
+)
+def test_names_in_hand_marked_prose_are_told_from_terms_places_and_headings(file, recall, precision):
+    # The texts and the people in them are made up for the test. Names stand in square brackets.
+    marked_text = Path(__file__).with_name(file).read_text("utf-8")
     marked = set(re.findall(r"\[(.*?)]", marked_text))
     found = {value for kind, value in values(re.sub(r"[\[\]]", "", marked_text)) if kind == "person"}
-    assert len(marked & found) >= max(0.9 * len(marked), 0.8 * len(found))
+    assert len(marked & found) >= max(recall * len(marked), precision * len(found))
 
 
 def test_the_defined_terms_of_a_licence_are_no_people():
