@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from crewbrief.operators.lookups import first_per_key, lookup, spread, union_all
 from crewbrief.operators.ordering import number_rows
-from crewbrief.session import checkpoint, in_parallel, stage
+from crewbrief.session import checkpoint, checkpoint_measured, in_parallel, stage
 
 SLOTS_PER_BLOCK = 4096
+# The applicants' bases are broadcast up to this measured size, each counted with its entry in a hash table.
+_BROADCAST_BYTES, _ENTRY_BYTES = 16 << 20, 64
 _BLOCK = ["login_base", "block"]
 _SUFFIXED = r"(?s)\A(.*)_([1-9][0-9]{0,17})\z"
 
@@ -63,10 +65,15 @@ def _taken_slots(holders: DataFrame) -> DataFrame:
 
 
 def _bases(applicants: DataFrame) -> tuple[DataFrame, bool]:
-    """The distinct bases, written so that Spark knows their size, and whether any is a slot of another."""
-    bases = stage(applicants.select("login_base").distinct())
+    """The distinct bases, to be broadcast if they prove small, and whether any is a slot of another."""
+    bases, measured = checkpoint_measured(
+        applicants.select("login_base").distinct(),
+        n_bytes=F.zeroifnull(F.sum(F.octet_length("login_base") + _ENTRY_BYTES)),
+        n_suffixed=F.count(_suffix("login_base")),
+    )
     stems = bases.where(_suffix("login_base").isNotNull()).select(_stem("login_base").alias("login_base"))
-    return bases, not lookup(stems, bases, ["login_base"], "left_semi").isEmpty()
+    are_nested = measured["n_suffixed"] > 0 and not lookup(stems, bases, ["login_base"], "left_semi").isEmpty()
+    return F.broadcast(bases) if measured["n_bytes"] <= _BROADCAST_BYTES else bases, are_nested
 
 
 def _free_slots(queue: DataFrame, taken: DataFrame, slots_per_block: int) -> DataFrame:
