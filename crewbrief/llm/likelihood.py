@@ -10,13 +10,13 @@ from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crewbrief.llm.batches import lists_of, map_texts, once_per_worker, text_slices
+from crewbrief.llm.batches import lists_of, map_texts, text_slices
 from crewbrief.llm.columns import whole_text
 from crewbrief.llm.words import Words
 from crewbrief.operators.lookups import lookup
@@ -52,7 +52,10 @@ def count_events(docs: DataFrame, events: Events) -> DataFrame:
     schema = pa.schema({"event": events.type, "count": pa.int64()})
 
     def added_up(counts: pa.Table) -> pa.Table:
+        # Grouping takes several times its input, and Arrow keeps what it frees for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         sums = counts.group_by("event", use_threads=False).aggregate([("count", "sum")])
+        pa.default_memory_pool().release_unused()
         return pa.table([sums["event"], sums["count_sum"]], schema=schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +75,7 @@ def count_events(docs: DataFrame, events: Events) -> DataFrame:
 def score_texts(docs: DataFrame, models: Mapping[str, Model], memo_bytes: int = MEMO_BYTES) -> DataFrame:
     """Per row of ``docs``: its ``doc_id`` and, under each model's name, ``n_events``, ``n_known`` and ``log10_p``.
 
-    The texts are read once for all models and never shuffled. ``memo_bytes`` bounds what is broadcast
+    The texts are read once for all models and never shuffled. ``memo_bytes`` bounds what a worker holds
     of a model, and changes no result. A null text is empty. Rows with a null or repeated id are each
     scored by themselves, equal texts get equal scores, other columns are ignored, and an empty table
     gives an empty one. A very long text is scored whole, in memory proportional to it.
@@ -80,10 +83,12 @@ def score_texts(docs: DataFrame, models: Mapping[str, Model], memo_bytes: int =
     spark = docs.sparkSession
     memos = in_parallel(spark, (partial(_Memo.of, model, memo_bytes) for model in models.values()))
     scored = pa.struct({name: memo.result_type for name, memo in zip(models, memos, strict=True)})
-    local_memos = once_per_worker(spark, memos)
+    # Only the Arrow tables are broadcast, so that a worker holds no pickled copy beside them.
+    events, entries = [memo.events for memo in memos], spark.sparkContext.broadcast([memo.entries for memo in memos])
 
     def by_memos(texts: pa.Array) -> pa.StructArray:
-        return pa.StructArray.from_arrays([memo.score(texts) for memo in local_memos()], scored.names)
+        local_memos = map(_Memo, events, entries.value)
+        return pa.StructArray.from_arrays([memo.score(texts) for memo in local_memos], scored.names)
 
     begun = docs.select("doc_id", map_texts(by_memos, scored, whole_text()).alias("by_memos"))
     begun = stage(begun.select("doc_id", "by_memos.*", F.monotonically_increasing_id().alias("_row")))
@@ -105,10 +110,10 @@ def _priced(model: Model, events: DataFrame) -> DataFrame:
 
 
 class _Memo:
-    """The log-probabilities of a model's commonest events."""
+    """The log-probabilities of a model's commonest events, sorted by event so that they need no index."""
 
     def __init__(self, events: Events, entries: pa.Table):
-        self.events, self.entries, self._index = events, entries, None
+        self.events, self.entries = events, entries
         sums = {"n_events": pa.int64(), "n_known": pa.int64(), "log10_p": pa.float64()}
         self.result_type = pa.struct(sums | {"rare": pa.list_(pa.struct({"event": events.type, "times": pa.int64()}))})
 
@@ -122,14 +127,12 @@ class _Memo:
             if (spent := spent + size) <= memo_bytes:
                 common.append(number)
         entries = _priced(model, model.counts.where(frequency.isin(common)).select("event"))
-        return cls(model.events, entries.select("event", "log10_p").toArrow().combine_chunks())
+        return cls(model.events, entries.select("event", "log10_p").toArrow().sort_by("event").combine_chunks())
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         """Per text: the sums over the events in the memo, and the ``rare`` others with the ``times`` they occur."""
-        if self._index is None:
-            self._index = _index_of(self.entries["event"])
         distinct, numbers, n_events = self.events.split(texts)
-        places = self._index.get_indexer(_index_of(distinct))
+        places = _places_in(self.entries["event"], distinct)
         log10_p, ends = np.zeros(len(distinct)), np.cumsum(n_events)
         log10_p[places >= 0] = self.entries["log10_p"].take(places[places >= 0])
 
@@ -146,6 +149,27 @@ class _Memo:
         return pa.StructArray.from_arrays(fields, self.result_type.names)
 
 
-def _index_of(events: pa.Array | pa.ChunkedArray) -> pd.Index:
-    values = events.to_numpy(zero_copy_only=False)
-    return pd.Index(values, dtype=values.dtype)
+def _places_in(ordered: pa.ChunkedArray, events: pa.Array) -> np.ndarray:
+    """Where each of the ``events`` stands among the ``ordered`` ones, or -1. Seeking them in order is faster."""
+    places = np.full(len(events), -1)
+    if len(ordered):
+        search = _search_numbers if pa.types.is_integer(events.type) else _search_values
+        turns, nearest = search(ordered, events)
+        places[turns] = np.where(pc.equal(ordered.take(nearest), events.take(turns)).to_numpy(), nearest, -1)
+    return places
+
+
+def _search_numbers(ordered: pa.ChunkedArray, events: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the ``events`` and, in that order, the only place in ``ordered`` where each can stand."""
+    turns = np.argsort(events.to_numpy())
+    return turns, np.searchsorted(ordered.to_numpy()[:-1], events.to_numpy()[turns])
+
+
+def _search_values(ordered: pa.ChunkedArray, events: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same for values such as words, which NumPy would hold as Python objects: all searches halve in step."""
+    turns = pc.sort_indices(events).to_numpy()
+    sought, nearest, span = events.take(turns), np.zeros(len(events), np.int64), len(ordered)
+    while half := span // 2:
+        nearest += half * pc.less_equal(ordered[half:].take(nearest), sought).to_numpy()
+        span -= half
+    return turns, nearest

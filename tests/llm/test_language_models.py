@@ -1,13 +1,16 @@
 """The distributed models give the scores of a plain trie and of a plain word count."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from crewbrief.llm import ppm, unigram
-from crewbrief.llm.likelihood import score_texts
+from crewbrief.llm.likelihood import Events, _Memo, score_texts
 from crewbrief.llm.queries import language_model_scores
 from tests.llm.corpus import ODD_ROWS, clashing, frame, prose, sample_texts, tally
 
@@ -105,6 +108,34 @@ def test_the_size_of_the_memo_changes_no_score_and_copies_tie(spark, trie):
     assert without == partial == whole and len({row[1:] for row in whole}) == len(whole) - 1
 
 
+def word_memo(words):
+    """A memo in which the word at each place of the sorted ``words`` has minus that place as its log-probability."""
+    entries = pa.table({"event": pa.array(sorted(words), pa.string()), "log10_p": -np.arange(float(len(words)))})
+    return _Memo(Events(unigram._tokens, pa.string()), entries)
+
+
+def test_scoring_takes_no_memory_in_proportion_to_the_memo():
+    memo, texts = word_memo([f"w{number:06}" for number in range(200_000)]), pa.array(["w000007 other W199999"])
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        [scored] = memo.score(texts).to_pylist()
+        _, in_python = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (scored["n_events"], scored["n_known"], scored["log10_p"]) == (4, 2, -200_006)
+    assert in_python + pa.total_allocated_bytes() - in_arrow < memo.entries.nbytes / 10
+
+
+@pytest.mark.parametrize("size", range(8))
+def test_a_memo_of_any_size_finds_its_own_words_and_no_others(size):
+    words = ["m", "ma", "é", "m\0", "🔧", "\uffee", "a", "0", "mb", "🔧🔧"]
+    held = sorted(words[:size])
+    scored = word_memo(held).score(pa.array(words)).to_pylist()
+    wanted = [(1, -held.index(word), {""}) if word in held else (0, 0, {word, ""}) for word in words]
+    assert [(row["n_known"], row["log10_p"], {rare["event"] for rare in row["rare"]}) for row in scored] == wanted
+
+
 def test_a_very_long_text_is_scored_whole_and_noise_costs_more_than_prose(spark, trie):
     texts = [prose(60_000, 50), "qZ8#x!0vK@7w" * 10]
     long, noise = ppm.code_lengths(frame(spark, texts), trie).orderBy("doc_id").collect()
